@@ -40,7 +40,7 @@ def _fit(profiles: DataFrame, segments: int) -> KMeansModel:
     """Cluster the distinct profiles, weighted by their owners. A start that leaves a segment empty is retried."""
     distinct = checkpointed(profiles.groupBy("profile").agg(F.count("*").alias("owners")))
     wanted = min(segments, distinct.count())
-    k_means = KMeans(k=segments, featuresCol="profile", weightCol="owners", predictionCol="segment", maxIter=_MAX_ITERATIONS)
+    k_means = KMeans(k=segments, featuresCol="profile", weightCol="owners", predictionCol="segment", maxIter=_MAX_ITERATIONS, solver="row")
     for seed in range(_MAX_STARTS):
         model = k_means.setSeed(seed).fit(distinct)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:

@@ -1,4 +1,4 @@
-"""Changes to the dictionaries. Entries are only ever added or filled in, so no curated label can be lost."""
+"""Changes to the dictionaries. Jobs only add entries or fill blanks; only a curator changes a label."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.curation.dictionaries import dictionary_label_merge, new_merchants, new_products
 from ledgerloom.curation.suggestions import bank_label_suggestions, product_label_suggestions, suggestion_accuracy
+from ledgerloom.operators.rows import key_violations
 from ledgerloom.session import checkpointed
 from ledgerloom.storage import Warehouse
 
@@ -31,6 +32,15 @@ def extend_product_mapping(warehouse: Warehouse) -> DataFrame:
     return added
 
 
+def apply_labels(warehouse: Warehouse, dictionary: str, entries: DataFrame) -> None:
+    """Store a curator's edited entries in place of those with the same key. A null or repeated key is refused."""
+    mapping = warehouse.table(dictionary)
+    violations = key_violations(entries, mapping.key).take(5)
+    if violations:
+        raise ValueError(f"Entries break the key of {dictionary}, for example: {violations}")
+    mapping.upsert(entries)
+
+
 def fill_blank_labels(warehouse: Warehouse) -> DataFrame:
     """Copy approved labels to the blank entries that differ only in case or spacing; return the merged dictionary."""
     merged = checkpointed(dictionary_label_merge(warehouse.read("bank_mapping")))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from ledgerloom.operators.rows import join_on_keys
+from ledgerloom.portfolio import reports
 from ledgerloom.portfolio.performance import portfolio_performance
 from ledgerloom.session import checkpointed
 from ledgerloom.storage import Warehouse
@@ -18,6 +21,27 @@ def _market_stamp(warehouse: Warehouse, today: date) -> str:
     return f"{today.isoformat()}_prices{prices}_payments{payments}_trades"
 
 
+def snapshot_date(warehouse: Warehouse) -> date | None:
+    """The day that counted as today when the snapshot was built; None if no refresh built it."""
+    tag = warehouse.table(SNAPSHOT).last_tag()
+    return date.fromisoformat(tag.partition("_")[0]) if tag else None
+
+
+def daily_report(warehouse: Warehouse) -> DataFrame:
+    """The stored snapshot, latest day first."""
+    return reports.in_daily_order(warehouse.read(SNAPSHOT))
+
+
+def current_report(warehouse: Warehouse) -> DataFrame:
+    """The holdings on the stored snapshot's last day, largest share first."""
+    return reports.in_share_order(reports.portfolio_current(warehouse.read(SNAPSHOT), snapshot_date(warehouse)))
+
+
+def weekly_report(warehouse: Warehouse) -> DataFrame:
+    """The stored snapshot by week, latest week first."""
+    return reports.in_weekly_order(reports.portfolio_weekly(warehouse.read(SNAPSHOT)))
+
+
 def refresh_performance(warehouse: Warehouse, today: date) -> None:
     """Recompute the whole snapshot. The previous one stays readable until the new one is complete."""
     tag = f"{_market_stamp(warehouse, today)}{warehouse.table('trades').log.version()}"

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom.schemas import TABLES, ddl
+from ledgerloom.storage.commits import CommitLog
 
 _FROM_TEXT = {
     "date": date.fromisoformat,
@@ -120,3 +122,20 @@ def settings(spark, changes):
     finally:
         for name, value in previous.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def stop_before_publishing(*table_names):
+    """Make writes to these tables die at the worst moment: with all files written, but not yet published."""
+    publish = CommitLog.publish
+
+    def publish_or_stop(log, kind, write, tag=""):
+        def write_then_stop(folder):
+            write(folder)
+            if log.path.rpartition("/")[2] in table_names:
+                raise InterruptedError("stopped by the test")
+
+        publish(log, kind, write_then_stop, tag)
+
+    with patch.object(CommitLog, "publish", publish_or_stop):
+        yield
