@@ -18,7 +18,7 @@ def _spending_totals() -> list[Column]:
 
 
 def daily_spending(outcome: DataFrame) -> DataFrame:
-    """Spending per account, day, category group and currency. `outcome` may be a stream."""
+    """Spending per account, day, category group and currency."""
     days = outcome.where(F.col("operation_time").isNotNull()).groupBy(
         "account_id", F.to_date("operation_time").alias("spend_date"), "custom_category_group", "payment_currency"
     )

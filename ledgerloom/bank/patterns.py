@@ -48,7 +48,9 @@ def own_transfer_pairs(operations: DataFrame, mapping: DataFrame, group: str = O
     A leg without a partner keeps its row, with a null `sent_at` or `received_at`.
     """
     time, signed_amount = F.col("operation_time"), F.col("payment_amount")
-    complete = operations.where(is_settled() & time.isNotNull() & F.col("payment_currency").isNotNull() & (signed_amount != 0))
+    complete = operations.where(
+        is_settled() & time.isNotNull() & F.col("payment_currency").isNotNull() & (signed_amount != 0)
+    )
     merchants = mapping.where(F.col("custom_category_group") == group).select(*MERCHANT)
     legs = join_on_keys(complete, merchants, MERCHANT, "left_semi").select(
         "account_id",
@@ -75,7 +77,13 @@ def refund_matching(operations: DataFrame, max_days: int = 60) -> DataFrame:
     )
     purchases = debits(usable).select(*sale, "operation_time")
     matched = asof_join(
-        credits.select(*sale, "refund_time"), purchases, sale, F.col("refund_time"), "operation_time", "purchase", strict=True
+        credits.select(*sale, "refund_time"),
+        purchases,
+        sale,
+        F.col("refund_time"),
+        "operation_time",
+        "purchase",
+        strict=True,
     )
     purchase_time = F.col("purchase.operation_time")
     return matched.where(F.col("refund_time") <= purchase_time + F.make_dt_interval(F.lit(max_days))).select(
@@ -86,7 +94,9 @@ def refund_matching(operations: DataFrame, max_days: int = 60) -> DataFrame:
     )
 
 
-def unusual_payments(operations: DataFrame, history_days: int = 90, min_history: int = 10, factor: int = 5) -> DataFrame:
+def unusual_payments(
+    operations: DataFrame, history_days: int = 90, min_history: int = 10, factor: int = 5
+) -> DataFrame:
     """The payments of more than `factor` times the account's recent mean payment in their category.
 
     The history is a window over daily totals, not over payments. Only the days whose largest payment
@@ -99,7 +109,9 @@ def unusual_payments(operations: DataFrame, history_days: int = 90, min_history:
         F.count("*").alias("count"), F.sum("amount").alias("total"), F.max("amount").alias("amount")
     )
     history = Window.partitionBy(*habit).orderBy("day").rangeBetween(-history_days, -1)
-    days = days.withColumns({"history_count": F.sum("count").over(history), "history_total": F.sum("total").over(history)})
+    days = days.withColumns(
+        {"history_count": F.sum("count").over(history), "history_total": F.sum("total").over(history)}
+    )
 
     count = F.col("history_count")
     is_unusual = (count >= min_history) & (F.col("amount") * count > F.col("history_total") * factor)

@@ -32,7 +32,9 @@ def _profiles(operations: DataFrame) -> DataFrame:
         F.sum("spent").alias("total"),
         F.min(F.struct(-F.col("spent"), "category"))["category"].alias("top_category"),
     )
-    profile = F.transform(categories, lambda name: F.coalesce(ratio(F.col("by_category")[name], F.col("total")), F.lit(0.0)))
+    profile = F.transform(
+        categories, lambda name: F.coalesce(ratio(F.col("by_category")[name], F.col("total")), F.lit(0.0))
+    )
     return accounts.select("account_id", "top_category", profile.alias("profile"))
 
 
@@ -40,7 +42,14 @@ def _fit(profiles: DataFrame, segments: int) -> KMeansModel:
     """Cluster the distinct profiles, weighted by their owners. A start that leaves a segment empty is retried."""
     distinct = checkpointed(profiles.groupBy("profile").agg(F.count("*").alias("owners")))
     wanted = min(segments, distinct.count())
-    k_means = KMeans(k=segments, featuresCol="profile", weightCol="owners", predictionCol="segment", maxIter=_MAX_ITERATIONS, solver="row")
+    k_means = KMeans(
+        k=segments,
+        featuresCol="profile",
+        weightCol="owners",
+        predictionCol="segment",
+        maxIter=_MAX_ITERATIONS,
+        solver="row",
+    )
     for seed in range(_MAX_STARTS):
         model = k_means.setSeed(seed).fit(distinct)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
@@ -58,7 +67,9 @@ def spending_segments(operations: DataFrame, segments: int = 5) -> DataFrame:
 
     shares = assigned.select("segment", F.posexplode("profile").alias("slot", "share"))
     means = shares.groupBy("segment", "slot").agg(F.avg("share").alias("share"))
-    centres = means.groupBy("segment").agg(F.sort_array(F.collect_list(F.struct("slot", "share")))["share"].alias("centre"))
+    centres = means.groupBy("segment").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "share")))["share"].alias("centre")
+    )
     offsets = F.zip_with("profile", "centre", lambda share, mean: share - mean)
     distance = F.sqrt(F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset))
     return assigned.join(F.broadcast(centres), "segment").select(

@@ -7,7 +7,9 @@ WITH converted AS (
     ASOF LEFT JOIN conversion_factors ON payment_currency = source AND operation_time >= utc_time
     WHERE verdict IN ('income', 'outcome') AND operation_time IS NOT NULL
 ), calendar AS (
-    SELECT account_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT
+        account_id,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
     FROM converted
     GROUP BY account_id
 ), months AS (

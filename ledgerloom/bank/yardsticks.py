@@ -20,7 +20,9 @@ SKETCH_SIZE_BITS = 14
 
 def spending_quantiles(operations: DataFrame) -> DataFrame:
     """The median and the 90th and 99th percentile of payment size per category, currency and month."""
-    groups = debits(operations).groupBy("category", "payment_currency", month_start("operation_time").alias("month_start"))
+    groups = debits(operations).groupBy(
+        "category", "payment_currency", month_start("operation_time").alias("month_start")
+    )
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return groups.agg(
         F.count("*").alias("debit_count"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES))

@@ -16,7 +16,7 @@ from ledgerloom.bank.rules import DEFAULT_RULES, BankRules
 from ledgerloom.catalog import named_queries
 from ledgerloom.curation import backup
 from ledgerloom.plans import dictionaries, loads, merges, quarantine, refresh, snapshot
-from ledgerloom.schemas import STORED_TABLES, TABLES, ddl
+from ledgerloom.schemas import TABLES, ddl
 from ledgerloom.session import build_session
 from ledgerloom.sources.statements import statement_files
 from ledgerloom.storage import Warehouse
@@ -139,7 +139,9 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
 
 def rejects(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Show the documents that the loads set aside."""
-    found = quarantine.audit_documents(warehouse, args.year) if args.audit else quarantine.quarantined_documents(warehouse)
+    found = (
+        quarantine.audit_documents(warehouse, args.year) if args.audit else quarantine.quarantined_documents(warehouse)
+    )
     return found.drop("body")
 
 
@@ -169,6 +171,11 @@ def restore(warehouse: Warehouse, args: Namespace) -> None:
     backup.restore_backup(warehouse, args.folder)
 
 
+def show(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Show or export a table, such as trades, daily_spending or quarantine/incomplete_orders."""
+    return warehouse.read(args.table)
+
+
 def compact(warehouse: Warehouse, args: Namespace) -> None:
     """Fold a table's changes together, and list the folders that are no longer needed."""
     table = warehouse.table(args.table)
@@ -187,7 +194,9 @@ def _shared_options() -> ArgumentParser:
     shared.add_argument("--year", type=int, help="the year of the grocery orders; default: that of --today")
     shared.add_argument("--rules", type=_rules_from_file, default=DEFAULT_RULES, help="a JSON file of bank exclusions")
     shared.add_argument("--output", help="write the result to this new folder instead of showing it")
-    shared.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet", help="the format of --output")
+    shared.add_argument(
+        "--format", choices=["parquet", "csv", "json"], default="parquet", help="the format of --output"
+    )
     shared.add_argument("--rows", type=int, default=20, help="how many rows to show")
     shared.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     return shared
@@ -204,7 +213,9 @@ def build_parser() -> ArgumentParser:
         if merge:
             command.add_argument("--merge", action="store_true", help=merge)
         if refreshes:
-            command.add_argument("--no-refresh", dest="refresh", action="store_false", help="leave the snapshot as it is")
+            command.add_argument(
+                "--no-refresh", dest="refresh", action="store_false", help="leave the snapshot as it is"
+            )
         return command
 
     add(refresh_all)
@@ -215,7 +226,9 @@ def build_parser() -> ArgumentParser:
     add(load_prices, merge="keep stored days that were not fetched, one candle per day", refreshes=True)
     add(load_bonds, refreshes=True)
     add(load_receipts, merge="also replace stored orders by their latest receipts")
-    add(refresh_performance).add_argument("--incremental", action="store_true", help="only accounts whose trades changed")
+    add(refresh_performance).add_argument(
+        "--incremental", action="store_true", help="only accounts whose trades changed"
+    )
     add(report).add_argument("name", choices=REPORTS)
 
     queries, by_name = add(query), named_queries()
@@ -237,7 +250,8 @@ def build_parser() -> ArgumentParser:
     add(suggest_labels).add_argument("dictionary", choices=backup.DICTIONARIES)
     add(back_up).add_argument("folder")
     add(restore).add_argument("folder")
-    add(compact).add_argument("table", choices=STORED_TABLES)
+    add(show).add_argument("table")
+    add(compact).add_argument("table")
     return parser
 
 

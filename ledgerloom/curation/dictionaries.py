@@ -34,7 +34,7 @@ def new_products(lines: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def with_insert_order(entries: DataFrame) -> DataFrame:
-    """Number new product entries from 1 in the byte order of their names, so that similar names are labelled together."""
+    """Number new product entries from 1 in the byte order of their names, which puts similar names together."""
     return Scan.over(entries, [], ["product_name"]).sums(insert_order=F.lit(1)).result()
 
 
@@ -74,6 +74,8 @@ def label_backlog(operations: DataFrame, mapping: DataFrame, rules: BankRules) -
             sum_or_zero(hidden).cast(TOTAL).alias("hidden_rub"),
         )
     )
-    ranked = Scan.over(backlog, [], [F.desc("hidden_rub"), *MERCHANT]).sums(backlog_rank=F.lit(1), covered=F.col("hidden_rub"))
+    ranked = Scan.over(backlog, [], [F.desc("hidden_rub"), *MERCHANT]).sums(
+        backlog_rank=F.lit(1), covered=F.col("hidden_rub")
+    )
     all_hidden = backlog.agg(F.sum("hidden_rub")).scalar()
     return ranked.result().withColumn("covered_share", ratio(F.col("covered"), all_hidden)).drop("covered")

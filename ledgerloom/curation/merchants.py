@@ -50,8 +50,14 @@ def _latin_words(text: Column) -> Column:
 
 def _named_entries(operations: DataFrame, mapping: DataFrame) -> DataFrame:
     """Every merchant of either table with its use, its labels, its `name` and the name's part before a branch."""
-    used = operations.where(F.col("description").isNotNull()).groupBy(*MERCHANT).agg(F.count("*").alias("operation_count"))
-    entries = used.join(mapping, MERCHANT, "full").fillna({"operation_count": 0}).withColumn("plain", plain_form("description"))
+    used = (
+        operations.where(F.col("description").isNotNull()).groupBy(*MERCHANT).agg(F.count("*").alias("operation_count"))
+    )
+    entries = (
+        used.join(mapping, MERCHANT, "full")
+        .fillna({"operation_count": 0})
+        .withColumn("plain", plain_form("description"))
+    )
     # A number that opens a description is part of the name, as in "5 элемент".
     branch = rf"(?<=.){_NOT_IN_WORD}{_BRANCH_NUMBER}"
     return entries.select(
@@ -105,7 +111,9 @@ def _addresses(names: DataFrame) -> DataFrame:
 def _typing_errors(names: DataFrame) -> DataFrame:
     """Names seen in one spelling only, that are a letter away from a far more common name."""
     name, length = F.col("name"), F.length("name")
-    without_a_letter = F.transform(F.sequence(F.lit(1), length + 1), lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1)))
+    without_a_letter = F.transform(
+        F.sequence(F.lit(1), length + 1), lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1))
+    )
     long_names = names.where(length >= MIN_TYPO_LENGTH)
     is_rare = (F.col("spellings") == 1) & (F.col("uses") < TYPO_DOMINANCE)
     common = long_names.where(F.col("uses") >= TYPO_DOMINANCE)
@@ -144,7 +152,11 @@ def merchant_name_resolution(operations: DataFrame, mapping: DataFrame) -> DataF
         F.min(F.struct(-F.col("operation_count"), "description"))["description"].alias("merchant_name"),
         F.count("*").alias("variant_count"),
     )
-    votes = entries.dropna(subset=LABELS).groupBy("merchant_id", *LABELS).agg((F.count("*") + F.count_if("approved")).alias("votes"))
+    votes = (
+        entries.dropna(subset=LABELS)
+        .groupBy("merchant_id", *LABELS)
+        .agg((F.count("*") + F.count_if("approved")).alias("votes"))
+    )
     winners = votes.groupBy("merchant_id").agg(F.max(F.struct("votes", *LABELS)).alias("winner"))
     return join_on_keys(entries, merchants.join(winners, "merchant_id", "left"), ["merchant_id"]).select(
         *MERCHANT,

@@ -12,7 +12,7 @@ from ledgerloom.operators.naive_bayes import classify
 from ledgerloom.operators.rows import join_on_keys
 from ledgerloom.operators.similarity import similar_texts
 from ledgerloom.schemas import MERCHANT
-from ledgerloom.session import checkpointed
+from ledgerloom.session import checkpointed, spread
 
 # One labelled entry in this many is held out, to measure accuracy.
 HOLD_OUT_ONE_IN = 5
@@ -21,11 +21,11 @@ HOLD_OUT_ONE_IN = 5
 STEM_LENGTH = 5
 
 
-def _name_tokens(name: str) -> Column:
-    """The words of a name. The first one says what kind of thing it is, so it and its stem count again."""
-    head = F.get(words(name), 0)
+def _word_tokens() -> Column:
+    """The `words` of a name. The first one says what kind of thing it is, so it and its stem count again."""
+    head = F.get("words", 0)
     marked = F.array(F.concat(F.lit("head:"), head), F.concat(F.lit("stem:"), head.substr(1, STEM_LENGTH)))
-    return F.array_union(words(name), F.array_compact(marked))
+    return F.array_union("words", F.array_compact(marked))
 
 
 def _suggestions(mapping: DataFrame, key: Sequence[str], name: str, tokens: Column) -> DataFrame:
@@ -34,20 +34,21 @@ def _suggestions(mapping: DataFrame, key: Sequence[str], name: str, tokens: Colu
         .when(code_point_sum(name) % HOLD_OUT_ONE_IN == 0, "test")
         .otherwise("train")
     )
-    entries = checkpointed(mapping.select(*key, "custom_category", split.alias("data_split"), tokens.alias("tokens")))
+    worded = spread(mapping).withColumn("words", words(name))
+    entries = checkpointed(worded.select(*key, "custom_category", split.alias("data_split"), tokens.alias("tokens")))
     train = entries.where(F.col("data_split") == "train").select("tokens", F.col("custom_category").alias("label"))
     return classify(train, entries, key).withColumnRenamed("prediction", "suggested_category").drop("tokens")
 
 
 def bank_label_suggestions(mapping: DataFrame) -> DataFrame:
     """A `suggested_category` for every merchant entry, learned from its bank category and description."""
-    tokens = F.array_append(_name_tokens("description"), F.concat(F.lit("category:"), "category"))
+    tokens = F.array_append(_word_tokens(), F.concat(F.lit("category:"), "category"))
     return _suggestions(mapping, MERCHANT, "description", tokens)
 
 
 def product_label_suggestions(mapping: DataFrame) -> DataFrame:
     """A `suggested_category` for every product entry, learned from its name."""
-    return _suggestions(mapping, ["product_name"], "product_name", _name_tokens("product_name"))
+    return _suggestions(mapping, ["product_name"], "product_name", _word_tokens())
 
 
 def suggestion_accuracy(suggestions: DataFrame) -> DataFrame:

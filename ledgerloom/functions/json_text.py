@@ -1,7 +1,13 @@
-"""Strict reading of JSON documents whose records may hold values of any type."""
+"""Strict reading of JSON documents whose records may hold values of any type.
+
+A record is read as a struct with one variant per member. A variant takes any value, so one odd
+member cannot spoil a document, and it keeps the number 0 apart from the string "0".
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,34 +21,32 @@ _STRICT = {
 def _member(body: Column, name: str, kind: str) -> Column:
     # Spark stops reading at the end of the first value. Inside a wrapper, text after it is an error too.
     wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"document struct<{name}:{kind}>, complete boolean, malformed string", _STRICT)
+    schema = f"document struct<{name}:{kind}>, complete boolean, malformed string"
 
     def checked(result: Column) -> Column:
         return F.when(result["complete"] & result["malformed"].isNull(), result["document"][name])
 
     # Passing the result through a one-element array parses the text once for all three fields.
-    return F.transform(F.array(parsed), checked)[0]
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), checked)[0]
 
 
-def array_member(body: Column, name: str) -> Column:
-    """The elements of the array `name`, as variants; null unless `body` is a JSON object with one.
+def json_records(body: Column, name: str, members: Sequence[str], allow_object: bool = False) -> Column:
+    """The records in the array `name` of a JSON object; null if `body` is anything else.
 
-    Each element is a variant of its own, so no limit on the size of a variant applies to the document.
+    With `allow_object`, the records may also be the values of an object. An element that is not a
+    record has no members; only a document with such elements is parsed a second, slower way.
     """
-    return _member(body, name, "array<variant>")
-
-
-def collection_member(body: Column, name: str) -> Column:
-    """Like `array_member`, but the member may also be an object, whose values are taken."""
-    return F.coalesce(array_member(body, name), F.map_values(_member(body, name, "map<string,variant>")))
+    record = f"struct<{','.join(f'`{member}`:variant' for member in members)}>"
 
+    def elements(kind: str) -> Column:
+        listed = _member(body, name, f"array<{kind}>")
+        return F.coalesce(listed, F.map_values(_member(body, name, f"map<string,{kind}>"))) if allow_object else listed
 
-def member_text(record: Column, name: str) -> Column:
-    """A member of a record as text, whether it was quoted or not; null if absent or JSON null."""
-    return F.try_variant_get(record, f"$.{name}", "string")
+    return F.coalesce(elements(record), elements("variant").try_cast(f"array<{record}>"))
 
 
-def filled_member_text(record: Column, name: str) -> Column:
-    """Like `member_text`, but `""`, `false` and the bare number 0 also mean "not filled in"."""
-    literal = F.to_json(F.try_variant_get(record, f"$.{name}", "variant"))
-    return F.when(~literal.isin('""', "false", "0", "0.0", "-0.0"), member_text(record, name))
+def filled_text(member: Column) -> Column:
+    """A member as text; null if it is absent, `null`, `""`, `false` or the bare number 0."""
+    text = member.try_cast("string")
+    may_be_blank = text.isin("false", "0", "0.0", "-0.0")
+    return F.when((text != "") & (~may_be_blank | (F.schema_of_variant(member) == "STRING")), text)

@@ -20,7 +20,9 @@ RECENCY_DECAY = 0.95
 
 
 def _dated_purchases(lines: DataFrame) -> DataFrame:
-    return lines.select(*PURCHASE, "order_date").where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
+    return lines.select(*PURCHASE, "order_date").where(
+        F.col("product_id").isNotNull() & F.col("order_date").isNotNull()
+    )
 
 
 def repurchase_intervals(lines: DataFrame, today: date, min_days: int = 3) -> DataFrame:

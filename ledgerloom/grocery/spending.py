@@ -40,7 +40,9 @@ def receipt_payment_match(
         is_settled() & (F.col("description") == merchant) & (F.col("payment_currency") == HOME_CURRENCY)
     ).dropna(subset=["operation_time", "payment_amount"])
     days = payments.groupBy(
-        "account_id", (-F.col("payment_amount")).cast(TOTAL).alias("order_total"), F.to_date("operation_time").alias("day")
+        "account_id",
+        (-F.col("payment_amount")).cast(TOTAL).alias("order_total"),
+        F.to_date("operation_time").alias("day"),
     ).agg(F.count("*").alias("count"), F.min("operation_time").alias("time"))
 
     key = ["account_id", "order_total", "order_date"]

@@ -7,7 +7,8 @@ WITH means AS (
     SELECT
         m.custom_category, m.month_start, count(p.price) AS matched_count,
         coalesce(geomean(m.price / p.price), 1) AS monthly_factor
-    FROM means m LEFT JOIN means p ON p.product_name = m.product_name AND p.month_start + INTERVAL 1 MONTH = m.month_start
+    FROM means m
+    LEFT JOIN means p ON p.product_name = m.product_name AND p.month_start + INTERVAL 1 MONTH = m.month_start
     GROUP BY m.custom_category, m.month_start
 )
 SELECT *, 100 * product(monthly_factor) OVER (PARTITION BY custom_category ORDER BY month_start) AS price_index

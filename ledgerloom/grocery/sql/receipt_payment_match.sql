@@ -9,5 +9,6 @@ SELECT
 FROM totals
 LEFT JOIN (
     FROM bank_operations WHERE description = 'Доставка Брюквица' AND status <> 'FAILED' AND payment_currency = 'RUB'
-) p ON p.account_id = totals.account_id AND payment_amount = -order_total AND abs(operation_time::DATE - order_date) <= 3
+) p ON p.account_id = totals.account_id AND payment_amount = -order_total
+    AND abs(operation_time::DATE - order_date) <= 3
 GROUP BY ALL

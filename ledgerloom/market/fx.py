@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.conventions import FX_PAIRS
 from ledgerloom.functions.dates import utc_clock
 from ledgerloom.operators.asof import asof_join
+from ledgerloom.operators.spans import each_day, spanning
 
 # Up to this many quotes per pair and day, conversion at an instant broadcasts the quotes.
 MAX_BROADCAST_QUOTES_PER_DAY = 32
@@ -33,10 +35,27 @@ def _pair_name(source: Column, target: Column) -> Column:
     return F.concat(source, F.lit("/"), target)
 
 
-def _converted(df: DataFrame, source: Column, target: Column, factor: Column, amounts: Mapping[str, Column]) -> DataFrame:
-    factors = df.withColumn("_factor", F.when(source == target, 1.0).otherwise(factor))
-    converted = {name: amount.cast("double") * F.col("_factor") for name, amount in amounts.items()}
-    return factors.withColumns(converted).drop("_factor")
+def _unless_same(source: Column, target: Column, rate: Column) -> Column:
+    return F.when(source == target, 1.0).otherwise(rate)
+
+
+def _rate_on(day: Column) -> Column:
+    rates, index = F.col("_history.rates"), F.datediff(day, "_history.first_day")
+    return F.get(rates, F.when(index >= F.size(rates), F.size(rates) - 1).otherwise(index))
+
+
+def factor_on(source: Column, target: Column, day: Column) -> Column:
+    """What converts an amount at the end of `day`, in a table that went through `Converter.with_daily_rates`."""
+    return _unless_same(source, target, _rate_on(day))
+
+
+def _with_history(df: DataFrame, history: DataFrame, source: Column, target: Column) -> DataFrame:
+    return df.join(F.broadcast(history), _pair_name(source, target) == F.col("_history.pair"), "left")
+
+
+def _converted(df: DataFrame, factor: Column, amounts: Mapping[str, Column]) -> DataFrame:
+    converted = {name: amount * F.col("_factor") for name, amount in amounts.items()}
+    return df.withColumn("_factor", factor).withColumns(converted).drop("_factor", "_history", "_pair", "_quote")
 
 
 class Converter:
@@ -55,13 +74,13 @@ class Converter:
     def from_prices(cls, prices: DataFrame, pairs: Mapping[str, str] = FX_PAIRS) -> Converter:
         return cls(fx_rates(prices, pairs))
 
-    def on_day(self, df: DataFrame, source: Column, target: Column, day: Column, **amounts: Column) -> DataFrame:
-        """Add each of `amounts`, converted at the rate in force at 23:59:59 UTC on `day`.
+    def with_daily_rates(self, df: DataFrame, source: Column, target: Column) -> DataFrame:
+        """Give each row the daily rates of its pair, for `factor_on`. They are broadcast, so `df` is not shuffled."""
+        return _with_history(df, self._end_of_day_history, source, target)
 
-        `df` is not shuffled: each row looks its day up in a broadcast array.
-        """
-        joined = self._with_history(df, self._end_of_day_history, source, target)
-        return _converted(joined, source, target, self._factor_on(day), amounts).drop("_history")
+    def on_day(self, df: DataFrame, source: Column, target: Column, day: Column, **amounts: Column) -> DataFrame:
+        """Add each of `amounts`, converted at the rate in force at 23:59:59 UTC on `day`."""
+        return _converted(self.with_daily_rates(df, source, target), factor_on(source, target, day), amounts)
 
     def at_time(self, df: DataFrame, source: Column, target: Column, time: Column, **amounts: Column) -> DataFrame:
         """Add each of `amounts`, converted at the rate in force at `time`, a wall-clock time in UTC.
@@ -72,7 +91,7 @@ class Converter:
         if self._most_quotes_in_a_day > MAX_BROADCAST_QUOTES_PER_DAY:
             keyed = df.withColumn("_pair", _pair_name(source, target))
             joined = asof_join(keyed, self._quotes, ["_pair"], time, "_quoted_at", "_quote")
-            return _converted(joined, source, target, F.col("_quote._rate"), amounts).drop("_pair", "_quote")
+            return _converted(joined, _unless_same(source, target, F.col("_quote._rate")), amounts)
 
         day = time.cast("date")
         in_force = [
@@ -81,10 +100,15 @@ class Converter:
             time >= F.col("_quote._quoted_at"),
             F.col("_quote._until").isNull() | (time < F.col("_quote._until")),
         ]
-        joined = self._with_history(df, self._midnight_history, source, target)
+        joined = _with_history(df, self._midnight_history, source, target)
         joined = joined.join(F.broadcast(self._intraday_quotes), in_force, "left")
-        factor = F.when(F.col("_quote").isNull(), self._factor_on(F.date_sub(day, 1))).otherwise(F.col("_quote._rate"))
-        return _converted(joined, source, target, factor, amounts).drop("_history", "_quote")
+        rate = F.when(F.col("_quote").isNull(), _rate_on(F.date_sub(day, 1))).otherwise(F.col("_quote._rate"))
+        return _converted(joined, _unless_same(source, target, rate), amounts)
+
+    def daily_factors(self, through: date) -> DataFrame:
+        """The `factor` that `on_day` applies, as a table: one row per directed `pair` and `value_date`."""
+        days = each_day(spanning(self._end_of_day_history, F.col("_history.first_day"), F.lit(through)))
+        return days.select("_history.pair", "value_date", _rate_on(F.col("value_date")).alias("factor"))
 
     @cached_property
     def _quotes(self) -> DataFrame:
@@ -138,13 +162,3 @@ class Converter:
             F.flatten(F.transform("closes", until_next_close)).alias("rates"),
         )
         return pairs.select(history.alias("_history"))
-
-    @staticmethod
-    def _with_history(df: DataFrame, history: DataFrame, source: Column, target: Column) -> DataFrame:
-        return df.join(F.broadcast(history), _pair_name(source, target) == F.col("_history.pair"), "left")
-
-    @staticmethod
-    def _factor_on(day: Column) -> Column:
-        rates = F.col("_history.rates")
-        index = F.datediff(day, F.col("_history.first_day"))
-        return F.get(rates, F.when(index >= F.size(rates), F.size(rates) - 1).otherwise(index))

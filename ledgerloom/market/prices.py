@@ -28,21 +28,24 @@ def dated_candles(prices: DataFrame) -> DataFrame:
     return prices.where(F.col("candle_time").isNotNull()).withColumn("candle_date", utc_day("candle_time"))
 
 
-def daily_closes(prices: DataFrame) -> DataFrame:
-    """The `close_price` and `candle_time` of each ticker's latest candle of each day, even if the close is null."""
-    candles = dated_candles(prices).select("ticker", "candle_date", "candle_time", F.col("c").alias("close_price"))
-    return greatest_per_key(candles, ["ticker", "candle_date"], ["candle_time", "close_price"])
-
-
-def price_asof(prices: DataFrame, today: date) -> DataFrame:
-    """The last known close of every ticker on every day from its first candle through today."""
-    days = each_day(until_next(daily_closes(prices), ["ticker"], "candle_date", today))
+def _daily_closes(candles: DataFrame) -> DataFrame:
+    """The `close_price` of each ticker's latest candle of each `candle_date`, even if it is null."""
+    closes = candles.select("ticker", "candle_date", "candle_time", F.col("c").alias("close_price"))
+    return greatest_per_key(closes, ["ticker", "candle_date"], ["candle_time", "close_price"])
+
+
+def price_asof(prices: DataFrame, today: date, since: date | None = None) -> DataFrame:
+    """The last known close of every ticker on every day from its first candle, or from `since`, through today."""
+    candles = dated_candles(prices)
+    if since:
+        candles = candles.withColumn("candle_date", F.greatest("candle_date", F.lit(since)))
+    days = each_day(until_next(_daily_closes(candles), ["ticker"], "candle_date", today))
     return days.select("ticker", "value_date", "close_price", "candle_time")
 
 
 def daily_returns(prices: DataFrame) -> DataFrame:
     """Each day's positive close and its `daily_return` on the previous one, however old."""
-    closes = daily_closes(prices.where(F.col("c") > 0))
+    closes = _daily_closes(dated_candles(prices.where(F.col("c") > 0)))
     previous = F.lag("close_price").over(Window.partitionBy("ticker").orderBy("candle_date"))
     daily_return = ratio(F.col("close_price"), previous) - 1
     return closes.select("ticker", "candle_date", "close_price", daily_return.alias("daily_return"))

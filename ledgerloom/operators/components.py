@@ -39,7 +39,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def _least_neighbours(graph: DataFrame, seed: int) -> DataFrame:
     """For each node, the one it merges `into`: itself or a neighbour."""
     a_is_less = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
-    offers = graph.select(F.explode(F.array("a", "b")).alias("node"), F.when(a_is_less, F.col("a")).otherwise(F.col("b")).alias("into"))
+    offers = graph.select(
+        F.explode(F.array("a", "b")).alias("node"), F.when(a_is_less, F.col("a")).otherwise(F.col("b")).alias("into")
+    )
     return offers.groupBy("node").agg(F.min_by("into", F.xxhash64("into", F.lit(seed))).alias("into"))
 
 

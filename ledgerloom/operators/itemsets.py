@@ -71,7 +71,11 @@ def _first_projections(members: DataFrame, min_count: int) -> DataFrame:
     items = marked.groupBy("item").agg(F.count("*").alias("count"), mask.alias("mask"))
     kept = join_on_keys(marked.where(F.col("bit").isNull()), items.where(F.col("count") >= min_count), ["item"])
     tails = kept.groupBy("basket").agg(F.sort_array(F.collect_list(F.struct("count", "item", "mask"))).alias("tail"))
-    distinct = tails.where(F.size("tail") > 1).groupBy("tail").agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
+    distinct = (
+        tails.where(F.size("tail") > 1)
+        .groupBy("tail")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
+    )
     empty_prefix = _prefix(F.slice(F.col("tail.item"), 1, 0), F.lit(-1).cast("bigint"), F.lit(1.0))
     return distinct.withColumn("prefix", empty_prefix).repartition(task_count(members.sparkSession), "basket")
 

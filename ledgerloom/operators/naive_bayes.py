@@ -26,7 +26,9 @@ def classify(train: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFr
     among these. An entry without any known token gets the most common label, with confidence 0.
     """
     counts = checkpointed(train.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count())
-    labels = checkpointed(train.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.size("tokens")).alias("mass")))
+    labels = checkpointed(
+        train.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.size("tokens")).alias("mass"))
+    )
     vocabulary = counts.agg(F.count_distinct("token")).scalar()
 
     # Every label starts as if it had seen none of the entry's tokens; the tokens it did see add evidence.
@@ -41,12 +43,16 @@ def classify(train: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFr
     score = F.max(F.col("prior") + F.col("length") * F.col("unseen")) + F.sum("evidence")
     scores = matched.groupBy(*key, "label").agg(score.cast("double").alias("score"))
 
-    ranked = scores.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("score", "label")), asc=False).alias("ranked"))
+    ranked = scores.groupBy(*key).agg(
+        F.sort_array(F.collect_list(F.struct("score", "label")), asc=False).alias("ranked")
+    )
     best = F.col("ranked")[0]
     odds = F.aggregate("ranked", F.lit(0.0), lambda total, other: total + F.exp(other["score"] - best["score"]))
     predictions = ranked.select(*key, best["label"].alias("prediction"), (1 / odds).alias("confidence"))
 
     most_common = labels.agg(F.max(F.struct("examples", "label"))["label"]).scalar()
-    predicted = entries.join(predictions, list(key), "left").withColumn("prediction", F.coalesce("prediction", most_common))
+    predicted = entries.join(predictions, list(key), "left").withColumn(
+        "prediction", F.coalesce("prediction", most_common)
+    )
     confidence = F.when(F.col("prediction").isNotNull(), F.coalesce("confidence", F.lit(0.0)))
     return predicted.withColumn("confidence", confidence)

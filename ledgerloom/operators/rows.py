@@ -49,8 +49,7 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     It cannot do so with a generator's output, so each value is computed once per row.
     """
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = [name for name in df.columns if name not in columns]
-    return df.select(*kept, F.inline(F.array(computed)))
+    return df.select("*", F.inline(F.array(computed)))
 
 
 def key_violations(df: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:

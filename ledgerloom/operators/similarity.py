@@ -26,9 +26,8 @@ def _band_keys(token_hashes: Column, bands: int) -> Column:
         offsets = sets.offsets.to_numpy()
         starts = offsets[:-1] - offsets[0]
         keys = np.zeros((bands, len(sets)), np.uint64)
-        for key, band in zip(keys, multipliers):
-            for multiplier in band:
-                key += np.minimum.reduceat(tokens * multiplier, starts) * multiplier
+        for (band, _), multiplier in np.ndenumerate(multipliers):
+            keys[band] += np.minimum.reduceat(tokens * multiplier, starts) * multiplier
         return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * bands, keys.T.ravel().view(np.int64))
 
     return F.arrow_udf(keys_of, "array<bigint>")(token_hashes)
@@ -53,14 +52,24 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, miss_rate
 
     def buckets(side: str) -> DataFrame:
         keys = _band_keys(F.transform("trigrams", lambda trigram: F.xxhash64(trigram)), bands)
-        signed = sides[side].select(F.col("id").alias(f"{side}_id"), F.size("trigrams").alias(f"{side}_size"), keys.alias("keys"))
+        signed = sides[side].select(
+            F.col("id").alias(f"{side}_id"), F.size("trigrams").alias(f"{side}_size"), keys.alias("keys")
+        )
         return signed.withColumn("bucket", F.explode_outer("keys")).drop("keys")
 
     sizes_allow_match = F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
-    pairs = buckets("left").join(buckets("right"), "bucket").where(sizes_allow_match).select("left_id", "right_id").distinct()
+    pairs = (
+        buckets("left")
+        .join(buckets("right"), "bucket")
+        .where(sizes_allow_match)
+        .select("left_id", "right_id")
+        .distinct()
+    )
     for side, sets in sides.items():
         pairs = join_on_keys(pairs, sets.toDF(*(f"{side}_{name}" for name in sets.columns)), [f"{side}_id"])
 
     shared = F.size(F.array_intersect("left_trigrams", "right_trigrams"))
     similarity = shared / (F.size("left_trigrams") + F.size("right_trigrams") - shared)
-    return pairs.select("left_text", "right_text", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+    return pairs.select("left_text", "right_text", similarity.alias("similarity")).where(
+        F.col("similarity") >= threshold
+    )

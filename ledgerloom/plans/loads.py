@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.market.worklists import bond_tickers, ticker_start_dates
-from ledgerloom.operators.rows import join_on_keys
 from ledgerloom.plans.dictionaries import extend_bank_mapping, extend_product_mapping
 from ledgerloom.plans.quarantine import gap_report, quarantine
 from ledgerloom.schemas import ORDER
@@ -66,7 +65,7 @@ def load_prices(warehouse: Warehouse, today: date) -> None:
 def load_bond_schedules(warehouse: Warehouse) -> None:
     """Reload the coupon schedules of the bonds in the stored trades."""
     bonds, pages = bond_tickers(warehouse.read("trades")), warehouse.read("bond_pages")
-    parsed = checkpointed(bond_pages.parse_bond_pages(join_on_keys(pages, bonds, ["bond"], "left_semi")))
+    parsed = checkpointed(bond_pages.parse_bond_pages(pages, bonds))
     quarantine(warehouse, "bond_pages", parsed)
     gap_report(warehouse, "bonds_without_page").replace(bonds.join(parsed, "bond", "left_anti"))
     warehouse.table("bond_payments").replace(bond_pages.bond_schedules(parsed))

@@ -60,7 +60,9 @@ def portfolio_performance(spark: SparkSession, data_dir: str, today: date = DEFA
     return warehouse.read(snapshot.SNAPSHOT)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY, year: int = DEFAULT_YEAR) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """The row count and control total of every stored table after all loads and a snapshot rebuild."""
     warehouse = Warehouse(spark, data_dir).branch()
     refresh.full_refresh(warehouse, today, year)

@@ -71,7 +71,9 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     def totals(name: str) -> DataFrame:
         control = F.sum(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.count("custom_category")
         return warehouse.read(name).select(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), control.cast("double").alias("control_total")
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            control.cast("double").alias("control_total"),
         )
 
     return union_all(map(totals, STORED_TABLES))

@@ -14,6 +14,6 @@ WITH entries AS (
 )
 SELECT
     table_name,
-    'INSERT INTO ' || table_name || ' VALUES (' || array_to_string([coalesce(item, 'NULL') FOR item IN items], ', ') || ');'
-        AS statement
+    'INSERT INTO ' || table_name || ' VALUES ('
+        || array_to_string([coalesce(item, 'NULL') FOR item IN items], ', ') || ');' AS statement
 FROM literals

@@ -27,7 +27,9 @@ def co_owned_pairs(trades: DataFrame, min_accounts: int) -> DataFrame:
 def _return_histories(prices: DataFrame) -> DataFrame:
     """One row per ticker, with an array of its returns that has a slot for each calendar day."""
     returns = daily_returns(prices).where(F.col("daily_return").isNotNull())
-    days = returns.groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("candle_date", "daily_return"))).alias("days"))
+    days = returns.groupBy("ticker").agg(
+        F.sort_array(F.collect_list(F.struct("candle_date", "daily_return"))).alias("days")
+    )
 
     def padded(day: Column, index: Column) -> Column:
         gap = F.coalesce(F.datediff(F.get("days", index + 1)["candle_date"], day["candle_date"]) - 1, F.lit(0))

@@ -32,7 +32,7 @@ def coupon_calendar(trades: DataFrame, payments: DataFrame, today: date) -> Data
     """The future coupons on the bonds that each account holds today, with their running total."""
     holdings = _bond_deals(trades, today).groupBy(*BOND_HOLDING).agg(F.sum("change").cast(TOTAL).alias("held_quantity"))
     future = priced_coupons(payments.where(F.col("payment_date") > F.lit(today)))
-    coupons = holdings.where(F.col("held_quantity") > 0).join(future, "bond")
+    coupons = join_on_keys(holdings.where(F.col("held_quantity") > 0), future, ["bond"])
     expected = coupons.select(*BOND_HOLDING, "payment_date", "held_quantity", _expected_amount())
     so_far = Window.partitionBy(*BOND_HOLDING).orderBy("payment_date").rowsBetween(Window.unboundedPreceding, 0)
     return expected.withColumn("expected_to_date", F.sum("expected_amount").over(so_far))
@@ -50,7 +50,7 @@ def _coupons_owed(trades: DataFrame, payments: DataFrame, today: date) -> DataFr
     )
     while_held = (F.col("payment_date") > F.col("trade_date")) & (F.col("payment_date") <= F.col("held_through"))
     past = priced_coupons(payments.where(F.col("payment_date") <= F.lit(today)))
-    owed = holdings.where(F.col("held_quantity") > 0).join(past, "bond").where(while_held)
+    owed = join_on_keys(holdings.where(F.col("held_quantity") > 0), past, ["bond"]).where(while_held)
     return owed.select(*BOND_HOLDING, "payment_date", "held_quantity", _expected_amount())
 
 

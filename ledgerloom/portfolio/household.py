@@ -21,7 +21,9 @@ def household_monthly_summary(budget: DataFrame, lines: DataFrame, net_worth: Da
         [
             budget.select("account_id", "month_start", "income", "outcome"),
             dated_lines.select("account_id", month_start("order_date").alias("month_start"), "total"),
-            net_worth.select("account_id", month_start("value_date").alias("month_start"), "value_date", "net_worth_rub"),
+            net_worth.select(
+                "account_id", month_start("value_date").alias("month_start"), "value_date", "net_worth_rub"
+            ),
         ]
     )
     months = sources.groupBy("account_id", "month_start").agg(

@@ -7,35 +7,42 @@ only after that join. Joining on the month also spreads a ticker that everybody
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import month_start
+from ledgerloom.functions.dates import month_start, week_start
 from ledgerloom.market.bonds import accrued_interest
-from ledgerloom.market.fx import Converter
+from ledgerloom.market.fx import Converter, factor_on
 from ledgerloom.market.prices import price_asof
 from ledgerloom.operators.rows import join_on_keys, union_all
 from ledgerloom.operators.spans import split_by_month, starting_from
-from ledgerloom.portfolio.positions import position_days, position_spans, reporting_series, ticker_full
-from ledgerloom.schemas import PORTFOLIO_PERFORMANCE
+from ledgerloom.portfolio.positions import EFFECTS, position_days, position_spans, reporting_series, ticker_full
+from ledgerloom.schemas import PORTFOLIO_PERFORMANCE, SERIES
+
+MEASURES = [*EFFECTS, "current_price", "current_value", "outcome", "income", "total"]
+WEEKLY_COLUMNS = ["account_id", "value_date", "wdate", *SERIES[1:], "ticker_full", *MEASURES]
+
+_SUNDAY = 6
 
 
 def _monthly_quotes(prices: DataFrame, payments: DataFrame, today: date, since: date | None) -> DataFrame:
-    """Per ticker and month, maps from the day to its close and to its accrued interest."""
-    closes = price_asof(prices, today).select("ticker", "value_date", F.col("close_price").cast("double"))
-    accrued = accrued_interest(payments, today, since).withColumnRenamed("bond", "ticker")
-    days = union_all([closes.where(F.col("value_date") >= F.lit(since)) if since else closes, accrued])
+    """Per ticker and month, maps from the day to its close and its accrued interest, from the month's eve on."""
+    eve = since and since - timedelta(days=1)
+    closes = price_asof(prices, today, eve).select("ticker", "value_date", F.col("close_price").cast("double"))
+    days = union_all([closes, accrued_interest(payments, today, eve).withColumnRenamed("bond", "ticker")])
+    own_month, next_days_month = month_start("value_date"), month_start(F.date_add("value_date", 1))
+    months = F.when(own_month == next_days_month, F.array(own_month)).otherwise(F.array(own_month, next_days_month))
 
     def by_day(name: str) -> Column:
         return F.map_from_entries(F.collect_list(F.when(F.col(name).isNotNull(), F.struct("value_date", name))))
 
-    months = days.groupBy("ticker", month_start("value_date").alias("month_start"))
-    return months.agg(by_day("close_price").alias("closes"), by_day("nkd").alias("accrued"))
+    grouped = days.withColumn("month_start", F.explode(months)).groupBy("ticker", "month_start")
+    return grouped.agg(by_day("close_price").alias("closes"), by_day("nkd").alias("accrued"))
 
 
-def priced_positions(
+def quoted_spans(
     trades: DataFrame,
     prices: DataFrame,
     payments: DataFrame,
@@ -44,21 +51,28 @@ def priced_positions(
     series: DataFrame | None = None,
     converter: Converter | None = None,
 ) -> DataFrame:
-    """The running positions with the day's `current_price` and accrued interest `nkd`, both converted on that day."""
+    """Position spans of at most a month, each with the quotes and rates needed to value its days.
+
+    `since` leaves out earlier days, though their trades still count. `series` and `converter` replace
+    the default `reporting_series` and exchange rates, to report fewer series or other currencies.
+    """
     converter = converter or Converter.from_prices(prices)
     spans = position_spans(trades, reporting_series(trades) if series is None else series, converter, today)
-    months = split_by_month(starting_from(spans, since) if since else spans)
-    quoted = join_on_keys(months, _monthly_quotes(prices, payments, today, since), ["ticker", "month_start"], "left")
-    day = F.col("value_date")
-    days = converter.on_day(
-        position_days(quoted.select("*", ticker_full())),
-        F.col("original_currency"),
-        F.col("currency"),
-        day,
-        current_price=F.col("closes")[day],
-        nkd=F.col("accrued")[day],
-    )
-    return days.drop("month_start", "closes", "accrued")
+    months = split_by_month((starting_from(spans, since) if since else spans).select("*", ticker_full()))
+    # A merge join puts out one month after another, so a stored snapshot can be pruned by date at no extra cost.
+    quotes = _monthly_quotes(prices, payments, today, since).hint("merge")
+    quoted = join_on_keys(months, quotes, ["month_start", "ticker"], "left")
+    return converter.with_daily_rates(quoted, F.col("original_currency"), F.col("currency"))
+
+
+def _priced_on(days: DataFrame, day: Column) -> DataFrame:
+    factor = factor_on(F.col("original_currency"), F.col("currency"), day)
+    return days.withColumns({"current_price": F.col("closes")[day] * factor, "nkd": F.col("accrued")[day] * factor})
+
+
+def priced_positions(spans: DataFrame) -> DataFrame:
+    """Each day of `quoted_spans` with its `current_price` and accrued interest `nkd`, converted on that day."""
+    return _priced_on(position_days(spans), F.col("value_date"))
 
 
 def position_valuation(positions: DataFrame) -> DataFrame:
@@ -66,34 +80,46 @@ def position_valuation(positions: DataFrame) -> DataFrame:
 
     A position is visible while it is held, and on any day with a trade.
     """
-
-    def or_zero(name: str) -> Column:
-        return F.coalesce(name, F.lit(0.0))
-
     valued = positions.withColumns(
         {
-            "current_value": F.col("quantity").cast("double") * (F.col("current_price") + or_zero("nkd")),
-            "outcome": F.col("spent") + F.col("fees"),
-            "income": or_zero("got") + or_zero("divs"),
-            "visible": (F.col("quantity") > 0) | (F.col("operations_count") > 0),
+            "current_value": F.expr("quantity * (current_price + coalesce(nkd, 0))"),
+            "outcome": F.expr("spent + fees"),
+            "income": F.expr("coalesce(got, 0) + coalesce(divs, 0)"),
+            "visible": F.expr("quantity > 0 or operations_count > 0"),
         }
     )
-    return valued.withColumn("total", F.col("current_value") + F.col("income") - F.col("outcome"))
+    return valued.withColumn("total", F.expr("current_value + income - outcome"))
+
+
+def daily_performance(spans: DataFrame) -> DataFrame:
+    """Value every day of `quoted_spans`."""
+    return position_valuation(priced_positions(spans)).selectExpr(*PORTFOLIO_PERFORMANCE)
 
 
 def portfolio_performance(
-    trades: DataFrame,
-    prices: DataFrame,
-    payments: DataFrame,
-    today: date,
-    since: date | None = None,
-    series: DataFrame | None = None,
-    converter: Converter | None = None,
+    trades: DataFrame, prices: DataFrame, payments: DataFrame, today: date, since: date | None = None
 ) -> DataFrame:
-    """Value every series on every day from its account's first trade through today.
+    """Value every series on every day from its account's first trade, or from `since`, through today."""
+    return daily_performance(quoted_spans(trades, prices, payments, today, since))
 
-    `since` leaves out earlier days, though their trades still count. `series` and `converter` replace
-    the default `reporting_series` and exchange rates, to report fewer series or other currencies.
+
+def weekly_performance(spans: DataFrame, today: date) -> DataFrame:
+    """The weekly report straight from `quoted_spans`, without grouping or valuing the days in between.
+
+    Without a trade, a quantity cannot change during the week. So a series is visible on some day of
+    the week exactly if it is held on the last one or was traded since Monday.
+    """
+    week_ends = priced_positions(spans).where((F.weekday("value_date") == _SUNDAY) | (F.col("value_date") == today))
+    weeks = position_valuation(week_ends).withColumn("wdate", week_start("value_date"))
+    return weeks.where("quantity > 0 or trade_date >= wdate").selectExpr(*WEEKLY_COLUMNS)
+
+
+def day_over_day(spans: DataFrame) -> DataFrame:
+    """Each day of `quoted_spans` with its measures as `closing`, and those of the day before as `opening`.
+
+    Both are valued within the row, which saves sorting all series × days rows for a `lag`.
     """
-    positions = priced_positions(trades, prices, payments, today, since, series, converter)
-    return position_valuation(positions).select(*PORTFOLIO_PERFORMANCE)
+    days = position_valuation(priced_positions(spans)).withColumn("closing", F.struct(*MEASURES))
+    before_trades = {name: F.expr(f"if(operations_count > 0, earlier.{name}, {name})") for name in EFFECTS}
+    eves = position_valuation(_priced_on(days.withColumns(before_trades), F.date_sub("value_date", 1)))
+    return eves.select(*SERIES, "value_date", F.struct(*MEASURES).alias("opening"), "closing")

@@ -21,6 +21,7 @@ from ledgerloom.operators.rows import join_on_keys
 from ledgerloom.operators.spans import each_day, spanning
 from ledgerloom.portfolio.trades import attribute_trades, is_buy, is_security, is_sell, quantity_change
 from ledgerloom.schemas import POSITION, SERIES, TOTAL
+from ledgerloom.session import task_count
 
 MONEY_FLOWS = ["spent", "fees", "got", "divs"]
 EFFECTS = ["quantity", *MONEY_FLOWS]
@@ -52,7 +53,9 @@ def reporting_series(
 def series_calendars(trades: DataFrame, series: DataFrame) -> DataFrame:
     """Each series with `opened_on`, the date of its account's first trade of any kind."""
     openings = trades.groupBy("account_id").agg(F.min("trade_date").alias("opened_on"))
-    return join_on_keys(series.select(*SERIES), openings, ["account_id"])
+    calendars = join_on_keys(series.select(*SERIES), openings, ["account_id"])
+    # Each of these few rows grows into hundreds of days, so Spark must not merge their partitions by size.
+    return calendars.repartition(task_count(trades.sparkSession), *POSITION)
 
 
 def series_grid(trades: DataFrame, series: DataFrame, today: date) -> DataFrame:
@@ -111,23 +114,26 @@ def daily_effects(trades: DataFrame, series: DataFrame, converter: Converter, to
 def position_spans(trades: DataFrame, series: DataFrame, converter: Converter, today: date) -> DataFrame:
     """The running totals of each series after each `trade_date`, as spans that cover its calendar.
 
-    A series' first span reaches back to the opening of the account; `position_days` blanks those days.
+    `earlier` holds the totals before that date. A series' first span reaches back to the opening of
+    the account; `position_days` blanks those days.
     """
     in_order = Window.partitionBy(*SERIES).orderBy("trade_date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     effects = daily_effects(trades, series_calendars(trades, series), converter, today)
     totals = effects.withColumns({name: F.sum(name).over(so_far) for name in EFFECTS})
+    totals = totals.withColumn("quantity", F.col("quantity").cast(TOTAL))
     first_day = F.when(F.row_number().over(in_order) == 1, F.col("opened_on")).otherwise(F.col("trade_date"))
     last_day = F.coalesce(F.date_sub(F.lead("trade_date").over(in_order), 1), F.lit(today))
-    return spanning(totals, first_day, last_day).withColumn("quantity", F.col("quantity").cast(TOTAL)).drop("opened_on")
+    with_earlier = totals.withColumn("earlier", F.lag(F.struct(*EFFECTS)).over(in_order))
+    return spanning(with_earlier, first_day, last_day).drop("opened_on")
 
 
 def position_days(spans: DataFrame) -> DataFrame:
-    """Expand `position_spans` to days. `operations_count` becomes the count of that very day."""
+    """Expand `position_spans` to days, with that very day's `operations_count` and the latest `trade_date`."""
     has_traded = F.col("value_date") >= F.col("trade_date")
     count = F.when(F.col("value_date") == F.col("trade_date"), F.col("operations_count")).when(has_traded, 0)
-    totals = {name: F.when(has_traded, F.col(name)) for name in EFFECTS}
-    return each_day(spans).withColumns({**totals, "operations_count": count}).drop("trade_date")
+    totals = {name: F.when(has_traded, F.col(name)) for name in [*EFFECTS, "trade_date"]}
+    return each_day(spans).withColumns({**totals, "operations_count": count})
 
 
 def running_positions(trades: DataFrame, series: DataFrame, converter: Converter, today: date) -> DataFrame:

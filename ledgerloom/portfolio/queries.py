@@ -16,6 +16,7 @@ from ledgerloom.operators import spans
 from ledgerloom.portfolio import cash, correlations, coupons, household, lots, performance, positions, reports, returns
 from ledgerloom.portfolio import trades as trade_rows
 from ledgerloom.schemas import POSITION, SERIES
+from ledgerloom.session import checkpointed
 from ledgerloom.storage import read_tables
 
 
@@ -23,12 +24,16 @@ def _valuation_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "trades", "prices", "bond_payments")
 
 
+def _quoted_spans(spark: SparkSession, data_dir: str, today: date, since: date | None = None) -> DataFrame:
+    return performance.quoted_spans(*_valuation_inputs(spark, data_dir), today, since)
+
+
 def _last_month(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
-    return performance.portfolio_performance(*_valuation_inputs(spark, data_dir), today, since=shift_months(today, -1))
+    return performance.daily_performance(_quoted_spans(spark, data_dir, today, since=shift_months(today, -1)))
 
 
 def _last_day(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
-    return performance.portfolio_performance(*_valuation_inputs(spark, data_dir), today, since=today)
+    return performance.daily_performance(_quoted_spans(spark, data_dir, today, since=today))
 
 
 def cash_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +93,7 @@ def running_positions(spark: SparkSession, data_dir: str, today: date = DEFAULT_
 
 def accrued_lookup(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """The converted close and accrued interest at which every series is valued on every day."""
-    priced = performance.priced_positions(*_valuation_inputs(spark, data_dir), today)
+    priced = performance.priced_positions(_quoted_spans(spark, data_dir, today))
     return priced.select(*SERIES, "value_date", "current_price", "nkd")
 
 
@@ -104,7 +109,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str, today: date = DEFAULT_TO
 
 def portfolio_share(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Each series' share of its account's value today, closed and short positions included."""
-    return reports.portfolio_share(_last_day(spark, data_dir, today).select(*SERIES, "current_value"))
+    return reports.portfolio_share(checkpointed(_last_day(spark, data_dir, today).select(*SERIES, "current_value")))
 
 
 def value_lookbacks(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
@@ -119,7 +124,8 @@ def period_returns(spark: SparkSession, data_dir: str, today: date = DEFAULT_TOD
 
 def portfolio_current(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Today's holdings with return on cost, share, and change over a day, a week and a month."""
-    return reports.portfolio_current(_last_month(spark, data_dir, today), today)
+    days = checkpointed(reports.compared_days(_last_month(spark, data_dir, today), F.lit(today)))
+    return reports.portfolio_current(days, today)
 
 
 def report_order(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
@@ -139,7 +145,7 @@ def week_last_values(spark: SparkSession, data_dir: str, today: date = DEFAULT_T
 
 def portfolio_weekly(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """The end-of-week state of every series that was held or traded during the week."""
-    return reports.portfolio_weekly(position_valuation(spark, data_dir, today))
+    return performance.weekly_performance(_quoted_spans(spark, data_dir, today), today)
 
 
 def net_worth_daily(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
@@ -149,7 +155,7 @@ def net_worth_daily(spark: SparkSession, data_dir: str, today: date = DEFAULT_TO
 
 def portfolio_returns(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Each account's time-weighted daily return, growth and drawdown."""
-    return returns.portfolio_returns(position_valuation(spark, data_dir, today))
+    return returns.portfolio_returns(performance.day_over_day(_quoted_spans(spark, data_dir, today)))
 
 
 def fx_gain_split(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
@@ -161,7 +167,9 @@ def fx_gain_split(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODA
 def money_weighted_return(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """The yearly rate that each account's securities earned, given when money went in and out."""
     trades, prices = read_tables(spark, data_dir, "trades", "prices")
-    return returns.money_weighted_return(trades, _last_day(spark, data_dir, today), Converter.from_prices(prices), today)
+    return returns.money_weighted_return(
+        trades, _last_day(spark, data_dir, today), Converter.from_prices(prices), today
+    )
 
 
 def fifo_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from ledgerloom.conventions import REPORTING_CURRENCIES
 from ledgerloom.functions.dates import week_start
 from ledgerloom.operators.rows import join_on_keys
-from ledgerloom.portfolio.positions import EFFECTS, ticker_full
+from ledgerloom.portfolio.performance import MEASURES, WEEKLY_COLUMNS
+from ledgerloom.portfolio.positions import ticker_full
 from ledgerloom.schemas import SERIES
 
-MEASURES = [*EFFECTS, "current_price", "current_value", "outcome", "income", "total"]
-
 # How far each comparison looks back, as (months, days).
 LOOKBACKS = {"1_day": (0, 1), "1_week": (0, 7), "1_month": (1, 0)}
 
@@ -30,19 +29,27 @@ def latest_snapshot(performance: DataFrame, today: date | None = None) -> DataFr
     return performance.where((F.col("value_date") == _last_day(performance, today)) & F.col("visible"))
 
 
+def _earlier_days(last_day: Column) -> dict[str, Column]:
+    return {name: F.date_sub(F.add_months(last_day, -months), days) for name, (months, days) in LOOKBACKS.items()}
+
+
+def compared_days(performance: DataFrame, last_day: Column) -> DataFrame:
+    """The rows of the few days that the current report looks at."""
+    return performance.where(F.col("value_date").isin(last_day, *_earlier_days(last_day).values()))
+
+
 def value_lookbacks(performance: DataFrame, today: date | None = None) -> DataFrame:
     """Every series on the last day, visible or not, with its value exactly a day, a week and a month earlier."""
     last_day = _last_day(performance, today)
-    earlier = {name: F.date_sub(F.add_months(last_day, -months), days) for name, (months, days) in LOOKBACKS.items()}
 
     def on(day: Column, name: str) -> Column:
         return F.max(F.when(F.col("value_date") == day, F.col(name)))
 
     kept = ["value_date", "quantity", "current_value", "outcome", "total", "visible"]
-    series = performance.where(F.col("value_date").isin(last_day, *earlier.values())).groupBy(*SERIES)
+    series = compared_days(performance, last_day).groupBy(*SERIES)
     return series.agg(
         *(on(last_day, name).alias(name) for name in kept),
-        *(on(day, "current_value").alias(f"value_{name}") for name, day in earlier.items()),
+        *(on(day, "current_value").alias(f"value_{name}") for name, day in _earlier_days(last_day).items()),
     ).where(F.col("value_date").isNotNull())
 
 
@@ -95,10 +102,7 @@ def week_last_values(performance: DataFrame) -> DataFrame:
 
 def portfolio_weekly(performance: DataFrame) -> DataFrame:
     """The end-of-week state of every series that was held or traded during the week."""
-    weeks = week_last_values(performance).where("visible_in_week")
-    return weeks.select(
-        "account_id", "value_date", "wdate", "ticker", "original_currency", "currency", ticker_full(), *MEASURES
-    )
+    return week_last_values(performance).where("visible_in_week").select("*", ticker_full()).select(*WEEKLY_COLUMNS)
 
 
 def in_daily_order(performance: DataFrame) -> DataFrame:

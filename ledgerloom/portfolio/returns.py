@@ -14,7 +14,7 @@ from ledgerloom.functions.numbers import sum_or_zero
 from ledgerloom.market.fx import Converter
 from ledgerloom.operators.rows import union_all
 from ledgerloom.portfolio.cash import daily_cash_balances
-from ledgerloom.portfolio.performance import portfolio_performance
+from ledgerloom.portfolio.performance import daily_performance, quoted_spans
 from ledgerloom.portfolio.positions import daily_effects, reporting_series
 from ledgerloom.schemas import POSITION, SERIES
 from ledgerloom.session import checkpointed
@@ -26,12 +26,13 @@ MIN_RETURN_BASE = 0.01
 def net_worth_daily(trades: DataFrame, prices: DataFrame, payments: DataFrame, today: date) -> DataFrame:
     """Each account's securities and cash in roubles on every day from its first trade through today.
 
+    A position with several rouble series counts once, in the one with the least original currency.
     `unconverted_count` tells how many currencies hold cash that could not be converted.
     """
     converter = Converter.from_prices(prices)
     at_home = reporting_series(trades).where(F.col("currency") == HOME_CURRENCY)
-    one_per_position = at_home.groupBy(*POSITION, "currency").agg(F.min("original_currency").alias("original_currency"))
-    securities = portfolio_performance(trades, prices, payments, today, series=one_per_position, converter=converter)
+    series = at_home.groupBy(*POSITION, "currency").agg(F.min("original_currency").alias("original_currency"))
+    securities = daily_performance(quoted_spans(trades, prices, payments, today, series=series, converter=converter))
     cash = converter.on_day(
         daily_cash_balances(trades, today),
         F.col("currency"),
@@ -54,26 +55,22 @@ def net_worth_daily(trades: DataFrame, prices: DataFrame, payments: DataFrame, t
     )
 
 
-def portfolio_returns(performance: DataFrame, currencies: Sequence[str] = REPORTING_CURRENCIES) -> DataFrame:
+def portfolio_returns(days: DataFrame, currencies: Sequence[str] = REPORTING_CURRENCIES) -> DataFrame:
     """The time-weighted `daily_return`, compounded `growth` and `drawdown` per account and currency.
 
-    Money paid in on a day joins the base of that day's return, so a purchase is not a gain. A series
-    counts only if it can be valued on both days and was not short on the first.
+    `days` is the result of `day_over_day`. Money paid in on a day joins the base of that day's return,
+    so a purchase is not a gain. A series counts only if it can be valued on both days and was not
+    short on the first.
     """
-    series_days = Window.partitionBy(*SERIES).orderBy("value_date")
 
-    def previous(value: Column | str) -> Column:
-        return F.lag(value).over(series_days)
+    def is_valued(state: str) -> Column:
+        return F.col(f"{state}.total").isNotNull() & (F.col(f"{state}.current_price") > 0)
 
-    is_valued = F.col("total").isNotNull() & (F.col("current_price") > 0)
-    days = performance.where(F.col("currency").isin(*currencies)).withColumns(
-        {"can_close": is_valued, "can_open": is_valued & (F.col("quantity") >= 0)}
-    )
-    counts = F.col("can_close") & previous("can_open")
-    steps = days.withColumns(
+    counts = is_valued("closing") & is_valued("opening") & (F.col("opening.quantity") >= 0)
+    steps = days.where(F.col("currency").isin(*currencies)).withColumns(
         {
-            "gain": F.when(counts, F.col("total") - previous("total")),
-            "base": F.when(counts, previous("current_value") + (F.col("outcome") - previous("outcome"))),
+            "gain": F.when(counts, F.expr("closing.total - opening.total")),
+            "base": F.when(counts, F.expr("opening.current_value + (closing.outcome - opening.outcome)")),
         }
     )
 

@@ -5,7 +5,8 @@ WITH named AS (
 )
 SELECT
     account_id, security AS ticker, trade_date, count(*) AS operations_count,
-    sum(quantity * CASE kind WHEN 'BUY S' THEN 1 WHEN 'BUY B' THEN 1 WHEN 'SELL S' THEN -1 END)::DECIMAL(28, 6) AS quantity,
+    sum(quantity * CASE kind WHEN 'BUY S' THEN 1 WHEN 'BUY B' THEN 1 WHEN 'SELL S' THEN -1 END)::DECIMAL(28, 6)
+        AS quantity,
     sum(price::DOUBLE * named.quantity * CASE kind WHEN 'BUY S' THEN 1 WHEN 'BUY B' THEN nominal / 100 END) AS spent,
     sum(fee::DOUBLE) AS fees,
     sum(price::DOUBLE * named.quantity) FILTER (kind = 'SELL S') AS got,

@@ -1,6 +1,8 @@
 -- uses: daily_returns
 WITH owned AS (
-    SELECT DISTINCT account_id, ticker FROM trades WHERE operation = 'BUY' AND trade_type IN ('S', 'B') AND ticker <> 'MONEY'
+    SELECT DISTINCT account_id, ticker
+    FROM trades
+    WHERE operation = 'BUY' AND trade_type IN ('S', 'B') AND ticker <> 'MONEY'
 ), pairs AS (
     SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS account_count
     FROM owned a JOIN owned b ON a.account_id = b.account_id AND a.ticker < b.ticker

@@ -8,7 +8,10 @@ WITH years AS (
         coalesce(sum(worth) FILTER (kind = 'SELL TAX'), 0) AS taxes,
         coalesce(sum(fee), 0) AS commissions,
         count(*) AS trade_count
-    FROM (SELECT *, operation || ' ' || trade_type AS kind, round(price::DECIMAL(20, 6) * quantity, 6) AS worth FROM trades)
+    FROM (
+        SELECT *, operation || ' ' || trade_type AS kind, round(price::DECIMAL(20, 6) * quantity, 6) AS worth
+        FROM trades
+    )
     GROUP BY ALL
 )
 SELECT * EXCLUDE (trade_count), payouts - service_fees - taxes - commissions AS net_income, trade_count FROM years

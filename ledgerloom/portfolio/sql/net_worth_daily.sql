@@ -11,10 +11,13 @@ WITH securities AS (
     FROM date_spine d JOIN cash_effects c ON c.account_id = d.account_id AND trade_date <= value_date
     GROUP BY ALL
 ), cash AS (
-    SELECT account_id, value_date, sum(roubles) AS worth, count(*) FILTER (balance <> 0 AND roubles IS NULL) AS unconverted
+    SELECT
+        account_id, value_date, sum(roubles) AS worth,
+        count(*) FILTER (balance <> 0 AND roubles IS NULL) AS unconverted
     FROM (
         SELECT balances.*, balance * CASE currency WHEN 'RUB' THEN 1 ELSE factor END AS roubles
-        FROM balances ASOF LEFT JOIN conversion_factors ON currency = source AND value_date + TIME '23:59:59' >= utc_time
+        FROM balances
+        ASOF LEFT JOIN conversion_factors ON currency = source AND value_date + TIME '23:59:59' >= utc_time
     )
     GROUP BY ALL
 )

@@ -1,4 +1,6 @@
 -- uses: weighted_holdings
-SELECT account_id, ticker, original_currency, currency, quantity, current_value, total, total_p, share, COLUMNS('^diff_')
+SELECT
+    account_id, ticker, original_currency, currency,
+    quantity, current_value, total, total_p, share, COLUMNS('^diff_')
 FROM weighted_holdings
 WHERE visible

@@ -14,7 +14,7 @@ from ledgerloom.functions.numbers import leading_decimal
 from ledgerloom.functions.text import without_spaces
 from ledgerloom.operators.rows import union_all, with_computed
 from ledgerloom.schemas import BOND_PAYMENTS
-from ledgerloom.sources.landing import accepted, newest, with_reason
+from ledgerloom.sources.landing import accepted, newest_documents, with_reason
 
 # The page's labels, and the classes of a section's title and content.
 START_LABEL = "Дата начала торгов"
@@ -45,10 +45,11 @@ def _read_bond_page(page: Element) -> dict:
     }
 
 
-def parse_bond_pages(pages: DataFrame) -> DataFrame:
-    """Each bond's newest page with its `start_date` and the `rows` of its coupon table, header first."""
+def parse_bond_pages(pages: DataFrame, bonds: DataFrame | None = None) -> DataFrame:
+    """The newest page of each bond, or only of `bonds`, with its `start_date` and the `rows` of its coupon table."""
     read = page_reader(_read_bond_page, "start_text string, rows array<array<string>>")
-    contents = with_computed(newest(pages, ["bond"], "page_id"), page=read("body"))
+    latest = newest_documents(pages, ["bond"], "page_id")
+    contents = with_computed(latest if bonds is None else latest.join(bonds, "bond", "left_semi"), page=read("body"))
     start_date = dotted_date(F.regexp_extract("page.start_text", r"\d\d\.\d\d\.\d{4}", 0))
     dated = contents.select("page_id", "bond", start_date.alias("start_date"), "page.rows", "body")
     return with_reason(dated, F.when(F.col("start_date").isNull(), "no valid first trading date"))

@@ -4,48 +4,59 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import iso_instant, utc_day
-from ledgerloom.functions.json_text import array_member, member_text
+from ledgerloom.functions.json_text import json_records
 from ledgerloom.functions.numbers import whole_number
 from ledgerloom.operators.rows import join_on_keys, with_computed
 from ledgerloom.schemas import AMOUNT, PRICES
-from ledgerloom.sources.landing import newest, with_reason
+from ledgerloom.sources.landing import newest, newest_documents, with_reason
 
 SEARCH = "search"
 CANDLES = "candles"
 
+# A candle's open, close, high and low.
+PRICE_MEMBERS = ["o", "c", "h", "l"]
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """The newest response to each request, with its instruments or candles as `elements`."""
+    """The newest response to each request, with the `instruments` of a search or the `candles` of a range."""
     kind, body = F.col("kind"), F.col("body")
-    latest = newest(responses.where(kind.isin(SEARCH, CANDLES)), ["kind", "request_key", "range_start"], "response_id")
-    elements = F.when(kind == SEARCH, array_member(body, "instruments")).otherwise(array_member(body, "candles"))
+    request = ["kind", "request_key", "range_start"]
+    parsed = with_computed(
+        newest_documents(responses.where(kind.isin(SEARCH, CANDLES)), request, "response_id"),
+        instruments=F.when(kind == SEARCH, json_records(body, "instruments", ["figi"])),
+        candles=F.when(kind == CANDLES, json_records(body, "candles", [*PRICE_MEMBERS, "v", "time", "interval"])),
+    )
     expected = F.when(kind == SEARCH, "not a JSON object with instruments").otherwise("not a JSON object with candles")
-    parsed = with_reason(with_computed(latest, elements=elements), F.when(F.col("elements").isNull(), expected))
-    return parsed.select("response_id", "kind", "request_key", "fetched_at", "elements", "reason", "body")
+    explained = with_reason(parsed, F.when(F.col("instruments").isNull() & F.col("candles").isNull(), expected))
+    return explained.drop("range_start")
 
 
 def instrument_lookup(tickers: DataFrame, parsed: DataFrame) -> DataFrame:
     """Add to `tickers` the `figi` of the first instrument that the search for each found; null if none."""
-    searches = parsed.where(F.col("kind") == SEARCH).withColumn("figi", member_text(F.get("elements", 0), "figi"))
+    first_figi = F.get("instruments", 0)["figi"].try_cast("string")
+    searches = parsed.where(F.col("kind") == SEARCH).withColumn("figi", first_figi)
     found = newest(searches, ["request_key"], "response_id").select(F.col("request_key").alias("ticker"), "figi")
     return tickers.join(found, "ticker", "left")
 
 
 def response_candles(parsed: DataFrame) -> DataFrame:
     """One typed row per candle, with its instrument's `figi`. An absent or unreadable member is null."""
-    candles = parsed.where(F.col("kind") == CANDLES).select("request_key", F.explode("elements").alias("candle"))
-    members = {name: member_text(F.col("candle"), name) for name in ("o", "c", "h", "l", "v", "time", "interval")}
-    return with_computed(
-        candles.select(F.col("request_key").alias("figi"), "candle"),
-        **{name: members[name].try_cast(AMOUNT) for name in ("o", "c", "h", "l")},
-        v=whole_number(members["v"]),
-        candle_time=iso_instant(members["time"]),
-        candle_interval=members["interval"],
-    ).drop("candle")
+
+    def text(member: str) -> Column:
+        return F.col("candle")[member].try_cast("string")
+
+    candles = parsed.select(F.col("request_key").alias("figi"), F.explode("candles").alias("candle"))
+    return with_computed(candles, candle_time=iso_instant(text("time"))).select(
+        "figi",
+        *(text(name).try_cast(AMOUNT).alias(name) for name in PRICE_MEMBERS),
+        whole_number(text("v")).alias("v"),
+        "candle_time",
+        text("interval").alias("candle_interval"),
+    )
 
 
 def fetched_prices(instruments: DataFrame, parsed: DataFrame, today: date) -> DataFrame:

@@ -22,7 +22,11 @@ def incoming_key_violations(exports: DataFrame, operations: DataFrame, lines: Da
     }
     return union_all(
         key_violations(rows, key, within=["account_id"]).select(
-            F.lit(table).alias("table_name"), "account_id", "problem", F.col(key[0]).cast("string").alias("key_text"), "row_count"
+            F.lit(table).alias("table_name"),
+            "account_id",
+            "problem",
+            F.col(key[0]).cast("string").alias("key_text"),
+            "row_count",
         )
         for table, (rows, key) in checks.items()
     )

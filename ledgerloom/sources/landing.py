@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.rows import greatest_per_key
 from ledgerloom.schemas import LANDING_TABLES, Schema
+from ledgerloom.session import spread
 
 QUARANTINE: Schema = {"source_table": "string", "document_id": "bigint", "reason": "string", "body": "binary"}
 
@@ -22,6 +23,11 @@ def newest(documents: DataFrame, subject: Sequence[str], document_id: str) -> Da
     return greatest_per_key(documents, subject, ["fetched_at", document_id])
 
 
+def newest_documents(scan: DataFrame, subject: Sequence[str], document_id: str) -> DataFrame:
+    """`newest` for a landing table about to be parsed, which takes far longer than its compressed size suggests."""
+    return newest(spread(scan, *subject), subject, document_id)
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 

@@ -85,7 +85,9 @@ def order_ids_extract(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
 
 def new_orders(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The listed orders that are not stored yet."""
-    return shop_pages.new_orders(order_ids_extract(spark, data_dir, year), *read_tables(spark, data_dir, "receipt_lines"))
+    return shop_pages.new_orders(
+        order_ids_extract(spark, data_dir, year), *read_tables(spark, data_dir, "receipt_lines")
+    )
 
 
 def receipt_link_extract(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -15,7 +15,7 @@ from ledgerloom.functions.numbers import leading_decimal, whole_number
 from ledgerloom.functions.text import SPACE, digits, null_if_empty, trimmed
 from ledgerloom.operators.rows import join_on_keys, with_computed
 from ledgerloom.schemas import ORDER, RECEIPT_LINES, Schema
-from ledgerloom.sources.landing import accepted, newest, with_reason
+from ledgerloom.sources.landing import accepted, newest_documents, with_reason
 
 LIST_PAGE = "list"
 ORDER_PAGE = "order"
@@ -93,14 +93,17 @@ def _issue_date(text: Column, year: int) -> Column:
     """The date in a text like `5 марта 10:00`. Receipts do not print the year."""
     pattern = rf"^{SPACE}*(\d\d?){SPACE}+(\p{{L}}+)"
     month = F.array_position(F.lit(GENITIVE_MONTHS), F.regexp_extract(text, pattern, 2))
-    return F.concat(F.lit(f"{year:04d}-"), month.cast("string"), F.lit("-"), F.regexp_extract(text, pattern, 1)).try_cast("date")
+    return F.concat(
+        F.lit(f"{year:04d}-"), month.cast("string"), F.lit("-"), F.regexp_extract(text, pattern, 1)
+    ).try_cast("date")
 
 
 def newest_pages(pages: DataFrame, year: int, *kinds: str) -> DataFrame:
     """The newest page of each subject, for the given kinds or all three. Lists of other years are left out."""
     kind = F.col("kind")
     is_wanted = kind.isin(*(kinds or (LIST_PAGE, ORDER_PAGE, RECEIPT_PAGE)))
-    return newest(pages.where(is_wanted & ((kind != LIST_PAGE) | (F.col("page_key") == str(year)))), PAGE_SUBJECT, "page_id")
+    is_current = (kind != LIST_PAGE) | (F.col("page_key") == str(year))
+    return newest_documents(pages.where(is_wanted & is_current), PAGE_SUBJECT, "page_id")
 
 
 def parse_shop_pages(pages: DataFrame, year: int) -> DataFrame:
@@ -130,7 +133,9 @@ def listed_orders(parsed: DataFrame) -> DataFrame:
 
 def receipt_links(parsed: DataFrame) -> DataFrame:
     """The `blank_id` to which each order page links; null if it has no such link."""
-    return parsed.where(F.col("kind") == ORDER_PAGE).select("account_id", F.col("page_key").alias("order_id"), "blank_id")
+    return parsed.where(F.col("kind") == ORDER_PAGE).select(
+        "account_id", F.col("page_key").alias("order_id"), "blank_id"
+    )
 
 
 def receipts(parsed: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@ WITH filled AS (
     SELECT
         id, account_id,
         map_from_entries([
-            (name, trade ->> name) FOR name IN json_keys(trade) IF (trade -> name)::VARCHAR NOT IN ('""', 'false', '0', '0.0')
+            (name, trade ->> name) FOR name IN json_keys(trade)
+            IF (trade -> name)::VARCHAR NOT IN ('""', 'false', '0', '0.0')
         ]) AS m
     FROM export_members
     QUALIFY count(DISTINCT id) OVER (PARTITION BY account_id) = count(*) OVER (PARTITION BY account_id)

@@ -78,19 +78,21 @@ def parse_statements(files: DataFrame) -> DataFrame:
 def statement_records(parsed: DataFrame) -> DataFrame:
     """One row of text fields per record of the accepted files, under our column names; null for an absent column."""
     header = F.transform(F.get("records", 0), csv_text.unquoted)
-    positions = F.transform(F.lit(list(HEADINGS.values())), lambda heading: F.array_position(header, heading).cast("int") - 1)
+    positions = F.transform(
+        F.lit(list(HEADINGS.values())), lambda heading: F.array_position(header, heading).cast("int") - 1
+    )
     files = accepted(parsed).withColumn("positions", positions)
     records = files.select("file_id", "account_id", "positions", F.posexplode("records").alias("record_no", "fields"))
-    fields = (
-        csv_text.unquoted(F.get("fields", F.col("positions")[index])).alias(name) for index, name in enumerate(HEADINGS)
+    fields = {name: F.expr(f"get(fields, positions[{index}])") for index, name in enumerate(HEADINGS)}
+    values = with_computed(
+        records.where("record_no > 0"), **{name: csv_text.unquoted(field) for name, field in fields.items()}
     )
-    return records.where(F.col("record_no") > 0).select("file_id", "account_id", "record_no", *fields)
+    return values.drop("positions", "fields")
 
 
 def normalize_operations(records: DataFrame) -> DataFrame:
     """Type the fields of `statement_records`. An empty or unreadable value is null, and its row stays."""
-    fields = with_computed(records, **{name: F.col(name) for name in HEADINGS})
-    typed = fields.withColumns({name: _PARSERS[BANK_OPERATIONS[name]](F.col(name)) for name in HEADINGS})
+    typed = records.withColumns({name: _PARSERS[BANK_OPERATIONS[name]](F.col(name)) for name in HEADINGS})
     return typed.fillna({"category": NO_TEXT})
 
 
@@ -106,7 +108,9 @@ def merge_overlaps(operations: DataFrame) -> DataFrame:
     exported twice. So the copies to keep are the most that any single file has.
     """
     per_file = operations.groupBy(*BANK_OPERATIONS, "file_id").count()
-    return per_file.groupBy(*BANK_OPERATIONS).agg(F.sum("count").alias("copies_seen"), F.max("count").alias("copies_kept"))
+    return per_file.groupBy(*BANK_OPERATIONS).agg(
+        F.sum("count").alias("copies_seen"), F.max("count").alias("copies_kept")
+    )
 
 
 def kept_copies(merged: DataFrame) -> DataFrame:

@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import NO_TEXT
 from ledgerloom.functions.dates import iso_time
-from ledgerloom.functions.json_text import collection_member, filled_member_text, member_text
+from ledgerloom.functions.json_text import filled_text, json_records
 from ledgerloom.functions.numbers import whole_number
 from ledgerloom.functions.text import null_if_empty
 from ledgerloom.operators.rows import with_computed
 from ledgerloom.schemas import AMOUNT, TRADES
-from ledgerloom.sources.landing import accepted, newest, with_reason
+from ledgerloom.sources.landing import accepted, newest_documents, with_reason
 
-# The members that are not named like their columns.
-RENAMED_MEMBERS = {"trade_date": "date", "trade_type": "type"}
-
-_VALUE_COLUMNS = [name for name in TRADES if name not in ("id", "account_id")]
+# The member from which each column of a trade is read.
+MEMBERS = {name: name for name in TRADES if name != "account_id"} | {"trade_date": "date", "trade_type": "type"}
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:
@@ -26,9 +24,10 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     The key is checked inside the row, since an export holds all trades of its account. A rejected
     export is never replaced by an older one.
     """
-    latest = newest(exports, ["account_id"], "export_id")
-    parsed = with_computed(latest, transactions=collection_member(F.col("body"), "transactions"))
-    parsed = with_computed(parsed, ids=F.transform("transactions", lambda trade: whole_number(member_text(trade, "id"))))
+    transactions = json_records(F.col("body"), "transactions", list(MEMBERS.values()), allow_object=True)
+    ids = F.transform("transactions.id", lambda trade_id: whole_number(trade_id.try_cast("string")))
+    parsed = with_computed(newest_documents(exports, ["account_id"], "export_id"), transactions=transactions)
+    parsed = with_computed(parsed, ids=ids)
     reason = (
         F.when(F.col("ids").isNull(), "not a JSON object with transactions")
         .when(F.exists("ids", lambda trade_id: trade_id.isNull()), "a trade has no readable id")
@@ -45,8 +44,8 @@ def exported_ids(parsed: DataFrame) -> DataFrame:
 def export_records(parsed: DataFrame) -> DataFrame:
     """One row of text members per trade of the accepted exports. A member that is not filled in is null."""
     trades = accepted(parsed).select("account_id", F.inline(F.arrays_zip("ids", "transactions")).alias("id", "trade"))
-    members = (filled_member_text(F.col("trade"), RENAMED_MEMBERS.get(name, name)).alias(name) for name in _VALUE_COLUMNS)
-    return trades.select("id", "account_id", *members)
+    texts = [filled_text(F.col("trade")[member]).alias(name) for name, member in MEMBERS.items() if name != "id"]
+    return trades.select("id", "account_id", *texts)
 
 
 def _without_exchange(ticker: str) -> Column:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.rows import join_on_keys, union_all
@@ -34,14 +35,28 @@ class Table:
         self.log = CommitLog(spark, path)
         self.schema = schema
         self.key = list(key)
-        self._initial = initial
+        self._initial = cache(initial)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table | None:
+        """The table that was written at `path`, with the schema and key found in its files; None if there is none."""
+        log = CommitLog(spark, path)
+        live = log.live_commits()
+        if not live:
+            return None
+        upserts = [commit for commit in live if commit.kind == UPSERT]
+        key = spark.read.parquet(f"{log.folder_of(upserts[-1])}/keys").columns if upserts else ()
+        return cls(spark, path, dict(spark.read.parquet(f"{log.folder_of(live[-1])}/rows").dtypes), key)
 
     def exists(self) -> bool:
         return bool(self.log.commits()) or self._initial() is not None
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later changes do not affect the returned DataFrame."""
-        return self._rows_of(self.log.live_commits())
+    def read(self, key_filter: Column | None = None) -> DataFrame:
+        """The rows as of now. Later changes do not affect the returned DataFrame.
+
+        A `key_filter` on the key columns selects rows like `where`, and prunes the superseded keys too.
+        """
+        return self._rows_of(self.log.live_commits(), key_filter)
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Replace the whole table."""
@@ -55,6 +70,9 @@ class Table:
 
         The keys default to those of `rows`. A key without new rows is left empty.
         """
+        if not self.exists():
+            self.replace(rows, tag)
+            return
 
         def write(folder: str) -> None:
             self._write_rows(rows, folder)
@@ -85,31 +103,34 @@ class Table:
             return None
         return self._read_part(later, "keys", self._key_schema()).select(*self.key).distinct()
 
-    def _rows_of(self, live: list[Commit]) -> DataFrame:
+    def _rows_of(self, live: list[Commit], key_filter: Column | None = None) -> DataFrame:
+        def wanted(df: DataFrame) -> DataFrame:
+            return df if key_filter is None else df.where(key_filter)
+
         from_scratch = bool(live) and live[0].kind in (REPLACE, COMPACT)
         initial = None if from_scratch else self._initial()
         if initial is not None and not live:
-            return initial
+            return wanted(initial)
+        if from_scratch and len(live) == 1:
+            return wanted(self._scan([f"{self.log.folder_of(live[0])}/rows"], self.schema))
 
         rows = self._read_part(live, "rows", self.schema)
-        if initial is not None:
-            rows = union_all([initial.withColumn("_version", F.lit(0)), rows])
+        rows = wanted(rows if initial is None else union_all([initial.withColumn("_version", F.lit(0)), rows]))
         upserts = [commit for commit in live if commit.kind == UPSERT]
-        if upserts and (initial is not None or len(live) > 1):
-            changes = self._read_part(upserts, "keys", self._key_schema())
+        if upserts:
+            changes = wanted(self._read_part(upserts, "keys", self._key_schema()))
             last_change = changes.groupBy(*self.key).agg(F.max("_version").alias("_changed"))
-            rows = join_on_keys(rows, last_change, self.key, "left")
-            rows = rows.where(F.col("_version") >= F.coalesce("_changed", F.lit(0)))
-        return rows.select(*self.schema)
+            rows = join_on_keys(rows, last_change, self.key, "left").where("_version >= coalesce(_changed, 0)")
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema))
 
     def _read_part(self, commits: list[Commit], part: str, schema: Schema) -> DataFrame:
         """One scan over the same part of many commits, with each row's `_version`."""
         if not commits:
-            nothing = (F.lit(None).cast(kind).alias(name) for name, kind in {**schema, "_version": "int"}.items())
-            return self.spark.range(1).select(*nothing).limit(0)
+            nulls = (f"cast(null as {kind}) as `{name}`" for name, kind in schema.items())
+            return self.spark.range(1).selectExpr(*nulls, "0 as _version").limit(0)
         rows = self._scan([f"{self.log.folder_of(commit)}/{part}" for commit in commits], schema)
-        folder_onwards = F.substring_index(F.col("_metadata.file_path"), "/", -3)
-        return rows.withColumn("_version", F.substring_index(folder_onwards, "-", 1).cast("int"))
+        folder_onwards = "substring_index(_metadata.file_path, '/', -3)"
+        return rows.selectExpr("*", f"cast(substring_index({folder_onwards}, '-', 1) as int) as _version")
 
     def _scan(self, folders: list[str], schema: Schema) -> DataFrame:
         return self.spark.read.schema(ddl(schema)).parquet(*folders)

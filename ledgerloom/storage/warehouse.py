@@ -46,7 +46,12 @@ class Warehouse:
         return Warehouse(self.spark, root or scratch_folder(self.spark, "warehouse"), base=self)
 
     def table(self, name: str, schema: Schema | None = None, key: Sequence[str] | None = None) -> Table:
-        """A table for reading and writing. Only a job's own tables need their schema and key given."""
+        """A table for reading and writing. A job's own table needs its schema and key given until it is written."""
+        if schema is None and name not in TABLES:
+            written = Table.open(self.spark, f"{self.root}/{name}")
+            if written is None:
+                raise MissingTableError(f"No table {name} under {self.root}.")
+            return written
         schema = schema or TABLES[name]
         key = CHANGE_KEYS.get(name, ()) if key is None else key
         return Table(self.spark, f"{self.root}/{name}", schema, key, lambda: self._initial(name, schema, key))

@@ -26,7 +26,9 @@ def _log_entries(files: DataFrame, parsed: DataFrame, operations: DataFrame) ->
     outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
     statuses = union_all(
         [
-            files.where(~statements.is_statement()).select("file_id", "account_id", F.lit("skipped").alias("load_status")),
+            files.where(~statements.is_statement()).select(
+                "file_id", "account_id", F.lit("skipped").alias("load_status")
+            ),
             parsed.select("file_id", "account_id", outcome.alias("load_status")),
         ]
     )
@@ -45,7 +47,9 @@ def follow_statements(files: DataFrame, warehouse: Warehouse, interval: str | No
     def write(batch: Batch) -> None:
         parsed = checkpointed(statements.parse_statements(spread(batch.rows)))
         operations = statements.statement_operations(parsed)
-        batch.append(quarantine_table(warehouse, "bank_statements"), rejects(parsed, "bank_statements").hint("rebalance"))
+        batch.append(
+            quarantine_table(warehouse, "bank_statements"), rejects(parsed, "bank_statements").hint("rebalance")
+        )
         batch.append(warehouse.table("bank_operations"), operations)
         batch.append(statement_log_table(warehouse), _log_entries(batch.rows, parsed, operations))
 

@@ -42,7 +42,9 @@ def weekly_candles(prices: DataFrame) -> DataFrame:
 
 
 def weekly_candles_table(warehouse: Warehouse) -> Table:
-    schema = {"ticker": "string", "wdate": "date", **dict.fromkeys("ochl", AMOUNT), "v": "bigint", "day_count": "bigint"}
+    schema = {
+        "ticker": "string", "wdate": "date", **dict.fromkeys("ochl", AMOUNT), "v": "bigint", "day_count": "bigint"
+    }
     return warehouse.table("weekly_candles", schema, ["ticker", "wdate"])
 
 

@@ -24,8 +24,20 @@ BURST_GAP_MINUTES = 10
 MIN_BURST_ATTEMPTS = 3
 
 
+def _in_period_of(rows: DataFrame, name: str) -> Column:
+    """A filter for the stretch of time that the column `name` covers, with literal bounds that Parquet can skip by."""
+    time = F.col(name)
+    *bounds, has_null = rows.agg(
+        F.min(time).cast("string"), F.max(time).cast("string"), F.bool_or(time.isNull())
+    ).first()
+    first, last = (F.lit(bound).cast(rows.schema[name].dataType) for bound in bounds)
+    return time.between(first, last) | (time.isNull() & bool(has_null))
+
+
 def daily_spending_table(warehouse: Warehouse) -> Table:
-    key = {"account_id": "bigint", "spend_date": "date", "custom_category_group": "string", "payment_currency": "string"}
+    key = {
+        "account_id": "bigint", "spend_date": "date", "custom_category_group": "string", "payment_currency": "string"
+    }
     totals = {"spent": TOTAL, "operation_count": "bigint", "largest_payment": AMOUNT}
     return warehouse.table("daily_spending", key | totals, list(key))
 
@@ -33,25 +45,37 @@ def daily_spending_table(warehouse: Warehouse) -> Table:
 def keep_daily_spending(
     operations: DataFrame, warehouse: Warehouse, rules: BankRules, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `daily_spending` current, writing only the days that change. Labels are those at the start."""
-    table = daily_spending_table(warehouse)
-    days = daily_spending(bank_outcome(operations, warehouse.read("bank_mapping"), rules))
-    return start_stream(days, warehouse, "daily_spending", lambda batch: batch.upsert(table, batch.rows), interval)
+    """Keep `daily_spending` current, writing only the days that change. Labels are those at the start.
 
+    Each batch's totals are added to the stored ones of the same days. The join with the dictionary
+    thus runs as a batch job, where a hot merchant can be split, and no second copy is held as state.
+    """
+    table, mapping = daily_spending_table(warehouse), warehouse.read("bank_mapping")
 
-def distinct_operations_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("distinct_operations", BANK_OPERATIONS)
+    def write(batch: Batch) -> None:
+        days = daily_spending(bank_outcome(batch.rows, mapping, rules))
+        if table.exists():
+            days = checkpointed(days)
+            stored = join_on_keys(
+                table.read(_in_period_of(days, "spend_date")), days.select(*table.key), table.key, "left_semi"
+            )
+            days = union_all([stored, days]).groupBy(*table.key).agg(
+                F.sum("spent").alias("spent"),
+                F.sum("operation_count").alias("operation_count"),
+                F.max("largest_payment").alias("largest_payment"),
+            )
+        batch.upsert(table, days)
+
+    return start_stream(operations, warehouse, "daily_spending", write, interval, has_state=False)
 
 
-def _in_period_of(operations: DataFrame) -> Column:
-    """A filter for the stretch of time that `operations` cover, with literal bounds that Parquet can skip by."""
-    time = F.col("operation_time")
-    period = operations.agg(F.min(time).cast("string"), F.max(time).cast("string"), F.bool_or(time.isNull())).first()
-    first, last = (F.lit(bound).cast("timestamp_ntz") for bound in period[:2])
-    return time.between(first, last) | (time.isNull() & F.lit(bool(period[2])))
+def distinct_operations_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("distinct_operations", BANK_OPERATIONS)
 
 
-def keep_distinct_operations(operations: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def keep_distinct_operations(
+    operations: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Append each operation to `distinct_operations` once, however late a repeat of it arrives.
 
     The table is its own memory: `dropDuplicates` would hold a second copy of all history as state,
@@ -60,8 +84,10 @@ def keep_distinct_operations(operations: DataFrame, warehouse: Warehouse, interv
     table = distinct_operations_table(warehouse)
 
     def write(batch: Batch) -> None:
-        known = table.read().where(_in_period_of(batch.rows))
-        unseen = join_on_keys(batch.rows.distinct(), known, list(BANK_OPERATIONS), "left_anti")
+        unseen = batch.rows.distinct()
+        if table.exists():
+            known = table.read().where(_in_period_of(batch.rows, "operation_time"))
+            unseen = join_on_keys(unseen, known, list(BANK_OPERATIONS), "left_anti")
         batch.append(table, unseen.sortWithinPartitions("operation_time"))
 
     return start_stream(operations, warehouse, "distinct_operations", write, interval, has_state=False)

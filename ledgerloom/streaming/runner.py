@@ -51,6 +51,11 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Move rows out of a stateful query's own session, where adaptive execution is off and hot keys are not split."""
+    return spark.range(0).drop("id").limit(0).unionByName(rows, allowMissingColumns=True)
+
+
 class Batch:
     """One micro-batch. Its writes are tagged, so that after a stop it only makes those that are still missing."""
 
@@ -83,7 +88,8 @@ def start_stream(
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # A batch saves its state by being computed in full. That must happen once, even if no write is missing.
-        write(Batch(checkpointed(rows) if has_state else rows, f"{query_id}_{batch_id}"))
+        rows = _in_session(warehouse.spark, checkpointed(rows)) if has_state else rows
+        write(Batch(rows, f"{query_id}_{batch_id}"))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

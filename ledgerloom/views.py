@@ -7,26 +7,42 @@ from datetime import date
 from ledgerloom.bank.reports import bank_income, bank_outcome
 from ledgerloom.bank.rules import DEFAULT_RULES, BankRules
 from ledgerloom.market.bonds import bond_accrued_interest
-from ledgerloom.market.fx import fx_rates
+from ledgerloom.market.fx import Converter, fx_rates
 from ledgerloom.plans.snapshot import SNAPSHOT, snapshot_date
 from ledgerloom.portfolio.cash import cash_balances
 from ledgerloom.portfolio.reports import portfolio_current, portfolio_weekly
 from ledgerloom.schemas import STORED_TABLES
 from ledgerloom.storage import Warehouse
 
+# Converts at the closing rate of a day through today. Spark plans each call as an equi-join.
+CONVERT_ON = """
+    CREATE OR REPLACE TEMPORARY FUNCTION convert_on(source STRING, target STRING, on_day DATE, amount DOUBLE)
+    RETURNS DOUBLE
+    RETURN amount * if(
+        source = target,
+        1,
+        (SELECT max(factor) FROM fx_factors WHERE pair = concat(source, '/', target) AND value_date = on_day)
+    )
+"""
+
 
 def register_views(warehouse: Warehouse, today: date, rules: BankRules = DEFAULT_RULES) -> list[str]:
-    """Register the views over the tables as they are now, and return their names. A table never loaded is empty."""
+    """Register `convert_on` and the views, and return the views' names.
+
+    They show the tables as they are now. A table that was never loaded is empty.
+    """
     tables = {name: warehouse.table(name).read() for name in STORED_TABLES}
     views = tables | {
         "bank_outcome": bank_outcome(tables["bank_operations"], tables["bank_mapping"], rules),
         "bank_income": bank_income(tables["bank_operations"], tables["bank_mapping"], rules),
         "cash_balances": cash_balances(tables["trades"]),
         "fx_rates": fx_rates(tables["prices"]),
+        "fx_factors": Converter.from_prices(tables["prices"]).daily_factors(today),
         "bond_accrued_interest": bond_accrued_interest(tables["trades"], tables["bond_payments"], today),
         "portfolio_current": portfolio_current(tables[SNAPSHOT], snapshot_date(warehouse)),
         "portfolio_weekly": portfolio_weekly(tables[SNAPSHOT]),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
+    warehouse.spark.sql(CONVERT_ON)
     return list(views)

@@ -60,7 +60,8 @@ def list_page(*order_ids, year="2024", **fields):
 
 
 def order_page(order_id, blank_id, **fields):
-    body = f'<a href="/1">x</a><div class="page-control_blank"><a href="/blank/{blank_id}">Бланк</a><a href="/2">?</a></div>'
+    links = f'<a href="/blank/{blank_id}">Бланк</a><a href="/2">?</a>'
+    body = f'<a href="/1">x</a><div class="page-control_blank">{links}</div>'
     return {"kind": "order", "page_key": order_id, "body": body, **fields}
 
 

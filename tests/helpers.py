@@ -96,7 +96,9 @@ def assert_same_rows(actual, expected):
     examples = [next((value for value in column if value is not None), None) for column in zip(*actual)]
     if actual:
         expected = [[_like(*pair) for pair in zip(row, examples, strict=True)] for row in expected]
-    actual, expected = (sorted((tuple(map(_comparable, row)) for row in side), key=_sort_key) for side in (actual, expected))
+    actual, expected = (
+        sorted((tuple(map(_comparable, row)) for row in side), key=_sort_key) for side in (actual, expected)
+    )
     for found, wanted in zip(actual, expected):
         assert all(map(_is_close, found, wanted)), f"{found} is not {wanted}"
     assert len(actual) == len(expected), f"extra: {actual[len(expected):][:3]}, missing: {expected[len(actual):][:3]}"

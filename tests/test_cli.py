@@ -31,7 +31,9 @@ def test_refresh_then_report_query_and_sql(run, tmp_path):
     assert "portfolio_performance" in run("refresh-all")
     for name in ("daily", "current", "weekly"):
         assert "RU000A1" in run("report", name)
-    assert "|12.0" in run("sql", "SELECT current_value FROM portfolio_current WHERE ticker = 'AAA' AND currency = 'RUB'")
+    assert "|12.0" in run(
+        "sql", "SELECT current_value FROM portfolio_current WHERE ticker = 'AAA' AND currency = 'RUB'"
+    )
     run("query", "cash_balances", "--output", tmp_path / "cash")
     assert rows(pq.read_table(tmp_path / "cash")) == [(1, "RUB", -1010), (2, "RUB", -2000)]
 
@@ -45,11 +47,16 @@ def test_a_load_refreshes_the_snapshot_unless_told_not_to(run, warehouse):
 
 
 def test_from_a_folder_of_statements_to_a_labelled_report(run, warehouse, tmp_path):
-    payments = [{"description": " Ларёк", "status": "OK", "payment_amount": amount, "card": card} for amount, card in [("-7", "*1"), ("-8", "*2")]]
+    payments = [
+        {"description": " Ларёк", "status": "OK", "payment_amount": amount, "card": card}
+        for amount, card in [("-7", "*1"), ("-8", "*2")]
+    ]
     (tmp_path / "in").mkdir()
     for name in ("march.csv", "march again.csv"):
         (tmp_path / "in" / name).write_bytes(made.statement(*payments)["body"])
-    (tmp_path / "labels.csv").write_text("category,description,approved,custom_category,custom_category_group\n-, Ларёк,true,Пресса,Досуг\n", "utf-8")
+    (tmp_path / "labels.csv").write_text(
+        "category,description,approved,custom_category,custom_category_group\n-, Ларёк,true,Пресса,Досуг\n", "utf-8"
+    )
     (tmp_path / "rules.json").write_text(json.dumps({"excluded_cards": ["*2"]}))
 
     run("load-statements", "--merge", "--folder", tmp_path / "in", "--account", 5)
@@ -57,15 +64,20 @@ def test_from_a_folder_of_statements_to_a_labelled_report(run, warehouse, tmp_pa
     run("apply-labels", "bank_mapping", tmp_path / "labels.csv")
     assert len(run("compact", "bank_mapping").split()) == 2
     run("query", "bank_outcome", "--rules", tmp_path / "rules.json", "--output", tmp_path / "out")
-    assert rows(pq.read_table(tmp_path / "out"), "account_id", "payment_amount", "custom_category") == [(5, -7, "Пресса")]
+    assert rows(pq.read_table(tmp_path / "out"), "account_id", "payment_amount", "custom_category") == [
+        (5, -7, "Пресса")
+    ]
 
     run("restore", tmp_path / "backup")
-    assert rows(warehouse.read("bank_mapping"), "description", "custom_category") == [(" Ларёк", None), ("Лавка", "Еда")]
+    assert rows(warehouse.read("bank_mapping"), "description", "custom_category") == [
+        (" Ларёк", None), ("Лавка", "Еда")
+    ]
 
 
 def test_streams_and_rejects(run, warehouse):
     run("stream", "statements")
     assert rows(statement_log_table(warehouse).read(), "load_status") == [("loaded",), ("rejected",)]
+    assert "rejected" in run("show", "statement_log")
     assert "broken quoting" in run("rejects")
 
 

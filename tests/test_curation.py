@@ -16,15 +16,22 @@ from ledgerloom.storage import Warehouse, read_tables
 from ledgerloom.storage.commits import CommitLog
 from tests.helpers import assert_same_rows, records, rows, table
 
-AWKWARD_TEXTS = ["", "NULL", "д'Артаньян ''", "a\\", "строка\r\nещё\n", "'); INSERT INTO bank_mapping VALUES (true);\n", "😀"]
+AWKWARD_TEXTS = [
+    "", "NULL", "д'Артаньян ''", "a\\", "строка\r\nещё\n", "'); INSERT INTO bank_mapping VALUES (true);\n", "😀"
+]
 
 
 def test_a_backup_restores_exactly_and_loads_into_another_database(spark, warehouse, tmp_path):
     folder = str(tmp_path / "backup")
-    merchant_entries = [{"category": text, "description": text, "approved": flag} for text, flag in zip(AWKWARD_TEXTS, [True, False, None] * 3)]
+    merchant_entries = [
+        {"category": text, "description": text, "approved": flag}
+        for text, flag in zip(AWKWARD_TEXTS, [True, False, None] * 3)
+    ]
     warehouse.table("bank_mapping").replace(table(spark, "bank_mapping", merchant_entries))
     for names in (["only in the first backup"], AWKWARD_TEXTS):
-        warehouse.table("product_mapping").replace(table(spark, "product_mapping", [{"product_name": name} for name in names]))
+        warehouse.table("product_mapping").replace(
+            table(spark, "product_mapping", [{"product_name": name} for name in names])
+        )
         backup.write_backup(warehouse, folder)
 
     restored = Warehouse(spark, str(tmp_path / "restored"))
@@ -51,10 +58,24 @@ def test_new_products_are_numbered_in_byte_order(spark):
 
 @pytest.mark.usefixtures("any_group_size")
 def test_the_backlog_is_ranked_by_hidden_money(spark):
-    spending = [("a", -10, "RUB"), ("a", 40, "RUB"), ("b", -25, "RUB"), ("c", -25, "RUB"), ("d", -99, "USD"), ("done", -99, "RUB")]
+    spending = [
+        ("a", -10, "RUB"),
+        ("a", 40, "RUB"),
+        ("b", -25, "RUB"),
+        ("c", -25, "RUB"),
+        ("d", -99, "USD"),
+        ("done", -99, "RUB"),
+    ]
     fields = ("description", "payment_amount", "payment_currency")
-    operations = table(spark, "bank_operations", [dict(zip(fields, row)) for row in spending], category="-", status="OK")
-    mapping = table(spark, "bank_mapping", [{"description": "b"}, {"description": "done", "custom_category_group": "x"}], category="-")
+    operations = table(
+        spark, "bank_operations", [dict(zip(fields, row)) for row in spending], category="-", status="OK"
+    )
+    mapping = table(
+        spark,
+        "bank_mapping",
+        [{"description": "b"}, {"description": "done", "custom_category_group": "x"}],
+        category="-",
+    )
     backlog = dictionaries.label_backlog(operations, mapping, BankRules())
     assert_same_rows(
         backlog.select("description", "in_dictionary", "backlog_rank", "covered_share"),
@@ -72,8 +93,7 @@ def test_suggested_labels_are_right_on_held_out_entries(spark, large_data, dicti
     assert all(sum(map(ord, entry.get("description") or entry["product_name"])) % 5 == 0 for entry in held_out)
     assert all(0 <= entry["confidence"] <= 1 and entry["suggested_category"] for entry in suggested)
     assert len(suggested) == warehouse.read(dictionary).count() and not warehouse.table(dictionary).log.commits()
-    stored_score = warehouse.table(f"{dictionary}_accuracy", {"test_count": "bigint", "accuracy": "double"}).read()
-    assert_same_rows(stored_score, [(len(held_out), accuracy)])
+    assert_same_rows(warehouse.read(f"{dictionary}_accuracy"), [(len(held_out), accuracy)])
 
 
 def test_held_out_labels_do_not_influence_suggestions(spark, medium_data):
@@ -86,7 +106,10 @@ def test_held_out_labels_do_not_influence_suggestions(spark, medium_data):
 
 @pytest.mark.parametrize("label", ["Сыры", None])
 def test_suggestions_ignore_case_and_cope_with_unknown_words_or_no_training(spark, label):
-    entries = [{"product_name": "Сыр твёрдый", "custom_category": label}] + [{"product_name": name} for name in ("СЫР", "сыр", "???")]
+    entries = (
+        [{"product_name": "Сыр твёрдый", "custom_category": label}]
+        + [{"product_name": name} for name in ("СЫР", "сыр", "???")]
+    )
     suggested = suggestions.product_label_suggestions(table(spark, "product_mapping", entries))
     assert rows(suggested, "suggested_category") == [(label,)] * 4
     assert rows(suggested.where("product_name = '???'"), "confidence") == [(label and 0.0,)]
@@ -97,7 +120,9 @@ def test_similar_products_are_true_and_almost_complete(spark, large_data):
         plain = " ".join(name.lower().split())
         return {plain[start : start + 3] for start in range(len(plain) - 2)}
 
-    entries = [(name, label, trigrams(name)) for name, label in rows(*read_tables(spark, large_data, "product_mapping"))]
+    entries = [
+        (name, label, trigrams(name)) for name, label in rows(*read_tables(spark, large_data, "product_mapping"))
+    ]
     labelled = [entry for entry in entries if entry[1] is not None and entry[2]]
     similarities = (
         (name, other, label, (shared := len(own & theirs)) / (len(own) + len(theirs) - shared))
@@ -139,7 +164,9 @@ def test_merchant_names_are_grouped_without_joining_different_merchants(spark):
     operations = table(spark, "bank_operations", [{"description": name} for name in descriptions], category="-")
     labels = {"Пекарня Колосок 12": "Хлеб", "Клиника Здравница": "Врачи", "Клиника Здравнице": "Спорт"}
     entries = [{"description": name, "custom_category": label} for name, label in labels.items()]
-    resolved = merchants.merchant_name_resolution(operations, table(spark, "bank_mapping", entries, category="-", custom_category_group="x"))
+    resolved = merchants.merchant_name_resolution(
+        operations, table(spark, "bank_mapping", entries, category="-", custom_category_group="x")
+    )
 
     found = resolved.groupBy("merchant_id").agg(F.sort_array(F.collect_list("description")).alias("names"))
     assert sorted(names for (names,) in rows(found, "names")) == sorted(map(sorted, groups))

@@ -10,7 +10,9 @@ def lines_of(spark, fields, *lines, **defaults):
 
 
 def test_the_nearest_then_earliest_payment_serves_an_order(spark):
-    lines = lines_of(spark, ("order_id", "total"), ("A", 5), ("A", 5), ("A", None), ("B", 10), ("C", None), order_date="2020-03-10")
+    lines = lines_of(
+        spark, ("order_id", "total"), ("A", 5), ("A", 5), ("A", None), ("B", 10), ("C", None), order_date="2020-03-10"
+    )
     times = ["2020-03-06 23:59", "2020-03-07 00:00", "2020-03-09 20:00", "2020-03-09 21:00", "2020-03-11 01:00", None]
     payments = [{"operation_time": time, "payment_amount": amount} for time in times for amount in (-10, None)]
     operations = table(spark, "bank_operations", payments, description="Shop", status="OK", payment_currency="RUB")
@@ -21,20 +23,43 @@ def test_the_nearest_then_earliest_payment_serves_an_order(spark):
 
 
 def test_a_price_that_returns_starts_a_new_period(spark):
-    paid = [("2020-03-01", 10), ("2020-03-01", 8), ("2020-03-05", 10), ("2020-03-06", 0), ("2020-03-07", 20), ("2020-03-09", 10)]
+    paid = [
+        ("2020-03-01", 10),
+        ("2020-03-01", 8),
+        ("2020-03-05", 10),
+        ("2020-03-06", 0),
+        ("2020-03-07", 20),
+        ("2020-03-09", 10),
+    ]
     assert_same_rows(
         prices.product_price_history(lines_of(spark, ("order_date", "price"), *paid, product_id=1)).drop("product_id"),
-        [("2020-03-01", "2020-03-07", 10, 2, None), ("2020-03-07", "2020-03-09", 20, 1, 1), ("2020-03-09", None, 10, 1, -0.5)],
+        [
+            ("2020-03-01", "2020-03-07", 10, 2, None),
+            ("2020-03-07", "2020-03-09", 20, 1, 1),
+            ("2020-03-09", None, 10, 1, -0.5),
+        ],
     )
 
 
 def test_the_median_gap_of_an_even_count_is_a_mean(spark):
     lines = lines_of(spark, ["order_date"], *[["2020-03-01"]] * 2, ["2020-03-03"], ["2020-03-08"], product_id=1)
-    assert_same_rows(habits.repurchase_intervals(lines, date(2020, 3, 12)), [(1, 1, 3, "2020-03-08", 3.5, "2020-03-12", True)])
+    assert_same_rows(
+        habits.repurchase_intervals(lines, date(2020, 3, 12)), [(1, 1, 3, "2020-03-08", 3.5, "2020-03-12", True)]
+    )
 
 
 def test_products_are_linked_by_names_and_real_articles_only(spark):
-    sightings = [(1, "a", 10), (2, "b", 10), (2, "c", 0), (3, "c", None), (4, None, 0), (5, None, None), (6, "10", 0), (None, "a", 7), (7, "x", 7)]
+    sightings = [
+        (1, "a", 10),
+        (2, "b", 10),
+        (2, "c", 0),
+        (3, "c", None),
+        (4, None, 0),
+        (5, None, None),
+        (6, "10", 0),
+        (None, "a", 7),
+        (7, "x", 7),
+    ]
     groups = identity.product_identity_groups(lines_of(spark, ("product_id", "product_name", "article"), *sightings))
     assert rows(groups) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1), (7, 7, 1)]
 
@@ -47,17 +72,23 @@ def test_suggestions_beat_the_best_sellers_on_held_out_orders(spark, large_data)
     history, held_out = defaultdict(set), defaultdict(set)
     for account, product, is_latest in rows(run_sql(large_data, purchases)):
         (held_out if is_latest else history)[account].add(product)
-    best_sellers = {product for product, _ in Counter(product for own in history.values() for product in own).most_common(10)}
+    best_sellers = {
+        product for product, _ in Counter(product for own in history.values() for product in own).most_common(10)
+    }
 
     suggestions = rows(queries.next_basket_suggestions(spark, large_data))
-    assert sorted(row[:2] for row in suggestions) == [(account, rank) for account in sorted(history) for rank in range(1, 11)]
+    assert sorted(row[:2] for row in suggestions) == [
+        (account, rank) for account in sorted(history) for rank in range(1, 11)
+    ]
     assert len({(account, product) for account, _, product, _ in suggestions}) == len(suggestions)
     assert all(is_hit == (product in held_out[account]) for account, _, product, is_hit in suggestions)
     assert sum(row[3] for row in suggestions) > 1.2 * sum(len(best_sellers & held_out[account]) for account in history)
 
 
 def test_only_the_back_test_ignores_the_latest_order(spark):
-    bought = [(1, "2020-03-01", 1), (1, "2020-03-02", 2), (1, "2020-03-03", 1), (1, "2020-03-03", 3), (2, "2020-03-01", 4)]
+    bought = [
+        (1, "2020-03-01", 1), (1, "2020-03-02", 2), (1, "2020-03-03", 1), (1, "2020-03-03", 3), (2, "2020-03-01", 4)
+    ]
     lines = lines_of(spark, ("account_id", "order_date", "product_id"), *bought)
     assert rows(habits.next_basket_backtest(lines)) == [(1, 1, 2, False), (1, 2, 1, True)]
     assert [product for _, _, product in rows(habits.next_basket(lines))] == [1, 3, 2, 4, 4, 1, 2, 3]

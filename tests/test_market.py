@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.market import bonds, fx, prices, queries, worklists
+from ledgerloom.views import register_views
 from tests.helpers import assert_same_rows, records, rows, table
 
 DOLLAR_CLOSES = [
@@ -74,6 +75,15 @@ def test_conversion_at_an_instant(spark, converter, monkeypatch, broadcast_limit
     assert_converts(spark, converter.at_time, datetime.fromisoformat, "timestamp_ntz", cases)
 
 
+def test_sql_users_convert_with_a_function(spark, warehouse):
+    candles = [{"candle_time": time, "c": close} for time, close in DOLLAR_CLOSES]
+    warehouse.table("prices").replace(table(spark, "prices", candles, ticker="USD000UTSTOM"))
+    register_views(warehouse, date(2020, 3, 31))
+    amounts = "VALUES ('USD', DATE '2020-03-04'), ('USD', DATE '2020-03-20'), ('RUB', NULL), ('EUR', DATE '2020-03-04')"
+    converted = spark.sql(f"SELECT convert_on(currency, 'RUB', day, 2) FROM {amounts} AS amounts(currency, day)")
+    assert_same_rows(converted, [(100,), (200,), (2,), (None,)])
+
+
 def test_the_newest_quote_in_either_direction_applies(spark):
     candles = [
         {"ticker": "EURRUB", "candle_time": "2020-03-02", "c": 80},
@@ -85,7 +95,9 @@ def test_the_newest_quote_in_either_direction_applies(spark):
 
 
 def test_closes_carry_forward_even_when_null(spark):
-    closes = [("2020-03-02 07:00", 10), ("2020-03-02 07:00", 11), ("2020-03-04 07:00", 12), ("2020-03-04 23:59:59.5", None)]
+    closes = [
+        ("2020-03-02 07:00", 10), ("2020-03-02 07:00", 11), ("2020-03-04 07:00", 12), ("2020-03-04 23:59:59.5", None)
+    ]
     closes += [("2020-03-06", 0), ("2020-03-08", 99), (None, 5)]
     candles = table(spark, "prices", [{"candle_time": time, "c": close} for time, close in closes], ticker="A")
     by_day = rows(prices.price_asof(candles, date(2020, 3, 7)), "value_date", "close_price")
@@ -121,7 +133,9 @@ def test_interest_accrues_from_any_payment_towards_the_next_priced_coupon(spark)
     )
     trades = table(spark, "trades", [{"ticker": "A"}] * 2)
     accrued = bonds.bond_accrued_interest(trades, payments, date(2020, 3, 31))
-    assert_same_rows(accrued, [("A", date(2020, 3, day), nkd) for day, nkd in enumerate([0, 1, 2, 3, 0, 5, 0, 10, 0], 1)])
+    assert_same_rows(
+        accrued, [("A", date(2020, 3, day), nkd) for day, nkd in enumerate([0, 1, 2, 3, 0, 5, 0, 10, 0], 1)]
+    )
 
 
 def test_yield_to_maturity(spark):
@@ -147,10 +161,16 @@ def test_yield_to_maturity(spark):
 def test_sample_yields_discount_the_remaining_payments_to_the_price(spark, large_data):
     today = date(2024, 12, 31)
     coupons = {}
-    for row in records(spark.read.parquet(f"{large_data}/bond_payments.parquet").dropna(subset=["payment_date", "nominal", "period_percent"])):
+    for row in records(
+        spark.read.parquet(f"{large_data}/bond_payments.parquet").dropna(
+            subset=["payment_date", "nominal", "period_percent"]
+        )
+    ):
         if row["payment_date"] > today:
             dates = coupons.setdefault(row["bond"], {})
-            dates[row["payment_date"]] = max(dates.get(row["payment_date"], ()), (row["nominal"], row["period_percent"]))
+            dates[row["payment_date"]] = max(
+                dates.get(row["payment_date"], ()), (row["nominal"], row["period_percent"])
+            )
 
     yields = records(queries.bond_yield_to_maturity(spark, large_data))
     assert len(yields) > 20

@@ -58,7 +58,9 @@ def test_scans_equal_a_loop(spark):
         seen[key] += [] if value is None else [value]
         before, states[key] = states[key], states[key] * scale + step
         total = sum(seen[key]) if seen[key] else None
-        expected.append((key, step, total, min(seen[key], default=None), max(seen[key], default=None), before, states[key]))
+        expected.append(
+            (key, step, total, min(seen[key], default=None), max(seen[key], default=None), before, states[key])
+        )
 
     value = F.col("value")
     scan = Scan.over(spark.createDataFrame(data, "key string, step int, value int, scale double"), ["key"], ["step"])
@@ -84,7 +86,9 @@ def test_asof_join_equals_a_search_per_row(spark, strict):
     right = [(random.choice(KEYS), random.choice(times), random.choice([None, 1, 2])) for _ in range(80)]
 
     def latest(key, time):
-        earlier = [(at, value) for other, at, value in right if other == key and None not in (at, time) and at + strict <= time]
+        earlier = [
+            (at, value) for other, at, value in right if other == key and None not in (at, time) and at + strict <= time
+        ]
         return max(earlier, key=lambda offer: (offer[0], offer[1] or 0), default=(None, None))
 
     joined = asof_join(
@@ -126,8 +130,12 @@ def test_frequent_itemsets_equal_counting_all_subsets(spark, min_count, max_size
         return counts[items] / len(baskets) / expected_share
 
     lines = [(number, item) for number, basket in enumerate(baskets) for item in [*basket, basket[0], None]]
-    found = frequent_itemsets(spark.createDataFrame([*lines, (99, None)], "id int, item int"), ["id"], "item", min_count, max_size)
-    frequent = [(list(items), count, lift(items)) for items, count in counts.items() if len(items) > 1 and count >= min_count]
+    found = frequent_itemsets(
+        spark.createDataFrame([*lines, (99, None)], "id int, item int"), ["id"], "item", min_count, max_size
+    )
+    frequent = [
+        (list(items), count, lift(items)) for items, count in counts.items() if len(items) > 1 and count >= min_count
+    ]
     assert_same_rows(found, frequent)
 
 
@@ -147,7 +155,10 @@ def test_similar_texts_equal_comparing_all_pairs(spark):
         left, right = ({text[start : start + 3] for start in range(len(text) - 2)} for text in texts)
         return len(left & right) / len(left | right)
 
-    frames = (spark.createDataFrame([(text,) for text in [*side, "ab", "", None]], "text string") for side in (names, variants))
+    frames = (
+        spark.createDataFrame([(text,) for text in [*side, "ab", "", None]], "text string")
+        for side in (names, variants)
+    )
     expected = [(*pair, similarity(*pair)) for pair in product(names, set(variants)) if similarity(*pair) >= 0.8]
     assert len(expected) > 50
     assert_same_rows(similar_texts(*frames, 0.8), expected)

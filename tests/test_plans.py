@@ -25,7 +25,9 @@ def write_delivery(folder):
         ],
         "trade_exports": [
             made.export([made.exported_trade(1), made.exported_trade(2, "RU000A1", **bond)]),
-            made.export([made.exported_trade(1, "RU000A2", **bond), made.exported_trade(2, "RU000A3", **bond)], account_id=2),
+            made.export(
+                [made.exported_trade(1, "RU000A2", **bond), made.exported_trade(2, "RU000A3", **bond)], account_id=2
+            ),
             {"account_id": 3, "body": made.LOGIN_PAGE},
         ],
         "broker_responses": [
@@ -48,7 +50,9 @@ def write_delivery(folder):
             made.receipt_page("5", made.line("Сыр"), issued="вчера"),
             *made.order("UNLISTED", "6", "Чай"),
         ],
-        "receipt_lines": [{"order_id": order, "product_name": "Молоко"} for order in ("STORED", "STORED", "EMPTIED", "OLD")],
+        "receipt_lines": [
+            {"order_id": order, "product_name": "Молоко"} for order in ("STORED", "STORED", "EMPTIED", "OLD")
+        ],
         "bank_mapping": [{"category": "-", "description": "Лавка", "approved": True, "custom_category": "Еда"}],
         "product_mapping": [{"product_name": "Молоко", "custom_category": "Молочное"}],
         "trades": [{"account_id": 3, "ticker": "OLD", "trade_date": "2024-12-31", "currency": "RUB"}],
@@ -88,7 +92,9 @@ def test_a_full_refresh_fills_every_table(refreshed):
             ("portfolio_performance", 4 * 2 * 5, 24),
         ],
     )
-    assert_same_rows(refreshed.read("bank_mapping"), [("-", "Лавка", True, "Еда", None), ("-", "Ларёк", None, None, None)])
+    assert_same_rows(
+        refreshed.read("bank_mapping"), [("-", "Лавка", True, "Еда", None), ("-", "Ларёк", None, None, None)]
+    )
 
 
 def test_what_could_not_be_loaded_is_reported(refreshed):
@@ -151,7 +157,9 @@ def test_merging_candles_twice_changes_nothing(spark, refreshed):
 def test_merged_trades_refresh_only_their_accounts_even_after_a_stop(spark, refreshed):
     warehouse = refreshed.branch()
     corrected = [made.exported_trade(1, date="2024-12-20 10:00:00", fee=0), made.exported_trade(3, "NEW")]
-    exports = [made.export(corrected), {"account_id": 2, "body": "{"}, made.export([made.exported_trade(1)], account_id=4)]
+    exports = [
+        made.export(corrected), {"account_id": 2, "body": "{"}, made.export([made.exported_trade(1)], account_id=4)
+    ]
     warehouse.table("trade_exports").replace(table(spark, "trade_exports", exports))
     assert_same_rows(
         merges.merge_trades(warehouse).select("account_id", "id", "change_kind", "changed_columns"),

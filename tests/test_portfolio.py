@@ -12,7 +12,7 @@ from ledgerloom.portfolio import cash, coupons, lots, positions, queries, report
 from ledgerloom.portfolio.performance import portfolio_performance
 from ledgerloom.portfolio.trades import trade_market_check
 from ledgerloom.schemas import SERIES
-from tests.helpers import assert_same_rows, records, rows, run_sql, table
+from tests.helpers import assert_same_rows, rows, run_sql, table
 
 TODAY = date(2020, 3, 10)
 TRADE_FIELDS = ("trade_date", "ticker", "operation", "trade_type", "price", "quantity", "fee", "currency", "asset")
@@ -23,7 +23,11 @@ def trades_of(spark, *trades, **defaults):
 
 
 def closes_of(spark, **closes):
-    candles = [{"ticker": name, "candle_time": f"{day} 07:00", "c": c} for name, days in closes.items() for day, c in days.items()]
+    candles = [
+        {"ticker": name, "candle_time": f"{day} 07:00", "c": c}
+        for name, days in closes.items()
+        for day, c in days.items()
+    ]
     return table(spark, "prices", candles)
 
 
@@ -49,7 +53,10 @@ def example(spark, example_trades):
         AAA={"2020-03-02": 10, "2020-03-04": 12, "2020-03-10": 15},
         RU000A1={"2020-03-03": 1010, "2020-03-09": 1020},
     )
-    schedule = [{"payment_date": day, "period_percent": percent} for day, percent in [("2020-02-28", None), ("2020-03-09", 1), ("2020-03-19", 2)]]
+    schedule = [
+        {"payment_date": day, "period_percent": percent}
+        for day, percent in [("2020-02-28", None), ("2020-03-09", 1), ("2020-03-19", 2)]
+    ]
     payments = table(spark, "bond_payments", schedule, bond="RU000A1", nominal=1000)
     return spark.createDataFrame(portfolio_performance(example_trades, prices, payments, TODAY).toArrow())
 
@@ -75,7 +82,9 @@ def test_daily_performance(example):
 
 
 def test_current_holdings(example):
-    current = reports.portfolio_current(example).drop("account_id", "original_currency", "quantity", "current_value", "total")
+    current = reports.portfolio_current(example).drop(
+        "account_id", "original_currency", "quantity", "current_value", "total"
+    )
     assert_same_rows(
         current,
         [
@@ -94,14 +103,23 @@ def test_weekly_rows_are_the_daily_rows_of_each_weeks_last_day(example):
 
 
 def test_reports_come_in_reading_order(example):
-    for ordered, name in [(reports.in_daily_order(example), "ticker"), (reports.in_weekly_order(reports.portfolio_weekly(example)), "ticker_full")]:
+    for ordered, name in [
+        (reports.in_daily_order(example), "ticker"),
+        (reports.in_weekly_order(reports.portfolio_weekly(example)), "ticker_full"),
+    ]:
         keys = [(-row["value_date"].toordinal(), row[name]) for row in ordered.collect()]
         assert keys == sorted(keys)
 
 
 def test_series_of_tickers_in_one_several_or_no_currency(spark):
-    currencies = {"R": ["RUB"], "E": ["EUR"], "BOTH": ["USD", "RUB", None], "NONE": [None], "MONEY": ["RUB"], None: ["RUB"]}
-    trades = table(spark, "trades", [{"ticker": ticker, "currency": name} for ticker, names in currencies.items() for name in names])
+    currencies = {
+        "R": ["RUB"], "E": ["EUR"], "BOTH": ["USD", "RUB", None], "NONE": [None], "MONEY": ["RUB"], None: ["RUB"]
+    }
+    trades = table(
+        spark,
+        "trades",
+        [{"ticker": ticker, "currency": name} for ticker, names in currencies.items() for name in names],
+    )
     expected = {
         "R": [("RUB", "RUB"), ("RUB", "USD")],
         "E": [("EUR", "EUR"), ("EUR", "RUB"), ("EUR", "USD")],
@@ -129,7 +147,9 @@ def awkward(spark):
         ("2020-02-28", "EURO", "BUY", "S", 10, 1, 0, "EUR"),
     )
     flat = {"2020-02-28": 10}
-    prices = closes_of(spark, CLOSED=flat, SHORT=flat, EURO=flat, OPEN={"2020-02-28": 10, "2020-02-29": 20, "2020-03-01": 30})
+    prices = closes_of(
+        spark, CLOSED=flat, SHORT=flat, EURO=flat, OPEN={"2020-02-28": 10, "2020-02-29": 20, "2020-03-01": 30}
+    )
     performance = portfolio_performance(trades, prices, table(spark, "bond_payments"), date(2020, 3, 31))
     return spark.createDataFrame(performance.where("original_currency = currency").toArrow())
 
@@ -137,7 +157,9 @@ def awkward(spark):
 def test_a_closed_position_shows_only_on_days_and_in_weeks_with_a_trade(awkward):
     closed = awkward.where("ticker = 'CLOSED' and value_date >= '2020-03-02'")
     assert [day.day for (day,) in rows(closed.where("visible"), "value_date")] == [2, 3, 18]
-    assert_same_rows(reports.portfolio_weekly(closed).select("value_date", "quantity"), [("2020-03-08", 0), ("2020-03-22", 0)])
+    assert_same_rows(
+        reports.portfolio_weekly(closed).select("value_date", "quantity"), [("2020-03-08", 0), ("2020-03-22", 0)]
+    )
 
 
 def test_shares_count_short_positions_and_a_month_back_clamps(awkward):
@@ -147,12 +169,21 @@ def test_shares_count_short_positions_and_a_month_back_clamps(awkward):
 
 
 def test_a_purchase_is_not_a_return(spark):
-    trades = trades_of(spark, ("2020-03-07", "A", "BUY", "S", 10, 1, 0, "RUB"), ("2020-03-08", "A", "BUY", "S", 10, 99, 0, "RUB"))
+    trades = trades_of(
+        spark, ("2020-03-07", "A", "BUY", "S", 10, 1, 0, "RUB"), ("2020-03-08", "A", "BUY", "S", 10, 99, 0, "RUB")
+    )
     prices = closes_of(spark, A={"2020-03-07": 10, "2020-03-09": 12, "2020-03-10": 9})
-    daily = returns.portfolio_returns(portfolio_performance(trades, prices, table(spark, "bond_payments"), TODAY), ["RUB"])
+    daily = returns.portfolio_returns(
+        portfolio_performance(trades, prices, table(spark, "bond_payments"), TODAY), ["RUB"]
+    )
     assert_same_rows(
         daily.drop("account_id", "currency"),
-        [("2020-03-07", 0, 1, 0), ("2020-03-08", 0, 1, 0), ("2020-03-09", 0.2, 1.2, 0), ("2020-03-10", -0.25, 0.9, -0.25)],
+        [
+            ("2020-03-07", 0, 1, 0),
+            ("2020-03-08", 0, 1, 0),
+            ("2020-03-09", 0.2, 1.2, 0),
+            ("2020-03-10", -0.25, 0.9, -0.25),
+        ],
     )
 
 
@@ -193,7 +224,10 @@ def test_cash_terms_are_exact_to_the_last_place(spark):
 
     bonds = [(amount(9), amount(10), amount(10), amount(7)) for _ in range(3000)]
     bonds.append((Decimal("0.000001"), Decimal(50), Decimal(1), Decimal(-1)))
-    purchases = [dict(zip(("account_id", "price", "nominal", "quantity", "fee"), (number, *bond))) for number, bond in enumerate(bonds)]
+    purchases = [
+        dict(zip(("account_id", "price", "nominal", "quantity", "fee"), (number, *bond)))
+        for number, bond in enumerate(bonds)
+    ]
     with localcontext(prec=60, rounding=ROUND_HALF_UP):
         expected = [(number, None, round(-p * n * q / 100 - fee, 6)) for number, (p, n, q, fee) in enumerate(bonds)]
     assert_same_rows(cash.cash_balances(table(spark, "trades", purchases, operation="BUY", trade_type="B")), expected)
@@ -217,7 +251,14 @@ def random_deals(count):
 
 
 def deals_table(spark, deals):
-    ignored = [{"quantity": 0}, {"price": None}, {"trade_date": None}, {"operation": "buy"}, {"ticker": "MONEY"}, {"trade_type": "B"}]
+    ignored = [
+        {"quantity": 0},
+        {"price": None},
+        {"trade_date": None},
+        {"operation": "buy"},
+        {"ticker": "MONEY"},
+        {"trade_type": "B"},
+    ]
     noise = [deals[0] | change | {"id": -number} for number, change in enumerate(ignored, 1)]
     return table(spark, "trades", deals + noise, trade_type="S", currency="RUB")
 
@@ -268,10 +309,16 @@ def test_coupons_are_owed_on_what_was_held_the_day_before(spark):
         ("2020-04-09", "B", "BUY", "D", 60, 1),
     )
     dates = [{"payment_date": f"2020-0{month}-01"} for month in range(1, 7)]
-    payments, today = table(spark, "bond_payments", dates * 2, bond="B", nominal=1000, period_percent=1), date(2020, 4, 30)
+    payments, today = table(
+        spark, "bond_payments", dates * 2, bond="B", nominal=1000, period_percent=1
+    ), date(2020, 4, 30)
     assert_same_rows(
         coupons.coupon_reconciliation(trades, payments, today).drop(*coupons.BOND_HOLDING),
-        [("2020-02-01", 10, 100, 101, "matched"), ("2020-03-01", 10, 100, 98.99, "different"), ("2020-04-01", 6, 60, None, "missing")],
+        [
+            ("2020-02-01", 10, 100, 101, "matched"),
+            ("2020-03-01", 10, 100, 98.99, "different"),
+            ("2020-04-01", 6, 60, None, "missing"),
+        ],
     )
     assert_same_rows(
         coupons.coupon_calendar(trades, payments, today).drop(*coupons.BOND_HOLDING),
@@ -281,6 +328,8 @@ def test_coupons_are_owed_on_what_was_held_the_day_before(spark):
 
 def test_a_price_on_the_bound_of_the_days_range_passes(spark):
     prices = ["100.07", "100.069999", "101.13", "101.130001"]
-    trades = trades_of(spark, *(("2020-03-02", "B", "BUY", "B", price) for price in prices), ("2020-03-03", "B", "BUY", "B", 100))
+    trades = trades_of(
+        spark, *(("2020-03-02", "B", "BUY", "B", price) for price in prices), ("2020-03-03", "B", "BUY", "B", 100)
+    )
     candles = table(spark, "prices", [{"l": "1000.7"}, {"h": "1011.3"}], ticker="B", candle_time="2020-03-02 07:00")
     assert rows(trade_market_check(trades, candles), "id", "problem") == [(2, "below"), (4, "above"), (5, "no_range")]

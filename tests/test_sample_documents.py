@@ -55,12 +55,17 @@ def operation_value(column, text):
 def statement_rows(file):
     """The operations of a file; None if it is rejected."""
     try:
-        header, *lines = list(csv.reader(io.StringIO(file["body"].decode("cp1251"), ""), delimiter=";", strict=True)) or [[]]
+        header, *lines = (
+            list(csv.reader(io.StringIO(file["body"].decode("cp1251"), ""), delimiter=";", strict=True)) or [[]]
+        )
         fields = [dict(zip(header, line, strict=True)) for line in lines]
     except (csv.Error, ValueError):
         return None
     return [
-        (file["account_id"], *(or_none(operation_value, column, record.get(heading, "")) for column, heading in HEADINGS.items()))
+        (
+            file["account_id"],
+            *(or_none(operation_value, column, record.get(heading, "")) for column, heading in HEADINGS.items()),
+        )
         for record in fields
     ]
 
@@ -103,10 +108,18 @@ def schedule_rows(page):
     schedule = [(page["bond"], day(re.search(r"\d\d\.\d\d\.\d{4}", start_text)[0]), None, None, None, None)]
     for widget in root.classed("widget"):
         if "График выплаты купонов" in widget.text:
-            header, *lines = (["".join(cell.text.split()) for cell in row.tagged("td", "th")] for row in widget.tagged("tr"))
+            header, *lines = (
+                ["".join(cell.text.split()) for cell in row.tagged("td", "th")] for row in widget.tagged("tr")
+            )
             for cells in (dict(zip(header, line)) for line in lines):
                 amounts = (cells.get(name, "") for name in ("Ставкакупона", "Размервыплаты", "%отноминала", "номинал"))
-                schedule.append((page["bond"], or_none(day, cells.get("Датавыплаты")), *(or_none(leading_number, text) for text in amounts)))
+                schedule.append(
+                    (
+                        page["bond"],
+                        or_none(day, cells.get("Датавыплаты")),
+                        *(or_none(leading_number, text) for text in amounts),
+                    )
+                )
     return schedule
 
 
@@ -118,8 +131,19 @@ def receipt_rows(page):
     for row in [row for positions in root.classed("positions") for row in positions.tagged("tr")][1:-1]:
         product, article, unit, *amounts = row.tagged("td")
         link = product.tagged("a")[0]
-        identity = (link.text.strip() or None, int("0" + re.sub(r"\D", "", link.attributes["href"])), or_none(int, article.text or "0"))
-        lines.append((order_date, *identity, unit.text.strip() or None, *(or_none(leading_number, cell.text) for cell in amounts)))
+        identity = (
+            link.text.strip() or None,
+            int("0" + re.sub(r"\D", "", link.attributes["href"])),
+            or_none(int, article.text or "0"),
+        )
+        lines.append(
+            (
+                order_date,
+                *identity,
+                unit.text.strip() or None,
+                *(or_none(leading_number, cell.text) for cell in amounts),
+            )
+        )
     return lines
 
 
@@ -136,13 +160,17 @@ def shop(large_data):
 
 @pytest.fixture(scope="module")
 def receipts(shop):
-    return {(account, key): or_none(receipt_rows, page) for (account, kind, key), page in shop.items() if kind == "receipt"}
+    return {
+        (account, key): or_none(receipt_rows, page) for (account, kind, key), page in shop.items() if kind == "receipt"
+    }
 
 
 @pytest.fixture(scope="module")
 def blank_ids(shop):
     def blank_id(page):
-        return re.sub(r"\D", "", Page(page["body"]).root.classed("page-control_blank")[0].tagged("a")[0].attributes["href"])
+        return re.sub(
+            r"\D", "", Page(page["body"]).root.classed("page-control_blank")[0].tagged("a")[0].attributes["href"]
+        )
 
     return {
         (account, order.text): or_none(blank_id, shop.get((account, "order", order.text)))
@@ -160,7 +188,9 @@ def stored_lines(large_data):
 def test_statement_load(spark, large_data, operations_by_file):
     expected = [row for operations in operations_by_file.values() for row in operations or []]
     assert_same_rows(jobs.bank_statement_sync(spark, large_data), expected)
-    assert sources.bank_csv_scan(spark, large_data).count() == sources.bank_normalize(spark, large_data).count() == len(expected)
+    assert sources.bank_csv_scan(
+        spark, large_data
+    ).count() == sources.bank_normalize(spark, large_data).count() == len(expected)
 
 
 def test_statement_merge(spark, large_data, operations_by_file):
@@ -176,7 +206,9 @@ def test_statement_stream_log(spark, large_data, operations_by_file):
     expected = []
     for file in read(large_data, "bank_statements"):
         operations = operations_by_file.get(file["file_id"])
-        status = "loaded" if operations is not None else "rejected" if file["file_id"] in operations_by_file else "skipped"
+        status = (
+            "loaded" if operations is not None else "rejected" if file["file_id"] in operations_by_file else "skipped"
+        )
         times, amounts = ([row[index] for row in operations or [] if row[index] is not None] for index in (1, 7))
         totals = (sum(amounts) if amounts else None, min(times, default=None), max(times, default=None))
         expected.append((file["file_id"], file["account_id"], status, len(operations or []), *totals))
@@ -189,7 +221,9 @@ def test_bond_schedules(spark, large_data):
     traded = {trade["ticker"] for trade in read(large_data, "trades") if (trade["ticker"] or "").startswith("RU000A")}
     everything = [row for schedule in schedules for row in schedule]
     assert_same_rows(sources.bond_anchor_extract(spark, large_data), [schedule[0][:2] for schedule in schedules])
-    assert_same_rows(sources.coupon_schedule_extract(spark, large_data), [row for schedule in schedules for row in schedule[1:]])
+    assert_same_rows(
+        sources.coupon_schedule_extract(spark, large_data), [row for schedule in schedules for row in schedule[1:]]
+    )
     assert_same_rows(sources.bond_schedule(spark, large_data), everything)
     assert_same_rows(jobs.bond_schedule_sync(spark, large_data), [row for row in everything if row[0] in traded])
 
@@ -209,7 +243,9 @@ def test_order_links(spark, large_data, blank_ids, stored_lines):
 
 def test_receipt_loads(spark, large_data, blank_ids, receipts, stored_lines):
     stored = {line[:2] for line in stored_lines}
-    landed = {order: lines for order, blank in blank_ids.items() if (lines := receipts.get((order[0], blank))) is not None}
+    landed = {
+        order: lines for order, blank in blank_ids.items() if (lines := receipts.get((order[0], blank))) is not None
+    }
     landed_lines = [(*order, *line) for order, lines in landed.items() for line in lines]
     new_lines = [line for line in landed_lines if line[:2] not in stored]
     assert_same_rows(jobs.receipt_sync(spark, large_data), stored_lines + new_lines)
@@ -223,7 +259,9 @@ REJECTED_JSON = """
         SELECT DISTINCT ON (account_id) export_id, try_cast(body AS JSON) -> 'transactions' AS trades
         FROM trade_exports ORDER BY account_id, fetched_at DESC, export_id DESC
     ), ids AS (
-        SELECT export_id, CASE json_type(trades) WHEN 'ARRAY' THEN trades -> '$[*]' WHEN 'OBJECT' THEN trades -> '$.*' END AS items
+        SELECT
+            export_id,
+            CASE json_type(trades) WHEN 'ARRAY' THEN trades -> '$[*]' WHEN 'OBJECT' THEN trades -> '$.*' END AS items
         FROM exports
     ), responses AS (
         SELECT DISTINCT ON (kind, request_key, range_start) response_id, kind, try_cast(body AS JSON) AS response
@@ -242,7 +280,11 @@ def test_rejected_documents(spark, large_data, operations_by_file, shop, receipt
     expected = [
         *(("bank_statements", file_id) for file_id, operations in operations_by_file.items() if operations is None),
         *(("bond_pages", page["page_id"]) for page in bond_pages if or_none(schedule_rows, page) is None),
-        *(("shop_pages", shop[account, "receipt", key]["page_id"]) for (account, key), lines in receipts.items() if lines is None),
+        *(
+            ("shop_pages", shop[account, "receipt", key]["page_id"])
+            for (account, key), lines in receipts.items()
+            if lines is None
+        ),
         *rows(run_sql(large_data, REJECTED_JSON)),
     ]
     rejects = jobs.document_rejects(spark, large_data)

@@ -18,7 +18,13 @@ def as_field(column, value):
     if value is None:
         return ""
     formats = {"operation_time": "%d.%m.%Y %H:%M:%S", "payment_date": "%d.%m.%Y"}
-    return value if isinstance(value, str) else format(value, formats[column]) if column in formats else str(value).replace(".", ",")
+    return (
+        value
+        if isinstance(value, str)
+        else format(value, formats[column])
+        if column in formats
+        else str(value).replace(".", ",")
+    )
 
 
 def test_operations_survive_a_trip_through_statements_of_any_layout(spark, small_data):
@@ -28,14 +34,20 @@ def test_operations_survive_a_trip_through_statements_of_any_layout(spark, small
     layouts = [list(statements.HEADINGS), ["Округление", *reversed(statements.HEADINGS)]]
     files = [
         made.statement(
-            *({column: as_field(column, value) for column, value in row.items()} for row in stored if row["account_id"] == account),
+            *(
+                {column: as_field(column, value) for column, value in row.items()}
+                for row in stored
+                if row["account_id"] == account
+            ),
             columns=layouts[number % 2],
             line_end=["\n", "\r\n", "\n"][number % 3],
             account_id=account,
         )
         for number, account in enumerate({row["account_id"] for row in stored})
     ]
-    assert_same_rows(statements.statement_operations(parsed_statements(spark, *files)).select(*BANK_OPERATIONS), operations)
+    assert_same_rows(
+        statements.statement_operations(parsed_statements(spark, *files)).select(*BANK_OPERATIONS), operations
+    )
 
 
 def test_unreadable_statement_values_become_null_and_text_is_kept_as_it_is(spark):
@@ -47,8 +59,13 @@ def test_unreadable_statement_values_become_null_and_text_is_kept_as_it_is(spark
         "mcc": "54,1",
         "description": ' "Дом";\r\n\\ ',
     }
-    operations = statements.statement_operations(parsed_statements(spark, made.statement(record, record, columns=record)))
-    assert_same_rows(operations.select(*record, "category", "card"), [(None, None, None, 2.5, None, record["description"], "-", None)] * 2)
+    operations = statements.statement_operations(
+        parsed_statements(spark, made.statement(record, record, columns=record))
+    )
+    assert_same_rows(
+        operations.select(*record, "category", "card"),
+        [(None, None, None, 2.5, None, record["description"], "-", None)] * 2,
+    )
 
 
 def test_a_damaged_statement_is_rejected_whole(spark):
@@ -116,18 +133,32 @@ def test_trades_survive_a_trip_through_exports_of_both_shapes(spark, small_data)
 def test_export_members_that_are_not_filled_in_or_unreadable_become_null(spark):
     trades = [
         {"id": 0, "fee": 0, "price": "12,5", "ticker": "AAA:US:2", "asset": ":US", "note": "", "date": "2024-03-02"},
-        {"id": "2", "fee": "0", "price": 1e-5, "ticker": "B:", "asset": False, "note": "false", "date": "2024-02-30 10:00:00"},
+        {
+            "id": "2",
+            "fee": "0",
+            "price": 1e-5,
+            "ticker": "B:",
+            "asset": False,
+            "note": "false",
+            "date": "2024-02-30 10:00:00",
+        },
         {"id": 3.0, "fee": 0.0, "price": True, "ticker": None, "note": 0, "date": "2024-03-02 23:59:59", "extra": [{}]},
     ]
     assert_same_rows(
         exported(spark, made.export(trades)).select("id", "fee", "price", "ticker", "asset", "note", "trade_date"),
-        [(0, None, None, "AAA", None, "-", None), (2, 0, 0.00001, "B:", None, "false", None), (3, None, None, None, None, "-", "2024-03-02")],
+        [
+            (0, None, None, "AAA", None, "-", None),
+            (2, 0, 0.00001, "B:", None, "false", None),
+            (3, None, None, None, None, "-", "2024-03-02"),
+        ],
     )
 
 
 def test_only_the_newest_export_counts_even_if_it_is_rejected(spark):
     good = made.export([{"id": 1}])["body"]
-    damaged = [good[:-1], good + "}", good + good, "", made.LOGIN_PAGE, f"[{good}]", '{"transactions": "none"}', '{"error": 1}']
+    damaged = [
+        good[:-1], good + "}", good + good, "", made.LOGIN_PAGE, f"[{good}]", '{"transactions": "none"}', '{"error": 1}'
+    ]
     bad_keys = [[{"id": 1}, {"id": "1"}], [{"id": 1}, {}], [{"id": 1.5}], [{"id": 1}, 7]]
     newest = [*damaged, *(made.export(trades)["body"] for trades in bad_keys), '{"transactions": {}}']
     exports = [{"account_id": account, "body": body} for account, text in enumerate(newest) for body in (good, text)]
@@ -160,7 +191,9 @@ def test_candles_come_from_the_newest_responses_within_each_tickers_history(spar
         made.candles("F1", range_start="2024-02-01", body='{"status": "Error"}'),
     ]
     parsed = broker.parse_responses(table(spark, "broker_responses", responses))
-    tickers = spark.createDataFrame([(name, date(2024, 3, 2)) for name in ("AAA", "BBB", "CCC")], "ticker string, started_at date")
+    tickers = spark.createDataFrame(
+        [(name, date(2024, 3, 2)) for name in ("AAA", "BBB", "CCC")], "ticker string, started_at date"
+    )
     instruments = broker.instrument_lookup(tickers, parsed)
     assert rows(instruments, "ticker", "figi") == [("AAA", "F1"), ("BBB", None), ("CCC", None)]
     assert_same_rows(

@@ -22,7 +22,7 @@ def frame(spark):
     return lambda *values: spark.createDataFrame(list(values), "topic string, number int").coalesce(1)
 
 
-def test_changes_apply_in_order(notes, frame):
+def test_changes_apply_in_order(warehouse, notes, frame):
     assert not notes.exists() and notes.read().isEmpty()
     notes.replace(frame(("gone", 0)))
     notes.replace(frame(("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)))
@@ -31,8 +31,9 @@ def test_changes_apply_in_order(notes, frame):
     notes.upsert(frame(), keys=frame(("c", 0)))
     expected = [("a", 1), ("a", 1), ("b", 5), ("b", 6), ("b", 8), (None, 7)]
     assert_same_rows(notes.read(), expected)
+    assert_same_rows(notes.read(F.col("topic") > "a"), expected[2:5])
 
-    notes.compact()
+    warehouse.table("notes").compact()
     assert len(notes.log.live_commits()) == 1 and len(notes.log.superseded_folders()) == 5
     assert_same_rows(notes.read(), expected)
 

@@ -47,11 +47,29 @@ def crash_and_resume(start, table_name):
 
 # Per job: its inputs, its other arguments, how its result is read, and the table that it writes last.
 JOBS = {
-    "stream_daily_spending": (operations.keep_daily_spending, ["bank_operations"], [DEFAULT_RULES], operations.daily_spending_table, "daily_spending"),
-    "stream_operation_dedup": (operations.keep_distinct_operations, ["bank_operations"], [], operations.distinct_operations_table, "distinct_operations"),
-    "stream_new_merchants": (operations.keep_new_merchants, ["bank_operations"], [], operations.new_merchants_table, "bank_mapping"),
-    "stream_weekly_candles": (market.keep_weekly_candles, ["prices"], [], market.weekly_candles_table, "weekly_candles"),
-    "stream_holdings_value": (market.keep_holdings, ["trades", "prices"], [date(2024, 12, 31)], market.holdings_table, "holdings"),
+    "stream_daily_spending": (
+        operations.keep_daily_spending,
+        ["bank_operations"],
+        [DEFAULT_RULES],
+        operations.daily_spending_table,
+        "daily_spending",
+    ),
+    "stream_operation_dedup": (
+        operations.keep_distinct_operations,
+        ["bank_operations"],
+        [],
+        operations.distinct_operations_table,
+        "distinct_operations",
+    ),
+    "stream_new_merchants": (
+        operations.keep_new_merchants, ["bank_operations"], [], operations.new_merchants_table, "bank_mapping"
+    ),
+    "stream_weekly_candles": (
+        market.keep_weekly_candles, ["prices"], [], market.weekly_candles_table, "weekly_candles"
+    ),
+    "stream_holdings_value": (
+        market.keep_holdings, ["trades", "prices"], [date(2024, 12, 31)], market.holdings_table, "holdings"
+    ),
 }
 
 
@@ -82,7 +100,10 @@ def test_order_batches_and_a_crash_do_not_change_the_result(spark, medium_data,
 
 def test_a_late_failure_joins_two_bursts(warehouse, landing):
     def deliver(*times):
-        landing.land("bank_operations", [{"operation_time": f"2024-03-0{time}", "card": "*1", "status": "FAILED"} for time in times])
+        landing.land(
+            "bank_operations",
+            [{"operation_time": f"2024-03-0{time}", "card": "*1", "status": "FAILED"} for time in times],
+        )
 
     def start():
         return operations.keep_failure_runs(landing.stream("bank_operations"), warehouse)
@@ -96,28 +117,47 @@ def test_a_late_failure_joins_two_bursts(warehouse, landing):
 
     deliver("2 00:05", "1 23:45", "1 23:36", "3 09:55")
     crash_and_resume(start, "failure_runs")
-    assert_same_rows(bursts(), [("2024-03-01 23:35:00", "2024-03-02 00:16:00", 7), ("2024-03-03 09:55:00", "2024-03-03 10:06:00", 3)])
+    assert_same_rows(
+        bursts(), [("2024-03-01 23:35:00", "2024-03-02 00:16:00", 7), ("2024-03-03 09:55:00", "2024-03-03 10:06:00", 3)]
+    )
 
 
 def test_each_statement_is_loaded_once_despite_a_crash(warehouse, landing):
     payment = {"operation_time": "02.03.2024 09:15:00", "payment_amount": "-2,5"}
-    landing.land("bank_statements", [made.statement(payment, payment), made.statement(payment, file_name="a.txt"), {"file_name": "b.csv", "body": b'"'}])
+    landing.land(
+        "bank_statements",
+        [
+            made.statement(payment, payment),
+            made.statement(payment, file_name="a.txt"),
+            {"file_name": "b.csv", "body": b'"'},
+        ],
+    )
     landing.land("bank_statements", [made.statement(payment, payment, file_id=4), made.statement(file_id=5)])
     crash_and_resume(lambda: documents.follow_statements(landing.stream("bank_statements"), warehouse), "statement_log")
 
     assert_same_rows(
         documents.statement_log_table(warehouse).read().select("file_id", "load_status", "row_count", "amount_sum"),
-        [(1, "loaded", 2, -5), (2, "skipped", 0, None), (3, "rejected", 0, None), (4, "loaded", 2, -5), (5, "loaded", 0, None)],
+        [
+            (1, "loaded", 2, -5),
+            (2, "skipped", 0, None),
+            (3, "rejected", 0, None),
+            (4, "loaded", 2, -5),
+            (5, "loaded", 0, None),
+        ],
     )
     assert warehouse.read("bank_operations").count() == 4
     assert rows(quarantine_table(warehouse, "bank_statements").read(), "document_id") == [(3,)]
 
 
 def test_orders_wait_for_their_pages_and_follow_newer_ones(spark, warehouse, landing):
-    warehouse.table("receipt_lines").replace(table(spark, "receipt_lines", [{"order_id": "STORED", "product_name": "Старое"}]))
+    warehouse.table("receipt_lines").replace(
+        table(spark, "receipt_lines", [{"order_id": "STORED", "product_name": "Старое"}])
+    )
 
     def deliver(*pages):
-        landing.land("shop_pages", [page | {"page_id": landing.deliveries * 100 + number} for number, page in enumerate(pages)])
+        landing.land(
+            "shop_pages", [page | {"page_id": landing.deliveries * 100 + number} for number, page in enumerate(pages)]
+        )
 
     def start():
         return documents.follow_shop_pages(landing.stream("shop_pages"), warehouse, 2024)
@@ -125,7 +165,9 @@ def test_orders_wait_for_their_pages_and_follow_newer_ones(spark, warehouse, lan
     def stored():
         return rows(warehouse.read("receipt_lines"), "order_id", "product_name")
 
-    deliver(made.receipt_page("1", made.line("Хлеб")), *made.order("B", "2", "Сыр"), *made.order("STORED", "3", "Новое"))
+    deliver(
+        made.receipt_page("1", made.line("Хлеб")), *made.order("B", "2", "Сыр"), *made.order("STORED", "3", "Новое")
+    )
     deliver(made.list_page("A", "B", "C", "STORED"), made.order_page("A", "1"), *made.order("C", "4", "Чай"))
     crash_and_resume(start, "receipt_lines")
     assert stored() == [("A", "Хлеб"), ("B", "Сыр"), ("C", "Чай"), ("STORED", "Старое")]
