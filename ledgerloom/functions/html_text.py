@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from html import unescape
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -42,7 +41,6 @@ _IMPLIED_ENDS = {
 }
 
 
-@lru_cache(maxsize=4096)
 def _attributes(text: str) -> dict[str, str]:
     return {name.lower(): unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(text))}
 
@@ -75,7 +73,7 @@ def parse_page(page: str) -> Element:
             tag = tag.lower()
             while tag in _IMPLIED_ENDS and end_innermost(_IMPLIED_ENDS[tag]):
                 pass
-            tree.start(tag, _attributes(attributes))
+            tree.start(tag, _attributes(attributes) if attributes else {})
             if tag in _VOID:
                 tree.end(tag)
             else:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.conventions import FX_PAIRS
-from ledgerloom.functions.dates import utc_clock
+from ledgerloom.functions.dates import utc_clock, utc_day
 from ledgerloom.operators.asof import asof_join
+from ledgerloom.operators.rows import greatest_per_key
 from ledgerloom.operators.spans import each_day, spanning
 
 # Up to this many quotes per pair and day, conversion at an instant broadcasts the quotes.
@@ -55,7 +56,7 @@ def _with_history(df: DataFrame, history: DataFrame, source: Column, target: Col
 
 def _converted(df: DataFrame, factor: Column, amounts: Mapping[str, Column]) -> DataFrame:
     converted = {name: amount * F.col("_factor") for name, amount in amounts.items()}
-    return df.withColumn("_factor", factor).withColumns(converted).drop("_factor", "_history", "_pair", "_quote")
+    return df.withColumn("_factor", factor).withColumns(converted).drop("_factor", "_history")
 
 
 class Converter:
@@ -85,25 +86,20 @@ class Converter:
     def at_time(self, df: DataFrame, source: Column, target: Column, time: Column, **amounts: Column) -> DataFrame:
         """Add each of `amounts`, converted at the rate in force at `time`, a wall-clock time in UTC.
 
-        With daily candles `df` is not shuffled. A feed of many quotes a day is too large to
-        broadcast, and is merged with `df` in an as-of join instead.
+        That is the day's latest quote so far, or else the previous day's close. With daily candles `df` is
+        not shuffled. A feed of many quotes a day is too large to broadcast, and takes an as-of join per day.
         """
+        keyed = df.withColumns({"_pair": _pair_name(source, target), "_day": time.cast("date")})
         if self._most_quotes_in_a_day > MAX_BROADCAST_QUOTES_PER_DAY:
-            keyed = df.withColumn("_pair", _pair_name(source, target))
-            joined = asof_join(keyed, self._quotes, ["_pair"], time, "_quoted_at", "_quote")
-            return _converted(joined, _unless_same(source, target, F.col("_quote._rate")), amounts)
-
-        day = time.cast("date")
-        in_force = [
-            _pair_name(source, target) == F.col("_quote._pair"),
-            day == F.col("_quote._quoted_at").cast("date"),
-            time >= F.col("_quote._quoted_at"),
-            F.col("_quote._until").isNull() | (time < F.col("_quote._until")),
-        ]
-        joined = _with_history(df, self._midnight_history, source, target)
-        joined = joined.join(F.broadcast(self._intraday_quotes), in_force, "left")
-        rate = F.when(F.col("_quote").isNull(), _rate_on(F.date_sub(day, 1))).otherwise(F.col("_quote._rate"))
-        return _converted(joined, _unless_same(source, target, rate), amounts)
+            quotes = self._quotes.withColumn("_day", F.to_date("_quoted_at"))
+            quoted = asof_join(keyed, quotes, ["_pair", "_day"], time, "_quoted_at", "_quote")
+        else:
+            same_day = F.expr("_pair = _quote._pair and _day = date(_quote._quoted_at)")
+            in_force = (time >= F.col("_quote._quoted_at")) & F.coalesce(time < F.col("_quote._until"), F.lit(True))
+            quoted = keyed.join(F.broadcast(self._intraday_quotes), same_day & in_force, "left")
+        rate = F.when(F.isnull("_quote"), _rate_on(F.date_sub("_day", 1))).otherwise(F.col("_quote._rate"))
+        joined = _with_history(quoted, self._midnight_history, source, target)
+        return _converted(joined, _unless_same(source, target, rate), amounts).drop("_pair", "_day", "_quote")
 
     def daily_factors(self, through: date) -> DataFrame:
         """The `factor` that `on_day` applies, as a table: one row per directed `pair` and `value_date`."""
@@ -123,15 +119,15 @@ class Converter:
 
     @cached_property
     def _most_quotes_in_a_day(self) -> int:
-        per_day = self._rates.groupBy("rate", utc_clock("rate_time").cast("date")).count()
+        per_day = self._rates.select("rate", "rate_time").distinct().groupBy("rate", utc_day("rate_time")).count()
         return per_day.agg(F.max("count")).first()[0] or 0
 
     @cached_property
     def _intraday_quotes(self) -> DataFrame:
-        """Each quote with the time of the day's next one. A quote that loses a tie holds for no time at all."""
-        same_day = Window.partitionBy("_pair", F.col("_quoted_at").cast("date")).orderBy("_quoted_at", "rate_value")
-        until = F.lead("_quoted_at").over(same_day).alias("_until")
-        return self._quotes.select(F.struct("_pair", "_quoted_at", until, "_rate").alias("_quote"))
+        """The winning quote of each instant, with the time of the day's next one."""
+        winners = greatest_per_key(self._quotes, ["_pair", "_quoted_at"], ["rate_value"])
+        until = F.lead("_quoted_at").over(Window.partitionBy("_pair", F.to_date("_quoted_at")).orderBy("_quoted_at"))
+        return winners.select(F.struct("_pair", "_quoted_at", until.alias("_until"), "_rate").alias("_quote"))
 
     @cached_property
     def _end_of_day_history(self) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.rows import join_on_keys
+from ledgerloom.operators.rows import broadcast_if_small, join_on_keys
 from ledgerloom.session import checkpointed
 
 SMOOTHING = 0.5
@@ -25,10 +25,8 @@ def classify(train: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFr
     against the labels with which it shares a token, and the confidence is the winner's posterior
     among these. An entry without any known token gets the most common label, with confidence 0.
     """
-    counts = checkpointed(train.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count())
-    labels = checkpointed(
-        train.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.size("tokens")).alias("mass"))
-    )
+    counts = train.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count()
+    labels = train.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.size("tokens")).alias("mass"))
     vocabulary = counts.agg(F.count_distinct("token")).scalar()
 
     # Every label starts as if it had seen none of the entry's tokens; the tokens it did see add evidence.
@@ -39,7 +37,8 @@ def classify(train: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFr
         _exact(-F.log(F.col("mass") / SMOOTHING + vocabulary)).alias("unseen"),
     )
     tokens = entries.select(*key, F.size("tokens").alias("length"), F.explode("tokens").alias("token"))
-    matched = join_on_keys(tokens, join_on_keys(evidence, baselines, ["label"]), ["token"])
+    model = checkpointed(join_on_keys(evidence, baselines, ["label"]))
+    matched = join_on_keys(tokens, broadcast_if_small(model), ["token"])
     score = F.max(F.col("prior") + F.col("length") * F.col("unseen")) + F.sum("evidence")
     scores = matched.groupBy(*key, "label").agg(score.cast("double").alias("score"))
 

@@ -20,7 +20,7 @@ from ledgerloom.operators.rows import join_on_keys
 from ledgerloom.session import checkpointed
 
 GROUP_LIMIT_SETTING = "spark.ledgerloom.maxRowsPerGroup"
-DEFAULT_GROUP_LIMIT = 250_000
+DEFAULT_GROUP_LIMIT = 50_000
 
 _HASH_BUCKETS = 1 << 16
 _BLOCK = "_block"

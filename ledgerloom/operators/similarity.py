@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import trigrams
-from ledgerloom.operators.rows import join_on_keys
+from ledgerloom.operators.rows import join_on_keys, with_computed
 from ledgerloom.session import checkpointed, task_count
 
 # Long bands keep texts that only share common words from meeting in a bucket.
@@ -58,18 +58,14 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, miss_rate
         return signed.withColumn("bucket", F.explode_outer("keys")).drop("keys")
 
     sizes_allow_match = F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
-    pairs = (
-        buckets("left")
-        .join(buckets("right"), "bucket")
-        .where(sizes_allow_match)
-        .select("left_id", "right_id")
-        .distinct()
-    )
+    # Spark's size estimates know nothing of the bands and trigrams, so it must not choose to broadcast them.
+    meetings = buckets("left").join(buckets("right").hint("merge"), "bucket")
+    pairs = meetings.where(sizes_allow_match).select("left_id", "right_id").distinct()
     for side, sets in sides.items():
-        pairs = join_on_keys(pairs, sets.toDF(*(f"{side}_{name}" for name in sets.columns)), [f"{side}_id"])
+        prefixed = sets.toDF(*(f"{side}_{name}" for name in sets.columns))
+        pairs = join_on_keys(pairs, prefixed.hint("merge"), [f"{side}_id"])
 
     shared = F.size(F.array_intersect("left_trigrams", "right_trigrams"))
     similarity = shared / (F.size("left_trigrams") + F.size("right_trigrams") - shared)
-    return pairs.select("left_text", "right_text", similarity.alias("similarity")).where(
-        F.col("similarity") >= threshold
-    )
+    scored = with_computed(pairs, similarity=similarity).select("left_text", "right_text", "similarity")
+    return scored.where(F.col("similarity") >= threshold)

@@ -55,7 +55,8 @@ def series_calendars(trades: DataFrame, series: DataFrame) -> DataFrame:
     openings = trades.groupBy("account_id").agg(F.min("trade_date").alias("opened_on"))
     calendars = join_on_keys(series.select(*SERIES), openings, ["account_id"])
     # Each of these few rows grows into hundreds of days, so Spark must not merge their partitions by size.
-    return calendars.repartition(task_count(trades.sparkSession), *POSITION)
+    # With the keys in their usual order, it would drop this shuffle as a repeat of the one before.
+    return calendars.repartition(task_count(trades.sparkSession), *reversed(POSITION))
 
 
 def series_grid(trades: DataFrame, series: DataFrame, today: date) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import iso_instant, utc_day
 from ledgerloom.functions.json_text import json_records
 from ledgerloom.functions.numbers import whole_number
-from ledgerloom.operators.rows import join_on_keys, with_computed
+from ledgerloom.operators.rows import broadcast_if_small, join_on_keys, with_computed
 from ledgerloom.schemas import AMOUNT, PRICES
 from ledgerloom.sources.landing import newest, newest_documents, with_reason
 
@@ -61,5 +61,6 @@ def response_candles(parsed: DataFrame) -> DataFrame:
 
 def fetched_prices(instruments: DataFrame, parsed: DataFrame, today: date) -> DataFrame:
     """The candles of each ticker of `instrument_lookup`, from its `started_at` through today. Repeats stay."""
-    candles = join_on_keys(response_candles(parsed), instruments.where(F.col("figi").isNotNull()), ["figi"])
+    found = broadcast_if_small(instruments.where(F.col("figi").isNotNull()))
+    candles = join_on_keys(response_candles(parsed), found, ["figi"])
     return candles.where(utc_day("candle_time").between(F.col("started_at"), F.lit(today))).select(*PRICES)

@@ -158,7 +158,7 @@ def order_receipt_links(orders: DataFrame, links: DataFrame, stored_lines: DataF
 
 def with_receipts(linked_orders: DataFrame, receipt_pages: DataFrame) -> DataFrame:
     """Add to orders with a `blank_id` their row of `receipts`. `reason` also tells of a missing link or page."""
-    joined = join_on_keys(linked_orders, receipt_pages, ["account_id", "blank_id"], "left")
+    joined = join_on_keys(linked_orders, receipt_pages.hint("merge"), ["account_id", "blank_id"], "left")
     reason = (
         F.when(F.col("blank_id").isNull(), "no order page with a link to a receipt")
         .when(F.col("page_id").isNull(), "no receipt page")

@@ -99,7 +99,7 @@ def follow_shop_pages(pages: DataFrame, warehouse: Warehouse, year: int, interva
         known = join_on_keys(seen.read(), batch.rows.select("account_id").distinct(), ["account_id"], "left_semi")
         changed = _changed_orders(before=known.where(F.col("batch") != batch.tag), after=known)
         changed = checkpointed(changed.join(earlier_orders.read(), ORDER, "left_anti"))
-        receipts = shop_pages.receipts(seen.read()).drop("account_id")
+        receipts = shop_pages.receipts(seen.read()).drop("account_id").hint("merge")
         batch.upsert(lines, shop_pages.order_lines(changed.join(receipts, "page_id")), keys=changed)
 
     return start_stream(pages, warehouse, "shop_pages", write, interval, has_state=False)

@@ -1,7 +1,10 @@
+import subprocess
+import sys
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates, numbers, text
@@ -124,3 +127,14 @@ def test_a_nested_table_stays_inside_its_cell():
 def test_first_link():
     assert first_link(parse_page("<p><b><a href='/x?a=1&amp;b=2'>1</a></b><a href=/y>2")).get("href") == "/x?a=1&b=2"
     assert first_link(parse_page("")) is None
+
+
+def test_the_page_reader_runs_where_the_package_is_not_installed(tmp_path):
+    task = cloudpickle.dumps((parse_page, rows_of, text_of))
+    script = """
+import pickle, sys
+parse, rows, text = pickle.load(sys.stdin.buffer)
+assert text(rows(parse("<table class=x><tr><td>1"))[0]) == "1"
+assert "ledgerloom" not in sys.modules
+"""
+    subprocess.run([sys.executable, "-c", script], input=task, cwd=tmp_path, check=True, timeout=120)
