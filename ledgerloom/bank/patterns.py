@@ -94,6 +94,23 @@ def refund_matching(operations: DataFrame, max_days: int = 60) -> DataFrame:
     )
 
 
+def duplicate_charges(operations: DataFrame, max_minutes: int = 10) -> DataFrame:
+    """Debits that repeat the card's previous one of the same amount at the same merchant within `max_minutes`.
+
+    One row per time at which this happened, with the `previous_time` and the number of `extra_charges`.
+    """
+    charge = ["account_id", "card", *MERCHANT, "payment_currency", "amount"]
+    time = F.col("operation_time")
+    moments = debits(operations, "card", "operation_time", "description").groupBy(*charge, time).count()
+    earlier = asof_join(moments, moments.drop("count"), charge, time, "operation_time", "previous", strict=True)
+    previous_time = F.col("previous.operation_time")
+    recent_time = F.when(time <= previous_time + F.make_dt_interval(mins=F.lit(max_minutes)), previous_time)
+    extra_charges = F.col("count") - recent_time.isNull().cast("int")
+    return earlier.where(extra_charges > 0).select(
+        *charge, time, F.coalesce(recent_time, time).alias("previous_time"), extra_charges.alias("extra_charges")
+    )
+
+
 def unusual_payments(
     operations: DataFrame, history_days: int = 90, min_history: int = 10, factor: int = 5
 ) -> DataFrame:

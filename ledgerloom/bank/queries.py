@@ -76,6 +76,11 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.refund_matching(*read_tables(spark, data_dir, "bank_operations"))
 
 
+def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that look charged twice: the same card, merchant and amount within ten minutes."""
+    return patterns.duplicate_charges(*read_tables(spark, data_dir, "bank_operations"))
+
+
 def unusual_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments far above the account's recent ones in the same category."""
     return patterns.unusual_payments(*read_tables(spark, data_dir, "bank_operations"))

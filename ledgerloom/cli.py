@@ -61,7 +61,7 @@ def _options_for(function: Callable, args: Namespace) -> dict[str, object]:
 
 def _refresh_unless_declined(warehouse: Warehouse, args: Namespace) -> None:
     if args.refresh:
-        snapshot.refresh_changed_accounts(warehouse, args.today)
+        snapshot.refresh_incrementally(warehouse, args.today)
 
 
 def refresh_all(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -109,7 +109,7 @@ def load_receipts(warehouse: Warehouse, args: Namespace) -> None:
 
 def refresh_performance(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild the performance snapshot."""
-    (snapshot.refresh_changed_accounts if args.incremental else snapshot.refresh_performance)(warehouse, args.today)
+    (snapshot.refresh_incrementally if args.incremental else snapshot.refresh_performance)(warehouse, args.today)
 
 
 def report(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -227,7 +227,7 @@ def build_parser() -> ArgumentParser:
     add(load_bonds, refreshes=True)
     add(load_receipts, merge="also replace stored orders by their latest receipts")
     add(refresh_performance).add_argument(
-        "--incremental", action="store_true", help="only accounts whose trades changed"
+        "--incremental", action="store_true", help="write only new days and changed accounts"
     )
     add(report).add_argument("name", choices=REPORTS)
 

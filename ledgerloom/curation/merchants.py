@@ -168,3 +168,20 @@ def merchant_name_resolution(operations: DataFrame, mapping: DataFrame) -> DataF
         F.col("winner.custom_category").alias("suggested_category"),
         F.col("winner.custom_category_group").alias("suggested_category_group"),
     )
+
+
+def label_conflicts(resolved: DataFrame) -> DataFrame:
+    """The entries of `merchant_name_resolution` whose category a majority of the same merchant's entries contradicts.
+
+    These are probably mistakes. `agreeing_count` of the `labelled_count` entries carry the `usual_category`.
+    """
+    labelled = resolved.where(F.col("custom_category").isNotNull())
+    votes = labelled.groupBy("merchant_id", "custom_category").count()
+    usual = votes.groupBy("merchant_id").agg(
+        F.max_by("custom_category", "count").alias("usual_category"),
+        F.max("count").alias("agreeing_count"),
+        F.sum("count").alias("labelled_count"),
+    )
+    entries = labelled.select(*MERCHANT, "merchant_id", "operation_count", "custom_category")
+    compared = join_on_keys(entries, usual.where("2 * agreeing_count > labelled_count"), ["merchant_id"])
+    return compared.where(F.col("custom_category") != F.col("usual_category"))

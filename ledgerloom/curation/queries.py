@@ -22,3 +22,8 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches, abbreviations and spellings of each merchant, with the labels they could share."""
     return merchants.merchant_name_resolution(*read_tables(spark, data_dir, "bank_operations", "bank_mapping"))
+
+
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary entries labelled differently from most other branches of the same merchant."""
+    return merchants.label_conflicts(merchant_name_resolution(spark, data_dir))

@@ -61,6 +61,16 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(computed)))
 
 
+def changed_keys(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The values of `key` whose rows differ in `columns` between two versions of a table.
+
+    Each row adds its hash to its key's total, or subtracts it, so only one number per key is shuffled.
+    """
+    row_hash = F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(28,0)")
+    signed = old.select(key, (-row_hash).alias("hash")).unionByName(new.select(key, row_hash.alias("hash")))
+    return signed.groupBy(key).agg(F.sum("hash").alias("difference")).where("difference != 0").select(key)
+
+
 def key_violations(df: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """The values of `keys` that break a primary key, with their `problem` and `row_count`.
 

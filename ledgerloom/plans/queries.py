@@ -6,7 +6,7 @@ outcome. The branch lies in the session's shared folder, and `data_dir` is only
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,7 +74,15 @@ def performance_incremental_refresh(spark: SparkSession, data_dir: str, today: d
     warehouse = Warehouse(spark, data_dir).branch()
     snapshot.refresh_performance(warehouse, today)
     merges.merge_trades(warehouse)
-    snapshot.refresh_changed_accounts(warehouse, today)
+    snapshot.refresh_incrementally(warehouse, today)
+    return warehouse.read(snapshot.SNAPSHOT)
+
+
+def performance_daily_append(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Yesterday's snapshot after the everyday refresh, which adds today's rows and leaves the history alone."""
+    warehouse = Warehouse(spark, data_dir).branch()
+    snapshot.refresh_performance(warehouse, today - timedelta(days=1))
+    snapshot.refresh_incrementally(warehouse, today)
     return warehouse.read(snapshot.SNAPSHOT)
 
 

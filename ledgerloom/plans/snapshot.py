@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.operators.rows import join_on_keys
+from ledgerloom.conventions import FX_PAIRS
+from ledgerloom.market.prices import dated_candles
+from ledgerloom.operators.rows import changed_keys, join_on_keys, union_all
 from ledgerloom.portfolio import reports
 from ledgerloom.portfolio.performance import portfolio_performance
 from ledgerloom.session import checkpointed
@@ -14,17 +18,41 @@ from ledgerloom.storage import Warehouse
 
 SNAPSHOT = "portfolio_performance"
 
+# The tables that the snapshot is computed from, and the columns that matter to it.
+INPUTS = {
+    "trades": [
+        "trade_date", "ticker", "asset", "operation", "trade_type", "price", "quantity", "fee", "nominal", "currency"
+    ],
+    "prices": ["candle_time", "c"],
+    "bond_payments": ["payment_date", "nominal", "period_percent"],
+}
 
-def _market_stamp(warehouse: Warehouse, today: date) -> str:
-    """Identifies the inputs that all accounts share. A snapshot's tag is this followed by the trades' version."""
-    prices, payments = (warehouse.table(name).log.version() for name in ("prices", "bond_payments"))
-    return f"{today.isoformat()}_prices{prices}_payments{payments}_trades"
+
+@dataclass(frozen=True)
+class Basis:
+    """What a snapshot was computed from. It is published with the snapshot, as the tag of its commit."""
+
+    today: date
+    versions: dict[str, int]
+
+    @classmethod
+    def current(cls, warehouse: Warehouse, today: date) -> Basis:
+        return cls(today, {name: warehouse.table(name).log.version() for name in INPUTS})
+
+    @classmethod
+    def stored(cls, warehouse: Warehouse) -> Basis | None:
+        today, *versions = warehouse.table(SNAPSHOT).last_tag().split("_")
+        return cls(date.fromisoformat(today), dict(zip(INPUTS, map(int, versions)))) if versions else None
+
+    @property
+    def tag(self) -> str:
+        return "_".join(map(str, [self.today, *self.versions.values()]))
 
 
 def snapshot_date(warehouse: Warehouse) -> date | None:
     """The day that counted as today when the snapshot was built; None if no refresh built it."""
-    tag = warehouse.table(SNAPSHOT).last_tag()
-    return date.fromisoformat(tag.partition("_")[0]) if tag else None
+    basis = Basis.stored(warehouse)
+    return basis and basis.today
 
 
 def daily_report(warehouse: Warehouse) -> DataFrame:
@@ -42,31 +70,65 @@ def weekly_report(warehouse: Warehouse) -> DataFrame:
     return reports.in_weekly_order(reports.portfolio_weekly(warehouse.read(SNAPSHOT)))
 
 
-def refresh_performance(warehouse: Warehouse, today: date) -> None:
-    """Recompute the whole snapshot. The previous one stays readable until the new one is complete."""
-    tag = f"{_market_stamp(warehouse, today)}{warehouse.table('trades').log.version()}"
-    prices, payments = warehouse.table("prices").read(), warehouse.table("bond_payments").read()
-    warehouse.table(SNAPSHOT).replace(portfolio_performance(warehouse.read("trades"), prices, payments, today), tag)
-
+def _inputs(warehouse: Warehouse) -> list[DataFrame]:
+    """Trades can be valued, with null prices, before any market data has been loaded."""
+    return [warehouse.read("trades"), warehouse.table("prices").read(), warehouse.table("bond_payments").read()]
 
-def refresh_changed_accounts(warehouse: Warehouse, today: date) -> None:
-    """Recompute only the accounts whose trades were merged since the snapshot was built.
 
-    The snapshot itself records what it was built from, so changes are picked up even if an earlier
-    run stopped between the merge and the refresh. After a new day, new market data or a full reload
-    of the trades, any account may be affected, and everything is recomputed.
+def refresh_performance(warehouse: Warehouse, today: date) -> None:
+    """Recompute the whole snapshot. The previous one stays readable until the new one is complete."""
+    basis = Basis.current(warehouse, today)
+    warehouse.table(SNAPSHOT).replace(portfolio_performance(*_inputs(warehouse), today), basis.tag)
+
+
+def _outdated_accounts(warehouse: Warehouse, old: Basis, new: Basis) -> DataFrame | None:
+    """The accounts whose stored days are no longer right; None if that may be true of any account."""
+    changed = [name for name in INPUTS if old.versions[name] != new.versions[name]]
+    before = {name: warehouse.table(name).read_version(old.versions[name]) for name in changed}
+    if new.today < old.today or any(rows is None for rows in before.values()):
+        return None
+
+    trades, prices, payments = _inputs(warehouse)
+    accounts, tickers = [trades.select("account_id").limit(0)], []
+    if "trades" in changed:
+        accounts.append(changed_keys(before["trades"], trades, "account_id", INPUTS["trades"]))
+    if "bond_payments" in changed:
+        tickers.append(changed_keys(before["bond_payments"], payments, "bond", INPUTS["bond_payments"]).toDF("ticker"))
+    if "prices" in changed:
+        past = (dated_candles(rows).where(F.col("candle_date") <= old.today) for rows in (before["prices"], prices))
+        tickers.append(checkpointed(changed_keys(*past, "ticker", INPUTS["prices"])))
+        if not tickers[-1].where(F.col("ticker").isin(*FX_PAIRS)).isEmpty():
+            return None
+    if tickers:
+        accounts.append(join_on_keys(trades, union_all(tickers), ["ticker"], "left_semi").select("account_id"))
+    return checkpointed(union_all(accounts).distinct())
+
+
+def refresh_incrementally(warehouse: Warehouse, today: date) -> None:
+    """Bring the snapshot to what `refresh_performance` would give, writing as little as possible.
+
+    An account is recomputed if its trades changed, or the past prices or the schedule of something it
+    traded. All other accounts only get the days since the last refresh. A corrected exchange rate
+    recomputes everything.
+
+    Changes are found by comparing each input with the version that the snapshot was built from. So it
+    does not matter which job made them, or whether an earlier refresh stopped halfway.
     """
-    snapshot, trades = warehouse.table(SNAPSHOT), warehouse.table("trades")
-    stamp, version = _market_stamp(warehouse, today), trades.log.version()
-    built_from = snapshot.last_tag()
-    if built_from == f"{stamp}{version}":
+    old, new = Basis.stored(warehouse), Basis.current(warehouse, today)
+    if old == new:
         return
-    changed = trades.keys_changed_since(int(built_from.removeprefix(stamp))) if built_from.startswith(stamp) else None
-    if changed is None:
+    outdated = None if old is None else _outdated_accounts(warehouse, old, new)
+    if outdated is None:
         refresh_performance(warehouse, today)
         return
 
-    accounts = changed.select("account_id").distinct()
-    their_trades = checkpointed(join_on_keys(trades.read(), accounts, ["account_id"], "left_semi").drop("note"))
-    prices, payments = warehouse.table("prices").read(), warehouse.table("bond_payments").read()
-    snapshot.upsert(portfolio_performance(their_trades, prices, payments, today), accounts, f"{stamp}{version}")
+    trades, prices, payments = _inputs(warehouse)
+    outdated_trades = join_on_keys(trades, outdated, ["account_id"], "left_semi").select(
+        "id", "account_id", *INPUTS["trades"]
+    )
+    rows = portfolio_performance(checkpointed(outdated_trades), prices, payments, today)
+    if today > old.today:
+        other_trades = join_on_keys(trades, outdated, ["account_id"], "left_anti")
+        new_days = portfolio_performance(other_trades, prices, payments, today, since=old.today + timedelta(days=1))
+        rows = rows.unionByName(new_days)
+    warehouse.table(SNAPSHOT).upsert(rows, keys=outdated, tag=new.tag)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.rows import join_on_keys, union_all
 from ledgerloom.schemas import Schema, ddl
-from ledgerloom.storage.commits import APPEND, COMPACT, REPLACE, UPSERT, Commit, CommitLog
+from ledgerloom.storage.commits import APPEND, COMPACT, REPLACE, UPSERT, Commit, CommitLog, path_exists
 
 
 class Table:
@@ -58,6 +58,12 @@ class Table:
         """
         return self._rows_of(self.log.live_commits(), key_filter)
 
+    def read_version(self, version: int) -> DataFrame | None:
+        """The rows as they were at an earlier version; None if a retention job has removed its folders."""
+        live = self.log.live_commits(version)
+        is_kept = all(path_exists(self.spark, self.log.folder_of(commit)) for commit in live)
+        return self._rows_of(live) if is_kept else None
+
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Replace the whole table."""
         self.log.publish(REPLACE, lambda folder: self._write_rows(rows, folder), tag)
@@ -96,13 +102,6 @@ class Table:
         commits = self.log.commits()
         return commits[-1].tag if commits else ""
 
-    def keys_changed_since(self, version: int) -> DataFrame | None:
-        """The keys whose rows changed after `version`; None if a change was not made by key."""
-        later = [commit for commit in self.log.commits() if commit.version > version and commit.kind != COMPACT]
-        if any(commit.kind != UPSERT for commit in later):
-            return None
-        return self._read_part(later, "keys", self._key_schema()).select(*self.key).distinct()
-
     def _rows_of(self, live: list[Commit], key_filter: Column | None = None) -> DataFrame:
         def wanted(df: DataFrame) -> DataFrame:
             return df if key_filter is None else df.where(key_filter)

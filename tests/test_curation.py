@@ -183,3 +183,19 @@ def test_resolved_merchants_predict_labels_that_were_held_out(spark, large_data)
     answered = [(label, suggested) for label, suggested in pairs if suggested]
     assert len(answered) > 0.9 * len(pairs) > 500
     assert sum(label == suggested for label, suggested in answered) > 0.9 * len(answered)
+
+
+def test_a_label_is_doubted_only_against_a_majority(spark):
+    labels = {"Аптека Луна": ["Лекарства", "Лекарства", "Кино", None], "Кафе Луна": ["Кофе", "Обеды"]}
+    entries = [
+        {"description": f"{name} {branch}", "custom_category": label}
+        for name, branches in labels.items()
+        for branch, label in enumerate(branches)
+    ]
+    resolved = merchants.merchant_name_resolution(
+        table(spark, "bank_operations"), table(spark, "bank_mapping", entries, category="-")
+    )
+    doubted = rows(
+        merchants.label_conflicts(resolved), "description", "usual_category", "agreeing_count", "labelled_count"
+    )
+    assert doubted == [("Аптека Луна 2", "Лекарства", 2, 3)]

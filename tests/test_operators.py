@@ -12,7 +12,7 @@ from ledgerloom.operators import spans
 from ledgerloom.operators.asof import asof_join
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.itemsets import frequent_itemsets
-from ledgerloom.operators.rows import greatest_per_key, join_on_keys, key_violations
+from ledgerloom.operators.rows import changed_keys, greatest_per_key, join_on_keys, key_violations
 from ledgerloom.operators.scans import GROUP_LIMIT_SETTING, Scan
 from ledgerloom.operators.similarity import similar_texts
 from tests.helpers import assert_same_rows, rows, settings
@@ -36,6 +36,13 @@ def test_key_violations(spark):
     assert_same_rows(key_violations(df, ["key"], ["owner"]), [(1, "a", 2, "repeated"), (1, None, 1, "missing")])
 
 
+def test_changed_keys_notice_moved_nulls_and_repeats_but_not_order(spark):
+    old = [("same", 1, 2), ("same", 3, 4), ("moved", None, 5), ("twice", 1, 1), ("gone", None, None)]
+    new = [("same", 3, 4), ("same", 1, 2), ("moved", 5, None), ("twice", 1, 1), ("twice", 1, 1), ("new", 1, 1)]
+    versions = (spark.createDataFrame(version, "key string, x int, y int") for version in (old, new))
+    assert rows(changed_keys(*versions, "key", ["x", "y"])) == [("gone",), ("moved",), ("new",), ("twice",)]
+
+
 def test_spans_cover_each_day_once_across_month_ends(spark):
     steps = [(date(2024, 1, 30), 1), (date(2024, 3, 2), 2), (date(2024, 3, 9), 3)]
     df = spark.createDataFrame(steps, "day date, value int").withColumn("key", F.lit(0))

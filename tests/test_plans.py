@@ -154,41 +154,60 @@ def test_merging_candles_twice_changes_nothing(spark, refreshed):
     assert_same_rows(warehouse.read("prices").select("c"), [(12,), (9,)])
 
 
+def last_written(warehouse):
+    """The accounts and numbers of rows in the snapshot's latest change."""
+    log = warehouse.table(snapshot.SNAPSHOT).log
+    return rows(warehouse.spark.read.parquet(f"{log.folder_of(log.commits()[-1])}/rows").groupBy("account_id").count())
+
+
+def assert_snapshot_is_current(warehouse, today):
+    inputs = (warehouse.read(name) for name in snapshot.INPUTS)
+    assert_same_rows(warehouse.read(snapshot.SNAPSHOT), portfolio_performance(*inputs, today))
+
+
 def test_merged_trades_refresh_only_their_accounts_even_after_a_stop(spark, refreshed):
     warehouse = refreshed.branch()
+    snapshot.refresh_incrementally(warehouse, TODAY)
     corrected = [made.exported_trade(1, date="2024-12-20 10:00:00", fee=0), made.exported_trade(3, "NEW")]
-    exports = [
-        made.export(corrected), {"account_id": 2, "body": "{"}, made.export([made.exported_trade(1)], account_id=4)
-    ]
+    exports = [made.export(corrected), {"account_id": 2, "body": "{"}, made.export(corrected[1:], account_id=4)]
     warehouse.table("trade_exports").replace(table(spark, "trade_exports", exports))
     assert_same_rows(
         merges.merge_trades(warehouse).select("account_id", "id", "change_kind", "changed_columns"),
-        [(1, 1, "update", "trade_date,fee"), (1, 2, "delete", None), (1, 3, "insert", None), (4, 1, "insert", None)],
+        [(1, 1, "update", "trade_date,fee"), (1, 2, "delete", None), (1, 3, "insert", None), (4, 3, "insert", None)],
     )
     with stop_before_publishing(snapshot.SNAPSHOT), pytest.raises(InterruptedError):
-        snapshot.refresh_changed_accounts(warehouse, TODAY)
+        snapshot.refresh_incrementally(warehouse, TODAY)
     assert_same_rows(warehouse.read(snapshot.SNAPSHOT), refreshed.read(snapshot.SNAPSHOT))
-    snapshot.refresh_changed_accounts(warehouse, TODAY)
 
-    stored = warehouse.table(snapshot.SNAPSHOT)
-    version = stored.log.version()
-    warehouse.table("trade_exports").append(table(spark, "trade_exports", [made.export([], export_id=9)]))
-    assert merges.merge_trades(warehouse).count() == 2
     assert merges.merge_trades(warehouse).isEmpty()
-    snapshot.refresh_changed_accounts(warehouse, TODAY)
-    snapshot.refresh_changed_accounts(warehouse, TODAY)
-    assert stored.log.version() == version + 1 and rows(stored.keys_changed_since(version)) == [(1,)]
-    inputs = (warehouse.read(name) for name in ("trades", "prices", "bond_payments"))
-    assert_same_rows(stored.read(), portfolio_performance(*inputs, TODAY))
-    assert set(rows(stored.read(), "account_id")) == {(2,), (4,)}
+    for _ in range(2):
+        snapshot.refresh_incrementally(warehouse, TODAY)
+        assert last_written(warehouse) == [(1, 4 * 12), (4, 2 * 5)]
+    assert_snapshot_is_current(warehouse, TODAY)
 
 
-def test_a_new_day_recomputes_every_account(refreshed):
+def test_an_emptied_export_removes_the_accounts_trades(spark, refreshed):
     warehouse = refreshed.branch()
-    for today in (TODAY, date(2025, 1, 1)):
-        snapshot.refresh_changed_accounts(warehouse, today)
-    assert snapshot.snapshot_date(warehouse) == date(2025, 1, 1)
-    assert warehouse.read(snapshot.SNAPSHOT).count() == 4 * 2 * 6
+    warehouse.table("trade_exports").replace(table(spark, "trade_exports", [made.export([])]))
+    merges.merge_trades(warehouse)
+    assert rows(warehouse.read("trades"), "account_id") == [(2,), (2,)]
+
+
+def test_new_days_and_candles_rewrite_only_what_they_affect(spark, refreshed):
+    warehouse = refreshed.branch()
+    snapshot.refresh_performance(warehouse, TODAY)
+    deliveries = [
+        (date(2025, 1, 2), "AAA", "2025-01-01", [(1, 4 * 2), (2, 4 * 2)]),
+        (date(2025, 1, 3), "AAA", "2024-12-28", [(1, 4 * 8), (2, 4 * 1)]),
+        (date(2025, 1, 3), "USD000UTSTOM", "2024-12-01", [(1, 4 * 8), (2, 4 * 8)]),
+    ]
+    for today, ticker, candle_time, written in deliveries:
+        warehouse.table("prices").append(
+            table(spark, "prices", [{"ticker": ticker, "candle_time": candle_time, "c": 20}])
+        )
+        snapshot.refresh_incrementally(warehouse, today)
+        assert last_written(warehouse) == written
+        assert_snapshot_is_current(warehouse, today)
 
 
 def test_the_incremental_refresh_of_the_samples_equals_a_full_one(spark, medium_data):

@@ -9,7 +9,7 @@ from ledgerloom.session import CHECKPOINT_SETTING, shared_folder
 from ledgerloom.storage import Warehouse
 from ledgerloom.storage.commits import APPEND, ConcurrentWriteError
 from ledgerloom.storage.warehouse import MissingTableError
-from tests.helpers import arrow_table, assert_same_rows, table
+from tests.helpers import arrow_table, assert_same_rows, rows, table
 
 
 @pytest.fixture
@@ -75,14 +75,15 @@ def test_a_change_made_during_compaction_survives(notes, frame, monkeypatch):
     assert notes.has_tag("first") and notes.last_tag() == "second"
 
 
-def test_changed_keys_are_known_only_after_changes_by_key(notes, frame):
+def test_an_earlier_version_can_be_read_while_its_folders_are_kept(notes, frame, monkeypatch):
     notes.replace(frame(("a", 1)))
-    notes.upsert(frame(("b", 2)))
-    notes.compact()
-    notes.upsert(frame(("c", 3)))
-    assert notes.keys_changed_since(0) is None
-    assert_same_rows(notes.keys_changed_since(1), [("b",), ("c",)])
-    assert notes.keys_changed_since(3).isEmpty()
+    notes.upsert(frame(("a", 2)))
+    notes.replace(frame(("a", 3)))
+    assert [rows(notes.read_version(version)) for version in range(4)] == [[], [("a", 1)], [("a", 2)], [("a", 3)]]
+
+    removed = notes.log.superseded_folders()
+    monkeypatch.setattr("ledgerloom.storage.table.path_exists", lambda _, folder: folder not in removed)
+    assert notes.read_version(2) is None and notes.read_version(3) is not None
 
 
 def test_a_branch_starts_from_plain_parquet_and_leaves_it_alone(spark, tmp_path):
