@@ -8,6 +8,7 @@ used if it points to a single name, so no two names are ever compared pair by pa
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,8 +32,8 @@ CYRILLIC_LETTERS = "абвгдеёзийклмнопрстуфыэъь"
 LATIN_LETTERS = "abvgdeeziyklmnoprstufye"
 LATIN_DIGRAPHS = {"ж": "zh", "х": "kh", "ц": "ts", "ч": "ch", "ш": "sh", "щ": "shch", "ю": "yu", "я": "ya"}
 
-# A name can be a typing error for another only if it is this long and that one is used this much more.
-MIN_TYPO_LENGTH = 8
+# A typing error is believed only in a word of this length, and if the right name is used this much more.
+TYPED_WORD_LENGTH = (6, 40)
 TYPO_DOMINANCE = 10
 
 _MIN_ABBREVIATION = 3
@@ -71,70 +72,91 @@ def _named_entries(operations: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def _sole_owners(keyed_names: DataFrame) -> DataFrame:
-    """The keys that belong to exactly one name, with that name's row as `target`."""
-    owners = keyed_names.groupBy("key").agg(
-        F.min(F.struct("name", "uses", "label")).alias("target"), F.max("name").alias("last_name")
-    )
-    return owners.where(F.col("target.name") == F.col("last_name")).select("key", "target")
+def _with_target(keyed_sources: DataFrame, keyed_targets: DataFrame) -> DataFrame:
+    """The fingerprints of each `source` and of the `target` that alone has one of its keys."""
+    owners = keyed_targets.groupBy("key").agg(F.min("fingerprint").alias("target"), F.max("fingerprint").alias("last"))
+    sources = keyed_sources.select("key", F.col("fingerprint").alias("source"))
+    return join_on_keys(sources, owners.where("target = last").hint("merge"), ["key"]).select("source", "target")
+
 
+def _one_word_apart(sources: DataFrame, targets: DataFrame, forms: Callable[[Column], Column]) -> DataFrame:
+    """Each source with the `target` that agrees in all words but one, where the two words share one of their `forms`.
+
+    A name's fingerprint is the XOR of its words' hashes, so one word can be swapped out without
+    reading the others.
+    """
+
+    def with_word_swapped(word: Column, index: Column) -> Column:
+        others = F.col("fingerprint").bitwiseXOR(F.xxhash64(index, word))
+        return F.transform(forms(word), lambda form: others.bitwiseXOR(F.xxhash64(index, form)))
 
-def _variants(sources: DataFrame, targets: DataFrame, keys: Column) -> DataFrame:
     def keyed(names: DataFrame) -> DataFrame:
-        return names.withColumn("key", F.explode(keys))
+        return names.withColumn("key", F.explode(F.array_distinct(F.flatten(F.transform("words", with_word_swapped)))))
 
-    return join_on_keys(keyed(sources), _sole_owners(keyed(targets)), ["key"]).drop("key")
+    return _with_target(keyed(sources), keyed(targets))
 
 
 def _abbreviations(names: DataFrame) -> DataFrame:
     """Names written with a full stop, in which one word is the start of the target's word and the rest agree."""
-    parts = F.split("name", " ")
-
-    def with_word_cut(word: Column, index: Column) -> Column:
-        others = F.filter(parts, lambda _, position: position != index)
-        return F.xxhash64(index, word.substr(1, _MIN_ABBREVIATION), others)
-
-    several_words = names.where(F.size(parts) > 1)
-    is_short = F.col("is_abbreviated")
-    pairs = _variants(several_words.where(is_short), several_words.where(~is_short), F.transform(parts, with_word_cut))
-    agreeing = F.zip_with(parts, F.split("target.name", " "), lambda short, full: full.startswith(short))
-    return pairs.where(~F.array_contains(agreeing, False))
+    several_words, is_short = names.where(F.size("words") > 1), F.col("is_abbreviated")
+    pairs = _one_word_apart(
+        several_words.where(is_short),
+        several_words.where(~is_short),
+        lambda word: F.array(word.substr(1, _MIN_ABBREVIATION)),
+    )
+    return pairs.withColumn("rule", F.lit("abbreviation"))
 
 
 def _addresses(names: DataFrame) -> DataFrame:
     """Names that go on after a branch number, where what precedes it is a known name of several words."""
     sources = names.where((F.col("before_branch") != F.col("name")) & F.col("before_branch").contains(" "))
-    targets = _sole_owners(names.withColumn("key", F.col("name")))
-    return join_on_keys(sources.withColumn("key", F.col("before_branch")), targets, ["key"]).drop("key")
+    pairs = _with_target(sources.withColumn("key", F.col("before_branch")), names.withColumn("key", F.col("name")))
+    return pairs.withColumn("rule", F.lit("address"))
 
 
 def _typing_errors(names: DataFrame) -> DataFrame:
-    """Names seen in one spelling only, that are a letter away from a far more common name."""
-    name, length = F.col("name"), F.length("name")
-    without_a_letter = F.transform(
-        F.sequence(F.lit(1), length + 1), lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1))
+    """Rare names seen in one spelling only, of which one long word is a letter away from a common name's."""
+
+    def with_and_without_a_letter(word: Column) -> Column:
+        shortened = F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda at: F.overlay(word, F.lit(""), at, 1))
+        return F.when(F.length(word).between(*TYPED_WORD_LENGTH), shortened).otherwise(F.array(word))
+
+    is_common = F.col("uses") >= TYPO_DOMINANCE
+    rare = names.where(~is_common & (F.col("spellings") == 1))
+    return _one_word_apart(rare, names.where(is_common), with_and_without_a_letter).withColumn("rule", F.lit("typo"))
+
+
+def _distinct_names(entries: DataFrame) -> DataFrame:
+    names = entries.groupBy("name").agg(
+        F.sum("operation_count").alias("uses"),
+        F.count("*").alias("spellings"),
+        F.mode("custom_category", deterministic=True).alias("label"),
+        F.bool_and("is_abbreviated").alias("is_abbreviated"),
+        F.max("before_branch").alias("before_branch"),
     )
-    long_names = names.where(length >= MIN_TYPO_LENGTH)
-    is_rare = (F.col("spellings") == 1) & (F.col("uses") < TYPO_DOMINANCE)
-    common = long_names.where(F.col("uses") >= TYPO_DOMINANCE)
-    pairs = _variants(long_names.where(is_rare), common, F.array_distinct(without_a_letter))
-    return pairs.where(F.col("target.uses") >= TYPO_DOMINANCE * F.col("uses"))
+    hashes = F.transform("words", lambda word, index: F.xxhash64(index, word))
+    fingerprint = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, word: so_far.bitwiseXOR(word))
+    return names.withColumn("words", F.split("name", " ")).withColumn("fingerprint", fingerprint)
 
 
 def _name_groups(entries: DataFrame) -> DataFrame:
     """The `component` of every name that has a variant or is one. Conflicting labels keep names apart."""
-    names = checkpointed(
-        entries.groupBy("name").agg(
-            F.sum("operation_count").alias("uses"),
-            F.count("*").alias("spellings"),
-            F.mode("custom_category", deterministic=True).alias("label"),
-            F.bool_and("is_abbreviated").alias("is_abbreviated"),
-            F.max("before_branch").alias("before_branch"),
+    names = checkpointed(_distinct_names(entries))
+    pairs = union_all([_abbreviations(names), _addresses(names), _typing_errors(names)])
+    for side, details in [("source", "variant"), ("target", "original")]:
+        described = names.select(
+            F.col("fingerprint").alias(side), F.struct("name", "words", "uses", "label").alias(details)
         )
+        pairs = join_on_keys(pairs, described, [side])
+
+    word_starts = F.zip_with("variant.words", "original.words", lambda short, full: full.startswith(short))
+    is_plausible = (
+        F.when(F.col("rule") == "abbreviation", ~F.array_contains(word_starts, False))
+        .when(F.col("rule") == "typo", F.col("original.uses") >= TYPO_DOMINANCE * F.col("variant.uses"))
+        .otherwise(True)
     )
-    variants = union_all([_abbreviations(names), _addresses(names), _typing_errors(names)])
-    agreeing = variants.where(F.coalesce(F.col("label") == F.col("target.label"), F.lit(True)))
-    links = agreeing.select(F.col("name").alias("a"), F.col("target.name").alias("b"))
+    labels_agree = F.coalesce(F.col("variant.label") == F.col("original.label"), F.lit(True))
+    links = pairs.where(is_plausible & labels_agree).selectExpr("variant.name as a", "original.name as b")
     return connected_components(links).select(F.col("node").alias("name"), "component")
 
 

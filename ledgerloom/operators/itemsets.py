@@ -17,6 +17,9 @@ from ledgerloom.session import checkpointed, task_count
 
 _MASK_BITS = 62
 
+# A long tail is shared among tasks, each starting its extensions from this many of the tail's items.
+_STARTS_PER_TASK = 64
+
 # Once the tails have no more than this many subsets per item, all larger sets are counted in one pass.
 _SUBSETS_PER_ITEM = 16
 _LONGEST_FINAL_TAIL = 16
@@ -77,7 +80,7 @@ def _first_projections(members: DataFrame, min_count: int) -> DataFrame:
         .agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
     )
     empty_prefix = _prefix(F.slice(F.col("tail.item"), 1, 0), F.lit(-1).cast("bigint"), F.lit(1.0))
-    return distinct.withColumn("prefix", empty_prefix).repartition(task_count(members.sparkSession), "basket")
+    return distinct.withColumn("prefix", empty_prefix)
 
 
 def _prefix(items: Column, mask: Column, count_product: Column) -> Column:
@@ -100,8 +103,13 @@ def _has_few_subsets(projections: DataFrame) -> bool:
 
 def _pair_extensions(projections: DataFrame) -> DataFrame:
     """Move one tail item into the prefix, and offer each later one as the `last` item of a `candidate`."""
-    firsts = projections.select("*", F.posexplode("tail").alias("position", "first"))
-    later = F.slice("tail", F.col("position") + 2, F.size("tail"))
+    offsets = F.explode(F.sequence(F.lit(0), F.size("tail") - 1, F.lit(_STARTS_PER_TASK)))
+    shares = projections.withColumn("offset", offsets).repartition(
+        task_count(projections.sparkSession), "basket", "offset"
+    )
+    starts = F.slice("tail", F.col("offset") + 1, _STARTS_PER_TASK)
+    firsts = shares.select("*", F.posexplode(starts).alias("position", "first"))
+    later = F.slice("tail", F.col("offset") + F.col("position") + 2, F.size("tail"))
     longer = firsts.withColumn("prefix", _extended(F.col("prefix"), F.col("first")))
     extensions = longer.select("basket", "weight", "prefix", F.explode(later).alias("last"))
     return extensions.withColumn("candidate", _extended(F.col("prefix"), F.col("last")))

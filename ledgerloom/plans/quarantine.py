@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.operators.rows import union_all
 from ledgerloom.schemas import LANDING_TABLES, Schema
-from ledgerloom.session import spread
+from ledgerloom.session import checkpointed, spread
 from ledgerloom.sources.bond_pages import parse_bond_pages
 from ledgerloom.sources.broker import parse_responses
 from ledgerloom.sources.landing import QUARANTINE, rejects
@@ -53,6 +53,6 @@ def audit_documents(warehouse: Warehouse, year: int) -> DataFrame:
         "bond_pages": parse_bond_pages(warehouse.read("bond_pages")),
         "shop_pages": parse_shop_pages(newest_pages(warehouse.read("shop_pages"), year, RECEIPT_PAGE), year),
     }
-    audit = warehouse.table("quarantine/audit", QUARANTINE)
-    audit.replace(union_all(rejects(documents, source) for source, documents in parsed.items()).hint("rebalance"))
-    return audit.read()
+    # One source after another, since the branches of a union would each get only a fifth of the tasks.
+    rejected = union_all(checkpointed(rejects(documents, source)) for source, documents in parsed.items())
+    return warehouse.store("quarantine/audit", rejected.hint("rebalance"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.rows import key_violations, union_all
 from ledgerloom.schemas import MERCHANT
-from ledgerloom.sources.trade_exports import exported_ids, parse_exports
+from ledgerloom.sources.trade_exports import rejected_ids, parse_exports
 
 
 def incoming_key_violations(exports: DataFrame, operations: DataFrame, lines: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def incoming_key_violations(exports: DataFrame, operations: DataFrame, lines: Da
     A merchant or product may of course recur in the facts, so only a missing one is a violation there.
     """
     checks = {
-        "trades": (exported_ids(parse_exports(exports)), ["id"]),
+        "trades": (rejected_ids(parse_exports(exports)), ["id"]),
         "bank_mapping": (operations.where(F.col("description").isNull()), MERCHANT),
         "product_mapping": (lines.where(F.col("product_name").isNull()), ["product_name"]),
     }

@@ -36,9 +36,9 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     return with_reason(parsed, reason).select("export_id", "account_id", "transactions", "ids", "reason", "body")
 
 
-def exported_ids(parsed: DataFrame) -> DataFrame:
-    """The `account_id` and `id` of every trade in any readable export; null for an unreadable id."""
-    return parsed.select("account_id", F.explode("ids").alias("id"))
+def rejected_ids(parsed: DataFrame) -> DataFrame:
+    """The `account_id` and `id` of every trade in a rejected export; null for an unreadable id."""
+    return parsed.where(F.col("reason").isNotNull()).select("account_id", F.explode("ids").alias("id"))
 
 
 def export_records(parsed: DataFrame) -> DataFrame:

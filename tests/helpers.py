@@ -8,14 +8,27 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from ledgerloom.schemas import TABLES, ddl
+from ledgerloom.schemas import AMOUNT, TABLES, ddl
 from ledgerloom.storage.commits import CommitLog
 
+RELATIVE_NOISE = 1e-9
+ABSOLUTE_NOISE = 1e-7
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    AMOUNT: pa.decimal128(18, 6),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 _FROM_TEXT = {
     "date": date.fromisoformat,
     "timestamp_ntz": datetime.fromisoformat,
@@ -41,7 +54,7 @@ def arrow_table(name, records, **defaults):
         for number, record in enumerate(records, 1)
     ]
     typed = [{column: _typed(record.get(column), kind) for column, kind in schema.items()} for record in filled]
-    return pa.Table.from_pylist(typed, to_arrow_schema(StructType.fromDDL(ddl(schema))))
+    return pa.Table.from_pylist(typed, pa.schema((column, _ARROW_TYPES[kind]) for column, kind in schema.items()))
 
 
 def table(spark, name, records=(), **defaults):
@@ -86,12 +99,30 @@ def _like(value, example):
 
 def _is_close(left, right):
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-7)
+        return math.isclose(left, right, rel_tol=RELATIVE_NOISE, abs_tol=ABSOLUTE_NOISE)
     return left == right
 
 
+def _same_tables(actual, expected):
+    """A quick yes for large tables. After a no, the comparison row by row has the last word."""
+    if actual.shape != expected.shape or any(pa.types.is_nested(kind) for kind in actual.schema.types):
+        return False
+    loose = pa.schema(field.with_nullable(True) for field in actual.schema)
+    doubles = [field.name for field in loose if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(loose.names, key=doubles.__contains__)]
+    left, right = (side.rename_columns(loose.names).cast(loose).sort_by(order) for side in (actual, expected))
+    return left.drop(doubles).equals(right.drop(doubles)) and all(
+        left[name].is_null().equals(right[name].is_null())
+        and np.allclose(left[name].drop_null(), right[name].drop_null(), RELATIVE_NOISE / 2, ABSOLUTE_NOISE / 2)
+        for name in doubles
+    )
+
+
 def assert_same_rows(actual, expected):
     """The same rows the same number of times, in any order. Only doubles may differ, and only by noise."""
+    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table) and _same_tables(actual, expected):
+        return
     actual, expected = (side if isinstance(side, list) else rows(side) for side in (actual, expected))
     examples = [next((value for value in column if value is not None), None) for column in zip(*actual)]
     if actual:

@@ -120,7 +120,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 
 @pytest.mark.parametrize(("min_count", "max_size"), [(4, None), (2, 2), (1, 2)])
-def test_frequent_itemsets_equal_counting_all_subsets(spark, min_count, max_size):
+def test_frequent_itemsets_equal_counting_all_subsets(spark, monkeypatch, min_count, max_size):
+    monkeypatch.setattr("ledgerloom.operators.itemsets._STARTS_PER_TASK", 3)
     random = Random(3)
     baskets = [random.sample(range(14), random.randint(1, 10)) for _ in range(30)] + [list(range(14))] + [[1, 2, 3]] * 3
     counts = Counter(

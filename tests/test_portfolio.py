@@ -9,7 +9,7 @@ import pytest
 
 from ledgerloom.catalog import plain_sql
 from ledgerloom.portfolio import cash, coupons, lots, positions, queries, reports, returns
-from ledgerloom.portfolio.performance import portfolio_performance
+from ledgerloom.portfolio.performance import day_over_day, portfolio_performance, quoted_spans
 from ledgerloom.portfolio.trades import trade_market_check
 from ledgerloom.schemas import SERIES
 from tests.helpers import assert_same_rows, rows, run_sql, table
@@ -173,9 +173,8 @@ def test_a_purchase_is_not_a_return(spark):
         spark, ("2020-03-07", "A", "BUY", "S", 10, 1, 0, "RUB"), ("2020-03-08", "A", "BUY", "S", 10, 99, 0, "RUB")
     )
     prices = closes_of(spark, A={"2020-03-07": 10, "2020-03-09": 12, "2020-03-10": 9})
-    daily = returns.portfolio_returns(
-        portfolio_performance(trades, prices, table(spark, "bond_payments"), TODAY), ["RUB"]
-    )
+    spans = quoted_spans(trades, prices, table(spark, "bond_payments"), TODAY)
+    daily = returns.portfolio_returns(day_over_day(spans), ["RUB"])
     assert_same_rows(
         daily.drop("account_id", "currency"),
         [
