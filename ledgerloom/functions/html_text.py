@@ -40,6 +40,9 @@ _IMPLIED_ENDS = {
     "p": ("p",),
 }
 
+# As in browsers, deeper elements become siblings. Their text is kept, and no page can make a search quadratic.
+_MAX_DEPTH = 256
+
 
 def _attributes(text: str) -> dict[str, str]:
     return {name.lower(): unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(text))}
@@ -74,7 +77,7 @@ def parse_page(page: str) -> Element:
             while tag in _IMPLIED_ENDS and end_innermost(_IMPLIED_ENDS[tag]):
                 pass
             tree.start(tag, _attributes(attributes) if attributes else {})
-            if tag in _VOID:
+            if tag in _VOID or len(open_tags) == _MAX_DEPTH:
                 tree.end(tag)
             else:
                 open_tags.append(tag)
@@ -105,9 +108,7 @@ def cells_of(row: Element) -> list[Element]:
 
 def rows_of(container: Element) -> list[Element]:
     """The table rows inside an element, without those of tables nested in their cells."""
-    rows = list(container.iter("tr"))
-    nested = {inner for row in rows for inner in row.iter("tr") if inner is not row}
-    return [row for row in rows if row not in nested]
+    return [row for child in container for row in ([child] if child.tag == "tr" else rows_of(child))]
 
 
 def first_link(element: Element) -> Element | None:

@@ -27,11 +27,11 @@ _BLOCK = "_block"
 _UNCUT = -1
 
 
-def _crowded_buckets(df: DataFrame, bucket: Column) -> list[int]:
-    """The hash buckets that may hold a large group; never more than `_HASH_BUCKETS` numbers."""
+def _crowded_buckets(df: DataFrame, group: Column) -> list[int]:
+    """The hash buckets that hold a large group; never more than `_HASH_BUCKETS` numbers."""
     limit = int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    sizes = df.groupBy(bucket.alias("bucket")).count()
-    return [row.bucket for row in sizes.where(F.col("count") > limit).collect()]
+    large = df.groupBy(group.alias("group")).count().where(F.col("count") > limit)
+    return large.agg(F.collect_set(F.pmod("group", _HASH_BUCKETS))).first()[0]
 
 
 def _solve_recurrence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,18 +64,20 @@ class Scan:
 
         Rows that tie in `order` are scanned in any order.
         """
-        bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_HASH_BUCKETS))
-        crowded = _crowded_buckets(df, bucket)
-        uncut = df.withColumn(_BLOCK, F.lit(_UNCUT))
+        group = F.xxhash64(F.lit(0), *keys)
+        crowded = _crowded_buckets(df, group)
         if not crowded:
-            return cls(uncut, keys, order, has_blocks=False)
+            return cls(df.withColumn(_BLOCK, F.lit(_UNCUT)), keys, order, has_blocks=False)
 
+        bucketed = df.withColumn("_bucket", F.pmod(group, _HASH_BUCKETS))
+        is_crowded = F.expr(f"_bucket in ({', '.join(map(str, crowded))})")
         # The source partition breaks ties, so that a flood of identical rows is cut up as well.
-        large = df.where(bucket.isin(crowded)).withColumn(_BLOCK, F.spark_partition_id())
+        large = bucketed.where(is_crowded).withColumn(_BLOCK, F.spark_partition_id())
         ranges = large.repartitionByRange(*keys, *order, _BLOCK)
         # Range bounds come from a sample; the checkpoint makes every later step see the same blocks.
         blocks = checkpointed(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-        return cls(uncut.where(~bucket.isin(crowded)).unionByName(blocks), keys, order, has_blocks=True)
+        small = bucketed.where(~is_crowded).withColumn(_BLOCK, F.lit(_UNCUT))
+        return cls(small.unionByName(blocks).drop("_bucket"), keys, order, has_blocks=True)
 
     def result(self) -> DataFrame:
         return self.rows.drop(_BLOCK)

@@ -42,10 +42,9 @@ def weekly_candles(prices: DataFrame) -> DataFrame:
 
 
 def weekly_candles_table(warehouse: Warehouse) -> Table:
-    schema = {
-        "ticker": "string", "wdate": "date", **dict.fromkeys("ochl", AMOUNT), "v": "bigint", "day_count": "bigint"
-    }
-    return warehouse.table("weekly_candles", schema, ["ticker", "wdate"])
+    week = {"ticker": "string", "wdate": "date"}
+    candle = {"o": AMOUNT, "c": AMOUNT, "h": AMOUNT, "l": AMOUNT, "v": "bigint", "day_count": "bigint"}
+    return warehouse.table("weekly_candles", week | candle, list(week))
 
 
 def keep_weekly_candles(prices: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

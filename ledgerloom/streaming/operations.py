@@ -27,19 +27,29 @@ MIN_BURST_ATTEMPTS = 3
 def _in_period_of(rows: DataFrame, name: str) -> Column:
     """A filter for the stretch of time that the column `name` covers, with literal bounds that Parquet can skip by."""
     time = F.col(name)
-    *bounds, has_null = rows.agg(
-        F.min(time).cast("string"), F.max(time).cast("string"), F.bool_or(time.isNull())
-    ).first()
+    period = rows.agg(F.min(time).cast("string"), F.max(time).cast("string"), F.bool_or(time.isNull()))
+    *bounds, has_null = period.first()
     first, last = (F.lit(bound).cast(rows.schema[name].dataType) for bound in bounds)
     return time.between(first, last) | (time.isNull() & bool(has_null))
 
 
+def _not_yet_in(table: Table, operations: DataFrame) -> DataFrame:
+    """The distinct rows that `table` lacks, found by reading only the stretch of time that they cover.
+
+    Without a watermark, `dropDuplicates` would hold all history as state, and would send every copy
+    of one row to the same task.
+    """
+    if not table.exists():
+        return operations.distinct()
+    known = table.read().where(_in_period_of(operations, "operation_time"))
+    return join_on_keys(operations.distinct(), known, list(table.schema), "left_anti")
+
+
 def daily_spending_table(warehouse: Warehouse) -> Table:
-    key = {
-        "account_id": "bigint", "spend_date": "date", "custom_category_group": "string", "payment_currency": "string"
-    }
+    day = {"account_id": "bigint", "spend_date": "date"}
+    group = {"custom_category_group": "string", "payment_currency": "string"}
     totals = {"spent": TOTAL, "operation_count": "bigint", "largest_payment": AMOUNT}
-    return warehouse.table("daily_spending", key | totals, list(key))
+    return warehouse.table("daily_spending", day | group | totals, [*day, *group])
 
 
 def keep_daily_spending(
@@ -56,9 +66,8 @@ def keep_daily_spending(
         days = daily_spending(bank_outcome(batch.rows, mapping, rules))
         if table.exists():
             days = checkpointed(days)
-            stored = join_on_keys(
-                table.read(_in_period_of(days, "spend_date")), days.select(*table.key), table.key, "left_semi"
-            )
+            recent = table.read(_in_period_of(days, "spend_date"))
+            stored = join_on_keys(recent, days.select(*table.key), table.key, "left_semi")
             days = union_all([stored, days]).groupBy(*table.key).agg(
                 F.sum("spent").alias("spent"),
                 F.sum("operation_count").alias("operation_count"),
@@ -76,19 +85,11 @@ def distinct_operations_table(warehouse: Warehouse) -> Table:
 def keep_distinct_operations(
     operations: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each operation to `distinct_operations` once, however late a repeat of it arrives.
-
-    The table is its own memory: `dropDuplicates` would hold a second copy of all history as state,
-    and send every copy of one row to one task. Each batch reads only the stretch of time that it covers.
-    """
+    """Append each operation to `distinct_operations` once, however late a repeat of it arrives."""
     table = distinct_operations_table(warehouse)
 
     def write(batch: Batch) -> None:
-        unseen = batch.rows.distinct()
-        if table.exists():
-            known = table.read().where(_in_period_of(batch.rows, "operation_time"))
-            unseen = join_on_keys(unseen, known, list(BANK_OPERATIONS), "left_anti")
-        batch.append(table, unseen.sortWithinPartitions("operation_time"))
+        batch.append(table, _not_yet_in(table, batch.rows).sortWithinPartitions("operation_time"))
 
     return start_stream(operations, warehouse, "distinct_operations", write, interval, has_state=False)
 
@@ -159,12 +160,18 @@ def _joined_runs(stored_runs: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def keep_failure_runs(operations: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep the runs of each card's failed attempts current. A repeated attempt counts once."""
+    """Keep the runs of each card's failed attempts current. A repeated attempt counts once.
+
+    Attempts are recorded as seen only after the runs that count them are stored.
+    """
     table = failure_runs_table(warehouse)
-    failures = operations.where(F.col("status") == FAILED_STATUS).select(*CARD, "operation_time").dropna()
+    seen = warehouse.table("failed_attempts", {name: BANK_OPERATIONS[name] for name in [*CARD, "operation_time"]})
+    failures = operations.where(F.col("status") == FAILED_STATUS).select(*seen.schema).dropna()
 
     def write(batch: Batch) -> None:
-        runs = checkpointed(_joined_runs(table.read(), batch.rows))
+        attempts = _not_yet_in(seen, batch.rows)
+        runs = checkpointed(_joined_runs(table.read(), attempts))
         batch.upsert(table, runs, keys=runs.select(*CARD, F.explode("absorbs").alias("first_time")))
+        batch.append(seen, attempts)
 
-    return start_stream(failures.dropDuplicates(), warehouse, "failure_runs", write, interval)
+    return start_stream(failures, warehouse, "failure_runs", write, interval, has_state=False)

@@ -124,6 +124,10 @@ def test_a_nested_table_stays_inside_its_cell():
     assert table_text("<table><tr><td>a<table><tr><td>b</td></tr></table></td><td>c</td></tr></table>") == [["ab", "c"]]
 
 
+def test_endless_nesting_loses_no_text():
+    assert table_text("<table><tr><td>x" * 5000) == [["x" * 5000]]
+
+
 def test_first_link():
     assert first_link(parse_page("<p><b><a href='/x?a=1&amp;b=2'>1</a></b><a href=/y>2")).get("href") == "/x?a=1&b=2"
     assert first_link(parse_page("")) is None
