@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.rows import union_all
 from ledgerloom.schemas import TABLES
 from ledgerloom.storage import Warehouse
-from ledgerloom.storage.commits import REPLACE, CommitLog
+from ledgerloom.storage.commits import REPLACE, CommitLog, literal_path
 
 DICTIONARIES = ("bank_mapping", "product_mapping")
 
@@ -57,7 +57,7 @@ def read_backup(spark: SparkSession, folder: str) -> DataFrame:
     current = log.live_commits()
     if not current:
         raise FileNotFoundError(f"No backup under {folder}.")
-    files = spark.read.text(log.folder_of(current[-1]), wholetext=True)
+    files = spark.read.text(literal_path(log.folder_of(current[-1])), wholetext=True)
     pattern = rf"INSERT INTO (?:[^';]++|{_TEXT})*+;"
     statements = files.select(F.explode(F.regexp_extract_all("value", F.lit(pattern), 0)).alias("statement"))
     return statements.select(F.regexp_extract("statement", r"^INSERT INTO (\w+)", 1).alias("table_name"), "statement")

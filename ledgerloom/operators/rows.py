@@ -27,13 +27,14 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
-    """Count a stored table of short rows, and mark it for a broadcast or else for a merge join.
+def broadcast_if_small(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+    """Measure a stored table, and mark it for a broadcast or else for a merge join.
 
     For joins with exploded rows. Spark's size estimates ignore an explode, so left to itself it may
     broadcast the far larger side.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df.hint("merge")
+    size = df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(df) if size <= max_bytes else df.hint("merge")
 
 
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:

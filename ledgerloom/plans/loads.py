@@ -16,6 +16,7 @@ from ledgerloom.plans.quarantine import gap_report, quarantine
 from ledgerloom.schemas import ORDER
 from ledgerloom.session import checkpointed, spread
 from ledgerloom.sources import bond_pages, broker, shop_pages, statements, trade_exports
+from ledgerloom.sources.landing import in_slices
 from ledgerloom.storage import Warehouse
 
 
@@ -24,7 +25,7 @@ def checked_statements(warehouse: Warehouse, files: DataFrame | None = None) ->
     files = warehouse.read("bank_statements") if files is None else files
     parsed = checkpointed(statements.parse_statements(spread(files)))
     quarantine(warehouse, "bank_statements", parsed)
-    return parsed
+    return in_slices(parsed, "records")
 
 
 def load_statements(warehouse: Warehouse, files: DataFrame | None = None) -> None:
@@ -40,7 +41,7 @@ def checked_exports(warehouse: Warehouse) -> DataFrame:
     """Parse each account's newest export, and quarantine those that are unreadable or break the trade key."""
     parsed = checkpointed(trade_exports.parse_exports(warehouse.read("trade_exports")))
     quarantine(warehouse, "trade_exports", parsed)
-    return parsed
+    return in_slices(parsed, "transactions")
 
 
 def load_trades(warehouse: Warehouse) -> None:

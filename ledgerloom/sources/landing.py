@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.rows import greatest_per_key
 from ledgerloom.schemas import LANDING_TABLES, Schema
-from ledgerloom.session import spread
+from ledgerloom.session import spread, task_count
 
 QUARANTINE: Schema = {"source_table": "string", "document_id": "bigint", "reason": "string", "body": "binary"}
 
@@ -32,6 +32,20 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 
 
+def in_slices(parsed: DataFrame, records: str, size: int = 5_000) -> DataFrame:
+    """Cut the documents with more than `size` elements in the array `records` into several, on many tasks.
+
+    One task has to split a document, but typing and writing a huge one can be shared. Other documents
+    are not shuffled. `parsed` is read twice, so it should be stored.
+    """
+    is_long = F.coalesce(F.size(records) > size, F.lit(False))
+    slices = F.expr(
+        f"explode(transform(sequence(1, size({records}), {size}), start -> slice({records}, start, {size})))"
+    )
+    pieces = parsed.where(is_long).withColumn(records, slices).repartition(task_count(parsed.sparkSession))
+    return parsed.where(~is_long).unionByName(pieces)
+
+
 def rejects(parsed: DataFrame, source_table: str) -> DataFrame:
     """The rejected documents, as rows for the quarantine."""
     return parsed.where(F.col("reason").isNotNull()).select(

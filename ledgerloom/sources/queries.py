@@ -38,7 +38,7 @@ def bank_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all readable statements as typed operations, with their file and position."""
+    """The records of all readable statements as typed operations, each with its file."""
     return statements.normalize_operations(bank_csv_scan(spark, data_dir))
 
 

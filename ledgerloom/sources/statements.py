@@ -62,7 +62,7 @@ def is_statement() -> Column:
 
 
 def parse_statements(files: DataFrame) -> DataFrame:
-    """Each `.csv` file with its `records`, header first. One bad record rejects the whole file."""
+    """Each `.csv` file with its `header` and `records`. One bad record rejects the whole file."""
     texts = with_computed(files.where(is_statement()), text=csv_text.decode_cp1251(F.col("body")))
     text = F.col("text")
     parsed = with_computed(texts, records=F.when(csv_text.is_well_quoted(text), csv_text.records(text)))
@@ -72,22 +72,27 @@ def parse_statements(files: DataFrame) -> DataFrame:
         .when(F.col("records").isNull(), "broken quoting")
         .when(is_ragged, "a record has more or fewer fields than the header")
     )
-    return with_reason(parsed, reason).select("file_id", "account_id", "records", "reason", "body")
+    return with_reason(parsed, reason).selectExpr(
+        "file_id",
+        "account_id",
+        "get(records, 0) as header",
+        "slice(records, 2, size(records)) as records",
+        "reason",
+        "body",
+    )
 
 
 def statement_records(parsed: DataFrame) -> DataFrame:
     """One row of text fields per record of the accepted files, under our column names; null for an absent column."""
-    header = F.transform(F.get("records", 0), csv_text.unquoted)
-    positions = F.transform(
-        F.lit(list(HEADINGS.values())), lambda heading: F.array_position(header, heading).cast("int") - 1
-    )
-    files = accepted(parsed).withColumn("positions", positions)
-    records = files.select("file_id", "account_id", "positions", F.posexplode("records").alias("record_no", "fields"))
-    fields = {name: F.expr(f"get(fields, positions[{index}])") for index, name in enumerate(HEADINGS)}
-    values = with_computed(
-        records.where("record_no > 0"), **{name: csv_text.unquoted(field) for name, field in fields.items()}
-    )
-    return values.drop("positions", "fields")
+    headings = F.transform("header", csv_text.unquoted)
+
+    def position(heading: Column) -> Column:
+        return F.array_position(headings, heading).cast("int") - 1
+
+    files = accepted(parsed).withColumn("positions", F.transform(F.lit(list(HEADINGS.values())), position))
+    records = files.selectExpr("file_id", "account_id", "positions", "explode(records) as fields")
+    fields = (csv_text.unquoted(F.expr(f"get(fields, positions[{index}])")) for index in range(len(HEADINGS)))
+    return with_computed(records, **dict(zip(HEADINGS, fields))).drop("positions", "fields")
 
 
 def normalize_operations(records: DataFrame) -> DataFrame:

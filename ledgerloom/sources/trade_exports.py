@@ -18,34 +18,38 @@ from ledgerloom.sources.landing import accepted, newest_documents, with_reason
 MEMBERS = {name: name for name in TRADES if name != "account_id"} | {"trade_date": "date", "trade_type": "type"}
 
 
+def _trade_id(member: Column) -> Column:
+    return whole_number(member.try_cast("string"))
+
+
 def parse_exports(exports: DataFrame) -> DataFrame:
-    """Each account's newest export with its `transactions` and their `ids`.
+    """Each account's newest export with its `transactions`.
 
     The key is checked inside the row, since an export holds all trades of its account. A rejected
     export is never replaced by an older one.
     """
     transactions = json_records(F.col("body"), "transactions", list(MEMBERS.values()), allow_object=True)
-    ids = F.transform("transactions.id", lambda trade_id: whole_number(trade_id.try_cast("string")))
     parsed = with_computed(newest_documents(exports, ["account_id"], "export_id"), transactions=transactions)
-    parsed = with_computed(parsed, ids=ids)
+    parsed = with_computed(parsed, ids=F.transform("transactions.id", _trade_id))
     reason = (
         F.when(F.col("ids").isNull(), "not a JSON object with transactions")
         .when(F.exists("ids", lambda trade_id: trade_id.isNull()), "a trade has no readable id")
         .when(F.size(F.array_distinct("ids")) < F.size("ids"), "a trade id is repeated")
     )
-    return with_reason(parsed, reason).select("export_id", "account_id", "transactions", "ids", "reason", "body")
+    return with_reason(parsed, reason).select("export_id", "account_id", "transactions", "reason", "body")
 
 
 def rejected_ids(parsed: DataFrame) -> DataFrame:
     """The `account_id` and `id` of every trade in a rejected export; null for an unreadable id."""
-    return parsed.where(F.col("reason").isNotNull()).select("account_id", F.explode("ids").alias("id"))
+    members = parsed.where(F.col("reason").isNotNull()).select("account_id", F.explode("transactions.id").alias("id"))
+    return members.withColumn("id", _trade_id(F.col("id")))
 
 
 def export_records(parsed: DataFrame) -> DataFrame:
     """One row of text members per trade of the accepted exports. A member that is not filled in is null."""
-    trades = accepted(parsed).select("account_id", F.inline(F.arrays_zip("ids", "transactions")).alias("id", "trade"))
-    texts = [filled_text(F.col("trade")[member]).alias(name) for name, member in MEMBERS.items() if name != "id"]
-    return trades.select("id", "account_id", *texts)
+    trades = accepted(parsed).select("account_id", F.explode("transactions").alias("trade"))
+    texts = [filled_text(F.col(f"trade.{member}")).alias(name) for name, member in MEMBERS.items() if name != "id"]
+    return trades.select(_trade_id(F.col("trade.id")).alias("id"), "account_id", *texts)
 
 
 def _without_exchange(ticker: str) -> Column:

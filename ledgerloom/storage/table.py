@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.rows import join_on_keys, union_all
 from ledgerloom.schemas import Schema, ddl
-from ledgerloom.storage.commits import APPEND, COMPACT, REPLACE, UPSERT, Commit, CommitLog, path_exists
+from ledgerloom.storage.commits import APPEND, COMPACT, REPLACE, UPSERT, Commit, CommitLog, literal_path, path_exists
 
 
 class Table:
@@ -44,9 +44,12 @@ class Table:
         live = log.live_commits()
         if not live:
             return None
+
+        def schema_of(commit: Commit, part: str) -> Schema:
+            return dict(spark.read.parquet(literal_path(f"{log.folder_of(commit)}/{part}")).dtypes)
+
         upserts = [commit for commit in live if commit.kind == UPSERT]
-        key = spark.read.parquet(f"{log.folder_of(upserts[-1])}/keys").columns if upserts else ()
-        return cls(spark, path, dict(spark.read.parquet(f"{log.folder_of(live[-1])}/rows").dtypes), key)
+        return cls(spark, path, schema_of(live[-1], "rows"), list(schema_of(upserts[-1], "keys")) if upserts else ())
 
     def exists(self) -> bool:
         return bool(self.log.commits()) or self._initial() is not None
@@ -132,7 +135,7 @@ class Table:
         return rows.selectExpr("*", f"cast(substring_index({folder_onwards}, '-', 1) as int) as _version")
 
     def _scan(self, folders: list[str], schema: Schema) -> DataFrame:
-        return self.spark.read.schema(ddl(schema)).parquet(*folders)
+        return self.spark.read.schema(ddl(schema)).parquet(*map(literal_path, folders))
 
     def _write_rows(self, rows: DataFrame, folder: str) -> None:
         _conformed(rows, self.schema).write.parquet(f"{folder}/rows")

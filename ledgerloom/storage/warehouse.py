@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.schemas import MERCHANT, ORDER, TABLES, Schema, ddl
 from ledgerloom.session import scratch_folder
-from ledgerloom.storage.commits import path_exists
+from ledgerloom.storage.commits import literal_path, path_exists
 from ledgerloom.storage.table import Table
 
 # The unit in which each stored table is changed without rewriting the rest of it.
@@ -74,7 +74,9 @@ class Warehouse:
             inherited = self.base.table(name, schema, key)
             return inherited.read() if inherited.exists() else None
         plain = f"{self.root}/{name}.parquet"
-        return self.spark.read.schema(ddl(schema)).parquet(plain) if path_exists(self.spark, plain) else None
+        if not path_exists(self.spark, plain):
+            return None
+        return self.spark.read.schema(ddl(schema)).parquet(literal_path(plain))
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

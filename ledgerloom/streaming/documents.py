@@ -11,7 +11,7 @@ from ledgerloom.plans.quarantine import quarantine_table
 from ledgerloom.schemas import ORDER, RECEIPT_LINES, TOTAL
 from ledgerloom.session import checkpointed, spread
 from ledgerloom.sources import shop_pages, statements
-from ledgerloom.sources.landing import accepted, newest, rejects
+from ledgerloom.sources.landing import accepted, in_slices, newest, rejects
 from ledgerloom.storage import Table, Warehouse
 from ledgerloom.streaming.runner import Batch, start_stream
 
@@ -23,15 +23,9 @@ def statement_log_table(warehouse: Warehouse) -> Table:
 
 
 def _log_entries(files: DataFrame, parsed: DataFrame, operations: DataFrame) -> DataFrame:
-    outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
-    statuses = union_all(
-        [
-            files.where(~statements.is_statement()).select(
-                "file_id", "account_id", F.lit("skipped").alias("load_status")
-            ),
-            parsed.select("file_id", "account_id", outcome.alias("load_status")),
-        ]
-    )
+    skipped = files.where(~statements.is_statement()).withColumn("load_status", F.lit("skipped"))
+    checked = parsed.withColumn("load_status", F.when(F.col("reason").isNull(), "loaded").otherwise("rejected"))
+    statuses = union_all(rows.select("file_id", "account_id", "load_status") for rows in (skipped, checked))
     loaded = operations.groupBy("file_id").agg(
         F.count("*").alias("row_count"),
         F.sum("payment_amount").alias("amount_sum"),
@@ -46,10 +40,9 @@ def follow_statements(files: DataFrame, warehouse: Warehouse, interval: str | No
 
     def write(batch: Batch) -> None:
         parsed = checkpointed(statements.parse_statements(spread(batch.rows)))
-        operations = statements.statement_operations(parsed)
-        batch.append(
-            quarantine_table(warehouse, "bank_statements"), rejects(parsed, "bank_statements").hint("rebalance")
-        )
+        operations = statements.statement_operations(in_slices(parsed, "records"))
+        rejected = rejects(parsed, "bank_statements").hint("rebalance")
+        batch.append(quarantine_table(warehouse, "bank_statements"), rejected)
         batch.append(warehouse.table("bank_operations"), operations)
         batch.append(statement_log_table(warehouse), _log_entries(batch.rows, parsed, operations))
 

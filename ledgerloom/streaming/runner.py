@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.schemas import TABLES, ddl
 from ledgerloom.session import checkpointed
 from ledgerloom.storage import Table, Warehouse
+from ledgerloom.storage.commits import literal_path
 
 # Without a watermark, state only grows, so it is kept on disk. Any of these that the session sets is left alone.
 STATE_SETTINGS = {
@@ -34,8 +34,7 @@ def read_stream(spark: SparkSession, path: str, table_name: str, files_per_batch
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # By default Spark skips files dated a week before the newest one, and takes only folders or glob patterns.
-    as_pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path).rstrip("/")) + "{}"
-    return reader.option("maxFileAge", "36500d").parquet(as_pattern)
+    return reader.option("maxFileAge", "36500d").parquet(literal_path(path).rstrip("/") + "{}")
 
 
 @contextmanager

@@ -33,7 +33,7 @@ def large_data():
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "ware house [1]"))
 
 
 @pytest.fixture(params=["whole groups", "cut groups"])

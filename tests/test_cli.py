@@ -74,6 +74,13 @@ def test_from_a_folder_of_statements_to_a_labelled_report(run, warehouse, tmp_pa
     ]
 
 
+def test_receipts_and_suggested_labels(run, warehouse):
+    run("load-receipts", "--merge")
+    assert rows(warehouse.read("product_mapping"), "product_name") == [("Исправлено",), ("Молоко",), ("Хлеб",)]
+    assert "Хлеб" in run("suggest-labels", "product_mapping")
+    assert "NO-RECEIPT" in run("show", "quarantine/incomplete_orders")
+
+
 def test_streams_and_rejects(run, warehouse):
     run("stream", "statements")
     assert rows(statement_log_table(warehouse).read(), "load_status") == [("loaded",), ("rejected",)]

@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from datetime import date
 
+from ledgerloom.catalog import plain_sql
 from ledgerloom.grocery import habits, identity, prices, queries, spending
 from tests.helpers import assert_same_rows, rows, run_sql, table
 
@@ -65,12 +66,8 @@ def test_products_are_linked_by_names_and_real_articles_only(spark):
 
 
 def test_suggestions_beat_the_best_sellers_on_held_out_orders(spark, large_data):
-    purchases = """
-        SELECT account_id, product_id, order_date = max(order_date) OVER (PARTITION BY account_id)
-        FROM receipt_lines WHERE product_id IS NOT NULL AND order_date IS NOT NULL
-    """
     history, held_out = defaultdict(set), defaultdict(set)
-    for account, product, is_latest in rows(run_sql(large_data, purchases)):
+    for account, product, is_latest in rows(run_sql(large_data, plain_sql("held_out_purchases"))):
         (held_out if is_latest else history)[account].add(product)
     best_sellers = {
         product for product, _ in Counter(product for own in history.values() for product in own).most_common(10)

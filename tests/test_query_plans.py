@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.bank.reports import bank_outcome
 from ledgerloom.bank.rules import BankRules
 from ledgerloom.catalog import named_queries
-from ledgerloom.operators.rows import join_on_keys
+from ledgerloom.operators.rows import broadcast_if_small, join_on_keys
 from tests.helpers import settings, table
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -69,6 +69,12 @@ def test_filters_and_column_lists_reach_the_files(plan):
     assert "note" not in plan("cash_balances")
 
 
+def test_a_side_is_broadcast_only_while_it_measures_small(spark):
+    left, right = spark.range(10), spark.range(1000)
+    assert "BroadcastHashJoin" in plan_of(left.join(broadcast_if_small(right), "id"))
+    assert "SortMergeJoin" in plan_of(left.join(broadcast_if_small(right, max_bytes=1000), "id"))
+
+
 def test_a_page_is_parsed_once(plan):
     assert plan("receipt_lines_extract").count("ArrowEvalPython") == 1
 

@@ -8,15 +8,18 @@ from datetime import date, datetime
 from decimal import Decimal
 from html.parser import HTMLParser
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerloom.catalog import plain_sql
 from ledgerloom.plans import queries as jobs
+from ledgerloom.schemas import BOND_PAYMENTS
 from ledgerloom.sources import queries as sources
 from ledgerloom.sources.shop_pages import GENITIVE_MONTHS
 from ledgerloom.sources.statements import HEADINGS
 from ledgerloom.streaming import queries as streams
-from tests.helpers import assert_same_rows, rows, run_sql
+from tests.helpers import arrow_table, assert_same_rows, rows, run_sql
 
 
 def read(folder, name):
@@ -254,27 +257,6 @@ def test_receipt_loads(spark, large_data, blank_ids, receipts, stored_lines):
     assert_same_rows(jobs.receipt_order_replace(spark, large_data), untouched + landed_lines)
 
 
-REJECTED_JSON = """
-    WITH exports AS (
-        SELECT DISTINCT ON (account_id) export_id, try_cast(body AS JSON) -> 'transactions' AS trades
-        FROM trade_exports ORDER BY account_id, fetched_at DESC, export_id DESC
-    ), ids AS (
-        SELECT
-            export_id,
-            CASE json_type(trades) WHEN 'ARRAY' THEN trades -> '$[*]' WHEN 'OBJECT' THEN trades -> '$.*' END AS items
-        FROM exports
-    ), responses AS (
-        SELECT DISTINCT ON (kind, request_key, range_start) response_id, kind, try_cast(body AS JSON) AS response
-        FROM broker_responses ORDER BY kind, request_key, range_start, fetched_at DESC, response_id DESC
-    )
-    SELECT 'trade_exports', export_id FROM ids
-    WHERE items IS NULL OR list_unique([try_cast(item ->> 'id' AS BIGINT) FOR item IN items]) < len(items)
-    UNION ALL
-    SELECT 'broker_responses', response_id FROM responses
-    WHERE json_type(response, if(kind = 'search', 'instruments', 'candles')) IS DISTINCT FROM 'ARRAY'
-"""
-
-
 def test_rejected_documents(spark, large_data, operations_by_file, shop, receipts):
     bond_pages = newest(read(large_data, "bond_pages"), "bond").values()
     expected = [
@@ -285,8 +267,34 @@ def test_rejected_documents(spark, large_data, operations_by_file, shop, receipt
             for (account, key), lines in receipts.items()
             if lines is None
         ),
-        *rows(run_sql(large_data, REJECTED_JSON)),
+        *rows(run_sql(large_data, plain_sql("rejected_json_documents"))),
     ]
     rejects = jobs.document_rejects(spark, large_data)
     assert len({source for source, _ in expected}) == 5
     assert_same_rows(rejects.where("reason != ''").drop("reason"), expected)
+
+
+def test_a_full_refresh_feeds_each_job_what_the_ones_before_it_loaded(spark, medium_data, tmp_path):
+    def store(name, content):
+        pq.write_table(content, tmp_path / f"{name}.parquet")
+        return content
+
+    store("broker_responses", pq.read_table(f"{medium_data}/broker_responses.parquet"))
+    trades = store("trades", run_sql(medium_data, plain_sql("trade_export_sync")))
+    prices = store("prices", run_sql(tmp_path, plain_sql("price_history_sync")))
+    pages = newest(read(medium_data, "bond_pages"), "bond")
+    bonds = rows(run_sql(tmp_path, plain_sql("bond_tickers")))
+    schedules = [row for bond in bonds for row in or_none(schedule_rows, pages.get(bond)) or []]
+    payments = store(
+        "bond_payments", arrow_table("bond_payments", [dict(zip(BOND_PAYMENTS, row)) for row in schedules])
+    )
+    controls = {
+        "trades": trades["quantity"],
+        "prices": prices["c"],
+        "bond_payments": payments["payment"],
+        "portfolio_performance": run_sql(tmp_path, plain_sql("portfolio_performance"))["current_value"],
+    }
+    assert_same_rows(
+        [row for row in rows(jobs.full_refresh(spark, medium_data)) if row[0] in controls],
+        [(name, len(column), pc.sum(column).as_py()) for name, column in controls.items()],
+    )

@@ -4,7 +4,7 @@ from datetime import date
 
 from ledgerloom.schemas import BANK_OPERATIONS, TRADES
 from ledgerloom.sources import bond_pages, broker, shop_pages, statements, trade_exports
-from ledgerloom.sources.landing import accepted
+from ledgerloom.sources.landing import accepted, in_slices
 from ledgerloom.storage import read_tables
 from tests import documents as made
 from tests.helpers import assert_same_rows, records, rows, table
@@ -14,17 +14,15 @@ def parsed_statements(spark, *files):
     return statements.parse_statements(table(spark, "bank_statements", files, file_name="statement.csv"))
 
 
+def loaded_operations(spark, *files):
+    return statements.statement_operations(parsed_statements(spark, *files))
+
+
 def as_field(column, value):
-    if value is None:
-        return ""
+    if value is None or isinstance(value, str):
+        return value or ""
     formats = {"operation_time": "%d.%m.%Y %H:%M:%S", "payment_date": "%d.%m.%Y"}
-    return (
-        value
-        if isinstance(value, str)
-        else format(value, formats[column])
-        if column in formats
-        else str(value).replace(".", ",")
-    )
+    return format(value, formats[column]) if column in formats else str(value).replace(".", ",")
 
 
 def test_operations_survive_a_trip_through_statements_of_any_layout(spark, small_data):
@@ -45,9 +43,7 @@ def test_operations_survive_a_trip_through_statements_of_any_layout(spark, small
         )
         for number, account in enumerate({row["account_id"] for row in stored})
     ]
-    assert_same_rows(
-        statements.statement_operations(parsed_statements(spark, *files)).select(*BANK_OPERATIONS), operations
-    )
+    assert_same_rows(loaded_operations(spark, *files).select(*BANK_OPERATIONS), operations)
 
 
 def test_unreadable_statement_values_become_null_and_text_is_kept_as_it_is(spark):
@@ -59,9 +55,7 @@ def test_unreadable_statement_values_become_null_and_text_is_kept_as_it_is(spark
         "mcc": "54,1",
         "description": ' "Дом";\r\n\\ ',
     }
-    operations = statements.statement_operations(
-        parsed_statements(spark, made.statement(record, record, columns=record))
-    )
+    operations = loaded_operations(spark, made.statement(record, record, columns=record))
     assert_same_rows(
         operations.select(*record, "category", "card"),
         [(None, None, None, 2.5, None, record["description"], "-", None)] * 2,
@@ -87,10 +81,18 @@ def test_a_damaged_statement_is_rejected_whole(spark):
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     description = 'я";\n' * 200_000
-    operations = statements.statement_operations(parsed_statements(spark, made.statement({"description": description})))
+    operations = loaded_operations(spark, made.statement({"description": description}))
     assert rows(operations, "description") == [(description,)]
 
 
+def test_a_long_document_is_shared_among_tasks_without_losing_a_record(spark):
+    files = [made.statement(*({"mcc": number} for number in range(count))) for count in (0, 10, 95)]
+    parsed = parsed_statements(spark, *files, {"body": b'"'})
+    sliced = in_slices(parsed, "records", size=10)
+    assert sliced.count() == 1 + 1 + 10 + 1
+    assert_same_rows(statements.statement_operations(sliced), statements.statement_operations(parsed))
+
+
 def test_statements_are_read_from_a_folder(spark, tmp_path):
     (tmp_path / "account_id=7").mkdir()
     (tmp_path / "account_id=7" / "a.csv").write_bytes(made.statement({"mcc": "1"})["body"])
@@ -104,7 +106,7 @@ def test_statements_are_read_from_a_folder(spark, tmp_path):
 def test_overlapping_files_keep_the_most_copies_that_one_file_has(spark):
     coffee, bus = {"description": "кофе"}, {"description": "автобус"}
     files = [made.statement(coffee, coffee, bus), made.statement(coffee, bus), made.statement(bus, account_id=2)]
-    merged = statements.merge_overlaps(statements.statement_operations(parsed_statements(spark, *files)))
+    merged = statements.merge_overlaps(loaded_operations(spark, *files))
     assert_same_rows(
         merged.select("account_id", "description", "copies_seen", "copies_kept"),
         [(1, "кофе", 3, 2), (1, "автобус", 2, 1), (2, "автобус", 1, 1)],

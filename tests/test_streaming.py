@@ -45,37 +45,19 @@ def crash_and_resume(start, table_name):
     start().awaitTermination()
 
 
-# Per job: its inputs, its other arguments, how its result is read, and the table that it writes last.
+# Per job: its inputs, its other arguments, and the table that holds its result.
 JOBS = {
-    "stream_daily_spending": (
-        operations.keep_daily_spending,
-        ["bank_operations"],
-        [DEFAULT_RULES],
-        operations.daily_spending_table,
-        "daily_spending",
-    ),
-    "stream_operation_dedup": (
-        operations.keep_distinct_operations,
-        ["bank_operations"],
-        [],
-        operations.distinct_operations_table,
-        "distinct_operations",
-    ),
-    "stream_new_merchants": (
-        operations.keep_new_merchants, ["bank_operations"], [], operations.new_merchants_table, "bank_mapping"
-    ),
-    "stream_weekly_candles": (
-        market.keep_weekly_candles, ["prices"], [], market.weekly_candles_table, "weekly_candles"
-    ),
-    "stream_holdings_value": (
-        market.keep_holdings, ["trades", "prices"], [date(2024, 12, 31)], market.holdings_table, "holdings"
-    ),
+    "stream_daily_spending": (operations.keep_daily_spending, ["bank_operations"], [DEFAULT_RULES], "daily_spending"),
+    "stream_operation_dedup": (operations.keep_distinct_operations, ["bank_operations"], [], "distinct_operations"),
+    "stream_new_merchants": (operations.keep_new_merchants, ["bank_operations"], [], "new_merchants"),
+    "stream_weekly_candles": (market.keep_weekly_candles, ["prices"], [], "weekly_candles"),
+    "stream_holdings_value": (market.keep_holdings, ["trades", "prices"], [date(2024, 12, 31)], "holdings"),
 }
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_order_batches_and_a_crash_do_not_change_the_result(spark, medium_data, landing, name):
-    job, inputs, arguments, result_table, written_last = JOBS[name]
+    job, inputs, arguments, result_table = JOBS[name]
     warehouse, random = Warehouse(spark, medium_data).branch(), np.random.default_rng(2)
     sources = {source: pq.read_table(f"{medium_data}/{source}.parquet") for source in inputs}
     thirds = {source: np.array_split(random.permutation(len(content)), 3) for source, content in sources.items()}
@@ -91,13 +73,26 @@ def test_order_batches_and_a_crash_do_not_change_the_result(spark, medium_data,
     start().awaitTermination()
     deliver(1)
     deliver(2)
-    crash_and_resume(start, written_last)
-    assert_same_rows(result_table(warehouse).read(), run_sql(medium_data, plain_sql(name)))
-    if name == "stream_new_merchants":
+    extends_dictionary = job is operations.keep_new_merchants
+    crash_and_resume(start, "bank_mapping" if extends_dictionary else result_table)
+    assert_same_rows(warehouse.read(result_table), run_sql(medium_data, plain_sql(name)))
+    if extends_dictionary:
         assert_same_rows(warehouse.read("bank_mapping"), run_sql(medium_data, plain_sql("bank_mapping_sync")))
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
 
 
+def test_a_running_job_picks_up_a_late_correction(warehouse, landing):
+    landing.land("prices", [{"ticker": "A", "candle_time": "2024-03-04 07:00", "h": 99, "v": 5}])
+    query = market.keep_weekly_candles(landing.stream("prices"), warehouse, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        landing.land("prices", [{"ticker": "A", "candle_time": "2024-03-04 08:00", "h": 9}])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(warehouse.read("weekly_candles").select("h", "v", "day_count"), [(9, None, 1)])
+
+
 def test_a_late_failure_joins_two_bursts(warehouse, landing):
     def deliver(*times):
         landing.land(
@@ -116,7 +111,7 @@ def test_a_late_failure_joins_two_bursts(warehouse, landing):
     assert_same_rows(bursts(), [("2024-03-01 23:35:00", "2024-03-01 23:55:00", 3)])
 
     deliver("2 00:05", "1 23:45", "1 23:36", "3 09:55")
-    crash_and_resume(start, "failure_runs")
+    crash_and_resume(start, "failed_attempts")
     assert_same_rows(
         bursts(), [("2024-03-01 23:35:00", "2024-03-02 00:16:00", 7), ("2024-03-03 09:55:00", "2024-03-03 10:06:00", 3)]
     )
