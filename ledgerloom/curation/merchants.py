@@ -37,37 +37,31 @@ TYPED_WORD_LENGTH = (6, 40)
 TYPO_DOMINANCE = 10
 
 _MIN_ABBREVIATION = 3
-_BRANCH_NUMBER = rf"(?:(?:{'|'.join(BRANCH_WORDS)})\.? ?)?[№#]? ?(?<![\p{{L}}\d])\d+(?![\p{{L}}\d])"
-_NOT_IN_WORD = r"(?<![\p{L}\d])"
+_WORD_START, _WORD_END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
+_NOISE = rf"{_WORD_START}(?:(?:{'|'.join(LEGAL_FORMS)}){_WORD_END}|[dl]['’])"
+
+# A number that opens a description is part of the name, as in "5 элемент", and not a branch.
+_BRANCH = rf"(?<=.){_WORD_START}(?:(?:{'|'.join(BRANCH_WORDS)})\.? ?)?[№#]? ?{_WORD_START}\d+{_WORD_END}"
 
 
 def _latin_words(text: Column) -> Column:
     """The words of a plain-form text in Latin letters, without legal forms or elided articles such as d'."""
-    noise = rf"{_NOT_IN_WORD}(?:(?:{'|'.join(LEGAL_FORMS)})(?![\p{{L}}\d])|[dl]['’])"
-    letters = F.translate(F.regexp_replace(text, noise, " "), CYRILLIC_LETTERS + "'’", LATIN_LETTERS)
+    letters = F.translate(F.regexp_replace(text, _NOISE, " "), CYRILLIC_LETTERS + "'’", LATIN_LETTERS)
     latin = reduce(lambda spelt, pair: F.replace(spelt, *map(F.lit, pair)), LATIN_DIGRAPHS.items(), letters)
     return null_if_empty(F.trim(F.regexp_replace(latin, r"[^\p{L}\d]+", " ")))
 
 
 def _named_entries(operations: DataFrame, mapping: DataFrame) -> DataFrame:
     """Every merchant of either table with its use, its labels, its `name` and the name's part before a branch."""
-    used = (
-        operations.where(F.col("description").isNotNull()).groupBy(*MERCHANT).agg(F.count("*").alias("operation_count"))
-    )
-    entries = (
-        used.join(mapping, MERCHANT, "full")
-        .fillna({"operation_count": 0})
-        .withColumn("plain", plain_form("description"))
-    )
-    # A number that opens a description is part of the name, as in "5 элемент".
-    branch = rf"(?<=.){_NOT_IN_WORD}{_BRANCH_NUMBER}"
-    return entries.select(
+    used = operations.dropna(subset=MERCHANT).groupBy(*MERCHANT).agg(F.count("*").alias("operation_count"))
+    entries = used.join(mapping, MERCHANT, "full").fillna({"operation_count": 0})
+    return entries.withColumn("plain", plain_form("description")).select(
         *MERCHANT,
         *LABELS,
         "approved",
         "operation_count",
-        F.coalesce(_latin_words(F.regexp_replace("plain", branch, " ")), "plain").alias("name"),
-        _latin_words(F.split("plain", branch, 2)[0]).alias("before_branch"),
+        F.coalesce(_latin_words(F.regexp_replace("plain", _BRANCH, " ")), "plain").alias("name"),
+        _latin_words(F.split("plain", _BRANCH, 2)[0]).alias("before_branch"),
         F.col("plain").rlike(rf"\p{{L}}{{{_MIN_ABBREVIATION}}}\.").alias("is_abbreviated"),
     )
 

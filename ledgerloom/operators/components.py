@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.rows import join_on_keys
-from ledgerloom.session import checkpointed
+from ledgerloom.session import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,17 +17,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has the columns `a` and `b`. A node that is only linked to itself has no row.
 
-    Each pass merges every node into the neighbour with the least hash, which removes a constant
-    share of the nodes whatever the graph's shape. So the number of passes grows with the logarithm of
-    a chain's length, each pass is cheaper than the last, and no node's neighbours are ever gathered.
+    Each pass merges every node into the one with the least hash that it can reach within one batch of
+    edges. That removes a constant share of the nodes whatever the graph's shape. So the number of
+    passes grows with the logarithm of a chain's length, each pass is cheaper than the last, and no
+    node's neighbours are ever gathered.
     """
     merges = []
     graph = _simplified(edges)
     while not graph.isEmpty():
-        merges.append(checkpointed(_least_neighbours(graph, seed=len(merges))))
+        merges.append(staged(_merge_targets(graph, seed=len(merges))))
         graph = _simplified(_merged(_merged(graph, merges[-1], "a"), merges[-1], "b"))
 
-    roots = merges.pop() if merges else _least_neighbours(graph, seed=0)
+    roots = merges.pop() if merges else graph.toDF("node", "into")
     for merge in reversed(merges):
         roots = _merged(merge, roots, "into")
     components = roots.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
@@ -32,20 +36,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return checkpointed(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return staged(edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct())
+
+
+def _batch_roots(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Union-find over one batch of edges, in which the node with the least hash becomes the root."""
+    parents: dict[tuple, tuple] = {}
+
+    def root(node: tuple) -> tuple:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parent
+        return node
+
+    for a_hash, a, b_hash, b in zip(*edges.to_pydict().values()):
+        lesser, greater = sorted([root((a_hash, a)), root((b_hash, b))])
+        parents[greater] = lesser
+    columns = {"node": [node[1] for node in parents], "into": [root(node)[1] for node in parents]}
+    return pa.record_batch({name: pa.array(nodes, edges["a"].type) for name, nodes in columns.items()})
+
+
+def _merge_targets(graph: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one it merges `into`."""
 
+    def batch_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_batch_roots, batches)
 
-def _least_neighbours(graph: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one it merges `into`: itself or a neighbour."""
-    a_is_less = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
-    offers = graph.select(
-        F.explode(F.array("a", "b")).alias("node"), F.when(a_is_less, F.col("a")).otherwise(F.col("b")).alias("into")
-    )
+    hashed = graph.select(F.xxhash64("a", F.lit(seed)), "a", F.xxhash64("b", F.lit(seed)), "b")
+    offers = hashed.mapInArrow(batch_roots, graph.toDF("node", "into").schema)
     return offers.groupBy("node").agg(F.min_by("into", F.xxhash64("into", F.lit(seed))).alias("into"))
 
 
 def _merged(df: DataFrame, merge: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in `column` by those they merge into."""
-    renamed = merge.select(F.col("node").alias(column), F.col("into").alias("_into"))
-    return join_on_keys(df, renamed, [column], "left").withColumn(column, F.coalesce("_into", column)).drop("_into")
+    joined = join_on_keys(df, merge.toDF(column, "_into"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_into", column)).drop("_into")

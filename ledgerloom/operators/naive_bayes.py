@@ -50,8 +50,7 @@ def classify(train: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFr
     predictions = ranked.select(*key, best["label"].alias("prediction"), (1 / odds).alias("confidence"))
 
     most_common = labels.agg(F.max(F.struct("examples", "label"))["label"]).scalar()
-    predicted = entries.join(predictions, list(key), "left").withColumn(
-        "prediction", F.coalesce("prediction", most_common)
-    )
+    predicted = entries.join(predictions, list(key), "left")
+    predicted = predicted.withColumn("prediction", F.coalesce("prediction", most_common))
     confidence = F.when(F.col("prediction").isNotNull(), F.coalesce("confidence", F.lit(0.0)))
     return predicted.withColumn("confidence", confidence)

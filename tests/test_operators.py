@@ -115,7 +115,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     star = [(leaf, 50) for leaf in range(10, 90)]
     edges = spark.createDataFrame([*chain, *star, *star, (1, 2), (2, 1), (7, 7)], "a long, b long")
     expected = [(node, 100, 201) for node in range(100, 301)] + [(node, 10, 80) for node in range(10, 90)]
-    assert_same_rows(connected_components(edges), [*expected, (1, 1, 2), (2, 1, 2)])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        assert_same_rows(connected_components(edges), [*expected, (1, 1, 2), (2, 1, 2)])
     assert connected_components(edges.where("a = b")).isEmpty()
 
 
