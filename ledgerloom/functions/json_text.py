@@ -1,7 +1,7 @@
 """Strict reading of JSON documents whose records may hold values of any type.
 
-A record is read as a struct with one variant per member. A variant takes any value, so one odd
-member cannot spoil a document, and it keeps the number 0 apart from the string "0".
+Members are read as text or as variants. Both take any value, so one odd member cannot spoil a
+document. Variants are slower, but keep the number 0 apart from the string "0".
 """
 
 from __future__ import annotations
@@ -30,13 +30,15 @@ def _member(body: Column, name: str, kind: str) -> Column:
     return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), checked)[0]
 
 
-def json_records(body: Column, name: str, members: Sequence[str], allow_object: bool = False) -> Column:
+def json_records(
+    body: Column, name: str, members: Sequence[str], member_type: str = "string", allow_object: bool = False
+) -> Column:
     """The records in the array `name` of a JSON object; null if `body` is anything else.
 
     With `allow_object`, the records may also be the values of an object. An element that is not a
     record has no members; only a document with such elements is parsed a second, slower way.
     """
-    record = f"struct<{','.join(f'`{member}`:variant' for member in members)}>"
+    record = f"struct<{','.join(f'`{member}`:{member_type}' for member in members)}>"
 
     def elements(kind: str) -> Column:
         listed = _member(body, name, f"array<{kind}>")
@@ -45,8 +47,11 @@ def json_records(body: Column, name: str, members: Sequence[str], allow_object:
     return F.coalesce(elements(record), elements("variant").try_cast(f"array<{record}>"))
 
 
-def filled_text(member: Column) -> Column:
-    """A member as text; null if it is absent, `null`, `""`, `false` or the bare number 0."""
-    text = member.try_cast("string")
-    may_be_blank = text.isin("false", "0", "0.0", "-0.0")
-    return F.when((text != "") & (~may_be_blank | (F.schema_of_variant(member) == "STRING")), text)
+def filled_texts(members: Column) -> Column:
+    """An array of variants as texts; null for one that is absent, `null`, `""`, `false` or the bare number 0."""
+
+    def unless_blank(member: Column, text: Column) -> Column:
+        may_be_blank = text.isin("false", "0", "0.0", "-0.0")
+        return F.when((text != "") & (~may_be_blank | (F.schema_of_variant(member) == "STRING")), text)
+
+    return F.zip_with(members, members.try_cast("array<string>"), unless_blank)

@@ -5,31 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import SPACE, without_spaces
+from ledgerloom.functions.text import without_spaces
 from ledgerloom.schemas import AMOUNT
 
+_BLANKS = r"[\s\xA0]*"
 _DECIMAL = r"[+-]?(?:\d+(?:[.,]\d*)?|[.,]\d+)"
 
 
-def _matched_amount(text: Column, pattern: str) -> Column:
-    number = F.replace(F.regexp_extract(text, pattern, 1), F.lit(","), F.lit("."))
-    return F.nullif(number, F.lit("")).try_cast(AMOUNT)
-
-
 def local_decimal(text: Column) -> Column:
     """A field that is one number with a decimal comma or point, such as `-250,50`."""
-    return _matched_amount(text, rf"^{SPACE}*({_DECIMAL}){SPACE}*\z")
+    with_point = F.translate(text, ",\N{NO-BREAK SPACE}", ". ")
+    return F.when(text.rlike(rf"^{_BLANKS}{_DECIMAL}{_BLANKS}\z"), with_point).try_cast(AMOUNT)
 
 
 def leading_decimal(text: Column) -> Column:
     """The number that opens a printed cell: `1 234,50 руб.` is 1234.5."""
-    return _matched_amount(without_spaces(text), f"^({_DECIMAL})")
+    number = F.get(F.regexp_extract_all(without_spaces(text), F.lit(f"^{_DECIMAL}"), 0), 0)
+    return F.translate(number, ",", ".").try_cast(AMOUNT)
 
 
 def whole_number(text: Column, kind: str = "bigint", separators: str = ".") -> Column:
     """A field that is one whole number. A fraction of zeros after one of `separators` is allowed."""
-    number = F.regexp_extract(text, rf"^{SPACE}*([+-]?\d+)(?:[{separators}]0*)?{SPACE}*\z", 1)
-    return F.nullif(number, F.lit("")).try_cast(kind)
+    pattern = rf"^{_BLANKS}([+-]?\d+)(?:[{separators}]0*)?{_BLANKS}\z"
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0).try_cast(kind)
 
 
 def millionths(amount: Column) -> Column:

@@ -106,6 +106,19 @@ class Converter:
         days = each_day(spanning(self._end_of_day_history, F.col("_history.first_day"), F.lit(through)))
         return days.select("_history.pair", "value_date", _rate_on(F.col("value_date")).alias("factor"))
 
+    def timed_factors(self, through: date) -> DataFrame:
+        """The factors that `at_time` chooses from: each day's quotes, and an `opening` one from the day before."""
+        days = each_day(spanning(self._midnight_history, F.col("_history.first_day"), F.lit(through)))
+        openings = days.withColumn("factor", _rate_on(F.date_sub("value_date", 1))).selectExpr(
+            "_history.pair",
+            "value_date",
+            "cast(value_date as timestamp_ntz) as valid_from",
+            "true as opening",
+            "factor",
+        )
+        quotes = self._intraday_quotes.select("_quote.*")
+        return openings.union(quotes.selectExpr("_pair", "date(_quoted_at)", "_quoted_at", "false", "_rate"))
+
     @cached_property
     def _quotes(self) -> DataFrame:
         """Every quote in both directions, with the `_rate` to multiply by."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.market.worklists import bond_tickers, ticker_start_dates
 from ledgerloom.plans.dictionaries import extend_bank_mapping, extend_product_mapping
-from ledgerloom.plans.quarantine import gap_report, quarantine
+from ledgerloom.plans.quarantine import quarantine, report_gaps
 from ledgerloom.schemas import ORDER
 from ledgerloom.session import checkpointed, spread
 from ledgerloom.sources import bond_pages, broker, shop_pages, statements, trade_exports
@@ -54,7 +54,7 @@ def fetched_candles(warehouse: Warehouse, today: date) -> DataFrame:
     parsed = checkpointed(broker.parse_responses(warehouse.read("broker_responses")))
     quarantine(warehouse, "broker_responses", parsed)
     instruments = checkpointed(broker.instrument_lookup(ticker_start_dates(warehouse.read("trades")), parsed))
-    gap_report(warehouse, "tickers_without_instrument").replace(instruments.where(F.col("figi").isNull()))
+    report_gaps(warehouse, "tickers_without_instrument", instruments.where(F.col("figi").isNull()))
     return broker.fetched_prices(instruments, parsed, today)
 
 
@@ -68,7 +68,7 @@ def load_bond_schedules(warehouse: Warehouse) -> None:
     bonds, pages = bond_tickers(warehouse.read("trades")), warehouse.read("bond_pages")
     parsed = checkpointed(bond_pages.parse_bond_pages(pages, bonds))
     quarantine(warehouse, "bond_pages", parsed)
-    gap_report(warehouse, "bonds_without_page").replace(bonds.join(parsed, "bond", "left_anti"))
+    report_gaps(warehouse, "bonds_without_page", bonds.join(parsed, "bond", "left_anti"))
     warehouse.table("bond_payments").replace(bond_pages.bond_schedules(parsed))
 
 
@@ -93,7 +93,7 @@ def landed_orders(warehouse: Warehouse, year: int, stored_lines: DataFrame | Non
     quarantine(warehouse, "shop_pages", receipt_pages)
 
     assembled = shop_pages.with_receipts(linked, shop_pages.receipts(receipt_pages))
-    gap_report(warehouse, "incomplete_orders").replace(assembled.where(F.col("reason").isNotNull()))
+    report_gaps(warehouse, "incomplete_orders", assembled.where(F.col("reason").isNotNull()))
     return assembled
 
 

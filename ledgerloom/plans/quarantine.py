@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from ledgerloom.sources.statements import parse_statements
 from ledgerloom.sources.trade_exports import parse_exports
 from ledgerloom.storage import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Work that a load could not do because a document it needs is missing or unusable.
 GAP_REPORTS: dict[str, Schema] = {
     "tickers_without_instrument": {"ticker": "string"},
@@ -30,13 +33,20 @@ def quarantine_table(warehouse: Warehouse, source_table: str) -> Table:
     return warehouse.table(f"quarantine/{source_table}", QUARANTINE)
 
 
-def gap_report(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.table(f"quarantine/{name}", GAP_REPORTS[name])
+def _replace_and_log(table: Table, rows: DataFrame) -> None:
+    table.replace(rows)
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%d entries in %s", table.read().count(), table.log.path)
 
 
 def quarantine(warehouse: Warehouse, source_table: str, parsed: DataFrame) -> None:
     """Replace a source's quarantine by the rejected documents among `parsed`."""
-    quarantine_table(warehouse, source_table).replace(rejects(parsed, source_table).hint("rebalance"))
+    _replace_and_log(quarantine_table(warehouse, source_table), rejects(parsed, source_table).hint("rebalance"))
+
+
+def report_gaps(warehouse: Warehouse, name: str, gaps: DataFrame) -> None:
+    """Replace one of the `GAP_REPORTS`."""
+    _replace_and_log(warehouse.table(f"quarantine/{name}", GAP_REPORTS[name]), gaps)
 
 
 def quarantined_documents(warehouse: Warehouse, sources: Sequence[str] = tuple(LANDING_TABLES)) -> DataFrame:

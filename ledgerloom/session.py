@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import atexit
-import re
 import shutil
 import tempfile
 import threading
@@ -54,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="ledgerloom-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

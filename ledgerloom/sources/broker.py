@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import iso_instant, utc_day
@@ -37,25 +37,20 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def instrument_lookup(tickers: DataFrame, parsed: DataFrame) -> DataFrame:
     """Add to `tickers` the `figi` of the first instrument that the search for each found; null if none."""
-    first_figi = F.get("instruments", 0)["figi"].try_cast("string")
-    searches = parsed.where(F.col("kind") == SEARCH).withColumn("figi", first_figi)
+    searches = parsed.where(F.col("kind") == SEARCH).withColumn("figi", F.get("instruments", 0)["figi"])
     found = newest(searches, ["request_key"], "response_id").select(F.col("request_key").alias("ticker"), "figi")
     return tickers.join(found, "ticker", "left")
 
 
 def response_candles(parsed: DataFrame) -> DataFrame:
     """One typed row per candle, with its instrument's `figi`. An absent or unreadable member is null."""
-
-    def text(member: str) -> Column:
-        return F.col("candle")[member].try_cast("string")
-
-    candles = parsed.select(F.col("request_key").alias("figi"), F.explode("candles").alias("candle"))
-    return with_computed(candles, candle_time=iso_instant(text("time"))).select(
+    candles = parsed.select(F.col("request_key").alias("figi"), F.inline("candles"))
+    return with_computed(candles, candle_time=iso_instant(F.col("time"))).select(
         "figi",
-        *(text(name).try_cast(AMOUNT).alias(name) for name in PRICE_MEMBERS),
-        whole_number(text("v")).alias("v"),
+        *(F.col(name).try_cast(AMOUNT).alias(name) for name in PRICE_MEMBERS),
+        whole_number(F.col("v")).alias("v"),
         "candle_time",
-        text("interval").alias("candle_interval"),
+        F.col("interval").alias("candle_interval"),
     )
 
 

@@ -12,7 +12,7 @@ from ledgerloom.functions.numbers import local_decimal, whole_number
 from ledgerloom.functions.text import null_if_empty
 from ledgerloom.operators.rows import with_computed
 from ledgerloom.schemas import AMOUNT, BANK_OPERATIONS
-from ledgerloom.sources.landing import accepted, with_reason
+from ledgerloom.sources.landing import accepted, with_fields, with_reason
 
 STATEMENT_SUFFIX = ".csv"
 
@@ -86,13 +86,13 @@ def statement_records(parsed: DataFrame) -> DataFrame:
     """One row of text fields per record of the accepted files, under our column names; null for an absent column."""
     headings = F.transform("header", csv_text.unquoted)
 
-    def position(heading: Column) -> Column:
+    def position_of(heading: Column) -> Column:
         return F.array_position(headings, heading).cast("int") - 1
 
-    files = accepted(parsed).withColumn("positions", F.transform(F.lit(list(HEADINGS.values())), position))
+    files = accepted(parsed).withColumn("positions", F.transform(F.lit(list(HEADINGS.values())), position_of))
     records = files.selectExpr("file_id", "account_id", "positions", "explode(records) as fields")
-    fields = (csv_text.unquoted(F.expr(f"get(fields, positions[{index}])")) for index in range(len(HEADINGS)))
-    return with_computed(records, **dict(zip(HEADINGS, fields))).drop("positions", "fields")
+    values = F.transform("positions", lambda position: csv_text.unquoted(F.get("fields", position)))
+    return with_fields(records, list(HEADINGS), values).drop("positions", "fields")
 
 
 def normalize_operations(records: DataFrame) -> DataFrame:

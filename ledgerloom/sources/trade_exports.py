@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import NO_TEXT
 from ledgerloom.functions.dates import iso_time
-from ledgerloom.functions.json_text import filled_text, json_records
+from ledgerloom.functions.json_text import filled_texts, json_records
 from ledgerloom.functions.numbers import whole_number
 from ledgerloom.functions.text import null_if_empty
 from ledgerloom.operators.rows import with_computed
 from ledgerloom.schemas import AMOUNT, TRADES
-from ledgerloom.sources.landing import accepted, newest_documents, with_reason
+from ledgerloom.sources.landing import accepted, newest_documents, with_fields, with_reason
 
 # The member from which each column of a trade is read.
 MEMBERS = {name: name for name in TRADES if name != "account_id"} | {"trade_date": "date", "trade_type": "type"}
@@ -28,7 +28,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     The key is checked inside the row, since an export holds all trades of its account. A rejected
     export is never replaced by an older one.
     """
-    transactions = json_records(F.col("body"), "transactions", list(MEMBERS.values()), allow_object=True)
+    transactions = json_records(F.col("body"), "transactions", list(MEMBERS.values()), "variant", allow_object=True)
     parsed = with_computed(newest_documents(exports, ["account_id"], "export_id"), transactions=transactions)
     parsed = with_computed(parsed, ids=F.transform("transactions.id", _trade_id))
     reason = (
@@ -48,8 +48,8 @@ def rejected_ids(parsed: DataFrame) -> DataFrame:
 def export_records(parsed: DataFrame) -> DataFrame:
     """One row of text members per trade of the accepted exports. A member that is not filled in is null."""
     trades = accepted(parsed).select("account_id", F.explode("transactions").alias("trade"))
-    texts = [filled_text(F.col(f"trade.{member}")).alias(name) for name, member in MEMBERS.items() if name != "id"]
-    return trades.select(_trade_id(F.col("trade.id")).alias("id"), "account_id", *texts)
+    texts = filled_texts(F.expr("array(trade.*)"))
+    return with_fields(trades, list(MEMBERS), texts).withColumn("id", _trade_id(F.col("trade.id"))).selectExpr(*TRADES)
 
 
 def _without_exchange(ticker: str) -> Column:

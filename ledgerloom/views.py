@@ -25,24 +25,42 @@ CONVERT_ON = """
     )
 """
 
+# Converts at the rate in force at a UTC wall-clock time through today.
+CONVERT_AT = """
+    CREATE OR REPLACE TEMPORARY FUNCTION convert_at(source STRING, target STRING, at_time TIMESTAMP_NTZ, amount DOUBLE)
+    RETURNS DOUBLE
+    RETURN amount * if(
+        source = target,
+        1,
+        (
+            SELECT max_by(factor, struct(valid_from, NOT opening))
+            FROM fx_timed_factors
+            WHERE pair = concat(source, '/', target) AND value_date = date(at_time) AND valid_from <= at_time
+        )
+    )
+"""
+
 
 def register_views(warehouse: Warehouse, today: date, rules: BankRules = DEFAULT_RULES) -> list[str]:
-    """Register `convert_on` and the views, and return the views' names.
+    """Register `convert_on`, `convert_at` and the views, and return the views' names.
 
     They show the tables as they are now. A table that was never loaded is empty.
     """
     tables = {name: warehouse.table(name).read() for name in STORED_TABLES}
+    converter = Converter.from_prices(tables["prices"])
     views = tables | {
         "bank_outcome": bank_outcome(tables["bank_operations"], tables["bank_mapping"], rules),
         "bank_income": bank_income(tables["bank_operations"], tables["bank_mapping"], rules),
         "cash_balances": cash_balances(tables["trades"]),
         "fx_rates": fx_rates(tables["prices"]),
-        "fx_factors": Converter.from_prices(tables["prices"]).daily_factors(today),
+        "fx_factors": converter.daily_factors(today),
+        "fx_timed_factors": converter.timed_factors(today),
         "bond_accrued_interest": bond_accrued_interest(tables["trades"], tables["bond_payments"], today),
         "portfolio_current": portfolio_current(tables[SNAPSHOT], snapshot_date(warehouse)),
         "portfolio_weekly": portfolio_weekly(tables[SNAPSHOT]),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
-    warehouse.spark.sql(CONVERT_ON)
+    for function in (CONVERT_ON, CONVERT_AT):
+        warehouse.spark.sql(function)
     return list(views)

@@ -26,6 +26,10 @@ FIXED_ENTRIES = [
     {"category": "-", "description": "А\nБ"},
 ]
 
+# A schedule that every seed has, with known coupons still to come.
+LIVE_BOND = {"nominal": 10, "period_percent": 5}
+LIVE_BOND_DATES = [date(2024, 12, 1), date(2025, 6, 1), date(2025, 12, 1)]
+
 
 def crowded_tables(seed):
     random = Random(seed)
@@ -107,4 +111,6 @@ def crowded_tables(seed):
         ),
         "product_mapping": labelled([{"product_name": name} for name in PRODUCTS], custom_category=["x", "y", None]),
     }
+    tables["bond_payments"] += [{"bond": "BBB", "payment_date": day, **LIVE_BOND} for day in LIVE_BOND_DATES * 3]
+    tables["prices"] += [{"ticker": "BBB", "candle_time": "2024-12-31 23:59:59.9", "c": 10}] * 3
     return {name: arrow_table(name, content) for name, content in tables.items()}

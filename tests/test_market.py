@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.market import bonds, fx, prices, queries, worklists
+from ledgerloom.storage import Warehouse
 from ledgerloom.views import register_views
 from tests.helpers import assert_same_rows, records, rows, table
 
@@ -84,6 +85,13 @@ def test_sql_users_convert_with_a_function(spark, warehouse):
     assert_same_rows(converted, [(100,), (200,), (2,), (None,)])
 
 
+def test_the_sql_function_converts_the_samples_like_the_library(spark, small_data):
+    register_views(Warehouse(spark, small_data), date(2024, 12, 31))
+    converted = "SELECT operation_time, convert_at(payment_currency, 'USD', operation_time, payment_amount)"
+    expected = queries.fx_convert_at(spark, small_data).select("operation_time", "amount_usd")
+    assert_same_rows(spark.sql(f"{converted} FROM bank_operations"), expected)
+
+
 def test_the_newest_quote_in_either_direction_applies(spark):
     candles = [
         {"ticker": "EURRUB", "candle_time": "2020-03-02", "c": 80},

@@ -109,7 +109,7 @@ def test_what_could_not_be_loaded_is_reported(refreshed):
     assert (b'a;b\n"', "broken quoting") in rows(rejected, "body", "reason")
 
     def reported(name, column):
-        return [value for (value,) in rows(quarantine.gap_report(refreshed, name).read(), column)]
+        return [value for (value,) in rows(refreshed.read(f"quarantine/{name}"), column)]
 
     assert reported("tickers_without_instrument", "ticker") == ["RU000A1", "RU000A2", "RU000A3", "USD000UTSTOM"]
     assert reported("bonds_without_page", "bond") == ["RU000A3"]

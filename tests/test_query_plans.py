@@ -24,9 +24,9 @@ TINY_SKEW_LIMITS = {
 }
 
 
-def plan_of(df):
+def plan_of(df, mode="simple"):
     with redirect_stdout(io.StringIO()) as text:
-        df.explain()
+        df.explain(mode)
     return text.getvalue()
 
 
@@ -69,6 +69,13 @@ def test_filters_and_column_lists_reach_the_files(plan):
     assert "note" not in plan("cash_balances")
 
 
+@pytest.mark.parametrize("name", ["bank_normalize", "trades_normalize", "candles_scan", "position_valuation"])
+def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, small_data, name):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(named_queries()[name](spark, small_data), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_a_side_is_broadcast_only_while_it_measures_small(spark):
     left, right = spark.range(10), spark.range(1000)
     assert "BroadcastHashJoin" in plan_of(left.join(broadcast_if_small(right), "id"))

@@ -189,6 +189,7 @@ def test_candles_come_from_the_newest_responses_within_each_tickers_history(spar
             candle(""),
             7,
         ),
+        made.candles("F1", candle("2024-03-07T07:00:00Z", 12345678.000001), range_start="2024-03-01"),
         made.candles("F1", candle("2024-03-06T07:00:00Z"), range_start="2024-02-01"),
         made.candles("F1", range_start="2024-02-01", body='{"status": "Error"}'),
     ]
@@ -200,7 +201,11 @@ def test_candles_come_from_the_newest_responses_within_each_tickers_history(spar
     assert rows(instruments, "ticker", "figi") == [("AAA", "F1"), ("BBB", None), ("CCC", None)]
     assert_same_rows(
         broker.fetched_prices(instruments, parsed, date(2024, 3, 10)).select("ticker", "candle_time", "c", "o", "v"),
-        [*[("AAA", "2024-03-02 00:00:00", 10.5, None, 5)] * 2, ("AAA", "2024-03-10 23:59:59.500000", None, None, 5)],
+        [
+            *[("AAA", "2024-03-02 00:00:00", 10.5, None, 5)] * 2,
+            ("AAA", "2024-03-07 07:00:00", "12345678.000001", None, 5),
+            ("AAA", "2024-03-10 23:59:59.500000", None, None, 5),
+        ],
     )
 
 
