@@ -1,7 +1,6 @@
 """Strict reading of JSON documents whose records may hold values of any type.
 
-Members are read as text or as variants. Both take any value, so one odd member cannot spoil a
-document. Variants are slower, but keep the number 0 apart from the string "0".
+Every member is read as text, which takes any value, so one odd member cannot spoil a document.
 """
 
 from __future__ import annotations
@@ -17,6 +16,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_BLANK_VALUE = r"\s*+(?:false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
+
 
 def _member(body: Column, name: str, kind: str) -> Column:
     # Spark stops reading at the end of the first value. Inside a wrapper, text after it is an error too.
@@ -30,15 +32,13 @@ def _member(body: Column, name: str, kind: str) -> Column:
     return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), checked)[0]
 
 
-def json_records(
-    body: Column, name: str, members: Sequence[str], member_type: str = "string", allow_object: bool = False
-) -> Column:
+def json_records(body: Column, name: str, members: Sequence[str], allow_object: bool = False) -> Column:
     """The records in the array `name` of a JSON object; null if `body` is anything else.
 
     With `allow_object`, the records may also be the values of an object. An element that is not a
     record has no members; only a document with such elements is parsed a second, slower way.
     """
-    record = f"struct<{','.join(f'`{member}`:{member_type}' for member in members)}>"
+    record = f"struct<{','.join(f'`{member}`:string' for member in members)}>"
 
     def elements(kind: str) -> Column:
         listed = _member(body, name, f"array<{kind}>")
@@ -47,11 +47,11 @@ def json_records(
     return F.coalesce(elements(record), elements("variant").try_cast(f"array<{record}>"))
 
 
-def filled_texts(members: Column) -> Column:
-    """An array of variants as texts; null for one that is absent, `null`, `""`, `false` or the bare number 0."""
-
-    def unless_blank(member: Column, text: Column) -> Column:
-        may_be_blank = text.isin("false", "0", "0.0", "-0.0")
-        return F.when((text != "") & (~may_be_blank | (F.schema_of_variant(member) == "STRING")), text)
+def blanks_as_null(body: Column, keep: str) -> Column:
+    """The JSON text with `null` for every member, except `keep`, that is `false` or the bare number 0.
 
-    return F.zip_with(members, members.try_cast("array<string>"), unless_blank)
+    This has to happen before parsing, which makes 0 and "0" the same text. Each match starts where the
+    last one ended and passes over strings whole, so their contents are never touched.
+    """
+    passed_over = rf'"{keep}"\s*:|{_STRING}|[^":]++|:(?!{_BLANK_VALUE})'
+    return F.regexp_replace(body, rf"\G((?:{passed_over})*+):{_BLANK_VALUE}", "$1:null")

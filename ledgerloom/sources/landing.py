@@ -46,16 +46,6 @@ def in_slices(parsed: DataFrame, records: str, size: int = 5_000) -> DataFrame:
     return parsed.where(~is_long).unionByName(pieces)
 
 
-def with_fields(records: DataFrame, names: Sequence[str], values: Column) -> DataFrame:
-    """Add the elements of the array `values` as the columns `names`.
-
-    Cleaning a record's fields as one array, rather than column by column, keeps the generated code
-    below the size at which the JVM stops compiling it.
-    """
-    fields = (f"_values[{index}] as {name}" for index, name in enumerate(names))
-    return records.withColumn("_values", values).selectExpr("*", *fields).drop("_values")
-
-
 def rejects(parsed: DataFrame, source_table: str) -> DataFrame:
     """The rejected documents, as rows for the quarantine."""
     return parsed.where(F.col("reason").isNotNull()).select(

@@ -12,7 +12,7 @@ from ledgerloom.functions.numbers import local_decimal, whole_number
 from ledgerloom.functions.text import null_if_empty
 from ledgerloom.operators.rows import with_computed
 from ledgerloom.schemas import AMOUNT, BANK_OPERATIONS
-from ledgerloom.sources.landing import accepted, with_fields, with_reason
+from ledgerloom.sources.landing import accepted, with_reason
 
 STATEMENT_SUFFIX = ".csv"
 
@@ -91,8 +91,10 @@ def statement_records(parsed: DataFrame) -> DataFrame:
 
     files = accepted(parsed).withColumn("positions", F.transform(F.lit(list(HEADINGS.values())), position_of))
     records = files.selectExpr("file_id", "account_id", "positions", "explode(records) as fields")
+    # Unquoting column by column would generate a method too large for the JVM to compile.
     values = F.transform("positions", lambda position: csv_text.unquoted(F.get("fields", position)))
-    return with_fields(records, list(HEADINGS), values).drop("positions", "fields")
+    columns = (f"texts[{index}] as {name}" for index, name in enumerate(HEADINGS))
+    return records.withColumn("texts", values).selectExpr("file_id", "account_id", *columns)
 
 
 def normalize_operations(records: DataFrame) -> DataFrame:

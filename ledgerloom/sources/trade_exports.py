@@ -7,30 +7,28 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import NO_TEXT
 from ledgerloom.functions.dates import iso_time
-from ledgerloom.functions.json_text import filled_texts, json_records
+from ledgerloom.functions.json_text import blanks_as_null, json_records
 from ledgerloom.functions.numbers import whole_number
 from ledgerloom.functions.text import null_if_empty
 from ledgerloom.operators.rows import with_computed
 from ledgerloom.schemas import AMOUNT, TRADES
-from ledgerloom.sources.landing import accepted, newest_documents, with_fields, with_reason
+from ledgerloom.sources.landing import accepted, newest_documents, with_reason
 
 # The member from which each column of a trade is read.
 MEMBERS = {name: name for name in TRADES if name != "account_id"} | {"trade_date": "date", "trade_type": "type"}
 
 
-def _trade_id(member: Column) -> Column:
-    return whole_number(member.try_cast("string"))
-
-
 def parse_exports(exports: DataFrame) -> DataFrame:
     """Each account's newest export with its `transactions`.
 
     The key is checked inside the row, since an export holds all trades of its account. A rejected
     export is never replaced by an older one.
     """
-    transactions = json_records(F.col("body"), "transactions", list(MEMBERS.values()), "variant", allow_object=True)
-    parsed = with_computed(newest_documents(exports, ["account_id"], "export_id"), transactions=transactions)
-    parsed = with_computed(parsed, ids=F.transform("transactions.id", _trade_id))
+    latest = newest_documents(exports, ["account_id"], "export_id")
+    texts = with_computed(latest, text=blanks_as_null(F.col("body"), keep="id"))
+    transactions = json_records(F.col("text"), "transactions", list(MEMBERS.values()), allow_object=True)
+    parsed = with_computed(texts, transactions=transactions)
+    parsed = with_computed(parsed, ids=F.transform("transactions.id", lambda trade_id: whole_number(trade_id)))
     reason = (
         F.when(F.col("ids").isNull(), "not a JSON object with transactions")
         .when(F.exists("ids", lambda trade_id: trade_id.isNull()), "a trade has no readable id")
@@ -42,14 +40,14 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 def rejected_ids(parsed: DataFrame) -> DataFrame:
     """The `account_id` and `id` of every trade in a rejected export; null for an unreadable id."""
     members = parsed.where(F.col("reason").isNotNull()).select("account_id", F.explode("transactions.id").alias("id"))
-    return members.withColumn("id", _trade_id(F.col("id")))
+    return members.withColumn("id", whole_number(F.col("id")))
 
 
 def export_records(parsed: DataFrame) -> DataFrame:
-    """One row of text members per trade of the accepted exports. A member that is not filled in is null."""
+    """One row of text members per trade of the accepted exports. Empty text, `false` and a bare 0 are null."""
     trades = accepted(parsed).select("account_id", F.explode("transactions").alias("trade"))
-    texts = filled_texts(F.expr("array(trade.*)"))
-    return with_fields(trades, list(MEMBERS), texts).withColumn("id", _trade_id(F.col("trade.id"))).selectExpr(*TRADES)
+    texts = (f"nullif(trade.`{member}`, '') as {name}" for name, member in MEMBERS.items())
+    return trades.selectExpr("account_id", *texts).selectExpr(*TRADES)
 
 
 def _without_exchange(ticker: str) -> Column:
@@ -61,6 +59,7 @@ def normalize_trades(records: DataFrame) -> DataFrame:
     """Type and clean the members of `export_records`. An unreadable value is null, and its row stays."""
     numbers = {name: F.col(name).try_cast(kind) for name, kind in TRADES.items() if kind == AMOUNT}
     cleaned = {
+        "id": whole_number(F.col("id")),
         "ticker": _without_exchange("ticker"),
         "asset": _without_exchange("asset"),
         "trade_date": iso_time(F.col("trade_date")).cast("date"),

@@ -156,6 +156,13 @@ def test_export_members_that_are_not_filled_in_or_unreadable_become_null(spark):
     )
 
 
+def test_text_that_looks_like_a_blank_member_is_left_alone(spark):
+    notes = [": 0, }", '"fee": 0,', '\\": false}', "\\", "0", "id"]
+    trades = [{"note": note, "fee": 0, "id": number, "price": 0.05} for number, note in enumerate(notes)]
+    found = exported(spark, made.export(trades)).select("id", "note", "fee", "price")
+    assert_same_rows(found, [(number, note, None, 0.05) for number, note in enumerate(notes)])
+
+
 def test_only_the_newest_export_counts_even_if_it_is_rejected(spark):
     good = made.export([{"id": 1}])["body"]
     damaged = [
