@@ -85,6 +85,16 @@ def test_a_flood_of_identical_rows_is_numbered_in_many_blocks(spark):
     assert max(Counter(rows(scan.rows, "_block")).values()) <= 1000
 
 
+def test_a_cut_scan_is_recomputed_alike_after_its_shuffle_output_is_lost(spark):
+    values = spark.range(0, 4000, numPartitions=4)
+    with settings(spark, {GROUP_LIMIT_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = Scan.over(values, [], ["id"]).sums(total=F.col("id")).result()
+        for _ in range(2):
+            assert sorted(totals.collect()) == [(number, number * (number + 1) // 2) for number in range(4000)]
+            environment = spark._jvm.org.apache.spark.SparkEnv.get()
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 @pytest.mark.usefixtures("any_group_size")
 @pytest.mark.parametrize("strict", [False, True])
 def test_asof_join_equals_a_search_per_row(spark, strict):
