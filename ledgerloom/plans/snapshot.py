@@ -112,7 +112,8 @@ def refresh_incrementally(warehouse: Warehouse, today: date) -> None:
     recomputes everything.
 
     Changes are found by comparing each input with the version that the snapshot was built from. So it
-    does not matter which job made them, or whether an earlier refresh stopped halfway.
+    does not matter which job made them, or whether an earlier refresh stopped halfway. Editing a plain
+    `<table>.parquet` by hand makes no new version, and needs a full refresh.
     """
     old, new = Basis.stored(warehouse), Basis.current(warehouse, today)
     if old == new:
@@ -123,9 +124,8 @@ def refresh_incrementally(warehouse: Warehouse, today: date) -> None:
         return
 
     trades, prices, payments = _inputs(warehouse)
-    outdated_trades = join_on_keys(trades, outdated, ["account_id"], "left_semi").select(
-        "id", "account_id", *INPUTS["trades"]
-    )
+    trades = trades.select("id", "account_id", *INPUTS["trades"])
+    outdated_trades = join_on_keys(trades, outdated, ["account_id"], "left_semi")
     rows = portfolio_performance(checkpointed(outdated_trades), prices, payments, today)
     if today > old.today:
         other_trades = join_on_keys(trades, outdated, ["account_id"], "left_anti")

@@ -46,6 +46,23 @@ def test_a_load_refreshes_the_snapshot_unless_told_not_to(run, warehouse):
     assert (12.0,) in rows(warehouse.read("portfolio_performance"), "current_value")
 
 
+def test_the_snapshot_refreshes_alone(run, warehouse):
+    run("refresh-performance")
+    run("refresh-performance", "--incremental")
+    assert rows(warehouse.read("portfolio_performance"), "ticker_full") == [("OLD RUB",), ("OLD USD",)]
+    assert warehouse.table("portfolio_performance").log.version() == 1
+
+
+def test_labels_spread_to_other_spellings(run, warehouse, tmp_path):
+    edits = [
+        "category,description,approved,custom_category,custom_category_group", "-,Лавка,true,Еда,Дом", "-,ЛАВКА,,,"
+    ]
+    (tmp_path / "labels.csv").write_text("\n".join(edits), "utf-8")
+    run("apply-labels", "bank_mapping", tmp_path / "labels.csv")
+    assert "ЛАВКА" in run("fill-labels")
+    assert rows(warehouse.read("bank_mapping"), "custom_category_group") == [("Дом",), ("Дом",)]
+
+
 def test_from_a_folder_of_statements_to_a_labelled_report(run, warehouse, tmp_path):
     payments = [
         {"description": " Ларёк", "status": "OK", "payment_amount": amount, "card": card}
