@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import KEY, WHITE_SPACE, has_length, text_hash, with_verdicts, without_lines
 from ledgerloom.llm.scratch import Scratch, stored
-from ledgerloom.operators.rows import join_on_keys, with_computed
+from ledgerloom.operators.rows import broadcast_if_small, join_on_keys, with_computed
 from ledgerloom.session import spread
 
 _PLACE = [*KEY, "number"]
@@ -46,8 +46,8 @@ def repeated_lines(docs: DataFrame, min_fuzzy_chars: int = 10) -> DataFrame:
 
         halves = digests.select(*_DIGEST, F.explode("keys").alias("key"))
         suspects = join_on_keys(occurrences, _shared(halves, "hash").select(*_DIGEST), _DIGEST, "left_semi")
-        places = scratch.store(suspects.select("first.*"))
-        near = _near_repeats(scratch.store(_fetch(texts, places)), scratch)
+        wanted = scratch.store(suspects.select("first.*").groupBy(*KEY).agg(F.collect_list("number").alias("numbers")))
+        near = _near_repeats(scratch.store(_fetch(texts, wanted)), scratch)
         return stored(exact.unionByName(near).distinct())
 
 
@@ -123,12 +123,11 @@ def _shared(regions: DataFrame, owner: str | Column) -> DataFrame:
     return join_on_keys(regions, keys.select("key"), ["key"], "left_semi")
 
 
-def _fetch(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The `line` at each `place`, with its `length`."""
-    wanted = places.groupBy(*KEY).agg(F.collect_list("number").alias("numbers"))
-    split = with_computed(join_on_keys(texts, wanted, KEY), lines=F.split("text", "\n"))
-    picked = F.transform("numbers", lambda number: F.struct(number.alias("number"), F.col("lines")[number].alias("raw")))
-    lines = split.select(*KEY, F.inline(picked))
+def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `place`, `line` and `length` of the wanted `numbers`. While these are few, the texts are not shuffled."""
+    split = with_computed(join_on_keys(texts, broadcast_if_small(wanted), KEY), lines=F.split("text", "\n"))
+    picked = F.transform("numbers", lambda number: F.struct(number, F.col("lines")[number]))
+    lines = split.select(*KEY, F.inline(picked).alias("number", "raw"))
     placed = lines.select(F.struct(*_PLACE).alias("place"), F.btrim("raw", F.lit(WHITE_SPACE)).alias("line"))
     return placed.distinct().withColumn("length", F.length("line"))
 
