@@ -115,7 +115,8 @@ def _ordered_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         _, mark = np.unique(unpack(asked["marks"], np.uint32), return_inverse=True)
         totals = np.bincount(mark, unpack(asked["holders"], np.uint32))
         # One byte keeps the order of frequencies closely enough, and is 0 exactly for a single holder.
-        return replies(asked, np.ceil(6 * np.log2(totals)).clip(max=255).astype(np.uint8)[mark])
+        commonness = np.ceil(6 * np.log2(totals)).clip(max=255).astype(np.uint8)
+        return replies(asked, commonness[mark], asked["entries"].to_numpy())
 
     def describe(batch: pa.Array, commonness: np.ndarray) -> dict[str, object]:
         shingles, sizes = _shingles(batch, similarity.words)

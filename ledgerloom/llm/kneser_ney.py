@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.scratch import Scratch, stored
 from ledgerloom.llm.shards import REPLY, TextBlocks, by_shard, replies, shard_column, unpack
-from ledgerloom.llm.words import SLICE_BYTES, Words, as_texts, offsets_of, ranges, run_starts, run_sums, scrambled, text_slices
+from ledgerloom.llm.words import Words, as_texts, offsets_of, ranges, run_starts, run_sums, scrambled, text_slices
 from ledgerloom.operators.rows import join_on_keys, union_all
 from ledgerloom.session import spread
 
@@ -36,14 +37,18 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _END = np.uint64(0x9E3779B97F4A7C15)
 _STATISTICS = ["kept", "reserved", "total"]
+_NGRAM = np.dtype([("key", np.uint64), *((name, np.float32) for name in _STATISTICS)])
+_PACKED = "shard int, entries long, ngrams binary"
+_NGRAMS_PER_SHARD = 1 << 18
 _BLOCKS_PER_WAVE = 4
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """`ngrams` has the `key` of each n-gram with its three statistics. `unknown` is an unseen word's probability."""
+    """The `size` n-grams lie in packed `rows`, each key with its statistics. `unknown` is a new word's probability."""
 
-    ngrams: DataFrame
+    rows: DataFrame
+    size: int
     order: int
     total: float
     unknown: float
@@ -55,18 +60,22 @@ def train_model(trusted: DataFrame, order: int = 3, waves: int = 4) -> NgramMode
     The n-grams are counted in up to `waves` parts, which divides the scratch space and changes no result.
     """
     with Scratch(trusted.sparkSession) as scratch:
-        with Scratch(trusted.sparkSession) as reading:
-            texts = reading.store(trusted.select("text"))
-            documents, blocks = texts.count(), TextBlocks.of(texts).count
-            parts = min(waves, math.ceil(blocks / _BLOCKS_PER_WAVE))
-            counts = union_all([scratch.store(_counted(texts, order, blocks, part, parts)) for part in range(parts)])
-        levels, longer = [], None
-        for length in range(order, 0, -1):
-            level = _discounted(counts.where(F.col("length") == length), longer, scratch)
-            levels.append(stored(_statistics(level, longer, _start_key(length), documents)))
-            longer = level
-        words, total, kept = longer.agg(F.count("*"), F.sum("adjusted"), F.sum("kept")).first()
-    return NgramModel(union_all(levels), order, total or 1, (1 - kept / total) / (words + 1) if words else 1.0)
+        with Scratch(trusted.sparkSession) as counting:
+            with Scratch(trusted.sparkSession) as reading:
+                texts = reading.store(trusted.select("text"))
+                documents, blocks = texts.count(), TextBlocks.of(texts).count
+                parts = min(waves, math.ceil(blocks / _BLOCKS_PER_WAVE))
+                counts = union_all(counting.store(_counted(texts, order, blocks, part, parts)) for part in range(parts))
+            levels, longer = [], None
+            for length in range(order, 0, -1):
+                level = _discounted(counts.where(F.col("length") == length), longer, counting)
+                levels.append(scratch.store(_statistics(level, longer, _start_key(length), documents)))
+                longer = level
+            words, total, kept = longer.agg(F.count("*"), F.sum("adjusted"), F.sum("kept")).first()
+        ngrams = union_all(levels)
+        size = ngrams.count()
+        unknown = (1 - kept / total) / (words + 1) if words else 1.0
+        return NgramModel(stored(_packed(ngrams, size)), size, order, total or 1, unknown)
 
 
 def perplexities(docs: DataFrame, model: NgramModel, language: str = "lang", waves: int = 8) -> DataFrame:
@@ -78,49 +87,41 @@ def perplexities(docs: DataFrame, model: NgramModel, language: str = "lang", wav
     order, total, unknown = model.order, model.total, model.unknown
     blocks = TextBlocks.of(docs.select("doc_id", F.col(language).alias("lang"), "text"))
     parts = min(waves, math.ceil(blocks.count / _BLOCKS_PER_WAVE))
-    shards = math.ceil(max(2 * blocks.count / parts, 8 * model.ngrams.count() / SLICE_BYTES))
+    shards = math.ceil(max(blocks.count / parts, model.size / _NGRAMS_PER_SHARD))
 
     def questions(texts: pa.Array) -> pa.Table:
         keys = np.sort(_ngram_keys(texts, order)[0], axis=None)
         keys = keys[run_starts(keys)]
-        return by_shard(keys, shards, keys_asked=keys)
+        return by_shard(keys, shards, asked=keys)
 
-    def pack_shard(ngrams: pa.Table) -> pa.Table:
-        keys = ngrams["key"].to_numpy().view(np.uint64)
-        ascending = np.argsort(keys)
-        statistics = np.column_stack([ngrams[name].to_numpy() for name in _STATISTICS])[ascending]
-        return by_shard(keys[ascending], shards, keys_known=keys[ascending], statistics=statistics)
+    def into_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in chain.from_iterable(batch["ngrams"] for batch in batches):
+            ngrams = np.frombuffer(row.as_buffer(), _NGRAM)
+            yield from by_shard(ngrams["key"], shards, ngrams=ngrams).to_batches()
 
     def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, known = unpack(asked["keys_asked"], np.uint64), unpack(shard["keys_known"], np.uint64)
-        answers = np.zeros((len(keys), len(_STATISTICS)), np.float32)
-        if len(known):
-            at = np.searchsorted(known, keys).clip(max=len(known) - 1)
-            found = known[at] == keys
-            answers[found] = unpack(shard["statistics"], np.float32).reshape(-1, len(_STATISTICS))[at[found]]
-        return replies(asked, answers)
-
-    def score(texts: pa.Array, answers: np.ndarray) -> dict[str, object]:
+        known = unpack(shard["ngrams"], _NGRAM)
+        at = _places(unpack(asked["asked"], np.uint64), known)
+        found = run_sums((at < len(known)).astype(np.int32), asked["entries"].to_numpy())
+        return replies(asked, known.take(at[at < len(known)]), found)
+
+    def score(texts: pa.Array, known: np.ndarray) -> dict[str, object]:
         keys, counts = _ngram_keys(texts, order)
-        kept, reserved, totals = answers.reshape(-1, len(_STATISTICS)).T
-        entries = np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
-        predicted = _predicted(counts, order)
-        probability = kept[entries[0, predicted]].astype(np.float64) / total + unknown
+        kept, reserved, totals = (np.append(known[name], 0).astype(np.float64) for name in _STATISTICS)
+        entries, predicted = _places(keys.ravel(), known).reshape(keys.shape), _predicted(counts, order)
+        probability = kept[entries[0][predicted]] / total + unknown
         for length in range(1, order):
-            context, ngram = entries[length - 1, predicted - 1], entries[length, predicted]
+            context, ngram = entries[length - 1][predicted - 1], entries[length][predicted]
             mass, seen = kept[ngram] + reserved[context] * probability, totals[context]
             np.divide(mass, seen, out=probability, where=seen > 0)
         return {"n_words": counts - 1, "perplexity": np.exp(-run_sums(np.log(probability), counts) / counts)}
 
-    with Scratch(docs.sparkSession) as scratch:
-        sharded = model.ngrams.withColumn("shard", shard_column("key", shards)).groupBy("shard")
-        table = scratch.store(sharded.applyInArrow(pack_shard, "shard int, entries long, keys_known binary, statistics binary"))
-        scored = []
-        for part in range(parts):
-            wave = replace(blocks, rows=blocks.rows.where(F.col("block") % parts == part))
-            asked = wave.ask(questions, "keys_asked binary").groupBy("shard")
-            answers = asked.cogroup(table.groupBy("shard")).applyInArrow(look_up, REPLY)
-            scored.append(stored(wave.answered(answers, np.float32, score, "n_words long, perplexity double")))
+    table = model.rows.mapInArrow(into_shards, _PACKED).groupBy("shard")
+    scored = []
+    for part in range(parts):
+        wave = replace(blocks, rows=blocks.rows.where(F.col("block") % parts == part))
+        answers = wave.ask(questions, "asked binary").groupBy("shard").cogroup(table).applyInArrow(look_up, REPLY)
+        scored.append(stored(wave.answered(answers, _NGRAM, score, "n_words long, perplexity double")))
     return union_all(scored)
 
 
@@ -135,7 +136,8 @@ def within_language_quantile(scores: DataFrame, quantile: float = 0.9) -> DataFr
     histogram = graded.where("n_words > 0").groupBy("lang", "grade").count()
     language = Window.partitionBy("lang")
     share = F.sum("count").over(language.orderBy("grade")) / F.sum("count").over(language)
-    limits = histogram.withColumn("share", share).where(F.col("share") >= quantile).groupBy("lang").agg(F.min("grade").alias("limit"))
+    enough = histogram.withColumn("share", share).where(F.col("share") >= quantile)
+    limits = enough.groupBy("lang").agg(F.min("grade").alias("limit"))
     return join_on_keys(graded, limits, ["lang"], "left").select(
         *scores.columns,
         F.exp(F.col("limit") / 10_000).alias("threshold"),
@@ -162,7 +164,7 @@ def _start_key(length: int) -> int:
 
 
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """In row n - 1, the key of the n-gram that ends at each padded token; and each text's number of predicted tokens."""
+    """In row n - 1, the key of the n-gram that ends at each padded token; and how many tokens each text predicts."""
     words = Words.of(texts)
     words, counts = replace(words, vocabulary=pc.utf8_lower(words.vocabulary)), words.counts + 1
     starts = offsets_of(counts + order - 1)
@@ -191,9 +193,9 @@ def _counted(texts: DataFrame, order: int, blocks: int, part: int, parts: int) -
             keys, counts = _ngram_keys(as_texts(batch["text"]), order)
             predicted = _predicted(counts, order)
             for length in range(order):
-                at = predicted[keys[length, predicted] % np.uint64(parts) == part]
-                halves = (keys[length - 1, at - 1], keys[length - 1, at]) if length else (np.zeros(len(at), np.uint64), keys[0, at])
-                distinct, columns = _distinct(*halves, np.ones(len(at), np.uint32))
+                at = predicted[keys[length][predicted].astype(np.uint32) % parts == part]
+                context = keys[length - 1][at - 1] if length else np.zeros(len(at), np.uint64)
+                distinct, columns = _distinct(context, keys[max(length - 1, 0)][at], np.ones(len(at), np.uint32))
                 rows = by_shard(distinct, shards, **columns).drop_columns("entries")
                 yield from rows.append_column("length", pa.repeat(length + 1, len(rows))).to_batches()
 
@@ -205,16 +207,18 @@ def _counted(texts: DataFrame, order: int, blocks: int, part: int, parts: int) -
         ngrams = pa.concat_tables([ngrams, pa.table({"count": [np.count_nonzero(~stays)]})], promote_options="default")
         return ngrams.append_column("length", pa.repeat(rows["length"][0], len(ngrams)))
 
-    partial = spread(texts).mapInArrow(count_batches, "shard int, context binary, suffix binary, count binary, length long")
-    return partial.groupBy("length", "shard").applyInArrow(count_shard, "key long, context long, suffix long, count long, length long")
+    packed = "shard int, context binary, suffix binary, count binary, length long"
+    partial = spread(texts).mapInArrow(count_batches, packed).groupBy("length", "shard")
+    return partial.applyInArrow(count_shard, "key long, context long, suffix long, count long, length long")
 
 
 def _discounted(counts: DataFrame, longer: DataFrame | None, scratch: Scratch) -> DataFrame:
     """The n-grams of one length, with their `adjusted` count and what is `kept` of it."""
-    ngrams = counts.where("key is not null").select("key", "context", "suffix", "count", F.col("count").alias("adjusted"))
+    ngrams = counts.where("key is not null").selectExpr("key", "context", "suffix", "count", "count as adjusted")
     if longer is not None:
         repeats = longer.groupBy(F.col("suffix").alias("key")).agg(F.sum(F.col("count") - 1).alias("repeats"))
-        ngrams = scratch.store(ngrams.join(repeats, "key", "left").withColumn("adjusted", F.expr("count - coalesce(repeats, 0)")).drop("repeats"))
+        adjusted = ngrams.join(repeats, "key", "left").withColumn("adjusted", F.expr("count - coalesce(repeats, 0)"))
+        ngrams = scratch.store(adjusted.drop("repeats"))
     pruned = counts.where("key is null").agg(F.sum("count")).first()[0] or 0
     once, *more_often = ngrams.agg(*(F.count_if(F.col("adjusted") == times) for times in (1, 2, 3, 4))).first()
     discounts = F.lit(list(estimate_discounts(once + pruned, *more_often)))
@@ -234,11 +238,29 @@ def _statistics(level: DataFrame, longer: DataFrame | None, start_key: int, docu
     """What each n-gram keeps, and its statistics as the context of the `longer` ones."""
     terms = level.selectExpr("key", "kept", "0D as reserved", "0L as total")
     if longer is not None:
-        uses = f"if(key = {start_key}L, 0, count)"
+        uses = F.when(F.col("key") != start_key, F.col("count"))
+        start = level.sparkSession.range(1).select(F.lit(start_key).alias("key"), F.lit(documents).alias("total"))
         parts = [
-            level.selectExpr("key", "kept", f"{uses} as reserved", f"{uses} as total"),
-            level.sparkSession.range(1).selectExpr(f"{start_key}L as key", "0 as kept", f"{documents} as reserved", f"{documents} as total"),
-            longer.selectExpr("context as key", "0 as kept", "adjusted - count - kept as reserved", "adjusted - count as total"),
+            level.select("key", "kept", uses.alias("reserved"), uses.alias("total")),
+            start.selectExpr("key", "0 as kept", "total as reserved", "total"),
+            longer.selectExpr("context as key", "adjusted - count - kept as reserved", "adjusted - count as total"),
         ]
         terms = union_all(parts).groupBy("key").agg(*(F.sum(name).alias(name) for name in _STATISTICS))
     return terms.select("key", *(F.col(name).cast("float") for name in _STATISTICS))
+
+
+def _packed(ngrams: DataFrame, size: int) -> DataFrame:
+    """The n-grams in rows of bounded size, each in order of key."""
+    shards = max(1, math.ceil(size / _NGRAMS_PER_SHARD))
+
+    def pack_shard(rows: pa.Table) -> pa.Table:
+        records = np.rec.fromarrays([rows[name].to_numpy() for name in _NGRAM.names], _NGRAM)
+        records = records.take(np.argsort(records["key"]))
+        return by_shard(records["key"], shards, ngrams=records)
+
+    return ngrams.withColumn("shard", shard_column("key", shards)).groupBy("shard").applyInArrow(pack_shard, _PACKED)
+
+
+def _places(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The place of each key among the `known` n-grams, or the place after the last."""
+    return pc.index_in(keys, pa.array(np.ascontiguousarray(known["key"]))).fill_null(len(known)).to_numpy()

@@ -40,7 +40,8 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its boilerplate lines, and whether it is kept."""
     verdicts = quality_verdicts(read_table(spark, data_dir, "documents"))
-    return verdicts.select("doc_id", *MEASURES, "base_failed", "kept", "depleted", "n_removed_words", "removed_lines")
+    n_removed_lines = F.size("removed_lines").cast("long").alias("n_removed_lines")
+    return verdicts.select("doc_id", *MEASURES, "base_failed", "kept", "depleted", "n_removed_words", n_removed_lines)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

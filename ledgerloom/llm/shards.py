@@ -14,12 +14,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.llm.words import SLICE_BYTES, as_texts, offsets_of, run_starts
 
+BLOCK_SETTING = "spark.ledgerloom.textBytesPerBlock"
+REPLY = "block int, shard int, answers binary"
+
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each unsigned 64-bit key, by its top 31 bits: keys in order have their shards in order."""
@@ -33,13 +37,12 @@ def shard_column(key: str, shards: int) -> Column:
 
 def pack(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Consecutive runs of `values` as one binary value each."""
-    values = np.ascontiguousarray(values)
-    bounds = offsets_of(counts) * values.itemsize * math.prod(values.shape[1:])
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(values.tobytes())]
+    bounds = (offsets_of(counts) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))]
     return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
 
 
-def unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+def unpack(column: pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
     """The values of all packed rows, end to end."""
     rows = column.combine_chunks()
     whole = pa.LargeListArray.from_arrays([0, len(rows)], rows)
@@ -51,15 +54,13 @@ def by_shard(keys: np.ndarray, shards: int, **columns: np.ndarray) -> pa.Table:
     shard = shard_of(keys, shards)
     starts = np.flatnonzero(run_starts(shard))
     entries = np.diff(starts, append=len(keys))
-    return pa.table({"shard": shard[starts], "entries": entries} | {name: pack(values, entries) for name, values in columns.items()})
-
+    packed = {name: pack(values, entries) for name, values in columns.items()}
+    return pa.table({"shard": shard[starts], "entries": entries} | packed)
 
-def replies(questions: pa.Table, answers: np.ndarray) -> pa.Table:
-    """The rows that send `answers`, one per entry of `questions`, back to the blocks that asked."""
-    return questions.select(["block", "shard"]).append_column("answers", pack(answers, questions["entries"].to_numpy()))
 
-
-REPLY = "block int, shard int, answers binary"
+def replies(questions: pa.Table, answers: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """The rows that send `answers` back to the blocks that asked, `counts` of them for each row of `questions`."""
+    return questions.select(["block", "shard"]).append_column("answers", pack(answers, counts))
 
 
 @dataclass(frozen=True)
@@ -70,10 +71,10 @@ class TextBlocks:
     count: int
 
     @classmethod
-    def of(cls, texts: DataFrame, block_bytes: int = SLICE_BYTES) -> TextBlocks:
+    def of(cls, texts: DataFrame) -> TextBlocks:
         """Deal rows by a hash of all their columns, so that a task that is run again deals them alike."""
         size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(32).cast("long"))).first()[0]
-        count = math.ceil((size or 1) / block_bytes)
+        count = math.ceil((size or 1) / int(texts.sparkSession.conf.get(BLOCK_SETTING, str(SLICE_BYTES))))
         return cls(texts.withColumn("block", F.pmod(F.xxhash64(*texts.columns), count).cast("int")), count)
 
     def ask(self, questions: Callable[[pa.Array], pa.Table], columns: str) -> DataFrame:
@@ -85,9 +86,7 @@ class TextBlocks:
 
         return self.rows.groupBy("block").applyInArrow(ask_block, f"shard int, entries long, {columns}, block int")
 
-    def answered(
-        self, answers: DataFrame, dtype: type, measure: Callable[[pa.Array, np.ndarray], dict[str, object]], columns: str
-    ) -> DataFrame:
+    def answered(self, answers: DataFrame, dtype: DTypeLike, measure: Callable[..., dict], columns: str) -> DataFrame:
         """Replace `text` by the `columns` that `measure` computes from a block's texts and the answers in key order."""
         carried = self.rows.drop("text", "block").schema
         names = carried.names
