@@ -57,7 +57,7 @@ BASE_RULES = (
 )
 # Publicly documented formats of keys and tokens.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{11,31}-----)?"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]*(?:-----END [A-Z ]{11,31}-----)?"),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
@@ -81,10 +81,11 @@ class SecretLedger:
 
         Texts are scanned whole. Repeated rows and null paths are returned as they come.
         """
-        self._record_unseen(versions)
+        self._record_unseen(versions.select(_blob(), F.xxhash64(*path).alias("place"), "text"))
         order = F.lit(list(self.rules))
         found = self.table.read().select("blob", F.inline("findings")).where(F.array_contains(order, F.col("rule")))
-        ranked = F.struct("start", F.array_position(order, F.col("rule")), "end", F.substring_index("rule", "@", 1).alias("kind"))
+        kind = F.substring_index("rule", "@", 1).alias("kind")
+        ranked = F.struct("start", F.array_position(order, F.col("rule")), "end", kind)
         secrets = F.transform(
             F.sort_array(F.collect_set(ranked)),
             lambda secret: F.struct(*(secret[name].alias(name) for name in ("kind", "start", "end"))),
@@ -94,6 +95,7 @@ class SecretLedger:
         return placed.select("path.*", "blob", F.coalesce("secrets", F.array()).alias("secrets"))
 
     def _record_unseen(self, versions: DataFrame) -> None:
+        """Each blob is fetched from one of its places, so the copies of a very common one never meet in a task."""
         spark, rules = versions.sparkSession, self.rules
 
         def scan_blobs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,12 +108,12 @@ class SecretLedger:
 
         seen = self.table.read().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         missing = F.array_except(F.lit(list(rules)), F.coalesce("seen", F.array()))
-        blobs = versions.select(_blob()).distinct().join(seen, "blob", "left")
+        blobs = versions.groupBy("blob").agg(F.min("place").alias("place")).join(seen, "blob", "left")
         with Scratch(spark) as scratch, freeing_shuffles(spark):
             # Stored, the work list has a known size: a short one is broadcast, and old content is never shuffled.
-            unseen = scratch.store(blobs.select("blob", missing.alias("rules")).where("size(rules) > 0"))
+            unseen = scratch.store(blobs.select("blob", "place", missing.alias("rules")).where("size(rules) > 0"))
             if not unseen.isEmpty():
-                contents = versions.select(_blob(), "text").join(unseen, "blob").dropDuplicates(["blob"])
+                contents = versions.join(unseen, ["blob", "place"]).dropDuplicates(["blob", "place"])
                 self.table.append(contents.mapInArrow(scan_blobs, self.table.read().schema))
 
 
