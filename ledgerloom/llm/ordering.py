@@ -17,10 +17,10 @@ def with_total_before(
     """Add `before`: the sum of `term` over the earlier rows of the same group.
 
     Rows are ordered by `classes`, which take few values, then by `draw`, a uniform 64-bit hash, then by `ties`. The
-    high bits of the draw cut every group into even stretches, about four per task. One window sums within a stretch and
+    high bits of the draw cut every group into even stretches, one or two per task. One window sums within a stretch and
     another over the stretches' totals, so no task sees a whole group. The result does not depend on the cut.
     """
-    bits = (4 * task_count(rows.sparkSession)).bit_length()
+    bits = task_count(rows.sparkSession).bit_length()
     stretch = [*groups, *classes, "stretch"]
     cut = rows.withColumns({"stretch": F.shiftright("draw", 64 - bits), "term": term})
 
@@ -36,4 +36,4 @@ def with_total_before(
         offsets = join_on_keys(offsets, class_offsets, [*groups, *classes])
         offsets = offsets.select(*stretch, (F.col("offset") + F.col("class_offset")).alias("offset"))
     local = cut.withColumn("before", earlier(stretch, ["draw", *ties]))
-    return join_on_keys(local, offsets, stretch).select(*rows.columns, (F.col("before") + F.col("offset")).alias("before"))
+    return join_on_keys(local, offsets, stretch).selectExpr(*rows.columns, "before + offset as before")
