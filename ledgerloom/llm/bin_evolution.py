@@ -5,7 +5,7 @@ A *packing* is an array that gives each item its bin; bins are numbered from 0 w
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -50,7 +50,7 @@ class Pool:
         packing[placed] = (np.cumsum(np.bincount(partial[placed]) > 0) - 1)[partial[placed]]
         room = self.capacity - np.bincount(packing[placed], self.lengths[placed]).astype(np.int64)
         loose = np.flatnonzero(~placed)
-        loose = loose[np.argsort(-self.lengths[loose] * (1 + disorder * random.standard_normal(len(loose))), stable=True)]
+        loose = loose[np.argsort(-self.lengths[loose] * random.normal(1, disorder, len(loose)), stable=True)]
 
         bins_with: dict[int, list[int]] = defaultdict(list)
         usable = np.flatnonzero(room >= self.lengths[loose].min(initial=self.capacity))
@@ -77,7 +77,7 @@ class Pool:
         """Inject some of the donor's better-filled bins, whole, into the receiver.
 
         The receiver's bins that now hold a duplicate are dissolved, and as a mutation so are a few of its emptiest.
-        The items that this displaces are best-fitted.
+        The items that this displaces first take the place of shorter ones, and those left over are best-fitted.
         """
         donor_fills, receiver_fills = self.fills(donor), self.fills(receiver)
         well_filled = np.flatnonzero(donor_fills >= np.median(donor_fills))
@@ -85,7 +85,25 @@ class Pool:
         emptiest = np.argsort(receiver_fills * random.uniform(0.9, 1, len(receiver_fills)))[: random.integers(2, 64)]
         dissolved = np.isin(receiver, np.concatenate([receiver[injected], emptiest]))
         partial = np.where(injected, len(receiver_fills) + donor, np.where(dissolved, UNPLACED, receiver))
-        return self.best_fit(partial, random, disorder=random.choice([0, 0.05]))
+        return self.best_fit(self._exchanged(partial, random), random, disorder=random.choice([0, 0.05, 0.3]))
+
+    def _exchanged(self, partial: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Let each bin swap one item for the longest unplaced one that fits. Bins get fuller, loose items shorter."""
+        placed, loose = random.permutation(np.flatnonzero(partial != UNPLACED)), np.flatnonzero(partial == UNPLACED)
+        loose = loose[np.argsort(self.lengths[loose], stable=True)]
+        own, waiting = self.lengths[placed], self.lengths[loose]
+        reach = own + self.capacity - np.bincount(partial[placed], own).astype(np.int64)[partial[placed]]
+        up_to = np.cumsum(np.bincount(waiting, minlength=self.capacity + 1))
+        may_gain = up_to[reach] > up_to[own]
+
+        packing, loose, waiting, done = partial.copy(), loose.tolist(), waiting.tolist(), set()
+        for item, length, limit in zip(*(values[may_gain].tolist() for values in (placed, own, reach))):
+            at = bisect_right(waiting, limit) - 1
+            if at >= 0 and waiting[at] > length and partial[item] not in done:
+                done.add(partial[item])
+                packing[loose.pop(at)], packing[item] = partial[item], UNPLACED
+                del waiting[at]
+        return packing
 
     def founders(self, size: int, random: np.random.Generator) -> list[np.ndarray]:
         """A first population: plain best-fit decreasing, then noisy versions of it unless that is already optimal."""
@@ -94,7 +112,9 @@ class Pool:
         others = size - 1 if self.cost(plain)[0] > self.fewest_bins() else 0
         return [plain, *(self.best_fit(nothing, random, disorder=0.05 * (1 + member)) for member in range(others))]
 
-    def evolve(self, population: list[np.ndarray], size: int, children: int, random: np.random.Generator) -> list[np.ndarray]:
+    def evolve(
+        self, population: list[np.ndarray], size: int, children: int, random: np.random.Generator
+    ) -> list[np.ndarray]:
         """Breed `children` from parents picked by tournament, keeping the best `size` packings, best first."""
         by_cost, fewest = {self.cost(packing): packing for packing in population}, self.fewest_bins()
         for _ in range(children):
