@@ -43,14 +43,14 @@ class Similarity:
     percent: int = 80
 
     def reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return 100 * overlap >= self.percent * (size + other_size - overlap)
+        return (100 + self.percent) * overlap >= self.percent * (size + other_size)
 
 
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per row of `docs`: `n_shingles`, and `component_id`, the least `doc_id` that links lead to.
 
     A to Z count as lower case. A text with fewer words than a shingle is one shingle. A text without words has none
-    and links with nothing, not even its like. Texts of any length are taken whole; shingles are compared by 64-bit hash.
+    and links with nothing, not even its like. Long texts are taken whole; shingles are compared by 64-bit hash.
 
     `is_first` marks one document of each component: the one with the least id, null last, and then the least text hash.
     Repeated rows share their verdict.
@@ -68,7 +68,7 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
         components = _joined_up(components, remaining)
 
         labelled = sets.select(*KEY, "n_shingles", "member")
-        loners = labelled.where("member is null").withColumns({"component_id": F.col("doc_id"), "is_first": F.lit(True)})
+        loners = labelled.where("member is null").selectExpr("*", "doc_id as component_id", "true as is_first")
         linked = labelled.join(components.select("member", "component"), "member")
         standing = F.struct(F.col("doc_id").isNull().alias("has_no_id"), *KEY)
         firsts = linked.groupBy("component").agg(F.min(standing).alias("first"))
@@ -189,7 +189,8 @@ def _remaining_pairs(postings: DataFrame, components: DataFrame, similarity: Sim
     own, other = placed.drop("tiles"), _as_other(placed.drop("tiles"), "shingle")
     groups = met.join(own, traits).join(other, [name for name in other.columns if name != "other_group"])
     groups = groups.select("group", "component", "other_group", "other_component").distinct()
-    return groups.join(components, ["group", "component"]).join(_as_other(components), ["other_group", "other_component"])
+    expanded = groups.join(components, ["group", "component"])
+    return expanded.join(_as_other(components), ["other_group", "other_component"])
 
 
 def _verified(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -197,8 +198,8 @@ def _verified(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> D
     sets = members.select("member", "size", "shared")
     compared = pairs.where("member != other_member").join(sets, "member").join(_as_other(sets), "other_member")
     overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-    needed = similarity.percent * (F.col("size") + F.col("other_size"))
-    return compared.where((100 + similarity.percent) * overlap >= needed).selectExpr("component as a", "other_component as b")
+    linked = compared.where(similarity.reached(overlap, F.col("size"), F.col("other_size")))
+    return linked.selectExpr("component as a", "other_component as b")
 
 
 def _joined_up(components: DataFrame, links: DataFrame) -> DataFrame:

@@ -28,7 +28,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.scratch import Scratch, stored
 from ledgerloom.llm.shards import REPLY, TextBlocks, by_shard, replies, shard_column, unpack
-from ledgerloom.llm.words import Words, as_texts, offsets_of, ranges, run_starts, run_sums, scrambled, text_slices
+from ledgerloom.llm.words import (
+    Words,
+    as_texts,
+    offsets_of,
+    ranges,
+    run_starts,
+    run_sums,
+    scrambled,
+    text_slices,
+)
 from ledgerloom.operators.rows import join_on_keys, union_all
 from ledgerloom.session import spread
 

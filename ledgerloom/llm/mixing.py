@@ -56,7 +56,8 @@ def mix_plan(docs: DataFrame, weights: DataFrame, budget: MixBudget = MixBudget(
         sizes = measure_texts(texts, _sizes, "size long").groupBy(*identity, "size").agg(F.count("*").alias("rows"))
         sizes, words = scratch.store(sizes), F.col("size") * F.col("rows")
         totals = sizes.groupBy("source").agg(F.sum(words).alias("source_size"))
-        weighted = join_on_keys(totals, weights.groupBy("source").agg(F.max("weight").alias("weight")), ["source"], "left")
+        one_each = weights.groupBy("source").agg(F.max("weight").alias("weight"))
+        weighted = join_on_keys(totals, one_each, ["source"], "left")
         targets = _water_filled(scratch.store(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0)))), budget)
 
         drawn = sizes.withColumn("draw", F.xxhash64(F.lit(budget.seed), *KEY))

@@ -8,7 +8,7 @@ An island is one group of a Spark stage; between stages it sends its best packin
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -91,10 +91,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, islands: Islands = Islands())
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids` end to end, and the `doc_ids` and `offsets` of its pieces, for attention masks."""
-    ordered = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"))
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-    return ordered.select("sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets"))
+    """One row per sequence: its `ids` end to end, and for attention masks its pieces' `doc_ids` and `offsets`."""
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    return packed.groupBy("sequence_id").agg(
+        F.aggregate(pieces["ids"], F.lit(b""), lambda so_far, piece: F.concat(so_far, piece)).alias("ids"),
+        pieces["doc_id"].alias("doc_ids"),
+        pieces["offset"].alias("offsets"),
+    )
 
 
 def _evolved(items: DataFrame, capacity: int, islands: Islands) -> DataFrame:
@@ -104,7 +107,7 @@ def _evolved(items: DataFrame, capacity: int, islands: Islands) -> DataFrame:
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "item", "length")))
     pools = items.groupBy((F.col("rank") % pool_count).alias("pool")).agg(in_rank_order.alias("items"))
 
-    members = pools.select("pool", F.explode(F.sequence(F.lit(0), F.lit(islands.count - 1))).alias("island"), "items.length")
+    members = pools.select("pool", F.explode(F.lit(list(range(islands.count)))).alias("island"), "items.length")
     for epoch in range(islands.epochs):
         # Islands are small but slow, so adaptive execution must not merge their partitions.
         grouped = members.repartition(tasks, "pool", "island").groupBy("pool", "island")
@@ -114,7 +117,9 @@ def _evolved(items: DataFrame, capacity: int, islands: Islands) -> DataFrame:
     return winners.mapInArrow(_places, "item long, sequence_id long, offset long")
 
 
-def _island_epoch(capacity: int, islands: Islands, epoch: int):
+def _island_epoch(capacity: int, islands: Islands, epoch: int) -> Callable[[pa.Table], pa.Table]:
+    """One epoch of one island: from its members, or at first the pool's lengths, to its survivors and its emigrant."""
+
     def run(rows: pa.Table) -> pa.Table:
         pool_id, island = rows["pool"][0].as_py(), rows["island"][0].as_py()
         random = np.random.default_rng([islands.seed, pool_id, island, epoch])

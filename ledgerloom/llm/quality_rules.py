@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import KEY, has_length, measure_texts, text_hash, with_verdicts, without_lines
 from ledgerloom.llm.scratch import Scratch, stored
-from ledgerloom.llm.words import Words, offsets_of, ranges, run_starts, run_sums, scrambled, string_hashes, window_hashes
+from ledgerloom.llm.words import (
+    Words,
+    offsets_of,
+    ranges,
+    run_starts,
+    run_sums,
+    scrambled,
+    string_hashes,
+    window_hashes,
+)
 from ledgerloom.operators.rows import join_on_keys
 
 REPEAT_WINDOW = 8
@@ -31,7 +40,7 @@ _PROFILE = ", ".join(f"{name} long" for name in MEASURES) + ", lines array<struc
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """A line is boilerplate once more than `line_documents` documents hold it, and more than `line_share` of its host's.
+    """A line is boilerplate once its host's documents that hold it pass both `line_documents` and `line_share`.
 
     A document needs `min_words` words, before and after cleaning. At most `repeat_percent` of them may lie in
     repeated passages, and at most `removed_percent` in boilerplate.

@@ -84,8 +84,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 4,096 tokens."""
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"), "n_whole")
+    docs, model = read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    return count_tokens(docs, model).select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole")
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one within one edit."""
-    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).select("row.*", "n_exact", "n_near")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return dedup_lines(docs).select("row.*", "n_exact", "n_near")
 
 
 def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def initial_weights(features: int, hidden: int, random: np.random.Generator) ->
 
 
 class Pass:
-    """One forward pass, giving the `logits` of the windows. `present` marks, per step and window, what is not padding."""
+    """One forward pass, giving the windows' `logits`. `present` marks, per step and window, what is not padding."""
 
     def __init__(self, weights: Weights, inputs: np.ndarray, present: np.ndarray, for_training: bool = False) -> None:
         steps, hidden, windows = len(inputs), weights["state"].shape[2], inputs.shape[2]
@@ -71,7 +71,7 @@ class Pass:
             "output": np.einsum("tw,thw->h", d_evidence, self._outputs),
             "output_bias": d_logits.sum(keepdims=True),
         }
-        d_outputs = weights["attention"][:, None] * d_relevance[:, None] + weights["output"][:, None] * d_evidence[:, None]
+        d_outputs = np.stack([weights["attention"], weights["output"]]).T @ np.stack([d_relevance, d_evidence], axis=1)
         d_states = np.stack([d_outputs[:, :hidden], d_outputs[::-1, hidden:]], axis=1)
 
         d_inputs, d_state = np.empty_like(self._inputs), 0
@@ -79,9 +79,10 @@ class Pass:
             previous, reset, update, recalled, proposal = self._trace[step]
             d_state = d_state + d_states[step]
             d_proposal = d_state * update * (1 - proposal**2)
-            d_gates = [d_proposal * recalled * reset * (1 - reset), d_state * (proposal - previous) * update * (1 - update)]
-            d_from_input = np.concatenate([*d_gates, d_proposal], axis=1)
-            d_from_state = np.concatenate([*d_gates, d_proposal * reset], axis=1)
+            d_reset = d_proposal * recalled * reset * (1 - reset)
+            d_update = d_state * (proposal - previous) * update * (1 - update)
+            d_from_input = np.concatenate([d_reset, d_update, d_proposal], axis=1)
+            d_from_state = np.concatenate([d_reset, d_update, d_proposal * reset], axis=1)
             gradients["input"] += d_from_input @ self._inputs[step].swapaxes(1, 2)
             gradients["state"] += d_from_state @ previous.swapaxes(1, 2)
             gradients["gate_bias"] += d_from_input.sum(axis=2, keepdims=True)

@@ -26,7 +26,7 @@ def whole_tokens(tokenizer: ByteLevelBpe | PieceBpe) -> pa.Array:
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, `n_bytes` in UTF-8, `n_tokens`, and the `n_whole` of them that needed no merge.
+    """One row per row of `docs`: `doc_id`, `n_bytes` in UTF-8, `n_tokens`, and the `n_whole` that needed no merge.
 
     The count is that of the tokenizer's own library, without begin or end tokens, however long the text is. An empty
     text has no tokens.

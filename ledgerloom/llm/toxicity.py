@@ -1,8 +1,8 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
 Each word enters twice: as the embedding of the word, and as the pooled embeddings of its character n-grams, which also
-cover spellings that training never saw. The network reads every overlapping window of a text, and the text scores as its
-worst window, so an insult on the last page counts as much as one on the first.
+cover spellings that training never saw. The network reads every overlapping window of a text, and the text scores as
+its worst window, so an insult on the last page counts as much as one on the first.
 
 Labels belong to whole documents. Training therefore follows the same rule, and learns from each example's worst window.
 It runs in one process on a bounded sample; scoring runs in tasks and shuffles nothing.
@@ -28,6 +28,7 @@ STRIDE = 48
 
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»¡¿“”„‘’…"
 _GRAM_BYTES = 4
+_STANDARD_ERRORS = 4
 _WINDOWS_AT_ONCE = 512
 
 
@@ -105,7 +106,8 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic; 0 for one without words."""
         reading = _Reading(texts)
-        vectors = self.inputs(self.words.rows(reading.word_keys), self.grams.rows(reading.gram_keys), reading.gram_counts)
+        word_rows, gram_rows = self.words.rows(reading.word_keys), self.grams.rows(reading.gram_keys)
+        vectors = self.inputs(word_rows, gram_rows, reading.gram_counts)
         logits = np.empty(reading.window_counts.sum())
         for start in range(0, len(logits), _WINDOWS_AT_ONCE):
             part = slice(start, start + _WINDOWS_AT_ONCE)
@@ -135,17 +137,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
     present = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = top_per_key(present, ["toxic"], [draw], training.documents, "place")
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") <= training.characters)
-    examples = texts.groupBy("toxic", "text").agg(F.min("place").alias("place"))
+    texts = docs.select("doc_id", "text").where(F.length("text") <= training.characters)
+    examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("toxic", "text").agg(F.min("place").alias("place"))
     so_far = Window.partitionBy("toxic").orderBy("place", "text")
-    fits = (F.sum(F.length("text")).over(so_far) <= training.characters) & (F.count("*").over(so_far) <= training.documents)
+    characters, documents = F.sum(F.length("text")).over(so_far), F.count("*").over(so_far)
+    fits = (characters <= training.characters) & (documents <= training.documents)
     sample = examples.withColumn("fits", fits).where("fits").toArrow()
     sample = sample.sort_by([(name, "ascending") for name in ("toxic", "place", "text")])
     return fit_toxicity(as_texts(sample["text"]), sample["toxic"].to_numpy() == 1, training)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """One row per row of `docs`: `doc_id` and a `score` from 0 to 1, which depends on the whole text and nothing else."""
+    """One row per row of `docs`: `doc_id` and a `score` from 0 to 1, which depends on the whole text alone."""
     return measure_texts(docs.select("doc_id", "text"), lambda texts: {"score": model.score(texts)}, "score double")
 
 
@@ -153,9 +156,10 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, training: Training) -> Toxi
     """Train on examples in memory, drawing both labels equally often."""
     random, reading = np.random.default_rng(training.seed), _Reading(texts)
     vocabularies = [np.unique(reading.codes[start:end]) for start, end in zip(reading.bounds, reading.bounds[1:])]
+    spellings = [np.unique(reading.gram_keys[reading.grams_of(words)]) for words in vocabularies]
     model = ToxicityModel(
         _first_embedding([reading.word_keys[words] for words in vocabularies], toxic, np.uint64, training),
-        _first_embedding([np.unique(reading.gram_keys[reading.grams_of(words)]) for words in vocabularies], toxic, np.uint32, training),
+        _first_embedding(spellings, toxic, np.uint32, training),
         initial_weights(2 * training.embedding_size, training.hidden_size, random),
     )
     word_rows, gram_rows = model.words.rows(reading.word_keys), model.grams.rows(reading.gram_keys)
@@ -200,8 +204,8 @@ def _first_embedding(held: list[np.ndarray], toxic: np.ndarray, dtype: type, tra
     every = np.concatenate([np.empty(0, dtype), *held])
     keys, holders = np.unique(every, return_counts=True)
     share = np.bincount(np.searchsorted(keys, every[is_toxic]), minlength=len(keys)) / holders
-    chance, z = max(is_toxic.mean(), toxic.mean()) if len(every) else 0, 4
-    least = (share + z**2 / (2 * holders) - z * np.sqrt((share * (1 - share) + z**2 / (4 * holders)) / holders)) / (1 + z**2 / holders)
+    chance, doubt = max(is_toxic.mean(), toxic.mean()) if len(every) else 0, _STANDARD_ERRORS**2 / holders
+    least = (share + doubt / 2 - np.sqrt(doubt * (share * (1 - share) + doubt / 4))) / (1 + doubt)
     known = holders >= training.min_documents
     vectors = np.zeros((np.count_nonzero(known) + 1, training.embedding_size), np.float32)
     vectors[:-1, 0] = 4 * (share**2 * np.maximum(least - chance, 0))[known]

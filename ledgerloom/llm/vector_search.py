@@ -2,8 +2,8 @@
 
 Cut two vectors into segments of l components. Their squared distance is at least the sum over the segments of
 l × ((difference of means)² + (difference of deviations)²), and the bound tightens as the segments shrink. Since
-2 q·x = |q|² + |x|² − |q − x|², it is also an upper bound on the score. Pairs are tested from coarse to fine against the
-query's k-th best score so far, and only the survivors are scored exactly.
+2 q·x = |q|² + |x|² − |q − x|², it is also an upper bound on the score. Pairs are tested from coarse to fine
+against the query's k-th best score so far, and only the survivors are scored exactly.
 
 Queries and candidates are both dealt into blocks of bounded size, and each task meets one block of each. Nothing is
 broadcast or collected, and equal vectors spread like any others.
@@ -15,6 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,8 @@ def quantized(vectors: DataFrame, scale: int, id_column: str = "vec_id", column:
     is_usable = F.forall(components, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     whole = F.transform(components, lambda x: F.floor(x * scale))
     usable = vectors.where(F.col(id_column).isNotNull() & is_usable)
-    return usable.select(F.col(id_column).alias("id"), whole.alias("vector")).groupBy("id").agg(F.max("vector").alias("vector"))
+    rounded = usable.select(F.col(id_column).alias("id"), whole.alias("vector"))
+    return rounded.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def top_matches(
@@ -49,7 +51,8 @@ def top_matches(
     `k`. Ties go to the smaller id. A shorter vector counts as padded with zeros, and a score stops at the limits of a
     long.
     """
-    query_blocks, candidate_blocks = math.ceil(queries.count() / query_block), math.ceil(candidates.count() / candidate_block)
+    query_blocks = math.ceil(queries.count() / query_block)
+    candidate_blocks = math.ceil(candidates.count() / candidate_block)
 
     def dealt(blocks: int) -> Column:
         return F.pmod(F.xxhash64("id"), max(blocks, 1)).cast("int")
@@ -92,7 +95,7 @@ def _search_block(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> tup
     query, candidate, score = (np.empty(0, np.int64),) * 3
     if not len(query_rows) or not len(candidate_rows):
         return query, candidate, score
-    longest = max(rows["vector"].combine_chunks().value_lengths().to_numpy().max() for rows in (query_rows, candidate_rows))
+    longest = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (query_rows, candidate_rows))
     width = SEGMENT_LENGTHS[0] * max(1, math.ceil(longest / SEGMENT_LENGTHS[0]))
     queries, candidates = _Block(query_rows, width), _Block(candidate_rows, width)
 
@@ -100,9 +103,9 @@ def _search_block(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> tup
     needed = np.full(len(queries.ids), -np.inf)
     start, size = 0, k + 1
     while start < len(candidates.ids):
-        new_query, new_candidate = _survivors(queries, candidates, slice(start, start + size), needed)
-        new_score = _scores(queries, candidates, new_query, new_candidate)
-        query, candidate, score = map(np.concatenate, ([query, new_query], [candidate, new_candidate], [score, new_score]))
+        pairs = _survivors(queries, candidates, slice(start, start + size), needed)
+        found = (*pairs, _scores(queries, candidates, *pairs))
+        query, candidate, score = map(np.concatenate, zip((query, candidate, score), found))
         order = np.lexsort((candidate, ~score, query))
         rank = ranges(0, np.diff(np.flatnonzero(run_starts(query[order])), append=len(order)))
         needed[query[order[rank == k - 1]]] = score[order[rank == k - 1]] + 1.0
