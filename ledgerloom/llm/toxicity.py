@@ -15,13 +15,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import measure_texts
 from ledgerloom.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
+from ledgerloom.llm.scratch import Scratch
 from ledgerloom.llm.words import Words, as_texts, offsets_of, ranges, run_sums, string_hashes
-from ledgerloom.operators.rows import top_per_key
+from ledgerloom.operators.rows import union_all
 
 WINDOW = 64
 STRIDE = 48
@@ -134,16 +135,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     example, every text with a word scores 0.5.
     """
     marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    draw = F.xxhash64(F.lit(training.seed), "doc_id")
     present = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = top_per_key(present, ["toxic"], [draw], training.documents, "place")
-    texts = docs.select("doc_id", "text").where(F.length("text") <= training.characters)
-    examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("toxic", "text").agg(F.min("place").alias("place"))
-    so_far = Window.partitionBy("toxic").orderBy("place", "text")
-    characters, documents = F.sum(F.length("text")).over(so_far), F.count("*").over(so_far)
-    fits = (characters <= training.characters) & (documents <= training.documents)
-    sample = examples.withColumn("fits", fits).where("fits").toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in ("toxic", "place", "text")])
+    drawn = present.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
+
+    def first_of_each_label(rows: DataFrame, *order: str) -> list[DataFrame]:
+        return [rows.where(F.col("toxic") == label).orderBy(*order).limit(training.documents) for label in (0, 1)]
+
+    with Scratch(docs.sparkSession) as scratch:
+        chosen = F.broadcast(union_all(first_of_each_label(drawn, "draw")))
+        texts = docs.select("doc_id", "text").where(F.length("text") <= training.characters).join(chosen, "doc_id")
+        examples = texts.groupBy("toxic", "text").agg(F.min("draw").alias("draw"))
+        examples = scratch.store(examples.selectExpr("*", "length(text) as length", "xxhash64(toxic, text) as example"))
+        fitting = []
+        for first in first_of_each_label(examples.drop("text"), "draw", "example"):
+            sizes = first.toArrow()
+            fitting += sizes["example"].filter(np.cumsum(sizes["length"].to_numpy()) <= training.characters).to_pylist()
+        sample = examples.where(F.array_contains(F.lit(np.array(fitting, np.int64)), F.col("example"))).toArrow()
+    sample = sample.sort_by("example")
     return fit_toxicity(as_texts(sample["text"]), sample["toxic"].to_numpy() == 1, training)
 
 
