@@ -7,6 +7,8 @@ step of the loads that runs in Python. It only picks strings out of a page; Spar
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from html import unescape
 from xml.etree.ElementTree import Element, TreeBuilder
@@ -32,16 +34,25 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _CELLS = ("td", "th")
 _SECTIONS = ("thead", "tbody", "tfoot")
+_DEFINITIONS = ("dt", "dd")
 _IMPLIED_ENDS = {
     **dict.fromkeys(_CELLS, _CELLS),
     **dict.fromkeys(_SECTIONS, (*_SECTIONS, "tr", *_CELLS)),
+    **dict.fromkeys(_DEFINITIONS, _DEFINITIONS),
     "tr": ("tr", *_CELLS),
+    "li": ("li",),
+    "option": ("option",),
+    "optgroup": ("optgroup", "option"),
     "a": ("a",),
     "p": ("p",),
 }
 
-# As in browsers, deeper elements become siblings. Their text is kept, and no page can make a search quadratic.
-_MAX_DEPTH = 256
+# No tag ends an element outside its own table, and no item one outside its own list.
+_LISTS = {
+    **dict.fromkeys(_DEFINITIONS, ("dl",)),
+    **dict.fromkeys(("option", "optgroup"), ("select", "datalist")),
+    "li": ("ul", "ol", "menu"),
+}
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -49,23 +60,26 @@ def _attributes(text: str) -> dict[str, str]:
 
 
 def parse_page(page: str) -> Element:
-    """The page as a tree, without comments, scripts and styles. Tags left open end with their parent."""
+    """The page as a tree, without comments, scripts and styles. Tags left open end with their parent.
+
+    The time is linear in the page's length, however deeply its elements nest.
+    """
     tree = TreeBuilder()
     root = tree.start("#page", {})
     open_tags: list[str] = []
+    depths: dict[str, list[int]] = defaultdict(lambda: [-1])
 
     def end_from(depth: int) -> None:
         while len(open_tags) > depth:
+            depths[open_tags[-1]].pop()
             tree.end(open_tags.pop())
 
     def end_innermost(names: tuple[str, ...]) -> bool:
-        for depth in range(len(open_tags) - 1, -1, -1):
-            if open_tags[depth] in names:
-                end_from(depth)
-                return True
-            if open_tags[depth] == "table":
-                break
-        return False
+        depth = max([depths[name][-1] for name in names])
+        if depth < 0 or depth < max([depths[name][-1] for name in ("table", *_LISTS.get(names[0], ()))]):
+            return False
+        end_from(depth)
+        return True
 
     opening_text, *pieces = _MARKUP.split(page)
     tree.data(unescape(opening_text))
@@ -77,9 +91,10 @@ def parse_page(page: str) -> Element:
             while tag in _IMPLIED_ENDS and end_innermost(_IMPLIED_ENDS[tag]):
                 pass
             tree.start(tag, _attributes(attributes) if attributes else {})
-            if tag in _VOID or len(open_tags) == _MAX_DEPTH:
+            if tag in _VOID:
                 tree.end(tag)
             else:
+                depths[tag].append(len(open_tags))
                 open_tags.append(tag)
         if text:
             tree.data(unescape(text))
@@ -106,9 +121,37 @@ def cells_of(row: Element) -> list[Element]:
     return [child for child in row if child.tag in _CELLS]
 
 
+def outermost(container: Element, tag: str) -> Iterator[Element]:
+    """The `tag` elements inside an element, in page order, without those nested in them."""
+    pending = list(reversed(container))
+    while pending:
+        element = pending.pop()
+        if element.tag == tag:
+            yield element
+        else:
+            pending += reversed(element)
+
+
 def rows_of(container: Element) -> list[Element]:
     """The table rows inside an element, without those of tables nested in their cells."""
-    return [row for child in container for row in ([child] if child.tag == "tr" else rows_of(child))]
+    return list(outermost(container, "tr"))
+
+
+def containing(root: Element, label: str) -> set[Element]:
+    """The elements whose text has `label` in it, found in one pass over the page."""
+    hits = [match.start() for match in re.finditer(f"(?={re.escape(label)})", text_of(root))]
+    found, position = set(), 0
+    pending: list[tuple[Element, int | None]] = [(root, None)] if hits else []
+    while pending:
+        element, start = pending.pop()
+        if start is not None:
+            if start <= hits[-1] and hits[bisect_left(hits, start)] + len(label) <= position:
+                found.add(element)
+            position += len(element.tail or "")
+        elif position < hits[-1] + len(label):
+            pending += [(element, position), *((child, None) for child in reversed(element))]
+            position += len(element.text or "")
+    return found
 
 
 def first_link(element: Element) -> Element | None:

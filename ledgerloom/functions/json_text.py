@@ -1,4 +1,4 @@
-"""Strict reading of JSON documents whose records may hold values of any type.
+"""Strict and exact reading of JSON documents, of any size, whose records may hold values of any type.
 
 Every member is read as text, which takes any value, so one odd member cannot spoil a document.
 """
@@ -10,48 +10,67 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
+_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_BLANK_VALUE = r"\s*+(?:false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
+_VALUE_END = r"(?=\s*+[,}])"
+_BLANK = rf"\s*+(?:false|-?0(?:\.0++)?(?:[eE][+-]?\d++)?){_VALUE_END}"
+_DECIMAL = rf"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d{{1,4}})?{_VALUE_END}"
 
 
-def _member(body: Column, name: str, kind: str) -> Column:
-    # Spark stops reading at the end of the first value. Inside a wrapper, text after it is an error too.
-    wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
-    schema = f"document struct<{name}:{kind}>, complete boolean, malformed string"
+def with_quoted_decimals(body: Column, blank_except: str | None = None) -> Column:
+    """The JSON text with quotes around each member that is a decimal, which the parser would round to a double.
 
-    def checked(result: Column) -> Column:
-        return F.when(result["complete"] & result["malformed"].isNull(), result["document"][name])
-
-    # Passing the result through a one-element array parses the text once for all three fields.
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), checked)[0]
+    With `blank_except`, every other member that is `false` or the bare number 0 becomes empty text; once parsed, 0 and
+    "0" would be the same. Each match starts where the last one ended and passes over strings whole, so their
+    contents are never touched.
+    """
+    rewritten, passed_over = [rf"\s*+({_DECIMAL})"], [_STRING, '[^":]++']
+    if blank_except:
+        rewritten.insert(0, _BLANK)
+        passed_over.insert(0, rf'"{blank_except}"\s*+:{_BLANK}')
+    value = "|".join(rewritten)
+    return F.regexp_replace(body, rf"\G((?:{'|'.join(passed_over)}|:(?!{value}))*+):(?:{value})", '$1:"$3"')
 
 
 def json_records(body: Column, name: str, members: Sequence[str], allow_object: bool = False) -> Column:
     """The records in the array `name` of a JSON object; null if `body` is anything else.
 
-    With `allow_object`, the records may also be the values of an object. An element that is not a
-    record has no members; only a document with such elements is parsed a second, slower way.
+    With `allow_object`, the records may also be the values of an object; the shape that the text suggests is tried
+    first. An element that is not a record has no members, and only a document with such elements is parsed again.
     """
     record = f"struct<{','.join(f'`{member}`:string' for member in members)}>"
 
-    def elements(kind: str) -> Column:
-        listed = _member(body, name, f"array<{kind}>")
-        return F.coalesce(listed, F.map_values(_member(body, name, f"map<string,{kind}>"))) if allow_object else listed
+    def elements(text: Column, kind: str) -> Column:
+        listed = _member(text, name, f"array<{kind}>")
+        if not allow_object:
+            return listed
+        keyed = F.map_values(_member(text, name, f"map<string,{kind}>"))
+        looks_keyed = body.rlike(rf'"{name}"\s*:\s*\{{')
+        return F.when(looks_keyed, F.coalesce(keyed, listed)).otherwise(F.coalesce(listed, keyed))
 
-    return F.coalesce(elements(record), elements("variant").try_cast(f"array<{record}>"))
+    # As text, an object looks like a string that holds one. Without the strings' contents they differ.
+    outline = F.regexp_replace(body, rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}', '$1""')
+    one_by_one = F.zip_with(
+        elements(body, "string"),
+        elements(outline, "string"),
+        lambda text, shape: F.when(shape.startswith("{"), F.from_json(text, record, _OPTIONS)),
+    )
+    return F.coalesce(elements(body, record), one_by_one)
 
 
-def blanks_as_null(body: Column, keep: str) -> Column:
-    """The JSON text with `null` for every member, except `keep`, that is `false` or the bare number 0.
+def _member(body: Column, name: str, kind: str) -> Column:
+    # Spark stops reading at the end of the first value. Inside a wrapper, text after it is an error too.
+    wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
+    schema = f"document struct<{name}:{kind}>, complete boolean, malformed string"
 
-    This has to happen before parsing, which makes 0 and "0" the same text. Each match starts where the
-    last one ended and passes over strings whole, so their contents are never touched.
-    """
-    passed_over = rf'"{keep}"\s*:|{_STRING}|[^":]++|:(?!{_BLANK_VALUE})'
-    return F.regexp_replace(body, rf"\G((?:{passed_over})*+):{_BLANK_VALUE}", "$1:null")
+    def checked(result: Column) -> Column:
+        return F.when(result["complete"] & result["malformed"].isNull(), result["document"][name])
+
+    # Passing the result through a one-element array parses the text once for all three fields.
+    return F.transform(F.array(F.from_json(wrapped, schema, _OPTIONS)), checked)[0]

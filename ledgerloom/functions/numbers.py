@@ -30,6 +30,13 @@ def whole_number(text: Column, kind: str = "bigint", separators: str = ".") -> C
     return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0).try_cast(kind)
 
 
+def json_whole_number(text: Column) -> Column:
+    """A `whole_number` that may also be written with an exponent, such as `1.5e7`."""
+    exact = F.when(text.rlike(r"^-?\d+(?:\.\d+)?[eE][+-]?\d{1,4}\z"), text).try_cast("decimal(38,19)")
+    is_whole = (exact == F.floor(exact)) & ((exact != 0) | text.rlike(r"^-?[0.]+[eE]"))
+    return F.coalesce(whole_number(text), F.when(is_whole, exact).try_cast("bigint"))
+
+
 def millionths(amount: Column) -> Column:
     """A six-place amount as a whole number of millionths.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import dotted_date
-from ledgerloom.functions.html_text import cells_of, has_class, page_reader, rows_of, text_of
+from ledgerloom.functions.html_text import cells_of, containing, has_class, outermost, page_reader, rows_of, text_of
 from ledgerloom.functions.numbers import leading_decimal
 from ledgerloom.functions.text import without_spaces
 from ledgerloom.operators.rows import union_all, with_computed
@@ -33,14 +33,15 @@ AMOUNT_HEADINGS = {
 
 
 def _read_bond_page(page: Element) -> dict:
+    titled = containing(page, SCHEDULE_TITLE)
     schedules = (
         content
         for parent in page.iter()
         for title, content in pairwise(parent)
-        if has_class(title, TITLE_CLASS) and has_class(content, CONTENT_CLASS) and SCHEDULE_TITLE in text_of(title)
+        if title in titled and has_class(title, TITLE_CLASS) and has_class(content, CONTENT_CLASS)
     )
     return {
-        "start_text": " ".join(text for text in map(text_of, page.iter("td")) if START_LABEL in text),
+        "start_text": " ".join(text for text in map(text_of, outermost(page, "td")) if START_LABEL in text),
         "rows": [[text_of(cell) for cell in cells_of(row)] for content in schedules for row in rows_of(content)],
     }
 

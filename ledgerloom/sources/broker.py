@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import iso_instant, utc_day
-from ledgerloom.functions.json_text import json_records
-from ledgerloom.functions.numbers import whole_number
+from ledgerloom.functions.json_text import json_records, with_quoted_decimals
+from ledgerloom.functions.numbers import json_whole_number
 from ledgerloom.operators.rows import broadcast_if_small, join_on_keys, with_computed
 from ledgerloom.schemas import AMOUNT, PRICES
 from ledgerloom.sources.landing import newest, newest_documents, with_reason
@@ -23,16 +23,17 @@ PRICE_MEMBERS = ["o", "c", "h", "l"]
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """The newest response to each request, with the `instruments` of a search or the `candles` of a range."""
-    kind, body = F.col("kind"), F.col("body")
+    kind, text = F.col("kind"), F.col("text")
     request = ["kind", "request_key", "range_start"]
+    latest = newest_documents(responses.where(kind.isin(SEARCH, CANDLES)), request, "response_id")
     parsed = with_computed(
-        newest_documents(responses.where(kind.isin(SEARCH, CANDLES)), request, "response_id"),
-        instruments=F.when(kind == SEARCH, json_records(body, "instruments", ["figi"])),
-        candles=F.when(kind == CANDLES, json_records(body, "candles", [*PRICE_MEMBERS, "v", "time", "interval"])),
+        with_computed(latest, text=with_quoted_decimals(F.col("body"))),
+        instruments=F.when(kind == SEARCH, json_records(text, "instruments", ["figi"])),
+        candles=F.when(kind == CANDLES, json_records(text, "candles", [*PRICE_MEMBERS, "v", "time", "interval"])),
     )
     expected = F.when(kind == SEARCH, "not a JSON object with instruments").otherwise("not a JSON object with candles")
     explained = with_reason(parsed, F.when(F.col("instruments").isNull() & F.col("candles").isNull(), expected))
-    return explained.drop("range_start")
+    return explained.drop("range_start", "text")
 
 
 def instrument_lookup(tickers: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def response_candles(parsed: DataFrame) -> DataFrame:
     return with_computed(candles, candle_time=iso_instant(F.col("time"))).select(
         "figi",
         *(F.col(name).try_cast(AMOUNT).alias(name) for name in PRICE_MEMBERS),
-        whole_number(F.col("v")).alias("v"),
+        json_whole_number(F.col("v")).alias("v"),
         "candle_time",
         F.col("interval").alias("candle_interval"),
     )

@@ -10,12 +10,13 @@ from xml.etree.ElementTree import Element
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.html_text import cells_of, first_link, of_class, page_reader, rows_of, text_of
+from ledgerloom.functions.html_text import cells_of, containing, first_link, of_class, page_reader, rows_of, text_of
 from ledgerloom.functions.numbers import leading_decimal, whole_number
 from ledgerloom.functions.text import SPACE, digits, null_if_empty, trimmed
 from ledgerloom.operators.rows import join_on_keys, with_computed
 from ledgerloom.schemas import ORDER, RECEIPT_LINES, Schema
-from ledgerloom.sources.landing import accepted, newest_documents, with_reason
+from ledgerloom.session import spread
+from ledgerloom.sources.landing import accepted, newest, with_reason
 
 LIST_PAGE = "list"
 ORDER_PAGE = "order"
@@ -71,12 +72,13 @@ def _read_line(row: Element) -> dict:
     }
 
 
-def _issue_date_text(container: Element) -> str | None:
+def _issue_date_text(page: Element) -> str | None:
     """The last cell of the first row with the label. Where tables are nested, the innermost such row counts."""
-    for row in container.iter("tr"):
-        if row is not container and cells_of(row) and ISSUE_DATE_LABEL in text_of(row):
-            return _issue_date_text(row) or text_of(cells_of(row)[-1])
-    return None
+    labelled, nested = containing(page, ISSUE_DATE_LABEL), [page]
+    while nested[-1] is not None:
+        inner = (row for row in nested[-1].iter("tr") if row in labelled and row is not nested[-1] and cells_of(row))
+        nested.append(next(inner, None))
+    return next(filter(None, (text_of(cells_of(row)[-1]) for row in reversed(nested[1:-1]))), None)
 
 
 def _read_shop_page(page: Element, kind: str) -> dict:
@@ -98,12 +100,18 @@ def _issue_date(text: Column, year: int) -> Column:
     ).try_cast("date")
 
 
-def newest_pages(pages: DataFrame, year: int, *kinds: str) -> DataFrame:
-    """The newest page of each subject, for the given kinds or all three. Lists of other years are left out."""
+def newest_pages(pages: DataFrame, year: int, *kinds: str, only: DataFrame | None = None) -> DataFrame:
+    """The newest page of each subject, for the given kinds or all three. Lists of other years are left out.
+
+    `only` has the `account_id` and `page_key` of the pages that are wanted. A short list drops the others before
+    their bodies are shuffled.
+    """
     kind = F.col("kind")
     is_wanted = kind.isin(*(kinds or (LIST_PAGE, ORDER_PAGE, RECEIPT_PAGE)))
     is_current = (kind != LIST_PAGE) | (F.col("page_key") == str(year))
-    return newest_documents(pages.where(is_wanted & is_current), PAGE_SUBJECT, "page_id")
+    current = spread(pages.where(is_wanted & is_current), *PAGE_SUBJECT)
+    wanted = current if only is None else current.join(only, ["account_id", "page_key"], "left_semi")
+    return newest(wanted, PAGE_SUBJECT, "page_id")
 
 
 def parse_shop_pages(pages: DataFrame, year: int) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import NO_TEXT
 from ledgerloom.functions.dates import iso_time
-from ledgerloom.functions.json_text import blanks_as_null, json_records
-from ledgerloom.functions.numbers import whole_number
+from ledgerloom.functions.json_text import json_records, with_quoted_decimals
+from ledgerloom.functions.numbers import json_whole_number
 from ledgerloom.functions.text import null_if_empty
 from ledgerloom.operators.rows import with_computed
 from ledgerloom.schemas import AMOUNT, TRADES
@@ -25,10 +25,10 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     export is never replaced by an older one.
     """
     latest = newest_documents(exports, ["account_id"], "export_id")
-    texts = with_computed(latest, text=blanks_as_null(F.col("body"), keep="id"))
+    texts = with_computed(latest, text=with_quoted_decimals(F.col("body"), blank_except="id"))
     transactions = json_records(F.col("text"), "transactions", list(MEMBERS.values()), allow_object=True)
     parsed = with_computed(texts, transactions=transactions)
-    parsed = with_computed(parsed, ids=F.transform("transactions.id", lambda trade_id: whole_number(trade_id)))
+    parsed = with_computed(parsed, ids=F.transform("transactions.id", json_whole_number))
     reason = (
         F.when(F.col("ids").isNull(), "not a JSON object with transactions")
         .when(F.exists("ids", lambda trade_id: trade_id.isNull()), "a trade has no readable id")
@@ -40,7 +40,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 def rejected_ids(parsed: DataFrame) -> DataFrame:
     """The `account_id` and `id` of every trade in a rejected export; null for an unreadable id."""
     members = parsed.where(F.col("reason").isNotNull()).select("account_id", F.explode("transactions.id").alias("id"))
-    return members.withColumn("id", whole_number(F.col("id")))
+    return members.withColumn("id", json_whole_number(F.col("id")))
 
 
 def export_records(parsed: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def normalize_trades(records: DataFrame) -> DataFrame:
     """Type and clean the members of `export_records`. An unreadable value is null, and its row stays."""
     numbers = {name: F.col(name).try_cast(kind) for name, kind in TRADES.items() if kind == AMOUNT}
     cleaned = {
-        "id": whole_number(F.col("id")),
+        "id": json_whole_number(F.col("id")),
         "ticker": _without_exchange("ticker"),
         "asset": _without_exchange("asset"),
         "trade_date": iso_time(F.col("trade_date")).cast("date"),

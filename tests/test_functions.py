@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates, numbers, text
-from ledgerloom.functions.html_text import cells_of, first_link, of_class, parse_page, rows_of, text_of
+from ledgerloom.functions.html_text import cells_of, containing, first_link, of_class, parse_page, rows_of, text_of
 from ledgerloom.functions.interest import balancing_rate
 from tests.helpers import settings
 
@@ -128,6 +128,25 @@ def test_endless_nesting_loses_no_text():
     assert table_text("<table><tr><td>x" * 5000) == [["x" * 5000]]
 
 
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<ul><li class=x>a<li class=x><b>b<li class=x>c</ul>d", ["a", "b", "c"]),
+        ("<ul><li class=x>a<ol><li class=x>b<li class=x>c</ol>d<li class=x>e", ["abcd", "b", "c", "e"]),
+        ("<dl><dt class=x>a<dd class=x>b<dl><dt class=x>c</dl><dt class=x>d", ["a", "bc", "c", "d"]),
+        ("<select><optgroup><option class=x>a<option class=x>b<optgroup><option class=x>c", ["a", "b", "c"]),
+    ],
+)
+def test_an_item_ends_the_one_before_it_in_its_own_list(page, texts):
+    assert [text_of(element) for element in of_class(parse_page(page), "x")] == texts
+
+
+def test_a_label_is_found_across_inline_tags():
+    page = parse_page("x<p>la<b>b</b>el<i>label</i></p><q>lab</q>el<s>label</s><u>lab</u>")
+    assert containing(page, "label") == {element for element in page.iter() if "label" in text_of(element)}
+    assert containing(page, "absent") == set()
+
+
 def test_first_link():
     assert first_link(parse_page("<p><b><a href='/x?a=1&amp;b=2'>1</a></b><a href=/y>2")).get("href") == "/x?a=1&b=2"
     assert first_link(parse_page("")) is None

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from ledgerloom.schemas import BANK_OPERATIONS, TRADES
 from ledgerloom.sources import bond_pages, broker, shop_pages, statements, trade_exports
 from ledgerloom.sources.landing import accepted, in_slices
@@ -286,3 +288,57 @@ def test_receipt_lines_are_typed_and_bad_receipts_rejected_whole(spark):
             ("1", 3, "2023-03-05", "Соль", 42, None, None, None, None, None),
         ],
     )
+
+
+def test_unclosed_list_items_give_every_order_id_exactly(spark):
+    ids = [f"A{number}" for number in range(5000)]
+    body = "<ul>" + "".join(f'<li class="order_view-id">{order_id}' for order_id in ids) + "</ul>after"
+    parsed = shop_pages.parse_shop_pages(table(spark, "shop_pages", [made.list_page(body=body)]), 2024)
+    assert_same_rows(shop_pages.listed_orders(parsed).select("order_id"), [(order_id,) for order_id in ids])
+
+
+@pytest.mark.parametrize("nesting", ["<div>" * 5000, "<table><tr><td>" * 20_000], ids=["blocks", "tables"])
+def test_deeply_nested_pages_load_whole(spark, nesting):
+    def nested(name, page, nesting=nesting):
+        return table(spark, name, [page | {"body": nesting + page["body"].replace("<table", f"{'<b>' * 5000}<table")}])
+
+    receipt = shop_pages.parse_shop_pages(nested("shop_pages", made.receipt_page("1", made.line("Хлеб"))), 2024)
+    lines = shop_pages.receipt_lines(shop_pages.receipts(receipt))
+    assert rows(lines, "order_date", "product_name") == [(date(2024, 3, 5), "Хлеб")]
+
+    bond = nested("bond_pages", made.bond_page("B", "01.12.2024", ["Дата выплаты"], ["01.02.2025"]), "<div>" * 5000)
+    schedule = bond_pages.bond_schedules(bond_pages.parse_bond_pages(bond))
+    assert rows(schedule, "payment_date") == [(date(2024, 12, 1),), (date(2025, 2, 1),)]
+
+
+def test_bare_json_numbers_are_read_exactly(spark):
+    trades = [
+        '{"id": 30000000.0, "price": 123456789012.123456, "fee": 0.0, "note": 1.50}',
+        '{"id" : 3.1e7, "price": 1.5E-3, "fee": "0.0", "note": "a: 0.0, b: 1.50}"}',
+        '{"id": 0.0, "price": false, "fee": -0.25}',
+        '{"id": 9007199254740993.0}',
+    ]
+    bodies = [", ".join(trades), '{"id": 3e7}, {"id": "30000000"}, {"id": 1.5e0}, {"id": 1e-30}', '{"id": 01.0}']
+    exports = [{"account_id": n, "body": f'{{"transactions": [{body}]}}'} for n, body in enumerate(bodies)]
+    parsed = trade_exports.parse_exports(table(spark, "trade_exports", exports))
+    assert_same_rows(
+        trade_exports.exported_trades(parsed).select("id", "price", "fee", "note"),
+        [
+            (30_000_000, "123456789012.123456", None, "1.50"),
+            (31_000_000, "0.0015", 0, "a: 0.0, b: 1.50}"),
+            (0, None, -0.25, "-"),
+            (2**53 + 1, None, None, "-"),
+        ],
+    )
+    assert_same_rows(trade_exports.rejected_ids(parsed), [(1, 30_000_000), (1, 30_000_000), (1, None), (1, None)])
+
+
+def test_no_json_string_is_too_long_and_only_objects_are_records(spark):
+    long_text = "x" * 21_000_000
+    export = table(spark, "trade_exports", [made.export({"first": made.exported_trade(1, note=long_text)})])
+    notes = trade_exports.exported_trades(trade_exports.parse_exports(export)).selectExpr("length(note)")
+    assert rows(notes) == [(len(long_text),)]
+
+    response = made.candles("F", {"v": 15000000.0, "c": 0.1}, long_text, '{"v": 7}', 5, [{"v": 8}], None, {"v": 1e16})
+    candles = broker.response_candles(broker.parse_responses(table(spark, "broker_responses", [response])))
+    assert_same_rows(candles.select("v", "c"), [(15_000_000, 0.1), (10**16, None), *[(None, None)] * 5])
