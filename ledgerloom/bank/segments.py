@@ -3,39 +3,49 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.bank.rules import debits
 from ledgerloom.conventions import HOME_CURRENCY
 from ledgerloom.functions.numbers import millionths, ratio
+from ledgerloom.operators.rows import join_on_keys
+from ledgerloom.operators.scans import Scan
 from ledgerloom.session import checkpointed
 
-# A profile has one slot per bank category. Banks use a few dozen; far more means the column holds something else.
-MAX_CATEGORIES = 10_000
-
 _MAX_ITERATIONS = 100
 _MAX_STARTS = 10
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector. SQL has no constructor for one, but can read it from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(field.alias(name) for name, field in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _profiles(operations: DataFrame) -> DataFrame:
-    """Each account's `top_category`, and its `profile`: the share of its rouble spending in every category."""
+    """Each account's `top_category`, and the `shares` of its rouble spending in the categories it uses, by `slot`.
+
+    `profile` holds them as a sparse vector, so the number of categories is not limited.
+    """
     paid = debits(operations).where(F.col("payment_currency") == HOME_CURRENCY)
-    found = paid.select("category").distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"Spending profiles allow at most {MAX_CATEGORIES} bank categories.")
-    categories = F.lit(sorted(row.category for row in found)).cast("array<string>")
-
-    spending = paid.groupBy("account_id", "category").agg(millionths(F.sum("amount")).alias("spent"))
-    accounts = spending.groupBy("account_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("category", "spent"))).alias("by_category"),
+    spending = checkpointed(paid.groupBy("account_id", "category").agg(millionths(F.sum("amount")).alias("spent")))
+    slots = Scan.over(spending.select("category").distinct(), [], ["category"]).sums(slot=F.lit(1)).result()
+
+    accounts = join_on_keys(spending, slots, ["category"]).groupBy("account_id").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "spent"))).alias("uses"),
         F.sum("spent").alias("total"),
         F.min(F.struct(-F.col("spent"), "category"))["category"].alias("top_category"),
     )
-    profile = F.transform(
-        categories, lambda name: F.coalesce(ratio(F.col("by_category")[name], F.col("total")), F.lit(0.0))
-    )
-    return accounts.select("account_id", "top_category", profile.alias("profile"))
+
+    def share(use: Column) -> Column:
+        return F.struct((use["slot"] - 1).alias("slot"), ratio(use["spent"], F.col("total")).alias("share"))
+
+    shared = accounts.select("account_id", "top_category", F.transform("uses", share).alias("shares"))
+    return shared.withColumn("profile", _sparse_vector(slots.count(), F.col("shares.slot"), F.col("shares.share")))
 
 
 def _fit(profiles: DataFrame, segments: int) -> KMeansModel:
@@ -65,13 +75,15 @@ def spending_segments(operations: DataFrame, segments: int = 5) -> DataFrame:
     else:
         assigned = _fit(profiles, segments).transform(profiles)
 
-    shares = assigned.select("segment", F.posexplode("profile").alias("slot", "share"))
-    means = shares.groupBy("segment", "slot").agg(F.avg("share").alias("share"))
-    centres = means.groupBy("segment").agg(
-        F.sort_array(F.collect_list(F.struct("slot", "share")))["share"].alias("centre")
-    )
-    offsets = F.zip_with("profile", "centre", lambda share, mean: share - mean)
-    distance = F.sqrt(F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset))
-    return assigned.join(F.broadcast(centres), "segment").select(
-        "account_id", "top_category", "segment", distance.alias("centre_distance")
-    )
+    shares = assigned.select("account_id", "top_category", "segment", F.inline("shares"))
+    sizes = F.broadcast(assigned.groupBy("segment").count())
+    sums = shares.groupBy("segment", "slot").agg(F.sum("share").alias("sum")).join(sizes, "segment")
+    centres = checkpointed(sums.selectExpr("segment", "slot", "sum / count as mean"))
+
+    # The categories that an account lacks add the rest of the centre's squared length. In decimals, that is exact.
+    square = F.sum(F.pow("mean", 2).cast("decimal(28,26)"))
+    lengths = F.broadcast(centres.groupBy("segment").agg(square.alias("whole")))
+    accounts = join_on_keys(shares, centres, ["segment", "slot"]).groupBy("account_id", "top_category", "segment")
+    offsets = accounts.agg(F.sum(F.pow(F.col("share") - F.col("mean"), 2)).alias("own"), square.alias("used"))
+    distance = F.sqrt(F.col("own") + (F.col("whole") - F.col("used")).cast("double")).alias("centre_distance")
+    return offsets.join(lengths, "segment").select("account_id", "top_category", "segment", distance)

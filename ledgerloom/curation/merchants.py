@@ -9,7 +9,7 @@ used if it points to a single name, so no two names are ever compared pair by pa
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.bank.reports import LABELS
 from ledgerloom.functions.text import null_if_empty, plain_form
 from ledgerloom.operators.components import connected_components
-from ledgerloom.operators.rows import join_on_keys, union_all
+from ledgerloom.operators.rows import join_on_keys, top_per_key, union_all
 from ledgerloom.schemas import MERCHANT
 from ledgerloom.session import checkpointed
 
@@ -32,8 +32,8 @@ CYRILLIC_LETTERS = "абвгдеёзийклмнопрстуфыэъь"
 LATIN_LETTERS = "abvgdeeziyklmnoprstufye"
 LATIN_DIGRAPHS = {"ж": "zh", "х": "kh", "ц": "ts", "ч": "ch", "ш": "sh", "щ": "shch", "ю": "yu", "я": "ya"}
 
-# A typing error is believed only in a word of this length, and if the right name is used this much more.
-TYPED_WORD_LENGTH = (6, 40)
+# A typing error is believed only in a word this long or longer, and if the right name is used this many times as often.
+MIN_TYPED_WORD = 6
 TYPO_DOMINANCE = 10
 
 _MIN_ABBREVIATION = 3
@@ -66,15 +66,27 @@ def _named_entries(operations: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def _with_target(keyed_sources: DataFrame, keyed_targets: DataFrame) -> DataFrame:
-    """The fingerprints of each `source` and of the `target` that alone has one of its keys."""
-    owners = keyed_targets.groupBy("key").agg(F.min("fingerprint").alias("target"), F.max("fingerprint").alias("last"))
-    sources = keyed_sources.select("key", F.col("fingerprint").alias("source"))
-    return join_on_keys(sources, owners.where("target = last").hint("merge"), ["key"]).select("source", "target")
+def _with_target(keyed_sources: DataFrame, keyed_targets: DataFrame, dominance: int = 0) -> DataFrame:
+    """The fingerprints of each `source` and of the `target` that alone has one of its keys.
 
+    With a `dominance`, only targets that are in use count, and only those used that many times as often as the source.
+    """
+    leading = top_per_key(keyed_targets, ["key"], [F.desc("uses"), F.col("fingerprint")], 2, "place")
+    owners = leading.groupBy("key").agg(
+        F.min_by("fingerprint", "place").alias("target"),
+        F.max("uses").alias("most"),
+        F.max(F.when(F.col("place") == 2, F.col("uses"))).alias("second_most"),
+    )
+    needed = F.greatest(dominance * F.col("uses"), F.lit(min(dominance, 1)))
+    sources = keyed_sources.select("key", F.col("fingerprint").alias("source"), needed.alias("needed"))
+    met = join_on_keys(sources, owners.hint("merge"), ["key"])
+    return met.where("most >= needed and coalesce(second_most < needed, true)").select("source", "target")
 
-def _one_word_apart(sources: DataFrame, targets: DataFrame, forms: Callable[[Column], Column]) -> DataFrame:
-    """Each source with the `target` that agrees in all words but one, where the two words share one of their `forms`.
+
+def _keyed_by_word(
+    names: DataFrame, count: Callable[[Column], Column], form: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """One `key` for each way to swap a word of a name for one of its forms, which are numbered from 1 to their `count`.
 
     A name's fingerprint is the XOR of its words' hashes, so one word can be swapped out without
     reading the others.
@@ -82,42 +94,40 @@ def _one_word_apart(sources: DataFrame, targets: DataFrame, forms: Callable[[Col
 
     def with_word_swapped(word: Column, index: Column) -> Column:
         others = F.col("fingerprint").bitwiseXOR(F.xxhash64(index, word))
-        return F.transform(forms(word), lambda form: others.bitwiseXOR(F.xxhash64(index, form)))
-
-    def keyed(names: DataFrame) -> DataFrame:
-        return names.withColumn("key", F.explode(F.array_distinct(F.flatten(F.transform("words", with_word_swapped)))))
+        numbers = F.when(count(word) > 0, F.sequence(F.lit(1), count(word))).otherwise(F.array())
+        return F.transform(numbers, lambda number: others.bitwiseXOR(F.xxhash64(index, form(word, number))))
 
-    return _with_target(keyed(sources), keyed(targets))
+    keys = F.array_distinct(F.flatten(F.transform("words", with_word_swapped)))
+    return names.select("fingerprint", "uses", F.explode(keys).alias("key"))
 
 
 def _abbreviations(names: DataFrame) -> DataFrame:
-    """Names written with a full stop, in which one word is the start of the target's word and the rest agree."""
+    """Names written with a full stop, in which one whole word is the start of the target's word and the rest agree."""
     several_words, is_short = names.where(F.size("words") > 1), F.col("is_abbreviated")
-    pairs = _one_word_apart(
-        several_words.where(is_short),
+    as_written = _keyed_by_word(several_words.where(is_short), lambda _: F.lit(1), lambda word, _: word)
+    cut_short = _keyed_by_word(
         several_words.where(~is_short),
-        lambda word: F.array(word.substr(1, _MIN_ABBREVIATION)),
+        lambda word: F.length(word) - _MIN_ABBREVIATION,
+        lambda word, number: F.left(word, number + _MIN_ABBREVIATION - 1),
     )
-    return pairs.withColumn("rule", F.lit("abbreviation"))
+    return _with_target(as_written, cut_short)
 
 
 def _addresses(names: DataFrame) -> DataFrame:
     """Names that go on after a branch number, where what precedes it is a known name of several words."""
     sources = names.where((F.col("before_branch") != F.col("name")) & F.col("before_branch").contains(" "))
-    pairs = _with_target(sources.withColumn("key", F.col("before_branch")), names.withColumn("key", F.col("name")))
-    return pairs.withColumn("rule", F.lit("address"))
+    return _with_target(sources.withColumn("key", F.col("before_branch")), names.withColumn("key", F.col("name")))
 
 
 def _typing_errors(names: DataFrame) -> DataFrame:
-    """Rare names seen in one spelling only, of which one long word is a letter away from a common name's."""
-
-    def with_and_without_a_letter(word: Column) -> Column:
-        shortened = F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda at: F.overlay(word, F.lit(""), at, 1))
-        return F.when(F.length(word).between(*TYPED_WORD_LENGTH), shortened).otherwise(F.array(word))
-
-    is_common = F.col("uses") >= TYPO_DOMINANCE
-    rare = names.where(~is_common & (F.col("spellings") == 1))
-    return _one_word_apart(rare, names.where(is_common), with_and_without_a_letter).withColumn("rule", F.lit("typo"))
+    """Names seen in one spelling only, of which one long word is a letter away from a far more used name's."""
+    with_and_without_a_letter = partial(
+        _keyed_by_word,
+        count=lambda word: F.when(F.length(word) >= MIN_TYPED_WORD, F.length(word) + 1).otherwise(1),
+        form=lambda word, number: F.when(number == 1, word).otherwise(F.overlay(word, F.lit(""), number - 1, 1)),
+    )
+    suspects = with_and_without_a_letter(names.where("spellings = 1"))
+    return _with_target(suspects, with_and_without_a_letter(names.where("uses > 0")), TYPO_DOMINANCE)
 
 
 def _distinct_names(entries: DataFrame) -> DataFrame:
@@ -138,19 +148,11 @@ def _name_groups(entries: DataFrame) -> DataFrame:
     names = checkpointed(_distinct_names(entries))
     pairs = union_all([_abbreviations(names), _addresses(names), _typing_errors(names)])
     for side, details in [("source", "variant"), ("target", "original")]:
-        described = names.select(
-            F.col("fingerprint").alias(side), F.struct("name", "words", "uses", "label").alias(details)
-        )
+        described = names.select(F.col("fingerprint").alias(side), F.struct("name", "label").alias(details))
         pairs = join_on_keys(pairs, described, [side])
 
-    word_starts = F.zip_with("variant.words", "original.words", lambda short, full: full.startswith(short))
-    is_plausible = (
-        F.when(F.col("rule") == "abbreviation", ~F.array_contains(word_starts, False))
-        .when(F.col("rule") == "typo", F.col("original.uses") >= TYPO_DOMINANCE * F.col("variant.uses"))
-        .otherwise(True)
-    )
     labels_agree = F.coalesce(F.col("variant.label") == F.col("original.label"), F.lit(True))
-    links = pairs.where(is_plausible & labels_agree).selectExpr("variant.name as a", "original.name as b")
+    links = pairs.where(labels_agree).selectExpr("variant.name as a", "original.name as b")
     return connected_components(links).select(F.col("node").alias("name"), "component")
 
 

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import trigrams
-from ledgerloom.operators.rows import join_on_keys, with_computed
+from ledgerloom.operators.rows import join_on_keys, union_all, with_computed
 from ledgerloom.session import checkpointed, task_count
 
 # Long bands keep texts that only share common words from meeting in a bucket.
 HASHES_PER_BAND = 10
+TILE = 256
+
+_TILE_KEY = ["bucket", "left_tile", "right_tile"]
 
 
 def _band_keys(token_hashes: Column, bands: int) -> Column:
@@ -33,34 +36,56 @@ def _band_keys(token_hashes: Column, bands: int) -> Column:
     return F.arrow_udf(keys_of, "array<bigint>")(token_hashes)
 
 
-def _trigram_sets(texts: DataFrame) -> DataFrame:
-    """Each distinct text once, so that a flood of copies cannot crowd a bucket."""
+def _signed_sets(texts: DataFrame, bands: int) -> DataFrame:
+    """Each distinct text once, so that a flood of copies cannot crowd a bucket, with its trigrams and band `keys`."""
     distinct = texts.toDF("text").where(F.length("text") >= 3).distinct()
     spread = distinct.repartition(task_count(texts.sparkSession), F.xxhash64("text"))
-    return checkpointed(spread.select(F.xxhash64("text").alias("id"), "text", trigrams("text").alias("trigrams")))
+    sets = with_computed(spread.withColumn("id", F.xxhash64("text")), trigrams=trigrams("text"))
+    hashes = F.transform("trigrams", lambda trigram: F.xxhash64(trigram))
+    return checkpointed(sets.withColumn("keys", _band_keys(hashes, bands)))
+
+
+def _meetings(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """Each `left_id` and `right_id` that share a bucket and whose sizes allow a match, once.
+
+    A bucket is cut into tiles of about `TILE` texts of either side, so a large family of similar texts is spread over
+    many tasks. A pair counts only in the first band in which it meets.
+    """
+    sides = {"left": left, "right": right}
+    entries = {side: sets.select("id", F.posexplode("keys").alias("band", "bucket")) for side, sets in sides.items()}
+    counted = union_all(rows.select("bucket", F.lit(1).alias(side)) for side, rows in entries.items())
+    tiles = counted.groupBy("bucket").agg(*(F.ceil(F.count(side) / TILE).alias(side) for side in sides))
+    tiles = checkpointed(tiles.where((F.col("left") > 0) & (F.col("right") > 0)))
+
+    def tiled(side: str, other: str) -> DataFrame:
+        keys = sides[side].select("id", "keys", F.size("trigrams").alias("size"))
+        # Spark's size estimates know nothing of the bands and trigrams, so it must not choose to broadcast them.
+        placed = join_on_keys(entries[side], tiles.hint("merge"), ["bucket"]).join(keys.hint("merge"), "id")
+        return placed.select(
+            "bucket",
+            F.pmod("id", side).alias(f"{side}_tile"),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_tile"),
+            F.col("id").alias(f"{side}_id"),
+            F.col("size").alias(f"{side}_size"),
+            F.slice("keys", 1, F.col("band")).alias(f"{side}_earlier"),
+        ).repartition(task_count(left.sparkSession), *_TILE_KEY)
+
+    sizes_allow_match = F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
+    met = tiled("left", "right").join(tiled("right", "left").hint("merge"), _TILE_KEY)
+    is_first_meeting = ~F.arrays_overlap("left_earlier", "right_earlier")
+    return met.where(sizes_allow_match & is_first_meeting).select("left_id", "right_id")
 
 
 def similar_texts(left: DataFrame, right: DataFrame, threshold: float, miss_rate: float = 0.002) -> DataFrame:
     """The `left_text` and `right_text` whose trigram sets have a Jaccard `similarity` of at least `threshold`.
 
     Each input has one text column. A pair exactly at the threshold is missed with probability
-    `miss_rate`, and closer pairs far less often. Only ids and sizes pass through the bucket join.
+    `miss_rate`, and closer pairs far less often.
     """
     band_hit_rate = min(threshold**HASHES_PER_BAND, 1 - miss_rate)
     bands = math.ceil(math.log(miss_rate) / math.log1p(-band_hit_rate))
-    sides = {"left": _trigram_sets(left), "right": _trigram_sets(right)}
-
-    def buckets(side: str) -> DataFrame:
-        keys = _band_keys(F.transform("trigrams", lambda trigram: F.xxhash64(trigram)), bands)
-        signed = sides[side].select(
-            F.col("id").alias(f"{side}_id"), F.size("trigrams").alias(f"{side}_size"), keys.alias("keys")
-        )
-        return signed.withColumn("bucket", F.explode_outer("keys")).drop("keys")
-
-    sizes_allow_match = F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
-    # Spark's size estimates know nothing of the bands and trigrams, so it must not choose to broadcast them.
-    meetings = buckets("left").join(buckets("right").hint("merge"), "bucket")
-    pairs = meetings.where(sizes_allow_match).select("left_id", "right_id").distinct()
+    sides = {"left": _signed_sets(left, bands), "right": _signed_sets(right, bands)}
+    pairs = _meetings(*sides.values(), threshold)
     for side, sets in sides.items():
         prefixed = sets.toDF(*(f"{side}_{name}" for name in sets.columns))
         pairs = join_on_keys(pairs, prefixed.hint("merge"), [f"{side}_id"])
