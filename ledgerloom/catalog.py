@@ -38,6 +38,10 @@ def _sql_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_plain_sql(name: str) -> bool:
+    return name in _sql_files()
+
+
 def queries_with_sql() -> list[str]:
     return sorted(named_queries().keys() & _sql_files().keys())
 

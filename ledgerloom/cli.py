@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from ledgerloom.bank.rules import DEFAULT_RULES, BankRules
 from ledgerloom.catalog import named_queries
 from ledgerloom.curation import backup
-from ledgerloom.plans import dictionaries, loads, merges, quarantine, refresh, snapshot
+from ledgerloom.plans import dictionaries, loads, merges, quarantine, refresh, restatements, snapshot
 from ledgerloom.schemas import TABLES, ddl
 from ledgerloom.session import build_session
 from ledgerloom.sources.statements import statement_files
 from ledgerloom.storage import Warehouse
 from ledgerloom.storage.warehouse import MissingTableError
-from ledgerloom.streaming import documents, market, operations
-from ledgerloom.streaming.runner import read_stream
+from ledgerloom.streaming import documents, household, market, operations
+from ledgerloom.streaming.runner import TableFeed, read_stream
 from ledgerloom.views import register_views
 
 logger = logging.getLogger("ledgerloom")
@@ -35,6 +35,7 @@ REPORTS = {"daily": snapshot.daily_report, "current": snapshot.current_report, "
 STREAMS = {
     "statements": (documents.follow_statements, ["bank_statements"]),
     "receipts": (documents.follow_shop_pages, ["shop_pages"]),
+    "household": (household.follow_household, ["bank_statements", "shop_pages"]),
     "daily-spending": (operations.keep_daily_spending, ["bank_operations"]),
     "distinct-operations": (operations.keep_distinct_operations, ["bank_operations"]),
     "new-merchants": (operations.keep_new_merchants, ["bank_operations"]),
@@ -52,6 +53,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_INCREMENTAL_HELP = "refresh only the snapshot's new days and changed accounts"
+
 
 def _options_for(function: Callable, args: Namespace) -> dict[str, object]:
     """Those of the shared options that `function` takes."""
@@ -60,8 +63,10 @@ def _options_for(function: Callable, args: Namespace) -> dict[str, object]:
 
 
 def _refresh_unless_declined(warehouse: Warehouse, args: Namespace) -> None:
-    if args.refresh:
-        snapshot.refresh_incrementally(warehouse, args.today)
+    if args.refresh and args.log_changes:
+        restatements.refresh_and_log(warehouse, args.today, args.run.__name__)
+    elif args.refresh:
+        refresh_performance(warehouse, args)
 
 
 def refresh_all(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -74,10 +79,10 @@ def load_statements(warehouse: Warehouse, args: Namespace) -> None:
     """Reload card operations from statements, and extend the merchant dictionary."""
     files = statement_files(warehouse.spark, args.folder, args.account) if args.folder else None
     if args.merge:
-        merges.merge_statements(warehouse, files)
+        merges.merge_statements(warehouse, files, args.account)
         dictionaries.extend_bank_mapping(warehouse)
     else:
-        loads.load_statements(warehouse, files)
+        loads.load_statements(warehouse, files, args.account)
 
 
 def load_trades(warehouse: Warehouse, args: Namespace) -> None:
@@ -134,6 +139,8 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
     job, inputs = STREAMS[args.name]
     landing = args.landing or warehouse.root
     streams = [read_stream(warehouse.spark, f"{landing}/{name}.parquet", name) for name in inputs]
+    if inputs == ["bank_operations"]:
+        streams = [TableFeed(warehouse.table(*inputs), *streams)]
     job(*streams, warehouse, interval=args.interval, **_options_for(job, args)).awaitTermination()
 
 
@@ -216,19 +223,19 @@ def build_parser() -> ArgumentParser:
             command.add_argument(
                 "--no-refresh", dest="refresh", action="store_false", help="leave the snapshot as it is"
             )
+            command.add_argument("--incremental", action="store_true", help=_INCREMENTAL_HELP)
+            command.add_argument("--log-changes", action="store_true", help="note what changed in restatement_log")
         return command
 
     add(refresh_all)
     statements = add(load_statements, merge="count an operation that is in several files once")
     statements.add_argument("--folder", help="read the files of this folder instead of the landed statements")
-    statements.add_argument("--account", type=int, help="their owner, unless they lie in account_id=N subfolders")
+    statements.add_argument("--account", type=int, help="reload only this owner, whose files the folder holds")
     add(load_trades, merge="write only the changes, and keep accounts without an export", refreshes=True)
     add(load_prices, merge="keep stored days that were not fetched, one candle per day", refreshes=True)
     add(load_bonds, refreshes=True)
     add(load_receipts, merge="also replace stored orders by their latest receipts")
-    add(refresh_performance).add_argument(
-        "--incremental", action="store_true", help="write only new days and changed accounts"
-    )
+    add(refresh_performance).add_argument("--incremental", action="store_true", help=_INCREMENTAL_HELP)
     add(report).add_argument("name", choices=REPORTS)
 
     queries, by_name = add(query), named_queries()

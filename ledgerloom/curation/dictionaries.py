@@ -18,19 +18,20 @@ from ledgerloom.schemas import BANK_MAPPING, MERCHANT, TOTAL
 from ledgerloom.session import checkpointed
 
 
-def _blank_entries(facts: DataFrame, dictionary: DataFrame, key: Sequence[str]) -> DataFrame:
+def blank_entries(facts: DataFrame, dictionary: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An entry without labels for every complete `key` in the facts that the dictionary lacks."""
     unseen = facts.select(*key).dropna().distinct().join(dictionary, list(key), "left_anti")
     return unseen.to(dictionary.schema.toNullable())
 
 
 def new_merchants(operations: DataFrame, mapping: DataFrame) -> DataFrame:
     """A blank entry for every category and description in the operations that the dictionary lacks."""
-    return _blank_entries(operations, mapping, MERCHANT)
+    return blank_entries(operations, mapping, MERCHANT)
 
 
 def new_products(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """A blank entry for every product name on the receipts that the dictionary lacks."""
-    return _blank_entries(lines, mapping, ["product_name"])
+    return blank_entries(lines, mapping, ["product_name"])
 
 
 def with_insert_order(entries: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.bank.queries import bank_outcome
+from ledgerloom.bank.rules import DEFAULT_RULES, BankRules
 from ledgerloom.conventions import DEFAULT_TODAY
 from ledgerloom.grocery import habits, identity, prices, spending
 from ledgerloom.storage import read_tables
@@ -21,6 +23,12 @@ def receipt_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.receipt_payment_match(*read_tables(spark, data_dir, "receipt_lines", "bank_operations"))
 
 
+def itemized_spending(spark: SparkSession, data_dir: str, rules: BankRules = DEFAULT_RULES) -> DataFrame:
+    """Monthly spending per category, with each grocery payment split by the products on its receipt."""
+    lines, products = read_tables(spark, data_dir, "receipt_lines", "product_mapping")
+    return spending.itemized_spending(bank_outcome(spark, data_dir, rules), lines, products)
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's shelf price as periods of validity."""
     return prices.product_price_history(*read_tables(spark, data_dir, "receipt_lines"))

@@ -9,8 +9,9 @@ from ledgerloom.bank.rules import is_settled
 from ledgerloom.conventions import GROCERY_MERCHANT, HOME_CURRENCY
 from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.numbers import ratio, sum_or_zero
-from ledgerloom.operators.rows import join_on_keys
+from ledgerloom.operators.rows import join_on_keys, union_all
 from ledgerloom.schemas import ORDER, TOTAL
+from ledgerloom.session import checkpointed
 
 
 def grocery_category_spending(lines: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -25,6 +26,11 @@ def grocery_category_spending(lines: DataFrame, mapping: DataFrame) -> DataFrame
     return categories.withColumn("month_share", ratio(F.col("spent"), F.sum("spent").over(Window.partitionBy(*month))))
 
 
+def _order_totals(lines: DataFrame) -> DataFrame:
+    totals = [F.min("order_date").alias("order_date"), F.sum("total").cast(TOTAL).alias("order_total")]
+    return lines.groupBy(*ORDER).agg(*totals)
+
+
 def receipt_payment_match(
     lines: DataFrame, operations: DataFrame, merchant: str = GROCERY_MERCHANT, max_days: int = 3
 ) -> DataFrame:
@@ -33,9 +39,6 @@ def receipt_payment_match(
     Payments are summarised for every order date that they could serve, so each order meets at most
     one row, however many equal orders and payments there are.
     """
-    orders = lines.groupBy(*ORDER).agg(
-        F.min("order_date").alias("order_date"), F.sum("total").cast(TOTAL).alias("order_total")
-    )
     payments = operations.where(
         is_settled() & (F.col("description") == merchant) & (F.col("payment_currency") == HOME_CURRENCY)
     ).dropna(subset=["operation_time", "payment_amount"])
@@ -50,4 +53,46 @@ def receipt_payment_match(
     candidates = offers.withColumn("order_date", F.date_add("day", F.col("offset"))).groupBy(*key).agg(
         F.sum("count").alias("candidate_count"), F.min(F.struct(F.abs("offset"), "time"))["time"].alias("payment_time")
     )
-    return join_on_keys(orders, candidates, key, "left").fillna({"candidate_count": 0})
+    return join_on_keys(_order_totals(lines), candidates, key, "left").fillna({"candidate_count": 0})
+
+
+def itemized_spending(
+    spending: DataFrame, lines: DataFrame, products: DataFrame, merchant: str = GROCERY_MERCHANT, max_days: int = 3
+) -> DataFrame:
+    """Monthly `spending` per category, with each grocery payment split into the product categories on its receipt.
+
+    A payment takes the order of its exact amount that is nearest within `max_days`; among equals, the least order id.
+    One order may serve several payments. Every other payment stays under its own label with the `source` "card", so
+    each month still adds up to its spending. Equal payments are counted first, and each meets at most one order.
+    """
+    is_grocery = F.col("description").eqNullSafe(merchant) & F.col("payment_currency").eqNullSafe(HOME_CURRENCY)
+    label, match = ["account_id", "month_start", "payment_currency", "custom_category"], ["account_id", "worth", "day"]
+    payments = spending.withColumns(
+        {
+            "month_start": month_start("operation_time"),
+            "day": F.to_date("operation_time"),
+            "worth": (-F.col("payment_amount")).cast(TOTAL),
+        }
+    )
+    offsets = F.explode(F.sequence(F.lit(-max_days), F.lit(max_days)))
+    offers = _order_totals(lines).dropna().withColumn("offset", offsets)
+    offers = offers.withColumns({"worth": F.col("order_total"), "day": F.date_add("order_date", F.col("offset"))})
+    nearest = offers.groupBy(*match).agg(F.min(F.struct(F.abs("offset"), "order_id"))["order_id"].alias("order_id"))
+    groceries = payments.where(is_grocery).groupBy(*label, "worth", "day").count()
+    groceries = checkpointed(join_on_keys(groceries, nearest.hint("merge"), match, "left"))
+
+    paid_orders = groceries.dropna(subset="order_id").groupBy(*ORDER, "month_start", "payment_currency")
+    contents = lines.dropna(subset="total").join(products, "product_name", "left").groupBy(*ORDER, "custom_category")
+    receipts = join_on_keys(
+        contents.agg(F.sum("total").alias("worth"), F.count("*").alias("items")),
+        paid_orders.agg(F.sum("count").alias("count")),
+        ORDER,
+    )
+    cards = union_all([groceries.where("order_id is null"), payments.where(~is_grocery).withColumn("count", F.lit(1))])
+    items = receipts.selectExpr(*label, "'receipt' as source", "worth", "count", "items").union(
+        cards.selectExpr(*label, "'card' as source", "worth", "count", "1 as items")
+    )
+    return items.groupBy("account_id", "month_start", "payment_currency", "source", "custom_category").agg(
+        F.sum(F.col("worth") * F.col("count")).cast(TOTAL).alias("spent"),
+        F.sum(F.col("items") * F.col("count")).alias("item_count"),
+    )

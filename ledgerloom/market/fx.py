@@ -101,6 +101,10 @@ class Converter:
         joined = _with_history(quoted, self._midnight_history, source, target)
         return _converted(joined, _unless_same(source, target, rate), amounts).drop("_pair", "_day", "_quote")
 
+    def settled_day(self) -> date | None:
+        """The day after the last quote, from which no rate changes any more; None without quotes."""
+        return self._rates.agg(F.date_add(F.max(utc_day("rate_time")), 1)).first()[0]
+
     def daily_factors(self, through: date) -> DataFrame:
         """The `factor` that `on_day` applies, as a table: one row per directed `pair` and `value_date`."""
         days = each_day(spanning(self._end_of_day_history, F.col("_history.first_day"), F.lit(through)))

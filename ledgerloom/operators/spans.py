@@ -49,6 +49,12 @@ def split_by_month(spans: DataFrame) -> DataFrame:
     )
 
 
+def only_on(spans: DataFrame, days: Column) -> DataFrame:
+    """Cut each span down to those of the array `days` that lie within it, as spans of one day."""
+    within = F.filter(F.array_distinct(days), lambda day: day.between(F.col("first_day"), F.col("last_day")))
+    return spans.withColumn("first_day", F.explode(within)).withColumn("last_day", F.col("first_day"))
+
+
 def each_day(spans: DataFrame) -> DataFrame:
     """One row per span and day, with the day in `value_date`."""
     days = spans.withColumn("value_date", F.explode(F.sequence("first_day", "last_day")))

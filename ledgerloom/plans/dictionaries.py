@@ -20,13 +20,13 @@ SUGGESTERS = {"bank_mapping": bank_label_suggestions, "product_mapping": product
 
 def extend_bank_mapping(warehouse: Warehouse) -> None:
     """Add a blank entry for every merchant in the stored operations that has none."""
-    mapping = warehouse.table("bank_mapping")
+    mapping = warehouse.table("bank_mapping").pinned()
     mapping.append(new_merchants(warehouse.read("bank_operations"), mapping.read()))
 
 
 def extend_product_mapping(warehouse: Warehouse) -> DataFrame:
     """Add a blank entry for every product on the stored receipts that has none, in name order; return those entries."""
-    mapping = warehouse.table("product_mapping")
+    mapping = warehouse.table("product_mapping").pinned()
     added = checkpointed(new_products(warehouse.read("receipt_lines"), mapping.read()))
     mapping.append(added.orderBy("product_name"))
     return added
@@ -43,8 +43,9 @@ def apply_labels(warehouse: Warehouse, dictionary: str, entries: DataFrame) -> N
 
 def fill_blank_labels(warehouse: Warehouse) -> DataFrame:
     """Copy approved labels to the blank entries that differ only in case or spacing; return the merged dictionary."""
+    mapping = warehouse.table("bank_mapping").pinned()
     merged = checkpointed(dictionary_label_merge(warehouse.read("bank_mapping")))
-    warehouse.table("bank_mapping").upsert(merged.where(F.col("donor_description").isNotNull()))
+    mapping.upsert(merged.where(F.col("donor_description").isNotNull()))
     return merged
 
 

@@ -28,12 +28,22 @@ def checked_statements(warehouse: Warehouse, files: DataFrame | None = None) ->
     return in_slices(parsed, "records")
 
 
-def load_statements(warehouse: Warehouse, files: DataFrame | None = None) -> None:
-    """Reload all card operations, then give each unseen merchant a blank dictionary entry.
+def store_operations(warehouse: Warehouse, operations: DataFrame, account: int | None = None) -> None:
+    """Replace the stored card operations: those of one `account`, or else all."""
+    table = warehouse.table("bank_operations")
+    if account is None:
+        table.replace(operations)
+    else:
+        owner = warehouse.spark.range(1).select(F.lit(account).alias("account_id"))
+        table.upsert(operations.where(F.col("account_id") == account), keys=owner)
+
+
+def load_statements(warehouse: Warehouse, files: DataFrame | None = None, account: int | None = None) -> None:
+    """Reload the card operations of one `account` or of all, then give each unseen merchant a blank dictionary entry.
 
     `files` replaces the landed statements, for example by `statement_files` of a folder.
     """
-    warehouse.table("bank_operations").replace(statements.statement_operations(checked_statements(warehouse, files)))
+    store_operations(warehouse, statements.statement_operations(checked_statements(warehouse, files)), account)
     extend_bank_mapping(warehouse)
 
 
@@ -81,8 +91,7 @@ def landed_orders(warehouse: Warehouse, year: int, stored_lines: DataFrame | Non
 
     def parsed(kind: str, wanted: DataFrame, key: str) -> DataFrame:
         subjects = wanted.select("account_id", F.col(key).alias("page_key"))
-        needed = shop_pages.newest_pages(pages, year, kind).join(subjects, ["account_id", "page_key"], "left_semi")
-        return shop_pages.parse_shop_pages(needed, year)
+        return shop_pages.parse_shop_pages(shop_pages.newest_pages(pages, year, kind, only=subjects), year)
 
     lists = shop_pages.parse_shop_pages(shop_pages.newest_pages(pages, year, shop_pages.LIST_PAGE), year)
     listed = shop_pages.listed_orders(lists)
@@ -99,6 +108,6 @@ def landed_orders(warehouse: Warehouse, year: int, stored_lines: DataFrame | Non
 
 def load_receipts(warehouse: Warehouse, year: int) -> None:
     """Add the lines of the year's orders that are not stored yet, then give each unseen product a blank entry."""
-    lines = warehouse.table("receipt_lines")
+    lines = warehouse.table("receipt_lines").pinned()
     lines.append(shop_pages.order_lines(landed_orders(warehouse, year, stored_lines=lines.read())))
     extend_product_mapping(warehouse)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.market.prices import merge_candles
-from ledgerloom.plans.loads import checked_exports, checked_statements, fetched_candles, landed_orders
+from ledgerloom.plans.loads import checked_exports, checked_statements, fetched_candles, landed_orders, store_operations
 from ledgerloom.portfolio.trades import trade_changes
 from ledgerloom.session import checkpointed
 from ledgerloom.sources.landing import accepted
@@ -18,10 +18,13 @@ from ledgerloom.sources.trade_exports import exported_trades
 from ledgerloom.storage import Warehouse
 
 
-def merge_statements(warehouse: Warehouse, files: DataFrame | None = None) -> DataFrame:
-    """Reload the card operations so that one exported twice counts once; return each with its copy counts."""
+def merge_statements(warehouse: Warehouse, files: DataFrame | None = None, account: int | None = None) -> DataFrame:
+    """Reload the card operations so that one exported twice counts once; return each with its copy counts.
+
+    With an `account`, all others keep their stored operations.
+    """
     merged = checkpointed(merge_overlaps(statement_operations(checked_statements(warehouse, files))))
-    warehouse.table("bank_operations").replace(kept_copies(merged))
+    store_operations(warehouse, kept_copies(merged), account)
     return merged
 
 
@@ -30,7 +33,7 @@ def merge_trades(warehouse: Warehouse) -> DataFrame:
 
     Only the changed trades are written, and accounts without an accepted export keep theirs.
     """
-    trades, parsed = warehouse.table("trades"), checked_exports(warehouse)
+    trades, parsed = warehouse.table("trades").pinned(), checked_exports(warehouse)
     changes = checkpointed(trade_changes(trades.read(), exported_trades(parsed), accounts=accepted(parsed)))
     trades.upsert(changes.where(F.col("change_kind") != "delete"), keys=changes)
     return changes
@@ -38,7 +41,7 @@ def merge_trades(warehouse: Warehouse) -> DataFrame:
 
 def merge_prices(warehouse: Warehouse, today: date) -> DataFrame:
     """Merge the landed candles into the stored history, one per ticker and day; return them with their origin."""
-    prices = warehouse.table("prices")
+    prices = warehouse.table("prices").pinned()
     merged = checkpointed(merge_candles(prices.read(), fetched_candles(warehouse, today)))
     prices.replace(merged)
     return merged

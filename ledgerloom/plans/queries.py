@@ -10,12 +10,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.bank.rules import DEFAULT_RULES, BankRules
 from ledgerloom.conventions import DEFAULT_TODAY, DEFAULT_YEAR
 from ledgerloom.curation.backup import read_backup, write_backup
 from ledgerloom.curation.dictionaries import with_insert_order
-from ledgerloom.plans import dictionaries, loads, merges, quarantine, refresh, snapshot
+from ledgerloom.plans import dictionaries, loads, merges, quarantine, refresh, restatements, snapshot
 from ledgerloom.session import scratch_folder
 from ledgerloom.storage import Warehouse
+from ledgerloom.views import register_views
 
 
 def bank_statement_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +88,27 @@ def performance_daily_append(spark: SparkSession, data_dir: str, today: date = D
     return warehouse.read(snapshot.SNAPSHOT)
 
 
+def performance_restatement(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """What reloading the trades, then the prices, then the bond schedules changes in each account's history."""
+    warehouse = Warehouse(spark, data_dir).branch()
+    snapshot.refresh_performance(warehouse, today)
+    loads.load_trades(warehouse)
+    restatements.refresh_and_log(warehouse, today, "trade_export_sync")
+    loads.load_prices(warehouse, today)
+    restatements.refresh_and_log(warehouse, today, "price_history_sync")
+    loads.load_bond_schedules(warehouse)
+    restatements.refresh_and_log(warehouse, today, "bond_schedule_sync")
+    return restatements.restatement_log(warehouse).read().drop("snapshot_version")
+
+
+def sql_daily_ledger(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY, rules: BankRules = DEFAULT_RULES
+) -> DataFrame:
+    """Each owner's daily card and brokerage movements, read from the SQL views that this leaves in the session."""
+    register_views(Warehouse(spark, data_dir), today, rules)
+    return spark.table("daily_ledger")
+
+
 def statement_overlap_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct operation of the statements, with how often it was seen and how often it is stored."""
     return merges.merge_statements(Warehouse(spark, data_dir).branch())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -15,6 +16,7 @@ from ledgerloom.portfolio import reports
 from ledgerloom.portfolio.performance import portfolio_performance
 from ledgerloom.session import checkpointed
 from ledgerloom.storage import Warehouse
+from ledgerloom.storage.table import PARTITION, by_month
 
 SNAPSHOT = "portfolio_performance"
 
@@ -30,23 +32,31 @@ INPUTS = {
 
 @dataclass(frozen=True)
 class Basis:
-    """What a snapshot was computed from. It is published with the snapshot, as the tag of its commit."""
+    """What a snapshot was computed from. It is published with the snapshot, as the tag of its commit.
+
+    `origin` is a digest of the plain files that the inputs start from.
+    """
 
     today: date
+    origin: str
     versions: dict[str, int]
 
     @classmethod
     def current(cls, warehouse: Warehouse, today: date) -> Basis:
-        return cls(today, {name: warehouse.table(name).log.version() for name in INPUTS})
+        origin = hashlib.sha256(";".join(map(warehouse.origin_of, INPUTS)).encode()).hexdigest()[:16]
+        return cls(today, origin, {name: warehouse.table(name).log.version() for name in INPUTS})
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> Basis | None:
-        today, *versions = warehouse.table(SNAPSHOT).last_tag().split("_")
-        return cls(date.fromisoformat(today), dict(zip(INPUTS, map(int, versions)))) if versions else None
+        writer, *fields = warehouse.table(SNAPSHOT).last_tag().split(":")
+        if writer != "refresh":
+            return None
+        today, origin, *versions = fields
+        return cls(date.fromisoformat(today), origin, dict(zip(INPUTS, map(int, versions))))
 
     @property
     def tag(self) -> str:
-        return "_".join(map(str, [self.today, *self.versions.values()]))
+        return ":".join(map(str, ["refresh", self.today, self.origin, *self.versions.values()]))
 
 
 def snapshot_date(warehouse: Warehouse) -> date | None:
@@ -61,8 +71,12 @@ def daily_report(warehouse: Warehouse) -> DataFrame:
 
 
 def current_report(warehouse: Warehouse) -> DataFrame:
-    """The holdings on the stored snapshot's last day, largest share first."""
-    return reports.in_share_order(reports.portfolio_current(warehouse.read(SNAPSHOT), snapshot_date(warehouse)))
+    """The holdings on the stored snapshot's last day, largest share first. Only its last two months are opened."""
+    today = snapshot_date(warehouse)
+    if today is None:
+        return reports.in_share_order(reports.portfolio_current(warehouse.read(SNAPSHOT)))
+    recent = warehouse.table(SNAPSHOT).read(F.col(PARTITION) >= F.expr(by_month(f"add_months(date '{today}', -1)")))
+    return reports.in_share_order(reports.portfolio_current(recent, today))
 
 
 def weekly_report(warehouse: Warehouse) -> DataFrame:
@@ -85,13 +99,15 @@ def _outdated_accounts(warehouse: Warehouse, old: Basis, new: Basis) -> DataFram
     """The accounts whose stored days are no longer right; None if that may be true of any account."""
     changed = [name for name in INPUTS if old.versions[name] != new.versions[name]]
     before = {name: warehouse.table(name).read_version(old.versions[name]) for name in changed}
-    if new.today < old.today or any(rows is None for rows in before.values()):
+    if new.today < old.today or new.origin != old.origin or any(rows is None for rows in before.values()):
         return None
 
     trades, prices, payments = _inputs(warehouse)
     accounts, tickers = [trades.select("account_id").limit(0)], []
     if "trades" in changed:
-        accounts.append(changed_keys(before["trades"], trades, "account_id", INPUTS["trades"]))
+        touched = warehouse.table("trades").keys_changed(old.versions["trades"], new.versions["trades"])
+        touched = touched or changed_keys(before["trades"], trades, "account_id", INPUTS["trades"])
+        accounts.append(touched.select("account_id"))
     if "bond_payments" in changed:
         tickers.append(changed_keys(before["bond_payments"], payments, "bond", INPUTS["bond_payments"]).toDF("ticker"))
     if "prices" in changed:
@@ -111,10 +127,11 @@ def refresh_incrementally(warehouse: Warehouse, today: date) -> None:
     traded. All other accounts only get the days since the last refresh. A corrected exchange rate
     recomputes everything.
 
-    Changes are found by comparing each input with the version that the snapshot was built from. So it
-    does not matter which job made them, or whether an earlier refresh stopped halfway. Editing a plain
-    `<table>.parquet` by hand makes no new version, and needs a full refresh.
+    Changes count from the versions that the snapshot was built from, so it does not matter which job made them,
+    or whether an earlier refresh stopped halfway. Merged trades name their accounts; a reloaded table is compared
+    with its earlier version. A file that lands in a plain `<table>.parquet` recomputes everything.
     """
+    table = warehouse.table(SNAPSHOT).pinned()
     old, new = Basis.stored(warehouse), Basis.current(warehouse, today)
     if old == new:
         return
@@ -131,4 +148,6 @@ def refresh_incrementally(warehouse: Warehouse, today: date) -> None:
         other_trades = join_on_keys(trades, outdated, ["account_id"], "left_anti")
         new_days = portfolio_performance(other_trades, prices, payments, today, since=old.today + timedelta(days=1))
         rows = rows.unionByName(new_days)
-    warehouse.table(SNAPSHOT).upsert(rows, keys=outdated, tag=new.tag)
+    table.upsert(rows, keys=outdated, tag=new.tag)
+    if not warehouse.table(SNAPSHOT).is_cheap_to_read():
+        table.compact()

@@ -17,14 +17,15 @@ from ledgerloom.market.bonds import accrued_interest
 from ledgerloom.market.fx import Converter, factor_on
 from ledgerloom.market.prices import price_asof
 from ledgerloom.operators.rows import join_on_keys, union_all
-from ledgerloom.operators.spans import split_by_month, starting_from
+from ledgerloom.operators.spans import only_on, split_by_month, starting_from
 from ledgerloom.portfolio.positions import EFFECTS, position_days, position_spans, reporting_series, ticker_full
 from ledgerloom.schemas import PORTFOLIO_PERFORMANCE, SERIES
 
 MEASURES = [*EFFECTS, "current_price", "current_value", "outcome", "income", "total"]
 WEEKLY_COLUMNS = ["account_id", "value_date", "wdate", *SERIES[1:], "ticker_full", *MEASURES]
 
-_SUNDAY = 6
+_SUNDAYS_IN_A_MONTH = 5
+_VISIBLE = "quantity > 0 or operations_count > 0"
 
 
 def _monthly_quotes(prices: DataFrame, payments: DataFrame, today: date, since: date | None) -> DataFrame:
@@ -59,7 +60,7 @@ def quoted_spans(
     converter = converter or Converter.from_prices(prices)
     spans = position_spans(trades, reporting_series(trades) if series is None else series, converter, today)
     months = split_by_month((starting_from(spans, since) if since else spans).select("*", ticker_full()))
-    # A merge join puts out one month after another, so a stored snapshot can be pruned by date at no extra cost.
+    # A merge join puts out one month after another, which is the order in which the snapshot's folders are written.
     quotes = _monthly_quotes(prices, payments, today, since).hint("merge")
     quoted = join_on_keys(months, quotes, ["month_start", "ticker"], "left")
     return converter.with_daily_rates(quoted, F.col("original_currency"), F.col("currency"))
@@ -85,7 +86,7 @@ def position_valuation(positions: DataFrame) -> DataFrame:
             "current_value": F.expr("quantity * (current_price + coalesce(nkd, 0))"),
             "outcome": F.expr("spent + fees"),
             "income": F.expr("coalesce(got, 0) + coalesce(divs, 0)"),
-            "visible": F.expr("quantity > 0 or operations_count > 0"),
+            "visible": F.expr(_VISIBLE),
         }
     )
     return valued.withColumn("total", F.expr("current_value + income - outcome"))
@@ -103,15 +104,35 @@ def portfolio_performance(
     return daily_performance(quoted_spans(trades, prices, payments, today, since))
 
 
-def weekly_performance(spans: DataFrame, today: date) -> DataFrame:
-    """The weekly report straight from `quoted_spans`, without grouping or valuing the days in between.
+def week_visibility(spans: DataFrame, today: date) -> DataFrame:
+    """Each day of `position_spans` with its Monday `wdate`, and whether its series is `visible_in_week` on any day.
+
+    A span knows the trade that opens it and the one that ends it. In a week without either, all days are alike.
+    """
+    next_trade = F.when(F.col("last_day") < today, F.date_add("last_day", 1))
+    days = position_days(spans.withColumns({"opening_trade": F.col("trade_date"), "next_trade": next_trade}))
+    weeks = days.withColumns({"visible": F.expr(_VISIBLE), "wdate": week_start("value_date")})
+    is_traded = F.col("wdate").isin(week_start("opening_trade"), week_start("next_trade"))
+    visible_in_week = F.when(is_traded, True).otherwise(F.col("visible")).alias("visible_in_week")
+    return weeks.select(*SERIES, "value_date", "visible", "wdate", visible_in_week)
+
+
+def week_last_values(spans: DataFrame, today: date) -> DataFrame:
+    """The last day of each week of `quoted_spans`, with `visible_in_week`. The days in between are never generated.
 
     Without a trade, a quantity cannot change during the week. So a series is visible on some day of
-    the week exactly if it is held on the last one or was traded since Monday.
+    the week exactly if it is visible on the last one or was traded since Monday.
     """
-    week_ends = priced_positions(spans).where((F.weekday("value_date") == _SUNDAY) | (F.col("value_date") == today))
-    weeks = position_valuation(week_ends).withColumn("wdate", week_start("value_date"))
-    return weeks.where("quantity > 0 or trade_date >= wdate").selectExpr(*WEEKLY_COLUMNS)
+    first_sunday = F.date_add(week_start("first_day"), 6)
+    week_ends = F.array(*(F.date_add(first_sunday, 7 * week) for week in range(_SUNDAYS_IN_A_MONTH)), F.lit(today))
+    weeks = priced_positions(only_on(spans, week_ends)).withColumn("wdate", week_start("value_date"))
+    visible_in_week = F.expr("visible or trade_date >= wdate").alias("visible_in_week")
+    return position_valuation(weeks).select(*SERIES, "wdate", "value_date", *MEASURES, visible_in_week)
+
+
+def weekly_performance(spans: DataFrame, today: date) -> DataFrame:
+    """The weekly report straight from `quoted_spans`."""
+    return week_last_values(spans, today).where("visible_in_week").select("*", ticker_full()).select(*WEEKLY_COLUMNS)
 
 
 def day_over_day(spans: DataFrame) -> DataFrame:

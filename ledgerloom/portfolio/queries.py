@@ -13,8 +13,10 @@ from ledgerloom.conventions import DEFAULT_TODAY
 from ledgerloom.functions.dates import shift_months
 from ledgerloom.market.fx import Converter
 from ledgerloom.operators import spans
+from ledgerloom.operators.rows import join_on_keys
 from ledgerloom.portfolio import cash, correlations, coupons, household, lots, performance, positions, reports, returns
 from ledgerloom.portfolio import trades as trade_rows
+from ledgerloom.portfolio.risk import value_at_risk
 from ledgerloom.schemas import POSITION, SERIES
 from ledgerloom.session import checkpointed
 from ledgerloom.storage import read_tables
@@ -29,7 +31,9 @@ def _quoted_spans(spark: SparkSession, data_dir: str, today: date, since: date |
 
 
 def _last_month(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
-    return performance.daily_performance(_quoted_spans(spark, data_dir, today, since=shift_months(today, -1)))
+    """The few days of the last month that the current report compares."""
+    month = _quoted_spans(spark, data_dir, today, since=shift_months(today, -1))
+    return performance.daily_performance(spans.only_on(month, F.array(*reports.compared_dates(F.lit(today)))))
 
 
 def _last_day(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
@@ -70,8 +74,8 @@ def series_grid(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY)
 def attribute_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which series each trade belongs to, through its ticker or its asset."""
     [trades] = read_tables(spark, data_dir, "trades")
-    named = trade_rows.attribute_trades(trades).select("id", *POSITION, "trade_date", "trade_type", "operation")
-    return named.join(positions.reporting_series(trades), POSITION)
+    named = trade_rows.attribute_trades(trades).select(*POSITION, "id", "trade_date", "trade_type", "operation")
+    return join_on_keys(named, positions.reporting_series(trades), POSITION)
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +128,7 @@ def period_returns(spark: SparkSession, data_dir: str, today: date = DEFAULT_TOD
 
 def portfolio_current(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Today's holdings with return on cost, share, and change over a day, a week and a month."""
-    days = checkpointed(reports.compared_days(_last_month(spark, data_dir, today), F.lit(today)))
-    return reports.portfolio_current(days, today)
+    return reports.portfolio_current(checkpointed(_last_month(spark, data_dir, today)), today)
 
 
 def report_order(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
@@ -135,12 +138,14 @@ def report_order(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
 
 def week_visibility(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """For every series and day, whether the series is held or traded on any day of that week."""
-    return reports.week_visibility(position_valuation(spark, data_dir, today).select(*SERIES, "value_date", "visible"))
+    trades, prices = read_tables(spark, data_dir, "trades", "prices")
+    series, converter = positions.reporting_series(trades), Converter.from_prices(prices)
+    return performance.week_visibility(positions.position_spans(trades, series, converter, today), today)
 
 
 def week_last_values(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """The end-of-week state of every series, held or not."""
-    return reports.week_last_values(position_valuation(spark, data_dir, today))
+    return performance.week_last_values(_quoted_spans(spark, data_dir, today), today)
 
 
 def portfolio_weekly(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
@@ -164,6 +169,11 @@ def fx_gain_split(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODA
     return returns.fx_gain_split(_last_day(spark, data_dir, today), converter, today)
 
 
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """What each portfolio could lose in a day, if one of the past year's weekdays came again."""
+    return value_at_risk(_last_day(spark, data_dir, today), *read_tables(spark, data_dir, "prices"), today)
+
+
 def money_weighted_return(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """The yearly rate that each account's securities earned, given when money went in and out."""
     trades, prices = read_tables(spark, data_dir, "trades", "prices")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.conventions import REPORTING_CURRENCIES
@@ -33,9 +33,9 @@ def _earlier_days(last_day: Column) -> dict[str, Column]:
     return {name: F.date_sub(F.add_months(last_day, -months), days) for name, (months, days) in LOOKBACKS.items()}
 
 
-def compared_days(performance: DataFrame, last_day: Column) -> DataFrame:
-    """The rows of the few days that the current report looks at."""
-    return performance.where(F.col("value_date").isin(last_day, *_earlier_days(last_day).values()))
+def compared_dates(last_day: Column) -> list[Column]:
+    """The few days that the current report looks at."""
+    return [last_day, *_earlier_days(last_day).values()]
 
 
 def value_lookbacks(performance: DataFrame, today: date | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def value_lookbacks(performance: DataFrame, today: date | None = None) -> DataFr
         return F.max(F.when(F.col("value_date") == day, F.col(name)))
 
     kept = ["value_date", "quantity", "current_value", "outcome", "total", "visible"]
-    series = compared_days(performance, last_day).groupBy(*SERIES)
+    series = performance.where(F.col("value_date").isin(*compared_dates(last_day))).groupBy(*SERIES)
     return series.agg(
         *(on(last_day, name).alias(name) for name in kept),
         *(on(day, "current_value").alias(f"value_{name}") for name, day in _earlier_days(last_day).items()),
@@ -84,12 +84,6 @@ def portfolio_current(performance: DataFrame, today: date | None = None) -> Data
     return holdings.select(*SERIES, "quantity", "current_value", "total", "total_p", "share", *changes)
 
 
-def week_visibility(performance: DataFrame) -> DataFrame:
-    """Add each day's Monday `wdate`, and whether its series is `visible_in_week` on any day."""
-    weeks = performance.withColumn("wdate", week_start("value_date"))
-    return weeks.withColumn("visible_in_week", F.bool_or("visible").over(Window.partitionBy(*SERIES, "wdate")))
-
-
 def week_last_values(performance: DataFrame) -> DataFrame:
     """One row per series and week with the measures of its last day, null or not, and `visible_in_week`."""
     weeks = performance.groupBy(*SERIES, week_start("value_date").alias("wdate"))

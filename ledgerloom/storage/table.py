@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from copy import copy
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +11,35 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.rows import join_on_keys, union_all
 from ledgerloom.schemas import Schema, ddl
-from ledgerloom.storage.commits import APPEND, COMPACT, REPLACE, UPSERT, Commit, CommitLog, literal_path, path_exists
+from ledgerloom.storage.commits import APPEND, REPLACE, UPSERT, Commit, CommitLog, Manifest, literal_path, path_exists
+
+PARTITION = "part"
+
+# Up to this many superseded keys are broadcast, so that reading a changed table shuffles none of its rows.
+MAX_BROADCAST_KEYS = 500_000
+
+# A write that leaves more folders than this to be read folds the newest together.
+MAX_LIVE_COMMITS = 12
+
+
+def by_month(column: str) -> str:
+    """A partitioning by the month of a date or time."""
+    return f"coalesce(100 * year({column}) + month({column}), 0)"
+
+
+def by_bucket(*columns: str, buckets: int = 32) -> str:
+    """A partitioning by a hash of the columns."""
+    return f"int(pmod(xxhash64({', '.join(columns)}), {buckets}))"
 
 
 class Table:
     """A table made of published folders.
 
-    A change writes only its own rows, and the keys that it supersedes. Readers leave out the
-    superseded rows with one join, until `compact` folds the changes together.
+    A change writes only its own rows, and the keys that it supersedes; readers leave out the superseded rows.
 
-    `key` names the columns by which rows are superseded; many rows may share a key. `initial`
-    gives the rows that the table had before its first commit, or None if it had none.
+    `key` names the columns by which rows are superseded; many rows may share a key. `partitioning` is an SQL
+    expression that numbers each row's subfolder. `initial` gives the rows that the table had before its first commit,
+    or None if it had none.
     """
 
     def __init__(
@@ -29,50 +48,65 @@ class Table:
         path: str,
         schema: Schema,
         key: Sequence[str] = (),
+        partitioning: str | None = None,
         initial: Callable[[], DataFrame | None] = lambda: None,
     ) -> None:
         self.spark = spark
         self.log = CommitLog(spark, path)
         self.schema = schema
         self.key = list(key)
+        self.partitioning = partitioning
         self._initial = cache(initial)
+        self._pin: Manifest | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table | None:
-        """The table that was written at `path`, with the schema and key found in its files; None if there is none."""
-        log = CommitLog(spark, path)
-        live = log.live_commits()
-        if not live:
-            return None
-
-        def schema_of(commit: Commit, part: str) -> Schema:
-            return dict(spark.read.parquet(literal_path(f"{log.folder_of(commit)}/{part}")).dtypes)
+        """The table that was written at `path`; None if there is none."""
+        layout = CommitLog(spark, path).latest().layout
+        return cls(spark, path, **layout) if layout else None
 
-        upserts = [commit for commit in live if commit.kind == UPSERT]
-        return cls(spark, path, schema_of(live[-1], "rows"), list(schema_of(upserts[-1], "keys")) if upserts else ())
+    def pinned(self) -> Table:
+        """The table as of now, for a change that depends on what is read. It is refused if another comes first."""
+        pinned = copy(self)
+        pinned._pin = self.log.latest()
+        return pinned
 
     def exists(self) -> bool:
-        return bool(self.log.commits()) or self._initial() is not None
+        return bool(self._manifest().live) or self._initial() is not None
 
-    def read(self, key_filter: Column | None = None) -> DataFrame:
+    def read(self, only: Column | None = None) -> DataFrame:
         """The rows as of now. Later changes do not affect the returned DataFrame.
 
-        A `key_filter` on the key columns selects rows like `where`, and prunes the superseded keys too.
+        The filter `only` may also name the column `PARTITION`, and then opens no other subfolders.
         """
-        return self._rows_of(self.log.live_commits(), key_filter)
+        return self._rows_of(self._manifest().live, only=only)
+
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """A filter for `read` that keeps the partitions of `rows`. The partitioning bounds their number."""
+        return F.col(PARTITION).isin(rows.selectExpr(f"collect_set({self.partitioning})").first()[0])
 
     def read_version(self, version: int) -> DataFrame | None:
         """The rows as they were at an earlier version; None if a retention job has removed its folders."""
-        live = self.log.live_commits(version)
-        is_kept = all(path_exists(self.spark, self.log.folder_of(commit)) for commit in live)
-        return self._rows_of(live) if is_kept else None
+        live = self.log.manifest(version).live
+        return self._rows_of(live) if self._are_kept(live) else None
+
+    def written_by(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows that these commits alone leave."""
+        return self._rows_of(commits, with_initial=False)
+
+    def keys_changed(self, after: int, through: int) -> DataFrame | None:
+        """The keys that were written or superseded between two versions; None if the changes alone cannot tell."""
+        changes = list(self.log.changes(after, through))
+        if any(commit.kind == REPLACE for commit in changes) or not self._are_kept(changes):
+            return None
+        return union_all([self.written_by(changes), *self._superseded(changes)]).select(*self.key)
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Replace the whole table."""
-        self.log.publish(REPLACE, lambda folder: self._write_rows(rows, folder), tag)
+        self._publish(REPLACE, lambda folder: self._write_rows(rows, folder), tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
-        self.log.publish(APPEND, lambda folder: self._write_rows(rows, folder), tag)
+        self._publish(APPEND, lambda folder: self._write_rows(rows, folder), tag)
 
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None, tag: str = "") -> None:
         """Delete all rows of the given keys and insert `rows`.
@@ -83,62 +117,103 @@ class Table:
             self.replace(rows, tag)
             return
 
-        def write(folder: str) -> None:
+        def write(folder: str) -> int:
             self._write_rows(rows, folder)
-            changed = self._scan([f"{folder}/rows"], self.schema) if keys is None else keys
-            _conformed(changed, self._key_schema()).distinct().write.parquet(f"{folder}/keys")
+            return self._write_keys(self._scan(f"{folder}/rows", self.schema) if keys is None else keys, folder)
 
-        self.log.publish(UPSERT, write, tag)
+        self._publish(UPSERT, write, tag)
+
+    def clustered(self, rows: DataFrame, *order: str) -> DataFrame:
+        """`rows` gathered by partition and sorted, so that writing them makes few files. A large partition is split."""
+        if not self.partitioning:
+            return rows
+        gathered = rows.withColumn(PARTITION, F.expr(self.partitioning)).hint("rebalance", PARTITION)
+        return gathered.sortWithinPartitions(PARTITION, *order)
 
     def compact(self) -> None:
         """Rewrite the table as one folder. The table's writer may go on meanwhile."""
         live = self.log.live_commits()
-        if any(commit.kind in (APPEND, UPSERT) for commit in live):
-            self.log.restate(live[-1], lambda folder: self._write_rows(self._rows_of(live), folder))
+        if any(commit.kind != REPLACE for commit in live):
+            self.log.restate(live, REPLACE, lambda folder: self._write_rows(self._rows_of(live), folder))
+
+    def is_cheap_to_read(self) -> bool:
+        """Whether the superseded keys are few enough for a broadcast."""
+        return _are_few(self._manifest().live)
 
     def has_tag(self, tag: str) -> bool:
-        """Whether a change with this tag was ever published."""
-        return any(commit.tag == tag for commit in self.log.commits())
+        """Whether this is the tag of its writer's last change."""
+        return tag in self._manifest().tags
 
     def last_tag(self) -> str:
         """The tag of the latest change; empty if there is none."""
-        commits = self.log.commits()
-        return commits[-1].tag if commits else ""
-
-    def _rows_of(self, live: list[Commit], key_filter: Column | None = None) -> DataFrame:
-        def wanted(df: DataFrame) -> DataFrame:
-            return df if key_filter is None else df.where(key_filter)
-
-        from_scratch = bool(live) and live[0].kind in (REPLACE, COMPACT)
-        initial = None if from_scratch else self._initial()
-        if initial is not None and not live:
-            return wanted(initial)
-        if from_scratch and len(live) == 1:
-            return wanted(self._scan([f"{self.log.folder_of(live[0])}/rows"], self.schema))
-
-        rows = self._read_part(live, "rows", self.schema)
-        rows = wanted(rows if initial is None else union_all([initial.withColumn("_version", F.lit(0)), rows]))
-        upserts = [commit for commit in live if commit.kind == UPSERT]
-        if upserts:
-            changes = wanted(self._read_part(upserts, "keys", self._key_schema()))
-            last_change = changes.groupBy(*self.key).agg(F.max("_version").alias("_changed"))
+        return next(reversed(self._manifest().tags), "")
+
+    def _manifest(self) -> Manifest:
+        return self._pin or self.log.latest()
+
+    def _are_kept(self, commits: Sequence[Commit]) -> bool:
+        return all(path_exists(self.spark, self.log.folder_of(commit)) for commit in commits)
+
+    def _publish(self, kind: str, write: Callable[[str], int | None], tag: str) -> None:
+        layout = {"schema": self.schema, "key": self.key, "partitioning": self.partitioning}
+        self.log.publish(kind, write, tag, self._pin and self._pin.version, layout)
+        live = self.log.live_commits()
+        if len(live) > MAX_LIVE_COMMITS:
+            self._fold(live)
+
+    def _fold(self, live: Sequence[Commit]) -> None:
+        """Merge the newest commits, back to the oldest that those after it outweigh.
+
+        A row is then rewritten only when its folder at least doubles, so the cost follows the changes, not the table.
+        """
+        sizes = [commit.bytes for commit in live]
+        merged = live[next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), -2) :]
+        superseded = [] if merged[0].kind == REPLACE else self._superseded(merged)
+
+        def write(folder: str) -> int | None:
+            self._write_rows(self.written_by(merged), folder)
+            return self._write_keys(union_all(superseded), folder) if superseded else None
+
+        self.log.restate(merged, UPSERT if superseded else merged[0].kind, write)
+
+    def _rows_of(self, live: Sequence[Commit], only: Column | None = None, with_initial: bool = True) -> DataFrame:
+        stored = self.schema | ({PARTITION: "int"} if self.partitioning else {})
+        parts = {age: self._scan(f"{self.log.folder_of(commit)}/rows", stored) for age, commit in enumerate(live, 1)}
+        initial = self._initial() if with_initial and not (live and live[0].kind == REPLACE) else None
+        if initial is not None:
+            parts[0] = initial.withColumn(PARTITION, F.expr(self.partitioning)) if self.partitioning else initial
+        elif not live:
+            nulls = (f"cast(null as {kind}) as `{name}`" for name, kind in stored.items())
+            parts[0] = self.spark.range(1).selectExpr(*nulls).limit(0)
+
+        rows = union_all(part.withColumn("_version", F.lit(age)) for age, part in parts.items())
+        rows = rows if only is None else rows.where(only)
+        if superseded := self._superseded(live):
+            last_change = union_all(superseded).groupBy(*self.key).agg(F.max("_changed").alias("_changed"))
+            last_change = F.broadcast(last_change) if _are_few(live) else last_change
             rows = join_on_keys(rows, last_change, self.key, "left").where("_version >= coalesce(_changed, 0)")
         return rows.selectExpr(*(f"`{name}`" for name in self.schema))
 
-    def _read_part(self, commits: list[Commit], part: str, schema: Schema) -> DataFrame:
-        """One scan over the same part of many commits, with each row's `_version`."""
-        if not commits:
-            nulls = (f"cast(null as {kind}) as `{name}`" for name, kind in schema.items())
-            return self.spark.range(1).selectExpr(*nulls, "0 as _version").limit(0)
-        rows = self._scan([f"{self.log.folder_of(commit)}/{part}" for commit in commits], schema)
-        folder_onwards = "substring_index(_metadata.file_path, '/', -3)"
-        return rows.selectExpr("*", f"cast(substring_index({folder_onwards}, '-', 1) as int) as _version")
+    def _superseded(self, commits: Sequence[Commit]) -> list[DataFrame]:
+        """The keys of each commit that has any, with the commit's place among `commits` as `_changed`."""
+        return [
+            self._scan(f"{self.log.folder_of(commit)}/keys", self._key_schema()).withColumn("_changed", F.lit(age))
+            for age, commit in enumerate(commits, 1)
+            if commit.keys
+        ]
 
-    def _scan(self, folders: list[str], schema: Schema) -> DataFrame:
-        return self.spark.read.schema(ddl(schema)).parquet(*map(literal_path, folders))
+    def _scan(self, folder: str, schema: Schema) -> DataFrame:
+        return self.spark.read.schema(ddl(schema)).parquet(literal_path(folder))
 
     def _write_rows(self, rows: DataFrame, folder: str) -> None:
-        _conformed(rows, self.schema).write.parquet(f"{folder}/rows")
+        columns = _conformed(self.schema)
+        if self.partitioning:
+            columns.append(PARTITION if PARTITION in rows.columns else f"{self.partitioning} as {PARTITION}")
+        rows.selectExpr(*columns).write.parquet(f"{folder}/rows", partitionBy=PARTITION if self.partitioning else None)
+
+    def _write_keys(self, keys: DataFrame, folder: str) -> int:
+        keys.selectExpr(*_conformed(self._key_schema())).distinct().write.parquet(f"{folder}/keys")
+        return self._scan(f"{folder}/keys", self._key_schema()).count()
 
     def _key_schema(self) -> Schema:
         if not self.key:
@@ -146,5 +221,9 @@ class Table:
         return {name: self.schema[name] for name in self.key}
 
 
-def _conformed(rows: DataFrame, schema: Schema) -> DataFrame:
-    return rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in schema.items()))
+def _are_few(commits: Sequence[Commit]) -> bool:
+    return sum(commit.keys for commit in commits) <= MAX_BROADCAST_KEYS
+
+
+def _conformed(schema: Schema) -> list[str]:
+    return [f"cast(`{name}` as {kind}) as `{name}`" for name, kind in schema.items()]

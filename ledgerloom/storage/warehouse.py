@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.schemas import MERCHANT, ORDER, TABLES, Schema, ddl
 from ledgerloom.session import scratch_folder
-from ledgerloom.storage.commits import literal_path, path_exists
-from ledgerloom.storage.table import Table
+from ledgerloom.storage.commits import literal_path, path_exists, stamp_of
+from ledgerloom.storage.table import Table, by_month
 
 # The unit in which each stored table is changed without rewriting the rest of it.
 CHANGE_KEYS = {
+    "bank_operations": ["account_id"],
     "bank_mapping": MERCHANT,
     "product_mapping": ["product_name"],
     "trades": ["account_id", "id"],
     "receipt_lines": ORDER,
     "portfolio_performance": ["account_id"],
 }
+PARTITIONINGS = {"portfolio_performance": by_month("value_date")}
 
 
 class MissingTableError(LookupError):
@@ -45,8 +47,10 @@ class Warehouse:
         """
         return Warehouse(self.spark, root or scratch_folder(self.spark, "warehouse"), base=self)
 
-    def table(self, name: str, schema: Schema | None = None, key: Sequence[str] | None = None) -> Table:
-        """A table for reading and writing. A job's own table needs its schema and key given until it is written."""
+    def table(
+        self, name: str, schema: Schema | None = None, key: Sequence[str] | None = None, partitioning: str | None = None
+    ) -> Table:
+        """A table for reading and writing. A job's own table needs its layout given until it is written."""
         if schema is None and name not in TABLES:
             written = Table.open(self.spark, f"{self.root}/{name}")
             if written is None:
@@ -54,7 +58,8 @@ class Warehouse:
             return written
         schema = schema or TABLES[name]
         key = CHANGE_KEYS.get(name, ()) if key is None else key
-        return Table(self.spark, f"{self.root}/{name}", schema, key, lambda: self._initial(name, schema, key))
+        path, partitioning = f"{self.root}/{name}", partitioning or PARTITIONINGS.get(name)
+        return Table(self.spark, path, schema, key, partitioning, lambda: self._initial(name, schema, key))
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table that must exist, so that a mistyped folder is not taken for empty data."""
@@ -69,6 +74,13 @@ class Warehouse:
         table.replace(result)
         return table.read()
 
+    def origin_of(self, name: str) -> str:
+        """A text that changes with the rows that the table starts from, which its own versions do not tell."""
+        if self.base is not None:
+            return f"version {self.base.table(name).log.version()} of {self.base.origin_of(name)}"
+        plain = f"{self.root}/{name}.parquet"
+        return stamp_of(self.spark, plain) if path_exists(self.spark, plain) else "nothing"
+
     def _initial(self, name: str, schema: Schema, key: Sequence[str]) -> DataFrame | None:
         if self.base is not None:
             inherited = self.base.table(name, schema, key)

@@ -13,7 +13,10 @@ from ledgerloom.session import checkpointed, spread
 from ledgerloom.sources import shop_pages, statements
 from ledgerloom.sources.landing import accepted, in_slices, newest, rejects
 from ledgerloom.storage import Table, Warehouse
-from ledgerloom.streaming.runner import Batch, start_stream
+from ledgerloom.storage.table import by_bucket
+from ledgerloom.streaming.runner import Batch, rows_with_keys, start_stream
+
+_SEEN_PAGES = {**shop_pages.PARSED_PAGES, "batch": "string"}
 
 
 def statement_log_table(warehouse: Warehouse) -> Table:
@@ -35,28 +38,31 @@ def _log_entries(files: DataFrame, parsed: DataFrame, operations: DataFrame) ->
     return statuses.join(loaded, "file_id", "left").fillna({"row_count": 0})
 
 
-def follow_statements(files: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append each landed statement to `bank_operations`, whole and once, and note every file in `statement_log`."""
+def load_statement_batch(batch: Batch, warehouse: Warehouse) -> DataFrame:
+    """Store the operations of a batch of statements, give their unseen merchants blank entries, and return them."""
+    parsed = checkpointed(statements.parse_statements(spread(batch.rows)))
+    operations = statements.statement_operations(in_slices(parsed, "records"))
+    batch.append(quarantine_table(warehouse, "bank_statements"), rejects(parsed, "bank_statements").hint("rebalance"))
+    batch.append(warehouse.table("bank_operations"), operations)
+    batch.extend(warehouse.table("bank_mapping"), operations)
+    batch.append(statement_log_table(warehouse), _log_entries(batch.rows, parsed, operations))
+    return operations
 
-    def write(batch: Batch) -> None:
-        parsed = checkpointed(statements.parse_statements(spread(batch.rows)))
-        operations = statements.statement_operations(in_slices(parsed, "records"))
-        rejected = rejects(parsed, "bank_statements").hint("rebalance")
-        batch.append(quarantine_table(warehouse, "bank_statements"), rejected)
-        batch.append(warehouse.table("bank_operations"), operations)
-        batch.append(statement_log_table(warehouse), _log_entries(batch.rows, parsed, operations))
 
-    return start_stream(files, warehouse, "statements", write, interval, has_state=False)
+def follow_statements(files: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Append each landed statement to `bank_operations`, whole and once, and note every file in `statement_log`."""
+    return start_stream(files, warehouse, "statements", lambda batch: load_statement_batch(batch, warehouse), interval)
 
 
 def _earlier_orders_table(warehouse: Warehouse) -> Table:
     """The orders that were stored before the receipt stream first started."""
-    return warehouse.table("orders_before_stream", {name: RECEIPT_LINES[name] for name in ORDER})
+    order = {name: RECEIPT_LINES[name] for name in ORDER}
+    return warehouse.table("orders_before_stream", order, partitioning=by_bucket("account_id"))
 
 
 def streamed_receipt_lines(warehouse: Warehouse) -> DataFrame:
     """The stored receipt lines that `follow_shop_pages` has added."""
-    return warehouse.read("receipt_lines").join(_earlier_orders_table(warehouse).read(), ORDER, "left_anti")
+    return warehouse.table("receipt_lines").read().join(_earlier_orders_table(warehouse).read(), ORDER, "left_anti")
 
 
 def _receipt_of_each_order(pages: DataFrame) -> DataFrame:
@@ -74,25 +80,40 @@ def _changed_orders(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.where(~F.col("page_id").eqNullSafe(F.col("old_page_id"))).select(*ORDER, "page_id")
 
 
-def follow_shop_pages(pages: DataFrame, warehouse: Warehouse, year: int, interval: str | None = None) -> StreamingQuery:
-    """Add each new order to `receipt_lines` once its list, order and receipt pages have all landed.
+def note_earlier_orders(warehouse: Warehouse) -> None:
+    """Before pages are first streamed, note which orders are stored. Those never change."""
+    earlier_orders = _earlier_orders_table(warehouse)
+    if not earlier_orders.exists():
+        orders = warehouse.table("receipt_lines").read().select(*ORDER).distinct()
+        earlier_orders.replace(earlier_orders.clustered(orders))
+
 
-    Every page is parsed once and kept in `parsed_shop_pages`, where it waits for the others. A newer
-    page replaces or withdraws lines that this job added. Orders stored before it first ran never change.
+def load_page_batch(batch: Batch, warehouse: Warehouse, year: int) -> None:
+    """Store, replace or withdraw the orders that a batch of pages changes, and give unseen products blank entries.
+
+    Every page is parsed once and kept in `parsed_shop_pages`, where it waits for the others. Only the buckets of the
+    batch's accounts are read, and of their pages the lines are fetched only for the changed orders.
     """
-    lines, earlier_orders = warehouse.table("receipt_lines"), _earlier_orders_table(warehouse)
-    seen = warehouse.table("parsed_shop_pages", {**shop_pages.PARSED_PAGES, "batch": "string"})
-    if not earlier_orders.exists():
-        earlier_orders.replace(lines.read().select(*ORDER).distinct())
+    seen = warehouse.table("parsed_shop_pages", _SEEN_PAGES, partitioning=by_bucket("account_id"))
+    parsed = checkpointed(shop_pages.parse_shop_pages(shop_pages.newest_pages(batch.rows, year), year))
+    batch.append(quarantine_table(warehouse, "shop_pages"), rejects(parsed, "shop_pages").hint("rebalance"))
+    batch.append(seen, parsed.withColumn("batch", F.lit(batch.tag)), "account_id")
+
+    buckets = seen.partitions_of(parsed)
+    known = rows_with_keys(seen.read(buckets), parsed, ["account_id"])
+    earlier_orders = rows_with_keys(_earlier_orders_table(warehouse).read(buckets), parsed, ["account_id"])
+    changed = _changed_orders(before=known.where(F.col("batch") != batch.tag), after=known)
+    changed = checkpointed(changed.join(earlier_orders, ORDER, "left_anti"))
+    receipts = rows_with_keys(shop_pages.receipts(known), changed, ["page_id"]).drop("account_id")
+    lines = checkpointed(shop_pages.order_lines(changed.join(receipts.hint("merge"), "page_id")))
+    batch.upsert(warehouse.table("receipt_lines"), lines, keys=changed)
+    batch.extend(warehouse.table("product_mapping"), lines)
 
-    def write(batch: Batch) -> None:
-        parsed = shop_pages.parse_shop_pages(shop_pages.newest_pages(batch.rows, year), year)
-        batch.append(seen, parsed.withColumn("batch", F.lit(batch.tag)))
 
-        known = join_on_keys(seen.read(), batch.rows.select("account_id").distinct(), ["account_id"], "left_semi")
-        changed = _changed_orders(before=known.where(F.col("batch") != batch.tag), after=known)
-        changed = checkpointed(changed.join(earlier_orders.read(), ORDER, "left_anti"))
-        receipts = shop_pages.receipts(seen.read()).drop("account_id").hint("merge")
-        batch.upsert(lines, shop_pages.order_lines(changed.join(receipts, "page_id")), keys=changed)
+def follow_shop_pages(pages: DataFrame, warehouse: Warehouse, year: int, interval: str | None = None) -> StreamingQuery:
+    """Add each new order to `receipt_lines` once its list, order and receipt pages have all landed.
 
-    return start_stream(pages, warehouse, "shop_pages", write, interval, has_state=False)
+    A newer page replaces or withdraws lines that this job added. Orders stored before it first ran never change.
+    """
+    note_earlier_orders(warehouse)
+    return start_stream(pages, warehouse, "shop_pages", lambda batch: load_page_batch(batch, warehouse, year), interval)

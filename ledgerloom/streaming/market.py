@@ -14,7 +14,8 @@ from ledgerloom.operators.rows import join_on_keys, union_all
 from ledgerloom.portfolio.trades import is_security, quantity_change
 from ledgerloom.schemas import AMOUNT, POSITION, TOTAL
 from ledgerloom.storage import Table, Warehouse
-from ledgerloom.streaming.runner import Batch, start_stream
+from ledgerloom.storage.table import by_bucket
+from ledgerloom.streaming.runner import Batch, rows_with_keys, start_stream
 
 _CLOSE = {"close_price": AMOUNT, "candle_time": "timestamp"}
 
@@ -50,13 +51,16 @@ def weekly_candles_table(warehouse: Warehouse) -> Table:
 def keep_weekly_candles(prices: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep `weekly_candles` current, writing only the weeks that change."""
     table = weekly_candles_table(warehouse)
-    weeks = weekly_candles(prices)
-    return start_stream(weeks, warehouse, "weekly_candles", lambda batch: batch.upsert(table, batch.rows), interval)
+
+    def write(batch: Batch) -> None:
+        batch.upsert(table, batch.rows)
+
+    return start_stream(weekly_candles(prices), warehouse, "weekly_candles", write, interval, has_state=True)
 
 
 def holdings_table(warehouse: Warehouse) -> Table:
     schema = {"account_id": "bigint", "ticker": "string", "quantity": TOTAL, **_CLOSE, "market_value": "double"}
-    return warehouse.table("holdings", schema, POSITION)
+    return warehouse.table("holdings", schema, POSITION, by_bucket("ticker"))
 
 
 def keep_holdings(
@@ -66,10 +70,10 @@ def keep_holdings(
 
     One aggregate holds a quantity per position and, under a null account, the latest candle per
     ticker. So a ticker that everybody owns has no large state. Each batch revalues the positions that
-    traded and those whose ticker got a candle.
+    traded and those whose ticker got a candle, and reads only the buckets of those tickers.
     """
     holdings = holdings_table(warehouse)
-    closes = warehouse.table("latest_closes", {"ticker": "string", **_CLOSE}, ["ticker"])
+    closes = warehouse.table("latest_closes", {"ticker": "string", **_CLOSE}, ["ticker"], by_bucket("ticker"))
     deals = trades.where(is_security() & (F.col("trade_date") <= F.lit(today)) & quantity_change().isNotNull())
     candles = prices.where(F.col("candle_time").isNotNull())
     events = union_all(
@@ -85,9 +89,11 @@ def keep_holdings(
         batch.upsert(closes, quoted)
 
         traded = batch.rows.where(F.col("account_id").isNotNull()).select(*POSITION, "quantity")
-        repriced = holdings.read().join(quoted, "ticker", "left_semi").join(traded, POSITION, "left_anti")
-        valued = join_on_keys(union_all([traded, repriced.select(*traded.columns)]), closes.read(), ["ticker"], "left")
+        held = rows_with_keys(holdings.read(holdings.partitions_of(quoted)), quoted, ["ticker"])
+        repriced = held.join(traded, POSITION, "left_anti").select(*traded.columns)
+        latest = rows_with_keys(closes.read(closes.partitions_of(batch.rows)), batch.rows, ["ticker"])
+        valued = join_on_keys(union_all([traded, repriced]), latest, ["ticker"], "left")
         market_value = F.col("quantity").cast("double") * F.col("close_price").cast("double")
         batch.upsert(holdings, valued.withColumn("market_value", market_value))
 
-    return start_stream(totals, warehouse, "holdings", write, interval)
+    return start_stream(totals, warehouse, "holdings", write, interval, has_state=True)

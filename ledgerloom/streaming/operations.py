@@ -1,4 +1,7 @@
-"""Jobs on the stream of card operations."""
+"""Jobs on the stream of card operations.
+
+Their state is in partitioned tables, of which a batch reads only the months or buckets that it touches.
+"""
 
 from __future__ import annotations
 
@@ -10,12 +13,14 @@ from ledgerloom.bank.budget import daily_spending
 from ledgerloom.bank.reports import bank_outcome
 from ledgerloom.bank.rules import BankRules
 from ledgerloom.conventions import FAILED_STATUS
-from ledgerloom.curation.dictionaries import new_merchants
 from ledgerloom.operators.rows import join_on_keys, union_all
 from ledgerloom.schemas import AMOUNT, BANK_OPERATIONS, MERCHANT, TOTAL
 from ledgerloom.session import checkpointed
 from ledgerloom.storage import Table, Warehouse
-from ledgerloom.streaming.runner import Batch, start_stream
+from ledgerloom.storage.table import PARTITION, by_bucket, by_month
+from ledgerloom.streaming.runner import Batch, TableFeed, rows_with_keys, start_stream
+
+Operations = DataFrame | TableFeed
 
 CARD = ["account_id", "card"]
 
@@ -24,24 +29,26 @@ BURST_GAP_MINUTES = 10
 MIN_BURST_ATTEMPTS = 3
 
 
-def _in_period_of(rows: DataFrame, name: str) -> Column:
-    """A filter for the stretch of time that the column `name` covers, with literal bounds that Parquet can skip by."""
-    time = F.col(name)
-    period = rows.agg(F.min(time).cast("string"), F.max(time).cast("string"), F.bool_or(time.isNull()))
-    *bounds, has_null = period.first()
-    first, last = (F.lit(bound).cast(rows.schema[name].dataType) for bound in bounds)
-    return time.between(first, last) | (time.isNull() & bool(has_null))
+def _in_periods_of(rows: DataFrame, name: str) -> Column:
+    """A filter for the months that the column `name` touches, and within each for the stretch that it covers."""
+    bounds = (bound(name).cast("string") for bound in (F.min, F.max))
+    months, kind = rows.groupBy(F.expr(by_month(name))).agg(*bounds).collect(), dict(rows.dtypes)[name]
+    stretches = [
+        f"{name} between cast('{first}' as {kind}) and cast('{last}' as {kind})" if first else f"{name} is null"
+        for _, first, last in months
+    ]
+    return F.col(PARTITION).isin([month for month, *_ in months]) & F.expr(" or ".join(stretches) or "false")
 
 
 def _not_yet_in(table: Table, operations: DataFrame) -> DataFrame:
-    """The distinct rows that `table` lacks, found by reading only the stretch of time that they cover.
+    """The distinct rows that `table` lacks, found by reading only the stretches of time that they cover.
 
     Without a watermark, `dropDuplicates` would hold all history as state, and would send every copy
     of one row to the same task.
     """
     if not table.exists():
         return operations.distinct()
-    known = table.read().where(_in_period_of(operations, "operation_time"))
+    known = table.read(_in_periods_of(operations, "operation_time"))
     return join_on_keys(operations.distinct(), known, list(table.schema), "left_anti")
 
 
@@ -49,81 +56,87 @@ def daily_spending_table(warehouse: Warehouse) -> Table:
     day = {"account_id": "bigint", "spend_date": "date"}
     group = {"custom_category_group": "string", "payment_currency": "string"}
     totals = {"spent": TOTAL, "operation_count": "bigint", "largest_payment": AMOUNT}
-    return warehouse.table("daily_spending", day | group | totals, [*day, *group])
+    return warehouse.table("daily_spending", day | group | totals, [*day, *group], by_month("spend_date"))
+
+
+def add_daily_spending(batch: Batch, table: Table, mapping: DataFrame, rules: BankRules) -> None:
+    """Add the totals of a batch of operations to the stored ones of the same days."""
+    days = daily_spending(bank_outcome(batch.rows, mapping, rules))
+    if table.exists():
+        days = checkpointed(days)
+        stored = rows_with_keys(table.read(_in_periods_of(days, "spend_date")), days, table.key)
+        days = union_all([stored, days]).groupBy(*table.key).agg(
+            F.sum("spent").alias("spent"),
+            F.sum("operation_count").alias("operation_count"),
+            F.max("largest_payment").alias("largest_payment"),
+        )
+    batch.upsert(table, days)
 
 
 def keep_daily_spending(
-    operations: DataFrame, warehouse: Warehouse, rules: BankRules, interval: str | None = None
+    operations: Operations, warehouse: Warehouse, rules: BankRules, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `daily_spending` current, writing only the days that change. Labels are those at the start.
 
-    Each batch's totals are added to the stored ones of the same days. The join with the dictionary
-    thus runs as a batch job, where a hot merchant can be split, and no second copy is held as state.
+    The join with the dictionary runs as a batch job, where a hot merchant can be split, and no second
+    copy of the totals is held as state.
     """
     table, mapping = daily_spending_table(warehouse), warehouse.read("bank_mapping")
 
     def write(batch: Batch) -> None:
-        days = daily_spending(bank_outcome(batch.rows, mapping, rules))
-        if table.exists():
-            days = checkpointed(days)
-            recent = table.read(_in_period_of(days, "spend_date"))
-            stored = join_on_keys(recent, days.select(*table.key), table.key, "left_semi")
-            days = union_all([stored, days]).groupBy(*table.key).agg(
-                F.sum("spent").alias("spent"),
-                F.sum("operation_count").alias("operation_count"),
-                F.max("largest_payment").alias("largest_payment"),
-            )
-        batch.upsert(table, days)
+        add_daily_spending(batch, table, mapping, rules)
 
-    return start_stream(operations, warehouse, "daily_spending", write, interval, has_state=False)
+    return start_stream(operations, warehouse, "daily_spending", write, interval, derived=[table])
 
 
 def distinct_operations_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("distinct_operations", BANK_OPERATIONS)
+    return warehouse.table("distinct_operations", BANK_OPERATIONS, partitioning=by_month("operation_time"))
 
 
 def keep_distinct_operations(
-    operations: DataFrame, warehouse: Warehouse, interval: str | None = None
+    operations: Operations, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Append each operation to `distinct_operations` once, however late a repeat of it arrives."""
     table = distinct_operations_table(warehouse)
 
     def write(batch: Batch) -> None:
-        batch.append(table, _not_yet_in(table, batch.rows).sortWithinPartitions("operation_time"))
+        batch.append(table, _not_yet_in(table, batch.rows), "operation_time")
 
-    return start_stream(operations, warehouse, "distinct_operations", write, interval, has_state=False)
+    return start_stream(operations, warehouse, "distinct_operations", write, interval, derived=[table])
 
 
 def new_merchants_table(warehouse: Warehouse) -> Table:
     usage = {"operation_count": "bigint", "first_seen": "timestamp_ntz", "last_seen": "timestamp_ntz"}
-    return warehouse.table("new_merchants", dict.fromkeys(MERCHANT, "string") | usage, MERCHANT)
+    return warehouse.table("new_merchants", dict.fromkeys(MERCHANT, "string") | usage, MERCHANT, by_bucket(*MERCHANT))
 
 
-def keep_new_merchants(operations: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def keep_new_merchants(operations: Operations, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Give each unseen merchant a blank dictionary entry, and go on counting its use in `new_merchants`.
 
     The usage is written first. That is how a restarted job tells its own additions from older entries.
     """
     usage, mapping = new_merchants_table(warehouse), warehouse.table("bank_mapping")
-    merchants = operations.where(F.col("description").isNotNull()).groupBy(*MERCHANT).agg(
-        F.count("*").alias("operation_count"),
-        F.min("operation_time").alias("first_seen"),
-        F.max("operation_time").alias("last_seen"),
-    )
+
+    def summed(uses: DataFrame) -> DataFrame:
+        totals = {"operation_count": F.sum, "first_seen": F.min, "last_seen": F.max}
+        return uses.groupBy(*MERCHANT).agg(*(total(name).alias(name) for name, total in totals.items()))
 
     def write(batch: Batch) -> None:
-        entries = mapping.read()
-        older_entries = entries.join(usage.read(), MERCHANT, "left_anti")
-        batch.upsert(usage, batch.rows.join(older_entries, MERCHANT, "left_anti"))
-        batch.append(mapping, new_merchants(batch.rows, entries))
+        uses = ["1 as operation_count", "operation_time as first_seen", "operation_time as last_seen"]
+        merchants = checkpointed(summed(batch.rows.dropna(subset="description").selectExpr(*MERCHANT, *uses)))
+        counted = checkpointed(rows_with_keys(usage.read(usage.partitions_of(merchants)), merchants, MERCHANT))
+        older_entries = rows_with_keys(mapping.read(), merchants, MERCHANT).join(counted, MERCHANT, "left_anti")
+        batch.upsert(usage, summed(union_all([counted, merchants.join(older_entries, MERCHANT, "left_anti")])))
+        batch.extend(mapping, merchants)
 
-    return start_stream(merchants, warehouse, "new_merchants", write, interval)
+    return start_stream(operations, warehouse, "new_merchants", write, interval, derived=[usage])
 
 
 def failure_runs_table(warehouse: Warehouse) -> Table:
     """All runs of failed attempts. Those too short to be a burst are kept, since a late attempt may extend them."""
     run = {"first_time": "timestamp_ntz", "last_time": "timestamp_ntz", "attempt_count": "bigint"}
-    return warehouse.table("failure_runs", {"account_id": "bigint", "card": "string"} | run, [*CARD, "first_time"])
+    schema = {"account_id": "bigint", "card": "string"} | run
+    return warehouse.table("failure_runs", schema, [*CARD, "first_time"], by_bucket(*CARD))
 
 
 def failed_payment_bursts(warehouse: Warehouse) -> DataFrame:
@@ -142,7 +155,7 @@ def _joined_runs(stored_runs: DataFrame, attempts: DataFrame) -> DataFrame:
     slots = attempts.groupBy(*CARD, *slot).agg(
         F.min(time).alias("first_time"), F.max(time).alias("last_time"), F.count("*").alias("attempt_count")
     )
-    nearby = join_on_keys(stored_runs, attempts.select(*CARD).distinct(), CARD, "left_semi")
+    nearby = rows_with_keys(stored_runs, attempts, CARD)
     pieces = union_all([nearby.withColumn("stored_as", F.col("first_time")), slots.select(*stored_runs.columns)])
 
     in_order = Window.partitionBy(*CARD).orderBy("first_time")
@@ -159,19 +172,20 @@ def _joined_runs(stored_runs: DataFrame, attempts: DataFrame) -> DataFrame:
     return runs.where("is_changed")
 
 
-def keep_failure_runs(operations: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def keep_failure_runs(operations: Operations, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the runs of each card's failed attempts current. A repeated attempt counts once.
 
     Attempts are recorded as seen only after the runs that count them are stored.
     """
     table = failure_runs_table(warehouse)
-    seen = warehouse.table("failed_attempts", {name: BANK_OPERATIONS[name] for name in [*CARD, "operation_time"]})
-    failures = operations.where(F.col("status") == FAILED_STATUS).select(*seen.schema).dropna()
+    attempt = {name: BANK_OPERATIONS[name] for name in [*CARD, "operation_time"]}
+    seen = warehouse.table("failed_attempts", attempt, partitioning=by_month("operation_time"))
 
     def write(batch: Batch) -> None:
-        attempts = _not_yet_in(seen, batch.rows)
-        runs = checkpointed(_joined_runs(table.read(), attempts))
+        failures = batch.rows.where(F.col("status") == FAILED_STATUS).select(*attempt).dropna()
+        attempts = checkpointed(_not_yet_in(seen, failures))
+        runs = checkpointed(_joined_runs(table.read(table.partitions_of(attempts)), attempts))
         batch.upsert(table, runs, keys=runs.select(*CARD, F.explode("absorbs").alias("first_time")))
-        batch.append(seen, attempts)
+        batch.append(seen, attempts, "operation_time")
 
-    return start_stream(failures, warehouse, "failure_runs", write, interval, has_state=False)
+    return start_stream(operations, warehouse, "failure_runs", write, interval, derived=[table, seen])

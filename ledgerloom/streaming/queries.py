@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.bank.rules import DEFAULT_RULES, BankRules
 from ledgerloom.conventions import DEFAULT_TODAY, DEFAULT_YEAR
 from ledgerloom.storage import Warehouse
-from ledgerloom.streaming import documents, market, operations
+from ledgerloom.streaming import documents, household, market, operations
 from ledgerloom.streaming.runner import read_stream
 
 
@@ -35,6 +35,16 @@ def stream_receipt_sync(spark: SparkSession, data_dir: str, year: int = DEFAULT_
     return documents.streamed_receipt_lines(warehouse)
 
 
+def stream_household_sync(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, rules: BankRules = DEFAULT_RULES
+) -> DataFrame:
+    """The dictionary entries used by what one continuous job loads from the statements and the shop's pages."""
+    warehouse = Warehouse(spark, data_dir).branch()
+    files, pages = _stream(spark, data_dir, "bank_statements"), _stream(spark, data_dir, "shop_pages")
+    household.follow_household(files, pages, warehouse, year, rules).awaitTermination()
+    return household.dictionary_use(warehouse, rules)
+
+
 def stream_daily_spending(spark: SparkSession, data_dir: str, rules: BankRules = DEFAULT_RULES) -> DataFrame:
     """Daily spending per category group, kept current from the stream of operations."""
     warehouse = Warehouse(spark, data_dir).branch()

@@ -1,17 +1,21 @@
-"""Reading a folder as a stream, and writing each micro-batch exactly once."""
+"""Reading a folder or a table as a stream, and writing each micro-batch exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.curation.dictionaries import blank_entries
+from ledgerloom.operators.rows import broadcast_if_small, join_on_keys, union_all
 from ledgerloom.schemas import TABLES, ddl
 from ledgerloom.session import checkpointed
 from ledgerloom.storage import Table, Warehouse
-from ledgerloom.storage.commits import literal_path
+from ledgerloom.storage.commits import APPEND, ConcurrentWriteError, literal_path
 
 # Without a watermark, state only grows, so it is kept on disk. Any of these that the session sets is left alone.
 STATE_SETTINGS = {
@@ -25,6 +29,9 @@ STATE_SETTINGS = {
 # A backlog is worked off in batches of about this much input per core.
 BATCH_BYTES_PER_CORE = 256 << 20
 
+# By default Spark skips files dated a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 def read_stream(spark: SparkSession, path: str, table_name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land at `path`, as a stream with the schema of the table `table_name`."""
@@ -33,8 +40,36 @@ def read_stream(spark: SparkSession, path: str, table_name: str, files_per_batch
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    # By default Spark skips files dated a week before the newest one, and takes only folders or glob patterns.
-    return reader.option("maxFileAge", "36500d").parquet(literal_path(path).rstrip("/") + "{}")
+    return reader.option("maxFileAge", _ANY_AGE).parquet(_as_pattern(path))
+
+
+def _as_pattern(path: str) -> str:
+    """Spark streams only from existing folders, or from glob patterns."""
+    return literal_path(path).rstrip("/") + "{}"
+
+
+@dataclass(frozen=True)
+class TableFeed:
+    """A stored table as a stream: the files that land in its plain folder, and the changes that jobs publish to it."""
+
+    table: Table
+    landed: DataFrame
+
+    def stream(self) -> DataFrame:
+        """The landed rows, and a row with the number of each `_manifest`."""
+        reader = self.table.spark.readStream.schema("number bigint").option("maxFileAge", _ANY_AGE)
+        return union_all([self.landed, reader.json(_as_pattern(f"{self.table.log.path}/published")).toDF("_manifest")])
+
+    def rows_of(self, batch: DataFrame) -> tuple[DataFrame, bool]:
+        """The new rows of a micro-batch; or, if rows were replaced, the whole table and True."""
+        first, last = batch.agg(F.min("_manifest"), F.max("_manifest")).first()
+        landed, log = batch.where(F.col("_manifest").isNull()).drop("_manifest"), self.table.log
+        if first is None:
+            return landed, False
+        changes = log.manifest(last).live if first == 1 else list(log.changes(first - 1, last))
+        if all(commit.kind == APPEND for commit in changes):
+            return landed.unionByName(self.table.written_by(changes)), False
+        return self.table.read_version(last), True
 
 
 @contextmanager
@@ -55,6 +90,11 @@ def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return spark.range(0).drop("id").limit(0).unionByName(rows, allowMissingColumns=True)
 
 
+def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `stored` rows whose keys occur in `batch`. For a small batch they are filtered in place, not shuffled."""
+    return join_on_keys(stored, broadcast_if_small(batch.select(*keys).distinct()), keys, "left_semi")
+
+
 class Batch:
     """One micro-batch. Its writes are tagged, so that after a stop it only makes those that are still missing."""
 
@@ -62,34 +102,49 @@ class Batch:
         self.rows = rows
         self.tag = tag
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, *order: str) -> None:
         if not table.has_tag(self.tag):
-            table.append(rows, self.tag)
+            table.append(table.clustered(rows, *order), self.tag)
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
         if not table.has_tag(self.tag):
-            table.upsert(rows, keys, self.tag)
+            table.upsert(table.clustered(rows), keys, self.tag)
+
+    def extend(self, dictionary: Table, facts: DataFrame) -> None:
+        """Add a blank entry for each name in `facts` that the dictionary lacks; if it changes, look again."""
+        names = checkpointed(facts.select(*dictionary.key).distinct())
+        while not (current := dictionary.pinned()).has_tag(self.tag):
+            with suppress(ConcurrentWriteError):
+                known = rows_with_keys(current.read(), names, current.key)
+                self.append(current, blank_entries(names, known, current.key))
 
 
 def start_stream(
-    stream: DataFrame,
+    source: DataFrame | TableFeed,
     warehouse: Warehouse,
     name: str,
     write: Callable[[Batch], None],
     interval: str | None = None,
-    has_state: bool = True,
+    has_state: bool = False,
+    derived: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Call `write` with the new or changed rows of every micro-batch. Progress is kept in the warehouse under `name`.
 
     With an `interval` such as "1 minute" the query runs until stopped; without, it ends once it has caught up.
+    When a followed table is reloaded, the `derived` tables are emptied and built again from all its rows.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # A batch saves its state by being computed in full. That must happen once, even if no write is missing.
         rows = _in_session(warehouse.spark, checkpointed(rows)) if has_state else rows
-        write(Batch(rows, f"{query_id}_{batch_id}"))
+        rows, starts_over = source.rows_of(rows) if isinstance(source, TableFeed) else (rows, False)
+        for table in derived if starts_over else ():
+            if not table.has_tag(emptied := f"{query_id} emptied:{batch_id}"):
+                table.replace(table.read().limit(0), emptied)
+        write(Batch(rows, f"{query_id}:{batch_id}"))
 
+    stream = source.stream() if isinstance(source, TableFeed) else source
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _state_on_disk(warehouse.spark):

@@ -4,28 +4,36 @@ from __future__ import annotations
 
 from datetime import date
 
-from ledgerloom.bank.reports import bank_income, bank_outcome
+from ledgerloom.bank.reports import bank_income, bank_outcome, income_and_outcome
 from ledgerloom.bank.rules import DEFAULT_RULES, BankRules
 from ledgerloom.market.bonds import bond_accrued_interest
 from ledgerloom.market.fx import Converter, fx_rates
-from ledgerloom.plans.snapshot import SNAPSHOT, snapshot_date
+from ledgerloom.plans.snapshot import INPUTS, SNAPSHOT, current_report
+from ledgerloom.portfolio import reports
 from ledgerloom.portfolio.cash import cash_balances
-from ledgerloom.portfolio.reports import portfolio_current, portfolio_weekly
+from ledgerloom.portfolio.ledger import daily_ledger
+from ledgerloom.portfolio.performance import portfolio_performance
 from ledgerloom.schemas import STORED_TABLES
 from ledgerloom.storage import Warehouse
 
-# Converts at the closing rate of a day through today. Spark plans each call as an equi-join.
+# Converts at the closing rate of any day. Spark plans each call as an equi-join, in which all later days look up the
+# one from which no rate changes any more.
 CONVERT_ON = """
     CREATE OR REPLACE TEMPORARY FUNCTION convert_on(source STRING, target STRING, on_day DATE, amount DOUBLE)
     RETURNS DOUBLE
     RETURN amount * if(
         source = target,
         1,
-        (SELECT max(factor) FROM fx_factors WHERE pair = concat(source, '/', target) AND value_date = on_day)
+        (
+            SELECT max(factor)
+            FROM fx_factors
+            WHERE pair = concat(source, '/', target)
+                AND value_date = if(on_day > DATE '{settled}', DATE '{settled}', on_day)
+        )
     )
 """
 
-# Converts at the rate in force at a UTC wall-clock time through today.
+# Converts at the rate in force at any UTC wall-clock time.
 CONVERT_AT = """
     CREATE OR REPLACE TEMPORARY FUNCTION convert_at(source STRING, target STRING, at_time TIMESTAMP_NTZ, amount DOUBLE)
     RETURNS DOUBLE
@@ -35,7 +43,9 @@ CONVERT_AT = """
         (
             SELECT max_by(factor, struct(valid_from, NOT opening))
             FROM fx_timed_factors
-            WHERE pair = concat(source, '/', target) AND value_date = date(at_time) AND valid_from <= at_time
+            WHERE pair = concat(source, '/', target)
+                AND value_date = least(date(at_time), DATE '{settled}')
+                AND valid_from <= at_time
         )
     )
 """
@@ -44,23 +54,33 @@ CONVERT_AT = """
 def register_views(warehouse: Warehouse, today: date, rules: BankRules = DEFAULT_RULES) -> list[str]:
     """Register `convert_on`, `convert_at` and the views, and return the views' names.
 
-    They show the tables as they are now. A table that was never loaded is empty.
+    They show the tables as they are now. A table that was never loaded is empty. The three portfolio reports come in
+    reading order, from the stored snapshot if there is one and else straight from the trades.
     """
     tables = {name: warehouse.table(name).read() for name in STORED_TABLES}
+    cards = (tables["bank_operations"], tables["bank_mapping"], rules)
     converter = Converter.from_prices(tables["prices"])
+    settled = converter.settled_day() or today
+    if warehouse.table(SNAPSHOT).exists():
+        performance, current = tables[SNAPSHOT], current_report(warehouse)
+    else:
+        performance = portfolio_performance(*(tables[name] for name in INPUTS), today)
+        current = reports.in_share_order(reports.portfolio_current(performance, today))
     views = tables | {
-        "bank_outcome": bank_outcome(tables["bank_operations"], tables["bank_mapping"], rules),
-        "bank_income": bank_income(tables["bank_operations"], tables["bank_mapping"], rules),
+        "bank_outcome": bank_outcome(*cards),
+        "bank_income": bank_income(*cards),
         "cash_balances": cash_balances(tables["trades"]),
+        "daily_ledger": daily_ledger(income_and_outcome(*cards), tables["trades"], converter),
         "fx_rates": fx_rates(tables["prices"]),
-        "fx_factors": converter.daily_factors(today),
-        "fx_timed_factors": converter.timed_factors(today),
+        "fx_factors": converter.daily_factors(settled),
+        "fx_timed_factors": converter.timed_factors(settled),
         "bond_accrued_interest": bond_accrued_interest(tables["trades"], tables["bond_payments"], today),
-        "portfolio_current": portfolio_current(tables[SNAPSHOT], snapshot_date(warehouse)),
-        "portfolio_weekly": portfolio_weekly(tables[SNAPSHOT]),
+        SNAPSHOT: reports.in_daily_order(performance),
+        "portfolio_current": current,
+        "portfolio_weekly": reports.in_weekly_order(reports.portfolio_weekly(performance)),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     for function in (CONVERT_ON, CONVERT_AT):
-        warehouse.spark.sql(function)
+        warehouse.spark.sql(function.format(settled=settled))
     return list(views)

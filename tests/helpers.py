@@ -145,6 +145,14 @@ def run_sql(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def damage(folders):
+    """Overwrite the Parquet files of these folders, so that any job that opens one fails. Returns their number."""
+    files = [file for folder in folders for file in folder.glob("*.parquet")]
+    for file in files:
+        file.write_bytes(b"damaged by the test")
+    return len(files)
+
+
 @contextmanager
 def settings(spark, changes):
     previous = {name: spark.conf.get(name, None) for name in changes}
@@ -162,13 +170,14 @@ def stop_before_publishing(*table_names):
     """Make writes to these tables die at the worst moment: with all files written, but not yet published."""
     publish = CommitLog.publish
 
-    def publish_or_stop(log, kind, write, tag=""):
+    def publish_or_stop(log, kind, write, *arguments):
         def write_then_stop(folder):
-            write(folder)
+            written = write(folder)
             if log.path.rpartition("/")[2] in table_names:
                 raise InterruptedError("stopped by the test")
+            return written
 
-        publish(log, kind, write_then_stop, tag)
+        publish(log, kind, write_then_stop, *arguments)
 
     with patch.object(CommitLog, "publish", publish_or_stop):
         yield

@@ -9,7 +9,7 @@ from ledgerloom.cli import main
 from ledgerloom.storage import Warehouse
 from ledgerloom.streaming.documents import statement_log_table
 from tests import documents as made
-from tests.helpers import rows
+from tests.helpers import arrow_table, rows, table
 from tests.test_plans import write_delivery
 
 
@@ -34,6 +34,8 @@ def test_refresh_then_report_query_and_sql(run, tmp_path):
     assert "|12.0" in run(
         "sql", "SELECT current_value FROM portfolio_current WHERE ticker = 'AAA' AND currency = 'RUB'"
     )
+    for view, name in [("performance", "daily"), ("current", "current"), ("weekly", "weekly")]:
+        assert run("sql", f"SELECT * FROM portfolio_{view}") == run("report", name)
     run("query", "cash_balances", "--output", tmp_path / "cash")
     assert rows(pq.read_table(tmp_path / "cash")) == [(1, "RUB", -1010), (2, "RUB", -2000)]
 
@@ -42,7 +44,8 @@ def test_a_load_refreshes_the_snapshot_unless_told_not_to(run, warehouse):
     run("load-trades", "--no-refresh")
     run("load-bonds", "--no-refresh")
     assert not warehouse.table("portfolio_performance").exists()
-    run("load-prices")
+    run("load-prices", "--log-changes")
+    assert rows(warehouse.read("restatement_log"), "load_name", "added_count") == [("load_prices", 20)] * 2
     assert (12.0,) in rows(warehouse.read("portfolio_performance"), "current_value")
 
 
@@ -105,5 +108,37 @@ def test_streams_and_rejects(run, warehouse):
     assert "broken quoting" in run("rejects")
 
 
+def test_loading_one_account_leaves_the_others_alone(run, warehouse, tmp_path):
+    run("load-statements")
+    (tmp_path / "own.csv").write_bytes(made.statement({"payment_amount": "-7"})["body"])
+    for options in ([], ["--merge"]):
+        run("load-statements", "--folder", tmp_path, "--account", 5, *options)
+        assert rows(warehouse.read("bank_operations"), "account_id") == [(1,), (1,), (1,), (5,)]
+
+
+def test_a_stream_follows_what_other_jobs_write_to_its_table(spark, run, warehouse, tmp_path):
+    def statement(amount, **fields):
+        payment = {"operation_time": "02.03.2024 09:15:00", "status": "OK", "payment_amount": amount}
+        return made.statement(payment | {"description": "Лавка"}, payment | {"description": "Киоск"}, **fields)
+
+    def spent():
+        run("stream", "daily-spending")
+        return rows(warehouse.read("daily_spending"), "spent")
+
+    labelled = {"category": "-", "description": "Лавка", "custom_category_group": "Дом"}
+    warehouse.table("bank_mapping").upsert(table(spark, "bank_mapping", [labelled]))
+    (tmp_path / "bank_statements.parquet").mkdir()
+    for number, total in [(1, 1), (2, 3)]:
+        landed = arrow_table("bank_statements", [statement(f"-{number}", file_id=number)])
+        pq.write_table(landed, tmp_path / "bank_statements.parquet" / f"{number}.parquet")
+        run("stream", "statements", "--landing", tmp_path)
+        assert spent() == [(total,)]
+    assert rows(warehouse.read("bank_mapping"), "description") == [("Киоск",), ("Лавка",)]
+
+    warehouse.table("bank_statements").replace(table(spark, "bank_statements", [statement("-50")]))
+    run("load-statements")
+    assert spent() == [(50,)]
+
+
 def test_a_missing_table_is_an_error_exit(run):
     run("report", "current", exit_code=1)

@@ -92,7 +92,7 @@ def test_suggested_labels_are_right_on_held_out_entries(spark, large_data, dicti
     assert len(held_out) > 500 and accuracy > 0.9
     assert all(sum(map(ord, entry.get("description") or entry["product_name"])) % 5 == 0 for entry in held_out)
     assert all(0 <= entry["confidence"] <= 1 and entry["suggested_category"] for entry in suggested)
-    assert len(suggested) == warehouse.read(dictionary).count() and not warehouse.table(dictionary).log.commits()
+    assert len(suggested) == warehouse.read(dictionary).count() and not warehouse.table(dictionary).log.version()
     assert_same_rows(warehouse.read(f"{dictionary}_accuracy"), [(len(held_out), accuracy)])
 
 
@@ -174,6 +174,25 @@ def test_merchant_names_are_grouped_without_joining_different_merchants(spark):
     assert set(rows(bakery, "merchant_name", "variant_count", "suggested_category")) == {(common[0], 9, "Хлеб")}
 
 
+@pytest.mark.parametrize("repeats", [1, 100])
+def test_merchant_groups_depend_on_ratios_and_whole_words(spark, repeats):
+    long_word = "Сельскохозяйственно" * 4
+    groups = [
+        {"Кофейня Зерновая": 10, "Кофейня Зернвая": 1},
+        {"Булочная Сдобная": 9},
+        {"Булочная Сдобня": 1},
+        {"Маркетплейс Ромашка": 1, "Маркетпл. Ромашка": 1},
+        {"Марина Ромашка": 1},
+        {"Мар. Ромашка": 1},
+        {long_word: 10, long_word[1:]: 1},
+    ]
+    uses = [{"description": name} for group in groups for name, count in group.items() for _ in range(count * repeats)]
+    operations, mapping = table(spark, "bank_operations", uses, category="-"), table(spark, "bank_mapping")
+    found = merchants.merchant_name_resolution(operations, mapping).groupBy("merchant_id")
+    names = found.agg(F.sort_array(F.collect_list("description")).alias("names"))
+    assert sorted(group for (group,) in rows(names, "names")) == sorted(map(sorted, groups))
+
+
 def test_resolved_merchants_predict_labels_that_were_held_out(spark, large_data):
     operations, mapping = read_tables(spark, large_data, "bank_operations", "bank_mapping")
     is_held_out = code_point_sum("description") % 5 == 0

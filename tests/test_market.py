@@ -2,6 +2,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from ledgerloom.market import bonds, fx, prices, queries, worklists
 from ledgerloom.storage import Warehouse
@@ -92,6 +93,22 @@ def test_the_sql_function_converts_the_samples_like_the_library(spark, small_dat
     assert_same_rows(spark.sql(f"{converted} FROM bank_operations"), expected)
 
 
+def test_the_sql_functions_convert_on_any_date_like_the_library(spark, warehouse):
+    closes = [("2020-03-02 07:00", 50), ("2020-04-02 07:00", 60), ("2020-04-03 23:59:59.5", 70)]
+    candles = table(spark, "prices", [{"candle_time": time, "c": c} for time, c in closes], ticker="USD000UTSTOM")
+    warehouse.table("prices").replace(candles)
+    register_views(warehouse, date(2020, 3, 31))
+    times = ["2020-03-01 12:00", "2020-04-02 06:00", "2020-04-03 23:59:59.7", "2020-04-04 00:00", "2999-01-01", None]
+    moments = table(spark, "bank_operations", [{"operation_time": time} for time in times]).select("operation_time")
+    in_sql = moments.selectExpr(
+        "*", "convert_on('USD', 'RUB', date(operation_time), 1)", "convert_at('USD', 'RUB', operation_time, 1)"
+    )
+    converter, pair = fx.Converter.from_prices(candles), (F.lit("USD"), F.lit("RUB"))
+    daily = converter.on_day(moments, *pair, F.to_date("operation_time"), daily=F.lit(1.0))
+    assert_same_rows(in_sql, converter.at_time(daily, *pair, F.col("operation_time"), timed=F.lit(1.0)))
+    assert [row[1:] for row in rows(in_sql)] == [(None, None), (60, 50), (60, 70), (70, 70), (70, 70), (None, None)]
+
+
 def test_the_newest_quote_in_either_direction_applies(spark):
     candles = [
         {"ticker": "EURRUB", "candle_time": "2020-03-02", "c": 80},

@@ -1,16 +1,17 @@
 """The jobs end to end: what they store, and how they behave when rerun or stopped. All documents are made up."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerloom.plans import dictionaries, loads, merges, quarantine, queries, refresh, snapshot
+from ledgerloom.plans import dictionaries, loads, merges, quarantine, queries, refresh, restatements, snapshot
 from ledgerloom.portfolio.performance import portfolio_performance
 from ledgerloom.schemas import STORED_TABLES
 from ledgerloom.storage import Warehouse
 from tests import documents as made
-from tests.helpers import arrow_table, assert_same_rows, rows, stop_before_publishing, table
+from tests.helpers import arrow_table, assert_same_rows, damage, rows, stop_before_publishing, table
 
 TODAY, YEAR = date(2024, 12, 31), 2024
 
@@ -156,8 +157,8 @@ def test_merging_candles_twice_changes_nothing(spark, refreshed):
 
 def last_written(warehouse):
     """The accounts and numbers of rows in the snapshot's latest change."""
-    log = warehouse.table(snapshot.SNAPSHOT).log
-    return rows(warehouse.spark.read.parquet(f"{log.folder_of(log.commits()[-1])}/rows").groupBy("account_id").count())
+    stored = warehouse.table(snapshot.SNAPSHOT)
+    return rows(stored.written_by([stored.log.latest().change]).groupBy("account_id").count())
 
 
 def assert_snapshot_is_current(warehouse, today):
@@ -210,6 +211,57 @@ def test_new_days_and_candles_rewrite_only_what_they_affect(spark, refreshed):
         assert_snapshot_is_current(warehouse, today)
 
 
+def test_a_candle_that_lands_as_a_plain_file_reaches_the_snapshot(spark, tmp_path):
+    warehouse = Warehouse(spark, write_delivery(tmp_path))
+    loads.load_trades(warehouse)
+    (tmp_path / "prices.parquet").mkdir()
+    for close in (10, 20):
+        candle = {"ticker": "AAA", "candle_time": f"2024-12-{close}", "c": close}
+        pq.write_table(arrow_table("prices", [candle]), tmp_path / "prices.parquet" / f"{close}.parquet")
+        snapshot.refresh_incrementally(warehouse, TODAY)
+        assert set(rows(warehouse.read(snapshot.SNAPSHOT), "current_price")) == {(close,), (None,)}
+
+
+def test_the_current_report_opens_two_months(spark, small_data, tmp_path):
+    warehouse = Warehouse(spark, small_data).branch(str(tmp_path))
+    snapshot.refresh_performance(warehouse, TODAY)
+    expected = rows(snapshot.current_report(warehouse))
+    assert damage(sorted(Path(warehouse.root).glob(f"{snapshot.SNAPSHOT}/*/rows/part=*"))[:-2]) >= 12
+    assert rows(snapshot.current_report(warehouse)) == expected != []
+
+
+def test_snapshot_changes_count_added_removed_and_revalued_rows(spark):
+    def days(*values):
+        given = [{"value_date": f"2024-{day}", "current_value": value, **more} for day, value, more in values]
+        schema = "account_id long, value_date string, currency string, current_value double"
+        stored = spark.createDataFrame([{"account_id": 1, "currency": "RUB"} | row for row in given], schema)
+        return stored.selectExpr("* except (value_date)", "date(value_date)", "'A' ticker", "null original_currency")
+
+    same = [("11-01", None, {}), ("12-31", 9.0, {"currency": None}), ("12-31", 4.0, {"account_id": 3})]
+    before = days(*same, ("11-02", 1.0, {}), ("11-30", None, {}), ("12-01", None, {}), ("12-31", 5.0, {}))
+    newcomer = ("01-05", None, {"account_id": 2})
+    after = days(*same, ("11-02", 1.0000005, {}), ("12-01", 0.0, {}), ("12-31", 7.0, {}), newcomer)
+    assert_same_rows(
+        restatements.snapshot_changes(before, after, TODAY),
+        [(1, 0, 1, 2, "2024-11-30", 5, 7), (2, 1, 0, 0, "2024-01-05", 0, 0), (3, 0, 0, 0, None, 4, 4)],
+    )
+
+
+def test_each_load_is_logged_with_what_it_restated(spark, delivery):
+    assert_same_rows(
+        queries.performance_restatement(spark, delivery.root),
+        [
+            ("trade_export_sync", 1, 20, 0, 0, "2024-12-27", 0, 0),
+            ("trade_export_sync", 2, 20, 0, 0, "2024-12-27", 0, 0),
+            ("trade_export_sync", 3, 0, 2, 0, "2024-12-31", 0, 0),
+            ("price_history_sync", 1, 0, 0, 2, "2024-12-30", 0, 12),
+            ("price_history_sync", 2, 0, 0, 0, None, 0, 0),
+            ("bond_schedule_sync", 1, 0, 0, 0, None, 12, 12),
+            ("bond_schedule_sync", 2, 0, 0, 0, None, 0, 0),
+        ],
+    )
+
+
 def test_the_incremental_refresh_of_the_samples_equals_a_full_one(spark, medium_data):
     merged = Warehouse(spark, medium_data).branch()
     merges.merge_trades(merged)

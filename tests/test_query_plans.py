@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from ledgerloom.bank.reports import bank_outcome
 from ledgerloom.bank.rules import BankRules
 from ledgerloom.catalog import named_queries
+from ledgerloom.operators import similarity
 from ledgerloom.operators.rows import broadcast_if_small, join_on_keys
-from tests.helpers import settings, table
+from ledgerloom.schemas import TRADES
+from tests.helpers import rows, settings, table
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -55,7 +57,10 @@ def test_no_cross_join_python_or_single_partition(plan, name):
     assert all("_history" in line or "_quote" in line for line in text.splitlines() if "BroadcastHashJoin" in line)
 
 
-@pytest.mark.parametrize("name", ["position_valuation", "portfolio_weekly", "running_positions", "price_asof"])
+@pytest.mark.parametrize(
+    "name",
+    ["position_valuation", "portfolio_weekly", "week_visibility", "week_last_values", "running_positions", "price_asof"],
+)
 def test_days_are_generated_after_the_last_shuffle(plan, name):
     text = plan(name)
     assert re.search(r"Generate explode\(sequence\(first_day", text).start() < text.index("Exchange")
@@ -107,3 +112,22 @@ def test_a_hot_merchant_is_split_when_the_dictionary_is_too_large_to_broadcast(s
     outcome = bank_outcome(operations, mapping, BankRules())
     assert len(outcome.collect()) == 18_000
     assert "skew=true" in plan_of(outcome)
+
+
+def test_a_hot_position_is_split_when_trades_meet_their_series(spark, mostly_one_key, tmp_path):
+    given = {"id": "id", "account_id": "key", "ticker": "'A'", "currency": "'RUB'"}
+    columns = (f"cast({given.get(name, 'null')} as {kind}) as {name}" for name, kind in TRADES.items())
+    mostly_one_key.selectExpr(*columns).write.parquet(str(tmp_path / "trades.parquet"))
+    attributed = named_queries()["attribute_trades"](spark, str(tmp_path))
+    assert len(attributed.collect()) == 40_000
+    assert "skew=true" in plan_of(attributed)
+
+
+def test_a_large_family_of_names_is_spread_over_tasks_and_each_pair_made_once(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "TILE", 16)
+    # These names have the same trigrams, so they share every bucket.
+    family = similarity._signed_sets(spark.range(2, 202).selectExpr("repeat('milk ', int(id))"), bands=5)
+    pairs = similarity._meetings(family, family, 0.8).withColumn("task", F.spark_partition_id())
+    per_task = [count for _, count in rows(pairs.groupBy("task").count())]
+    assert sum(per_task) == 200 * 200
+    assert max(per_task) < sum(per_task) / 4

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import CHECKPOINT_SETTING, shared_folder
 from ledgerloom.storage import Warehouse
-from ledgerloom.storage.commits import APPEND, ConcurrentWriteError
+from ledgerloom.storage.commits import APPEND, CommitLog, ConcurrentWriteError, Manifest
+from ledgerloom.storage.table import by_bucket
 from ledgerloom.storage.warehouse import MissingTableError
-from tests.helpers import arrow_table, assert_same_rows, rows, table
+from tests.helpers import arrow_table, assert_same_rows, rows, settings, table
+from tests.test_query_plans import NO_AUTOMATIC_BROADCAST, plan_of
 
 
 @pytest.fixture
@@ -34,7 +36,7 @@ def test_changes_apply_in_order(warehouse, notes, frame):
     assert_same_rows(notes.read(F.col("topic") > "a"), expected[2:5])
 
     warehouse.table("notes").compact()
-    assert len(notes.log.live_commits()) == 1 and len(notes.log.superseded_folders()) == 5
+    assert len(notes.log.live_commits()) == 1 and len(list(notes.log.superseded_folders())) == 5
     assert_same_rows(notes.read(), expected)
 
 
@@ -61,6 +63,53 @@ def test_a_second_writer_is_refused(notes, frame):
     assert_same_rows(notes.read(), [("first", 1)])
 
 
+def test_a_writer_whose_reading_is_out_of_date_is_refused(notes, frame):
+    notes.append(frame(("a", 1)))
+    stale = notes.pinned()
+    notes.upsert(frame(("b", 2)))
+    assert_same_rows(stale.read(), [("a", 1)])
+    with pytest.raises(ConcurrentWriteError):
+        stale.append(frame(("b", None)))
+
+    unharmed = notes.pinned()
+    notes.compact()
+    unharmed.append(frame(("c", 3)))
+    assert_same_rows(notes.read(), [("a", 1), ("b", 2), ("c", 3)])
+
+
+def test_one_number_is_published_once_and_the_last_is_found_without_a_listing(spark, tmp_path):
+    for number in range(1, 40):
+        CommitLog(spark, str(tmp_path))._claim(Manifest(number))
+        assert CommitLog(spark, str(tmp_path)).latest().number == number
+    with pytest.raises(ConcurrentWriteError):
+        CommitLog(spark, str(tmp_path))._claim(Manifest(39))
+
+
+def test_small_changes_are_folded_without_rewriting_the_bulk(spark, warehouse, frame, monkeypatch):
+    monkeypatch.setattr("ledgerloom.storage.table.MAX_LIVE_COMMITS", 3)
+    notes = warehouse.table("notes", {"topic": "string", "number": "int"}, ["topic"], by_bucket("topic", buckets=2))
+    notes.replace(spark.range(0, 20_000, numPartitions=1).selectExpr("string(id) as topic", "0 as number"), "old:1")
+    bulk, expected = notes.log.live_commits()[0], {str(topic): 0 for topic in range(20_000)}
+    for number in range(1, 7):
+        notes.upsert(frame((str(number % 4), number)), keys=frame((str(number % 4), 0), (str(100 + number), 0)))
+        expected[str(number % 4)] = number
+        del expected[str(100 + number)]
+        assert notes.log.live_commits()[0] == bulk and len(notes.log.live_commits()) <= 3
+    assert dict(rows(warehouse.read("notes"))) == expected and notes.read().count() == len(expected)
+    assert notes.has_tag("old:1")
+
+
+def test_reading_a_changed_table_shuffles_none_of_its_rows(spark, notes, frame, monkeypatch):
+    notes.replace(frame(("a", 1), ("b", 2)))
+    notes.upsert(frame(("a", 3), ("c", 4)))
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        text = plan_of(notes.read())
+        assert text.rindex("number#") < text.index("Exchange")
+        monkeypatch.setattr("ledgerloom.storage.table.MAX_BROADCAST_KEYS", 1)
+        assert "Broadcast" not in plan_of(notes.read()) and not notes.is_cheap_to_read()
+        assert_same_rows(notes.read(), [("a", 3), ("b", 2), ("c", 4)])
+
+
 def test_a_change_made_during_compaction_survives(notes, frame, monkeypatch):
     notes.append(frame(("a", 1), ("b", 2)), tag="first")
     restate = notes.log.restate
@@ -81,7 +130,7 @@ def test_an_earlier_version_can_be_read_while_its_folders_are_kept(notes, frame,
     notes.replace(frame(("a", 3)))
     assert [rows(notes.read_version(version)) for version in range(4)] == [[], [("a", 1)], [("a", 2)], [("a", 3)]]
 
-    removed = notes.log.superseded_folders()
+    removed = list(notes.log.superseded_folders())
     monkeypatch.setattr("ledgerloom.storage.table.path_exists", lambda _, folder: folder not in removed)
     assert notes.read_version(2) is None and notes.read_version(3) is not None
 

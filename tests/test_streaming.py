@@ -1,6 +1,7 @@
 """Streaming jobs fed in several deliveries, out of order, with a crash in between. All documents are made up."""
 
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,10 +12,10 @@ from ledgerloom.bank.rules import DEFAULT_RULES
 from ledgerloom.catalog import plain_sql
 from ledgerloom.plans.quarantine import quarantine_table
 from ledgerloom.storage import Warehouse
-from ledgerloom.streaming import documents, market, operations
-from ledgerloom.streaming.runner import STATE_SETTINGS, read_stream
+from ledgerloom.streaming import documents, household, market, operations
+from ledgerloom.streaming.runner import STATE_SETTINGS, Batch, read_stream
 from tests import documents as made
-from tests.helpers import arrow_table, assert_same_rows, rows, run_sql, settings, stop_before_publishing, table
+from tests.helpers import arrow_table, assert_same_rows, damage, rows, run_sql, settings, stop_before_publishing, table
 
 
 class Landing:
@@ -172,3 +173,109 @@ def test_orders_wait_for_their_pages_and_follow_newer_ones(spark, warehouse, lan
     start().awaitTermination()
     assert stored() == [("A", "Батон"), ("A", "Батон"), ("C", "Чай"), ("STORED", "Старое")]
     assert documents.streamed_receipt_lines(warehouse).count() == 3
+    assert rows(warehouse.read("product_mapping"), "product_name") == [("Батон",), ("Сыр",), ("Хлеб",), ("Чай",)]
+
+
+def damage_except(warehouse, name, *spared):
+    """Damage all partitions of a table but those of the `spared` rows."""
+    stored = warehouse.table(name)
+    parts = {f"part={part}" for some in spared for (part,) in rows(some.selectExpr(stored.partitioning))}
+    assert damage(folder for folder in Path(stored.log.path).glob("*/rows/part=*") if folder.name not in parts) >= 5
+
+
+def test_a_small_batch_with_a_very_late_row_opens_only_the_partitions_it_touches(spark, warehouse, landing):
+    def operation(month):
+        who = {"account_id": month, "card": "*1", "category": "-", "description": f"Лавка {month}"}
+        return who | {"operation_time": f"2024-{month:02d}-05 10:00", "status": "FAILED"}
+
+    def run_jobs():
+        for job in (operations.keep_distinct_operations, operations.keep_failure_runs, operations.keep_new_merchants):
+            job(landing.stream("bank_operations"), warehouse).awaitTermination()
+
+    landing.land("bank_operations", [operation(month) for month in range(1, 13)])
+    run_jobs()
+    late = [operation(1), operation(12) | {"operation_time": "2024-12-05 10:01"}]
+    for name in ("distinct_operations", "failed_attempts", "failure_runs", "new_merchants"):
+        damage_except(warehouse, name, table(spark, "bank_operations", late))
+    landing.land("bank_operations", late)
+    run_jobs()
+    runs = operations.failure_runs_table(warehouse)
+    assert rows(runs.written_by([runs.log.latest().change]), "account_id", "attempt_count") == [(12, 2)]
+
+
+def test_a_candle_opens_only_its_tickers_bucket(spark, warehouse, landing):
+    def run_job():
+        streams = landing.stream("trades"), landing.stream("prices")
+        market.keep_holdings(*streams, warehouse, date(2024, 12, 31)).awaitTermination()
+
+    bought = {"trade_date": "2024-01-01", "operation": "BUY", "trade_type": "S", "quantity": 2}
+    landing.land("trades", [bought | {"ticker": ticker} for ticker in "ABCDEFGHIJ"])
+    landing.land("prices", [{"ticker": ticker, "candle_time": "2024-01-01", "c": 1} for ticker in "ABCDEFGHIJ"])
+    run_job()
+    candle = [{"ticker": "A", "candle_time": "2024-01-02", "c": 5}]
+    for name in ("holdings", "latest_closes"):
+        damage_except(warehouse, name, table(spark, "prices", candle))
+    landing.land("prices", candle)
+    run_job()
+    holdings = market.holdings_table(warehouse)
+    assert rows(holdings.written_by([holdings.log.latest().change]), "ticker", "market_value") == [("A", 10)]
+
+
+def test_a_page_opens_only_its_accounts_bucket(spark, warehouse, landing):
+    landing.land("shop_pages", [made.list_page("A", account_id=account) for account in range(1, 11)])
+    documents.follow_shop_pages(landing.stream("shop_pages"), warehouse, 2024).awaitTermination()
+    pages = [page | {"page_id": number} for number, page in enumerate(made.order("A", "1", "Хлеб"), 100)]
+    damage_except(warehouse, "parsed_shop_pages", table(spark, "shop_pages", pages))
+    landing.land("shop_pages", pages)
+    documents.follow_shop_pages(landing.stream("shop_pages"), warehouse, 2024).awaitTermination()
+    assert rows(warehouse.read("receipt_lines"), "account_id", "product_name") == [(1, "Хлеб")]
+
+
+def test_an_entry_labelled_during_a_batch_gets_no_blank_twin(spark, warehouse, monkeypatch):
+    dictionary, curated = warehouse.table("product_mapping"), [{"product_name": "Сыр", "custom_category": "Молочное"}]
+    publish = dictionary.log.publish
+
+    def publish_after_the_curator(*arguments):
+        if curated:
+            warehouse.table("product_mapping").upsert(table(spark, "product_mapping", [curated.pop()]))
+        publish(*arguments)
+
+    monkeypatch.setattr(dictionary.log, "publish", publish_after_the_curator)
+    lines = table(spark, "receipt_lines", [{"product_name": name} for name in ("Сыр", "Чай", None)])
+    Batch(lines, "job:1").extend(dictionary, lines)
+    assert rows(dictionary.read()) == [("Сыр", "Молочное"), ("Чай", None)]
+
+
+def test_one_job_carries_documents_to_dictionaries_and_spending_despite_a_crash(spark, warehouse, landing):
+    def statement(file_id, *payments):
+        usual = {"operation_time": "02.03.2024 09:15:00", "status": "OK", "payment_currency": "RUB"}
+        records = (usual | {"description": name, "payment_amount": amount, **more} for name, amount, more in payments)
+        return made.statement(*records, file_id=file_id)
+
+    def start():
+        streams = landing.stream("bank_statements"), landing.stream("shop_pages")
+        return household.follow_household(*streams, warehouse, 2024, DEFAULT_RULES)
+
+    groups = {"Лавка": "Дом", "Себе": DEFAULT_RULES.own_transfer_group, "Без дела": "Дом"}
+    entries = [{"description": name, "custom_category_group": group} for name, group in groups.items()]
+    warehouse.table("bank_mapping").replace(table(spark, "bank_mapping", entries, category="-", custom_category="Еда"))
+    unspent = [("Лавка", "-9", {"status": "FAILED"}), ("Лавка", "4", {}), ("Себе", "-3", {}), ("", "-1", {})]
+    landing.land("bank_statements", [statement(1, ("Лавка", "-5", {}), *unspent)])
+    landing.land("shop_pages", [made.list_page("A"), *made.order("A", "1", "Хлеб")])
+    start().awaitTermination()
+
+    landing.land("bank_statements", [statement(2, ("Лавка", "-2", {}), ("Ларёк", "-8", {}))])
+    corrected = made.receipt_page("1", made.line("Батон"), made.line("Батон", total="-"), page_id=10)
+    landing.land("shop_pages", [corrected, made.receipt_page("2", issued="вчера", page_id=11)])
+    crash_and_resume(start, "product_mapping")
+    assert_same_rows(
+        household.dictionary_use(warehouse, DEFAULT_RULES),
+        [
+            ("bank_mapping", "-", "Лавка", False, "Еда", 4, 7),
+            ("bank_mapping", "-", "Себе", False, "Еда", 1, 0),
+            ("bank_mapping", "-", "Ларёк", True, None, 1, 0),
+            ("product_mapping", None, "Батон", True, None, 2, 159.8),
+        ],
+    )
+    assert rows(warehouse.read("daily_spending"), "spent", "operation_count") == [(7, 2)]
+    assert rows(quarantine_table(warehouse, "shop_pages").read(), "document_id") == [(11,)]
