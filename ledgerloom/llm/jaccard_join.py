@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.documents import KEY, text_hash, with_verdicts
 from ledgerloom.llm.scratch import Scratch, stored
 from ledgerloom.llm.shards import REPLY, TextBlocks, by_shard, replies, unpack
-from ledgerloom.llm.words import Words, offsets_of, ranges, run_starts, run_sums, scrambled
+from ledgerloom.llm.words import offsets_of, ranges, run_starts, run_sums, scrambled, word_hashes
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.rows import join_on_keys
 from ledgerloom.session import task_count
@@ -86,11 +86,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of every text, ascending within each text, and how many each text has."""
-    words = Words.of(pc.ascii_lower(texts))
-    counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-    bounds = offsets_of(words.counts)
+    hashes, words = word_hashes(pc.ascii_lower(texts))
+    counts, bounds = np.maximum(words - width + 1, np.minimum(words, 1)), offsets_of(words)
     starts, ends = ranges(bounds[:-1], counts), np.repeat(bounds[1:], counts)
-    hashes, shingles = words.hashes(), np.zeros(len(starts), np.uint64)
+    shingles = np.zeros(len(starts), np.uint64)
     for step in range(width):
         shingles = scrambled(shingles + hashes.take(starts + step, mode="clip") * (starts + step < ends))
     bounds = offsets_of(counts)

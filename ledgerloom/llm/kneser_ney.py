@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.scratch import Scratch, stored
 from ledgerloom.llm.shards import REPLY, TextBlocks, by_shard, replies, shard_column, unpack
 from ledgerloom.llm.words import (
-    Words,
     as_texts,
     offsets_of,
     ranges,
@@ -37,6 +36,7 @@ from ledgerloom.llm.words import (
     run_sums,
     scrambled,
     text_slices,
+    word_hashes,
 )
 from ledgerloom.operators.rows import join_on_keys, union_all
 from ledgerloom.session import spread
@@ -109,15 +109,19 @@ def perplexities(docs: DataFrame, model: NgramModel, language: str = "lang", wav
             yield from by_shard(ngrams["key"], shards, ngrams=ngrams).to_batches()
 
     def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        known = unpack(shard["ngrams"], _NGRAM)
-        at = _places(unpack(asked["asked"], np.uint64), known)
-        found = run_sums((at < len(known)).astype(np.int32), asked["entries"].to_numpy())
-        return replies(asked, known.take(at[at < len(known)]), found)
+        keys, known = unpack(asked["asked"], np.uint64), unpack(shard["ngrams"], _NGRAM)
+        ascending = np.argsort(known["key"], stable=True)
+        known_keys = known["key"][ascending]
+        at = np.searchsorted(known_keys, keys)
+        is_found = (at < len(known)) & (np.append(known_keys, _END)[at] == keys)
+        counts = run_sums(is_found.astype(np.int32), asked["entries"].to_numpy())
+        return replies(asked, known.take(ascending[at[is_found]]), counts)
 
     def score(texts: pa.Array, known: np.ndarray) -> dict[str, object]:
         keys, counts = _ngram_keys(texts, order)
         kept, reserved, totals = (np.append(known[name], 0).astype(np.float64) for name in _STATISTICS)
-        entries, predicted = _places(keys.ravel(), known).reshape(keys.shape), _predicted(counts, order)
+        places = pc.index_in(keys.ravel(), pa.array(known["key"].copy())).fill_null(len(known))
+        entries, predicted = places.to_numpy().reshape(keys.shape), _predicted(counts, order)
         probability = kept[entries[0][predicted]] / total + unknown
         for length in range(1, order):
             context, ngram = entries[length - 1][predicted - 1], entries[length][predicted]
@@ -174,14 +178,13 @@ def _start_key(length: int) -> int:
 
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """In row n - 1, the key of the n-gram that ends at each padded token; and how many tokens each text predicts."""
-    words = Words.of(texts)
-    words, counts = replace(words, vocabulary=pc.utf8_lower(words.vocabulary)), words.counts + 1
-    starts = offsets_of(counts + order - 1)
+    hashes, words = word_hashes(pc.utf8_lower(texts))
+    starts = offsets_of(words + order)
     keys = np.full((order, starts[-1]), _END)
-    keys[0, ranges(starts[:-1] + order - 1, words.counts)] = words.hashes()
+    keys[0][ranges(starts[:-1] + order - 1, words)] = hashes
     for length in range(1, order):
         keys[length, 1:] = _extended(keys[length - 1, :-1], keys[length - 1, 1:])
-    return keys, counts
+    return keys, words + 1
 
 
 def _distinct(context: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -268,8 +271,3 @@ def _packed(ngrams: DataFrame, size: int) -> DataFrame:
         return by_shard(records["key"], shards, ngrams=records)
 
     return ngrams.withColumn("shard", shard_column("key", shards)).groupBy("shard").applyInArrow(pack_shard, _PACKED)
-
-
-def _places(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The place of each key among the `known` n-grams, or the place after the last."""
-    return pc.index_in(keys, pa.array(np.ascontiguousarray(known["key"]))).fill_null(len(known)).to_numpy()

@@ -18,7 +18,7 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-from ledgerloom.llm.words import offsets_of, ranges
+from ledgerloom.llm.words import offsets_of, ranges, text_bytes
 
 # How byte-level BPE splits a text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,16 +35,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All pre-tokens of `texts` in order, and how many each text has."""
-    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    content = texts.buffers()[2][bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
-    padded = np.concatenate([np.zeros(3, np.uint8), np.frombuffer(content, np.uint8), np.zeros(1, np.uint8)])
+    content, bounds = text_bytes(texts)
+    padded = np.pad(content, (3, 1))
     byte, one_back, two_back, three_back = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
     # Beyond ASCII, all white space and the space mark begin with one of the bytes C2, E1, E2 and E3.
     cut = (byte == 0x20) & (one_back > 0x20) & (two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))
     cut[bounds] = True
     cuts = np.flatnonzero(cut).astype(np.int32)
-    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
     return pieces.dictionary_encode(), np.diff(np.searchsorted(cuts, bounds))
 
 
@@ -128,7 +126,8 @@ class ByteLevelBpe:
         ranks = {token.translate(unescape).encode("latin-1"): rank for token, rank in self._model["vocab"].items()}
         token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         token_bytes[list(ranks.values())] = list(map(len, ranks))
-        return tiktoken.Encoding("merges", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}), token_bytes
+        encoding = tiktoken.Encoding("merges", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        return encoding, token_bytes
 
 
 class PieceBpe:

@@ -8,10 +8,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 SLICE_BYTES = 4 << 20
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def as_texts(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """One array of strings without nulls."""
@@ -63,10 +65,39 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts end to end, and where each text begins and the last one ends."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every task."""
-    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+    content, bounds = text_bytes(strings)
+    return _span_hashes(content, bounds[:-1], np.diff(bounds).astype(np.int64))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The `string_hashes` of all words in reading order, and how many words each text has."""
+    content, bounds = text_bytes(pc.binary_join_element_wise(texts, "", " "))
+    ends = np.flatnonzero((content == 0x20) | (content - np.uint8(0x09) <= 0x0D - 0x09))
+    lengths = np.diff(ends, prepend=-1) - 1
+    ends, lengths = ends[lengths > 0], lengths[lengths > 0]
+    return _span_hashes(content, ends - lengths, lengths), np.diff(np.searchsorted(ends, bounds))
+
+
+def _span_hashes(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash spans of bytes: each eight are mixed with the number of bytes left, and the results added."""
+    eights = np.ndarray(len(content) + 1, "<u8", np.append(content, np.zeros(8, np.uint8)), strides=(1,))
+
+    def mixed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scrambled((eights[at] & _LOW_BYTES.take(left, mode="clip")) + left.view(np.uint64) * _GOLDEN_RATIO)
+
+    hashes, long = mixed(starts, lengths), np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) // 8
+    skipped = 8 * ranges(1, more)
+    hashes[long] += run_sums(mixed(starts[long].repeat(more) + skipped, lengths[long].repeat(more) - skipped), more)
+    return hashes
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -93,6 +124,3 @@ class Words:
         counts = run_sums(is_word.astype(np.int64), split.value_lengths().to_numpy())
         encoded = parts.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy()[is_word], counts)
-
-    def hashes(self) -> np.ndarray:
-        return string_hashes(self.vocabulary)[self.codes]
