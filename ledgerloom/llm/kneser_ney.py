@@ -23,7 +23,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.scratch import Scratch, stored
@@ -146,11 +146,8 @@ def within_language_quantile(scores: DataFrame, quantile: float = 0.9) -> DataFr
     languages form one language. Only a histogram of each language meets in one task.
     """
     graded = scores.withColumn("grade", F.round(F.log("perplexity") * 10_000).cast("long"))
-    histogram = graded.where("n_words > 0").groupBy("lang", "grade").count()
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("grade")) / F.sum("count").over(language)
-    enough = histogram.withColumn("share", share).where(F.col("share") >= quantile)
-    limits = enough.groupBy("lang").agg(F.min("grade").alias("limit"))
+    limit = F.expr(f"percentile_disc({float(quantile)}) within group (order by grade)").alias("limit")
+    limits = graded.where("n_words > 0").groupBy("lang").agg(limit)
     return join_on_keys(graded, limits, ["lang"], "left").select(
         *scores.columns,
         F.exp(F.col("limit") / 10_000).alias("threshold"),
