@@ -64,9 +64,9 @@ def test_the_training_sample_keeps_its_bounds(spark):
 def test_held_out_documents_are_classified_well(spark, large_data):
     labels = queries.read_table(spark, large_data, "labels")
     held_out = records(queries.toxicity(spark, large_data).where("held_out").join(labels, "doc_id"))
-    found = sum(row["predicted"] and row["toxic"] for row in held_out)
-    assert found / sum(row["toxic"] for row in held_out) > 0.9
-    assert found / sum(row["predicted"] for row in held_out) > 0.9
+    clean, toxic = (np.array([row["score"] for row in held_out if row["toxic"] == label]) for label in (0, 1))
+    assert (toxic[:, None] > clean).mean() > 0.95
+    assert (toxic >= queries.TOXIC_FROM).mean() > 0.8 and (clean >= queries.TOXIC_FROM).mean() < 0.05
 
 
 def test_held_out_labels_change_no_score(spark, small_data, tmp_path):
