@@ -29,19 +29,23 @@ def has_undecodable_bytes(text: Column) -> Column:
     return text.contains(_UNDECODABLE)
 
 
-def is_well_quoted(text: Column) -> Column:
-    """Whether every quote opens a field, closes it, or is doubled inside a quoted one."""
-    return text.rlike(rf"\A(?:{_RECORD}{_RECORD_END})*+\z")
-
-
 def records(text: Column) -> Column:
-    """The records of a well-quoted text, each as an array of fields that still have their quotes."""
+    """The records of a text, each as an array of fields that still have their quotes.
+
+    Null unless every quote opens a field, closes it, or is doubled inside a quoted one. Where the quoting breaks, the
+    rest of the text becomes one last piece, so only that piece has to be checked.
+    """
 
     def fields(record: Column) -> Column:
         quoted = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(rf"\G({_FIELD});"), 1)
         return F.when(record.contains('"'), quoted).otherwise(F.split(record, ";"))
 
-    return F.transform(F.regexp_extract_all(text, F.lit(rf"\G(?!\z)({_RECORD}){_RECORD_END}"), 1), fields)
+    def if_well_quoted(pieces: Column) -> Column:
+        last = F.coalesce(F.try_element_at(pieces, F.lit(-1)), F.lit(""))
+        return F.when(last.rlike(rf"\A{_RECORD}\z"), F.transform(pieces, fields))
+
+    split = F.regexp_extract_all(text, F.lit(rf"\G(?!\z)({_RECORD}(?={_RECORD_END})|(?s:.++)){_RECORD_END}"), 1)
+    return F.transform(F.array(split), if_well_quoted)[0]
 
 
 def unquoted(field: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.rows import join_on_keys
-from ledgerloom.session import staged
+from ledgerloom.scratch import Scratch, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,21 +22,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes grows with the logarithm of a chain's length, each pass is cheaper than the last, and no
     node's neighbours are ever gathered.
     """
-    merges = []
-    graph = _simplified(edges)
-    while not graph.isEmpty():
-        merges.append(staged(_merge_targets(graph, seed=len(merges))))
-        graph = _simplified(_merged(_merged(graph, merges[-1], "a"), merges[-1], "b"))
+    with Scratch(edges.sparkSession) as scratch:
+        merges = []
+        graph = scratch.store(_simplified(edges))
+        while not graph.isEmpty():
+            merges.append(scratch.store(_merge_targets(graph, seed=len(merges))))
+            graph = scratch.store(_simplified(_merged(_merged(graph, merges[-1], "a"), merges[-1], "b")))
 
-    roots = merges.pop() if merges else graph.toDF("node", "into")
-    for merge in reversed(merges):
-        roots = _merged(merge, roots, "into")
-    components = roots.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_on_keys(roots, components, ["into"]).drop("into")
+        roots = merges.pop() if merges else graph.toDF("node", "into")
+        for merge in reversed(merges):
+            roots = _merged(merge, roots, "into")
+        components = roots.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+        return stored(join_on_keys(roots, components, ["into"]).drop("into"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return staged(edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct())
+    return edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
 
 
 def _batch_roots(edges: pa.RecordBatch) -> pa.RecordBatch:

@@ -71,17 +71,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def staged(df: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as a Parquet table, whose size Spark knows.
-
-    For loops that join. A checkpoint keeps the size estimate of its plan, and every pass would
-    multiply those estimates until computing them takes longer than the job.
-    """
-    folder = scratch_folder(df.sparkSession, "stage")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def task_count(spark: SparkSession) -> int:
     """The number of partitions for a step whose work is much larger than its input."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -65,7 +65,7 @@ def parse_statements(files: DataFrame) -> DataFrame:
     """Each `.csv` file with its `header` and `records`. One bad record rejects the whole file."""
     texts = with_computed(files.where(is_statement()), text=csv_text.decode_cp1251(F.col("body")))
     text = F.col("text")
-    parsed = with_computed(texts, records=F.when(csv_text.is_well_quoted(text), csv_text.records(text)))
+    parsed = with_computed(texts, records=csv_text.records(text))
     is_ragged = F.exists("records", lambda record: F.size(record) != F.size(F.get("records", 0)))
     reason = (
         F.when(csv_text.has_undecodable_bytes(text), "not Windows-1251 text")

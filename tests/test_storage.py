@@ -5,9 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.scratch import Scratch, stored
 from ledgerloom.session import CHECKPOINT_SETTING, shared_folder
 from ledgerloom.storage import Warehouse
-from ledgerloom.storage.commits import APPEND, CommitLog, ConcurrentWriteError, Manifest
+from ledgerloom.storage.commits import APPEND, CommitLog, ConcurrentWriteError, Manifest, path_exists
 from ledgerloom.storage.table import by_bucket
 from ledgerloom.storage.warehouse import MissingTableError
 from tests.helpers import arrow_table, assert_same_rows, rows, settings, table
@@ -149,6 +150,16 @@ def test_a_missing_table_is_an_error(warehouse):
         warehouse.read("trades")
 
 
+def test_a_job_removes_its_own_working_tables_and_nothing_else(spark):
+    settings_before = spark.conf.getAll.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false")
+    with Scratch(spark) as scratch:
+        working = scratch.store(spark.range(5))
+        result, files = stored(working.repartition(2)), working.inputFiles()
+    assert files and not any(path_exists(spark, file) for file in files)
+    assert result.count() == 5
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == settings_before
+
+
 def cluster_session(conf):
     chosen = []
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
