@@ -13,7 +13,7 @@ from ledgerloom.llm.mixing import cyclic_weights, mix_documents
 from ledgerloom.llm.packing import pack_pieces
 from ledgerloom.llm.quality_rules import apply_quality_rules
 from ledgerloom.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, read_table, training_pieces
-from ledgerloom.llm.scratch import stored
+from ledgerloom.scratch import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

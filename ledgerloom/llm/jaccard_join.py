@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import KEY, text_hash, with_verdicts
-from ledgerloom.llm.scratch import Scratch, stored
 from ledgerloom.llm.shards import REPLY, TextBlocks, by_shard, replies, unpack
 from ledgerloom.llm.words import offsets_of, ranges, run_starts, run_sums, scrambled, word_hashes
 from ledgerloom.operators.components import connected_components
-from ledgerloom.operators.rows import join_on_keys
+from ledgerloom.operators.rows import join_on_keys, with_computed
+from ledgerloom.scratch import Scratch, stored
 from ledgerloom.session import task_count
 
 _SET = "n_shingles long, member binary, prefix array<long>, shared array<long>"
@@ -56,11 +56,7 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     Repeated rows share their verdict.
     """
     with Scratch(docs.sparkSession) as scratch:
-        sets = scratch.store(_ordered_sets(docs.select("doc_id", text_hash(), "text"), similarity))
-        distinct = sets.where("member is not null").selectExpr("member", "n_shingles as size", "prefix", "shared")
-        members = scratch.store(distinct.dropDuplicates(["member"]).withColumn("group", F.xxhash64("size", "prefix")))
-        postings = scratch.store(_postings(members))
-
+        sets, members, postings = _indexed(docs, similarity, scratch)
         components = members.selectExpr("member", "group", "member as component")
         central = _verified(_central_pairs(postings, components, similarity), members, similarity)
         components = scratch.store(_joined_up(components, central))
@@ -78,12 +74,39 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
         return stored(loners.unionByName(linked.select(loners.columns)).drop("member"))
 
 
+def similarity_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link between different sets, and the `representative` of each row of `docs`.
+
+    Documents with equal sets are represented by their least `doc_id`; one without words represents itself. A link has
+    the two representatives, `left_id` before `right_id`, and their `jaccard` similarity. A crowd of near copies has
+    very many links, so use `similarity_components` where the groups are all that matters.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        sets, members, postings = _indexed(docs, similarity, scratch)
+        each_alone = members.selectExpr("member", "group", "member as component")
+        links = _verified(_remaining_pairs(postings, each_alone, similarity, scratch), members, similarity)
+        least = sets.where("member is not null").groupBy("member").agg(F.min("doc_id").alias("least"))
+        links = links.join(least.toDF("a", "a_id"), "a").join(least.toDF("b", "b_id"), "b")
+        loners = sets.where("member is null").selectExpr("doc_id", "doc_id as representative")
+        others = join_on_keys(sets.where("member is not null"), least, ["member"]).select("doc_id", "least")
+        ordered = links.selectExpr("least(a_id, b_id) as left_id", "greatest(a_id, b_id) as right_id", "jaccard")
+        return stored(ordered), stored(loners.union(others))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each component, once even if its row is repeated."""
     firsts = similarity_components(docs, similarity).where("is_first").select(*KEY).distinct()
     return with_verdicts(docs, firsts, "left_semi", once=True).select("row.*")
 
 
+def _indexed(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The set of every row, the distinct sets that could link with their groups, and the groups' postings."""
+    sets = scratch.store(_ordered_sets(docs.select("doc_id", text_hash(), "text"), similarity))
+    distinct = sets.where("member is not null").selectExpr("member", "n_shingles as size", "prefix", "shared")
+    members = scratch.store(distinct.dropDuplicates(["member"]).withColumn("group", F.xxhash64("size", "prefix")))
+    return sets, members, scratch.store(_postings(members))
+
+
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of every text, ascending within each text, and how many each text has."""
     hashes, words = word_hashes(pc.ascii_lower(texts))
@@ -197,8 +220,9 @@ def _verified(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> D
     sets = members.select("member", "size", "shared")
     compared = pairs.where("member != other_member").join(sets, "member").join(_as_other(sets), "other_member")
     overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-    linked = compared.where(similarity.reached(overlap, F.col("size"), F.col("other_size")))
-    return linked.selectExpr("component as a", "other_component as b")
+    scored = with_computed(compared, overlap=overlap).selectExpr("*", "overlap / (size + other_size - overlap) jaccard")
+    linked = scored.where(similarity.reached(F.col("overlap"), F.col("size"), F.col("other_size")))
+    return linked.selectExpr("component as a", "other_component as b", "jaccard")
 
 
 def _joined_up(components: DataFrame, links: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from ledgerloom.llm.toxicity import toxicity_scores, train_toxicity
 from ledgerloom.llm.vector_search import quantized, top_matches
 from ledgerloom.llm.vocabularies import tokenizer_file
 from ledgerloom.operators.rows import broadcast_if_small
+from ledgerloom.scratch import stored
 from ledgerloom.session import scratch_folder
 from ledgerloom.storage.commits import literal_path
 
@@ -71,7 +72,7 @@ def secret_scan(spark: SparkSession, data_dir: str, ledger_path: str | None = No
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others."""
-    vectors = quantized(read_table(spark, data_dir, "embeddings"), scale=256)
+    vectors = stored(quantized(read_table(spark, data_dir, "embeddings"), scale=256))
     return top_matches(vectors.where("id % 50 = 0"), vectors, k=5)
 
 

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.scratch import Scratch, freeing_shuffles
 from ledgerloom.llm.words import text_slices
 from ledgerloom.operators.rows import join_on_keys
+from ledgerloom.scratch import Scratch, freeing_shuffles
 from ledgerloom.storage import Table
 
 LEDGER = {"blob": "binary", "rules": "array<string>", "findings": "array<struct<rule:string,start:int,end:int>>"}

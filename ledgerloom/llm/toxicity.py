@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import measure_texts
 from ledgerloom.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
-from ledgerloom.llm.scratch import Scratch
 from ledgerloom.llm.words import Words, as_texts, offsets_of, ranges, run_sums, string_hashes
 from ledgerloom.operators.rows import union_all
+from ledgerloom.scratch import Scratch
 
 WINDOW = 64
 STRIDE = 48

@@ -4,7 +4,7 @@ from unittest.mock import patch
 import pytest
 
 from ledgerloom.llm.line_dedup import dedup_lines, drop_repeated_lines, repeated_lines
-from ledgerloom.llm.scratch import Scratch
+from ledgerloom.scratch import Scratch
 from tests.helpers import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
