@@ -32,7 +32,7 @@ from ledgerloom.scratch import Scratch, stored
 from ledgerloom.session import task_count
 
 _SET = "n_shingles long, member binary, prefix array<long>, shared array<long>"
-_TILE = 256
+_TILE = 128
 
 
 @dataclass(frozen=True)
@@ -192,24 +192,29 @@ def _remaining_pairs(postings: DataFrame, components: DataFrame, similarity: Sim
     """
     traits = ["shingle", "component", "size", "rest"]
     placed = postings.join(components.select("group", "component").distinct(), "group")
-    contested = placed.groupBy("shingle").agg(
-        (F.min("component") != F.max("component")).alias("is_contested"), F.ceil(F.count("*") / _TILE).alias("tiles")
-    )
-    placed = scratch.store(join_on_keys(placed, contested.where("is_contested").drop("is_contested"), ["shingle"]))
-
-    classes = placed.select(*traits, "tiles").distinct()
-    larger = classes.select(*traits, F.pmod(F.xxhash64(*traits), F.col("tiles")).alias("tile"))
-    smaller = classes.where(similarity.reached(F.col("rest"), F.col("size"), F.col("size")))
-    smaller = smaller.select(*traits, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
-    tiled = larger.repartition(task_count(postings.sparkSession), "shingle", "tile")
-    met = tiled.join(_as_other(smaller, "shingle", "tile").hint("merge"), ["shingle", "tile"]).where(
+    spans = placed.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("is_contested"))
+    placed = scratch.store(join_on_keys(placed, spans.where("is_contested"), ["shingle"], "left_semi"))
+
+    classes, tile = placed.select(*traits).distinct(), ["shingle", "row", "column"]
+    could_be_smaller = similarity.reached(F.col("rest"), F.col("size"), F.col("size"))
+    rows, columns = F.ceil(F.count("*") / _TILE), F.ceil(F.count_if(could_be_smaller) / _TILE)
+    grids = classes.groupBy("shingle").agg(F.struct(rows.alias("row"), columns.alias("column")).alias("grid"))
+    classes = join_on_keys(classes, grids.where("grid.column > 0"), ["shingle"])
+
+    def tiled(side: DataFrame, own: str, across: str) -> DataFrame:
+        one = F.pmod(F.xxhash64(*traits), F.col("grid")[own]).alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.col("grid")[across] - 1)).alias(across)
+        return side.select(*traits, one, every).repartition(task_count(side.sparkSession), *tile)
+
+    smaller = _as_other(tiled(classes.where(could_be_smaller), "column", "row"), *tile)
+    met = tiled(classes, "row", "column").join(smaller.hint("merge"), tile).where(
         (F.col("component") != F.col("other_component"))
         & (F.struct("size", "component") > F.struct("other_size", "other_component"))
         & _may_link(similarity)
     )
 
-    own, other = placed.drop("tiles"), _as_other(placed.drop("tiles"), "shingle")
-    groups = met.join(own, traits).join(other, [name for name in other.columns if name != "other_group"])
+    other = _as_other(placed, "shingle")
+    groups = met.join(placed, traits).join(other, [name for name in other.columns if name != "other_group"])
     groups = groups.select("group", "component", "other_group", "other_component").distinct()
     expanded = groups.join(components, ["group", "component"])
     return expanded.join(_as_other(components), ["other_group", "other_component"])
