@@ -222,7 +222,8 @@ def _remaining_pairs(postings: DataFrame, components: DataFrame, similarity: Sim
 
 def _verified(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The components `a` and `b` of the pairs whose members truly link."""
-    sets = members.select("member", "size", "shared")
+    # Near-equal sets compress so well that their stored size is no reason for a broadcast.
+    sets = members.select("member", "size", "shared").hint("merge")
     compared = pairs.where("member != other_member").join(sets, "member").join(_as_other(sets), "other_member")
     overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
     scored = with_computed(compared, overlap=overlap).selectExpr("*", "overlap / (size + other_size - overlap) jaccard")

@@ -142,7 +142,8 @@ def _near_repeats(lines: DataFrame, scratch: Scratch) -> DataFrame:
 
     earliest = variants.groupBy("key").agg(F.min("place").alias("earliest"), F.count("*").alias("count"))
     met = join_on_keys(variants, earliest.where("count > 1"), ["key"]).where("place != earliest")
-    pairs = met.select("place", "earliest").distinct().join(lines, "place")
-    compared = pairs.join(lines.selectExpr("place as earliest", "line as earlier_line"), "earliest")
+    # Near-equal lines compress so well that their stored size is no reason for a broadcast.
+    pairs = met.select("place", "earliest").distinct().join(lines.hint("merge"), "place")
+    compared = pairs.join(lines.selectExpr("place as earliest", "line as earlier_line").hint("merge"), "earliest")
     distance = F.levenshtein("line", "earlier_line", threshold=1)
     return compared.where(distance == 1).select("place.*", F.lit(1).alias("distance"))
