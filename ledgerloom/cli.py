@@ -137,11 +137,13 @@ def sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job until it has caught up or, with --interval, until it is stopped."""
     job, inputs = STREAMS[args.name]
-    landing = args.landing or warehouse.root
-    streams = [read_stream(warehouse.spark, f"{landing}/{name}.parquet", name) for name in inputs]
-    if inputs == ["bank_operations"]:
-        streams = [TableFeed(warehouse.table(*inputs), *streams)]
-    job(*streams, warehouse, interval=args.interval, **_options_for(job, args)).awaitTermination()
+
+    def source(name: str) -> DataFrame | TableFeed:
+        if name == "bank_operations" and not args.landing:
+            return TableFeed(warehouse, name)
+        return read_stream(warehouse.spark, f"{args.landing or warehouse.root}/{name}.parquet", name)
+
+    job(*map(source, inputs), warehouse, interval=args.interval, **_options_for(job, args)).awaitTermination()
 
 
 def rejects(warehouse: Warehouse, args: Namespace) -> DataFrame:

@@ -106,7 +106,8 @@ def _outdated_accounts(warehouse: Warehouse, old: Basis, new: Basis) -> DataFram
     accounts, tickers = [trades.select("account_id").limit(0)], []
     if "trades" in changed:
         touched = warehouse.table("trades").keys_changed(old.versions["trades"], new.versions["trades"])
-        touched = touched or changed_keys(before["trades"], trades, "account_id", INPUTS["trades"])
+        if touched is None:
+            touched = changed_keys(before["trades"], trades, "account_id", INPUTS["trades"])
         accounts.append(touched.select("account_id"))
     if "bond_payments" in changed:
         tickers.append(changed_keys(before["bond_payments"], payments, "bond", INPUTS["bond_payments"]).toDF("ticker"))

@@ -8,14 +8,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ledgerloom.curation.dictionaries import blank_entries
 from ledgerloom.operators.rows import broadcast_if_small, join_on_keys, union_all
 from ledgerloom.schemas import TABLES, ddl
 from ledgerloom.session import checkpointed
 from ledgerloom.storage import Table, Warehouse
-from ledgerloom.storage.commits import APPEND, ConcurrentWriteError, literal_path
+from ledgerloom.storage.commits import APPEND, REPLACE, ConcurrentWriteError, literal_path
 
 # Without a watermark, state only grows, so it is kept on disk. Any of these that the session sets is left alone.
 STATE_SETTINGS = {
@@ -52,24 +52,29 @@ def _as_pattern(path: str) -> str:
 class TableFeed:
     """A stored table as a stream: the files that land in its plain folder, and the changes that jobs publish to it."""
 
-    table: Table
-    landed: DataFrame
+    warehouse: Warehouse
+    name: str
 
     def stream(self) -> DataFrame:
-        """The landed rows, and a row with the number of each `_manifest`."""
-        reader = self.table.spark.readStream.schema("number bigint").option("maxFileAge", _ANY_AGE)
-        return union_all([self.landed, reader.json(_as_pattern(f"{self.table.log.path}/published")).toDF("_manifest")])
+        """The landed rows, and a row with the number of each `_manifest`. A batch takes all there is of both."""
+        path = f"{self.warehouse.root}/{self.name}"
+
+        def reader(schema: str) -> DataStreamReader:
+            return self.warehouse.spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+
+        manifests = reader("number bigint").json(_as_pattern(f"{path}/published")).toDF("_manifest")
+        return union_all([reader(ddl(TABLES[self.name])).parquet(_as_pattern(f"{path}.parquet")), manifests])
 
     def rows_of(self, batch: DataFrame) -> tuple[DataFrame, bool]:
         """The new rows of a micro-batch; or, if rows were replaced, the whole table and True."""
-        first, last = batch.agg(F.min("_manifest"), F.max("_manifest")).first()
-        landed, log = batch.where(F.col("_manifest").isNull()).drop("_manifest"), self.table.log
-        if first is None:
-            return landed, False
-        changes = log.manifest(last).live if first == 1 else list(log.changes(first - 1, last))
-        if all(commit.kind == APPEND for commit in changes):
-            return landed.unionByName(self.table.written_by(changes)), False
-        return self.table.read_version(last), True
+        table = self.warehouse.table(self.name)
+        first, last = batch.agg(F.min("_manifest"), F.max("_manifest")).fillna(0).first()
+        changes = list(table.log.changes(first - 1, last)) if first > 1 else table.log.manifest(last).live
+        if any(commit.kind != APPEND for commit in changes):
+            return table.read_version(last), True
+        has_plain_rows = all(commit.kind != REPLACE for commit in table.log.live_commits())
+        landed = batch.where(F.col("_manifest").isNull() & has_plain_rows).drop("_manifest")
+        return landed.unionByName(table.written_by(changes)), False
 
 
 @contextmanager

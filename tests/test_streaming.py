@@ -10,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerloom.bank.rules import DEFAULT_RULES
 from ledgerloom.catalog import plain_sql
+from ledgerloom.plans import loads
 from ledgerloom.plans.quarantine import quarantine_table
 from ledgerloom.storage import Warehouse
-from ledgerloom.streaming import documents, household, market, operations
+from ledgerloom.streaming import documents, household, market, operations, queries
 from ledgerloom.streaming.runner import STATE_SETTINGS, Batch, read_stream
+from ledgerloom.views import register_views
 from tests import documents as made
 from tests.helpers import arrow_table, assert_same_rows, damage, rows, run_sql, settings, stop_before_publishing, table
 
@@ -279,3 +281,29 @@ def test_one_job_carries_documents_to_dictionaries_and_spending_despite_a_crash(
     )
     assert rows(warehouse.read("daily_spending"), "spent", "operation_count") == [(7, 2)]
     assert rows(quarantine_table(warehouse, "shop_pages").read(), "document_id") == [(11,)]
+
+
+def test_the_household_stream_agrees_with_the_batch_loads_on_the_samples(spark, small_data):
+    loaded = Warehouse(spark, small_data).branch()
+    loads.load_statements(loaded)
+    loads.load_receipts(loaded, 2024)
+    register_views(loaded, date(2024, 12, 31))
+    expected = spark.sql(
+        """
+        SELECT 'bank_mapping', category, description, old.category IS NULL, old.custom_category, uses, coalesce(spent, 0)
+        FROM (SELECT category, description, count(*) uses FROM bank_operations WHERE description IS NOT NULL GROUP BY ALL)
+        LEFT JOIN {merchants} old USING (category, description)
+        LEFT JOIN (
+            SELECT category, description, -sum(payment_amount) spent
+            FROM bank_outcome WHERE payment_currency = 'RUB' GROUP BY ALL
+        ) USING (category, description)
+        UNION ALL
+        SELECT 'product_mapping', NULL, product_name, old.product_name IS NULL, custom_category, uses, coalesce(spent, 0)
+        FROM (SELECT product_name, count(*) uses, sum(total) spent FROM {added} WHERE product_name IS NOT NULL GROUP BY ALL)
+        LEFT JOIN {products} old USING (product_name)
+        """,
+        merchants=loaded.base.read("bank_mapping"),
+        products=loaded.base.read("product_mapping"),
+        added=loaded.read("receipt_lines").exceptAll(loaded.base.read("receipt_lines")),
+    )
+    assert_same_rows(queries.stream_household_sync(spark, small_data), rows(expected))
