@@ -17,8 +17,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import chain
+from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.shards import REPLY, TextBlocks, by_shard, replies, shard_column, unpack
+from ledgerloom.llm.shards import BLOCKS_PER_WAVE, REPLY, TextBlocks, by_shard, replies, unpack
 from ledgerloom.llm.words import (
     as_texts,
     offsets_of,
@@ -49,7 +49,7 @@ _STATISTICS = ["kept", "reserved", "total"]
 _NGRAM = np.dtype([("key", np.uint64), *((name, np.float32) for name in _STATISTICS)])
 _PACKED = "shard int, entries long, ngrams binary"
 _NGRAMS_PER_SHARD = 1 << 18
-_BLOCKS_PER_WAVE = 4
+_BATCHES_PER_ROW = 25
 
 
 @dataclass(frozen=True)
@@ -69,22 +69,19 @@ def train_model(trusted: DataFrame, order: int = 3, waves: int = 4) -> NgramMode
     The n-grams are counted in up to `waves` parts, which divides the scratch space and changes no result.
     """
     with Scratch(trusted.sparkSession) as scratch:
-        with Scratch(trusted.sparkSession) as counting:
-            with Scratch(trusted.sparkSession) as reading:
-                texts = reading.store(trusted.select("text"))
-                documents, blocks = texts.count(), TextBlocks.of(texts).count
-                parts = min(waves, math.ceil(blocks / _BLOCKS_PER_WAVE))
-                counts = union_all(counting.store(_counted(texts, order, blocks, part, parts)) for part in range(parts))
-            levels, longer = [], None
-            for length in range(order, 0, -1):
-                level = _discounted(counts.where(F.col("length") == length), longer, counting)
-                levels.append(scratch.store(_statistics(level, longer, _start_key(length), documents)))
-                longer = level
-            words, total, kept = longer.agg(F.count("*"), F.sum("adjusted"), F.sum("kept")).first()
-        ngrams = union_all(levels)
-        size = ngrams.count()
-        unknown = (1 - kept / total) / (words + 1) if words else 1.0
-        return NgramModel(stored(_packed(ngrams, size)), size, order, total or 1, unknown)
+        with Scratch(trusted.sparkSession) as reading:
+            texts = reading.store(trusted.select("text"))
+            documents, blocks = texts.count(), TextBlocks.of(texts).count
+            parts = min(waves, math.ceil(blocks / BLOCKS_PER_WAVE))
+            counts = union_all(scratch.store(_counted(texts, order, blocks, part, parts)) for part in range(parts))
+        levels, longer = [], None
+        for length in range(order, 0, -1):
+            level = _discounted(counts.where(F.col("length") == length), longer, scratch)
+            levels.append(stored(_statistics(level, longer, _start_key(length), documents).mapInArrow(_pack, _PACKED)))
+            longer = level
+        words, total, kept = longer.agg(F.count("*"), F.sum("adjusted"), F.sum("kept")).first()
+    rows, unknown = union_all(levels), (1 - kept / total) / (words + 1) if words else 1.0
+    return NgramModel(rows, rows.agg(F.sum("entries")).first()[0] or 0, order, total or 1, unknown)
 
 
 def perplexities(docs: DataFrame, model: NgramModel, language: str = "lang", waves: int = 8) -> DataFrame:
@@ -94,9 +91,8 @@ def perplexities(docs: DataFrame, model: NgramModel, language: str = "lang", wav
     `waves` parts, which divides the scratch space and changes no result.
     """
     order, total, unknown = model.order, model.total, model.unknown
-    blocks = TextBlocks.of(docs.select("doc_id", F.col(language).alias("lang"), "text"))
-    parts = min(waves, math.ceil(blocks.count / _BLOCKS_PER_WAVE))
-    shards = math.ceil(max(blocks.count / parts, model.size / _NGRAMS_PER_SHARD))
+    parts = TextBlocks.in_waves(docs.select("doc_id", F.col(language).alias("lang"), "text"), waves)
+    shards = max(math.ceil(model.size / _NGRAMS_PER_SHARD), *(wave.count for wave in parts))
 
     def questions(texts: pa.Array) -> pa.Table:
         keys = np.sort(_ngram_keys(texts, order)[0], axis=None)
@@ -131,8 +127,7 @@ def perplexities(docs: DataFrame, model: NgramModel, language: str = "lang", wav
 
     table = model.rows.mapInArrow(into_shards, _PACKED).groupBy("shard")
     scored = []
-    for part in range(parts):
-        wave = replace(blocks, rows=blocks.rows.where(F.col("block") % parts == part))
+    for wave in parts:
         answers = wave.ask(questions, "asked binary").groupBy("shard").cogroup(table).applyInArrow(look_up, REPLY)
         scored.append(stored(wave.answered(answers, _NGRAM, score, "n_words long, perplexity double")))
     return union_all(scored)
@@ -258,13 +253,10 @@ def _statistics(level: DataFrame, longer: DataFrame | None, start_key: int, docu
     return terms.select("key", *(F.col(name).cast("float") for name in _STATISTICS))
 
 
-def _packed(ngrams: DataFrame, size: int) -> DataFrame:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The n-grams in rows of bounded size, each in order of key."""
-    shards = max(1, math.ceil(size / _NGRAMS_PER_SHARD))
-
-    def pack_shard(rows: pa.Table) -> pa.Table:
+    while some := list(islice(batches, _BATCHES_PER_ROW)):
+        rows = pa.Table.from_batches(some)
         records = np.rec.fromarrays([rows[name].to_numpy() for name in _NGRAM.names], _NGRAM)
         records = records.take(np.argsort(records["key"]))
-        return by_shard(records["key"], shards, ngrams=records)
-
-    return ngrams.withColumn("shard", shard_column("key", shards)).groupBy("shard").applyInArrow(pack_shard, _PACKED)
+        yield from by_shard(records["key"], 1, ngrams=records).to_batches()

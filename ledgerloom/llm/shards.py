@@ -7,9 +7,9 @@ key is, its shard hears of it at most once per block.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,10 @@ from pyspark.sql.types import StructType
 from ledgerloom.llm.words import SLICE_BYTES, as_texts, offsets_of, run_starts
 
 BLOCK_SETTING = "spark.ledgerloom.textBytesPerBlock"
+
+# Work is done in waves, to save scratch space, only if each gets about this many blocks.
+BLOCKS_PER_WAVE = 4
+
 REPLY = "block int, shard int, answers binary"
 
 
@@ -30,11 +34,6 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (((keys >> 33) * np.uint64(shards)) >> 31).astype(np.int32)
 
 
-def shard_column(key: str, shards: int) -> Column:
-    """`shard_of` for a column of keys."""
-    return F.shiftright(F.shiftrightunsigned(key, 33) * shards, 31).cast("int")
-
-
 def pack(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Consecutive runs of `values` as one binary value each."""
     bounds = (offsets_of(counts) * values.itemsize).astype(np.int32)
@@ -63,6 +62,12 @@ def replies(questions: pa.Table, answers: np.ndarray, counts: np.ndarray) -> pa.
     return questions.select(["block", "shard"]).append_column("answers", pack(answers, counts))
 
 
+def _blocks_needed(texts: DataFrame) -> Column:
+    """An aggregate: how many blocks these rows fill. Each row counts for some bytes even without a text."""
+    size = F.sum(F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + 32)
+    return F.ceil(size / int(texts.sparkSession.conf.get(BLOCK_SETTING, str(SLICE_BYTES))))
+
+
 @dataclass(frozen=True)
 class TextBlocks:
     """Rows with a `text`, each in one of `count` blocks."""
@@ -71,12 +76,23 @@ class TextBlocks:
     count: int
 
     @classmethod
-    def of(cls, texts: DataFrame) -> TextBlocks:
+    def of(cls, texts: DataFrame, count: int | None = None) -> TextBlocks:
         """Deal rows by a hash of all their columns, so that a task that is run again deals them alike."""
-        size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(32).cast("long"))).first()[0]
-        count = math.ceil((size or 1) / int(texts.sparkSession.conf.get(BLOCK_SETTING, str(SLICE_BYTES))))
+        count = count or texts.agg(_blocks_needed(texts)).first()[0] or 1
         return cls(texts.withColumn("block", F.pmod(F.xxhash64(*texts.columns), count).cast("int")), count)
 
+    @classmethod
+    def in_waves(cls, texts: DataFrame, waves: int) -> list[TextBlocks]:
+        """All rows in up to `waves` ranges of `doc_id`, so that each scan can skip the files of the others."""
+        quantiles = F.percentile_approx("doc_id", [wave / waves for wave in range(waves)])
+        doc_id, bounds = F.col("doc_id"), sorted(set(texts.agg(quantiles).first()[0] or []))[1:]
+        below = [F.lit(False), *((doc_id < bound) | doc_id.isNull() for bound in bounds), F.lit(True)]
+        within = [~low & high for low, high in pairwise(below)]
+        counts = texts.groupBy(F.array_position(F.array(*within), True) - 1).agg(_blocks_needed(texts)).collect()
+        if all(count < BLOCKS_PER_WAVE for _, count in counts):
+            return [cls.of(texts)]
+        return [cls.of(texts.where(within[wave]), count) for wave, count in counts]
+
     def ask(self, questions: Callable[[pa.Array], pa.Table], columns: str) -> DataFrame:
         """The rows that `questions` makes with `by_shard` from each block's texts."""
 

@@ -6,7 +6,8 @@ import pytest
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.kneser_ney import estimate_discounts, perplexities, train_model, within_language_quantile
-from tests.helpers import records
+from ledgerloom.llm.shards import TextBlocks
+from tests.helpers import records, rows
 from tests.llm.corpus import by_id, documents, prose, words_of
 
 END = None
@@ -62,7 +63,7 @@ def test_the_plain_model_is_a_distribution_after_any_context():
 @pytest.mark.parametrize("order", [1, 3, 4])
 def test_perplexities_equal_the_plain_models(spark, small_blocks, order):
     trusted = [*zipf_texts(1, 200), None, "", "É é"]
-    texts = [*zipf_texts(2, 100), *trusted[:20], None, " ", "é É unseen", " ".join(zipf_texts(3, 100))]
+    texts = [*zipf_texts(2, 300), *trusted[:20], None, " ", "é É unseen", " ".join(zipf_texts(3, 100))]
     model = train_model(documents(spark, trusted), order, waves=2)
     found, plain = by_id(perplexities(documents(spark, texts), model, waves=2)), PlainModel(trusted, order)
     assert [found[number]["n_words"] for number in range(len(texts))] == [len(words_of(text)) for text in texts]
@@ -70,6 +71,14 @@ def test_perplexities_equal_the_plain_models(spark, small_blocks, order):
     assert [found[number]["perplexity"] for number in range(len(texts))] == expected
 
 
+def test_waves_cover_every_row_once(spark, small_blocks):
+    ids = [None, None, -(2**63), *range(50), *[50] * 100, 2**63 - 1]
+    docs = documents(spark, [{"doc_id": doc_id, "text": "x" * 500} for doc_id in ids]).select("doc_id", "text")
+    waves = TextBlocks.in_waves(docs, 8)
+    assert len(waves) > 2
+    assert sorted(row for wave in waves for row in map(str, rows(wave.rows, "doc_id"))) == sorted(map(str, zip(ids)))
+
+
 def test_the_end_of_a_very_long_text_counts(spark):
     trusted, opening = zipf_texts(1, 50), "w1 " * 200_000
     texts = [opening, opening + prose(1, 1000)]
