@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept, and its result is written before the next one starts.
+All stages follow the rules of `ledgerloom.llm` for nulls, repeated rows, empty tables and extra columns, and take
+texts of any length whole. Ties go to the smaller `doc_id`.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from ledgerloom.llm.mixing import cyclic_weights, mix_documents
 from ledgerloom.llm.packing import pack_pieces
 from ledgerloom.llm.quality_rules import apply_quality_rules
 from ledgerloom.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, read_table, training_pieces
-from ledgerloom.scratch import stored
+from ledgerloom.scratch import Scratch, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +53,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table of the folder `sf_dir`."""
+    """Apply all stages to the `documents` table of the folder `sf_dir`. Only the last result is kept."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier_stages, last_stage = (stage for _, stage in STAGES)
+    with Scratch(spark) as scratch:
+        for stage in earlier_stages:
+            docs = scratch.store(stage(spark, docs, sf_dir))
+        return stored(last_stage(spark, docs, sf_dir))
