@@ -26,7 +26,8 @@ removed AS (
     GROUP BY doc_id
 ),
 windows AS (
-    SELECT doc_id, start, list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
+    SELECT doc_id, start,
+        list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts)
 ),
 repeated_windows AS (

@@ -61,7 +61,7 @@ def test_very_long_lines_and_very_many_lines(spark):
 
 def test_only_documents_that_lose_their_last_word_go(spark):
     first = {"doc_id": 1, "text": "a line of its own\nshared by both of them"}
-    later = [{"doc_id": 2, "text": "shared by both of then\n "}, {"doc_id": 3, "text": " "}, {"doc_id": 4, "text": None}]
+    later = [{"doc_id": n, "text": text} for n, text in enumerate(["shared by both of then\n ", " ", None], 2)]
     kept = rows(drop_repeated_lines(documents(spark, [*later, first, first])), "doc_id", "text")
     assert kept == [(1, first["text"]), (1, first["text"]), (3, " "), (4, None)]
 

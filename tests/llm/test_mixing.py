@@ -50,7 +50,7 @@ def test_excess_is_passed_on_until_no_source_is_above_its_cap(spark, any_group_s
 
 def test_a_worked_example_with_a_source_that_has_no_weight(spark):
     counts = {"a": 1, "b": 9, "c": 4, "d": 2}
-    docs = documents(spark, [{"source": source, "text": prose(n, 10)} for source in counts for n in range(counts[source])])
+    docs = documents(spark, [{"source": name, "text": prose(n, 10)} for name in counts for n in range(counts[name])])
     weights = spark.createDataFrame([("a", 3.0), ("b", 1.0), ("c", 2.0)], "source string, weight double")
     totals = mix_plan(docs, weights).groupBy("source", "target").sum("taken")
     assert_same_rows(totals, [("a", 20, 20), ("b", 140, 140), ("c", 80, 80), ("d", 0, 0)])

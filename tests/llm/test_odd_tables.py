@@ -45,7 +45,7 @@ def odd(request, spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp(request.param))
     with_clashing_columns(documents(spark, TABLES[request.param])).write.parquet(f"{folder}/documents.parquet")
     docs = queries.read_table(spark, folder, "documents")
-    labels = docs.selectExpr("doc_id", "int(nullif(doc_id % 3, 2)) as quality", "int(doc_id % 2) as toxic", "'' as text")
+    labels = docs.selectExpr("doc_id", "int(nullif(doc_id % 3, 2)) quality", "int(doc_id % 2) toxic", "'' text")
     labels.write.parquet(f"{folder}/labels.parquet")
     calls = {query: (spark, folder) for query in PER_DOCUMENT}
     calls |= {stage: (spark, docs, folder) for _, stage in corpus_pipeline.STAGES}

@@ -41,7 +41,8 @@ def test_counts_equal_the_librarys(spark, name):
 def test_ids_equal_the_librarys_on_awkward_texts_and_on_every_vocabulary_string():
     tokenizer = ByteLevelBpe(tokenizer_file(BYTES))
     latin = [f"x {chr(point)}a a{chr(point)}b 1{chr(point)}" for point in range(0x260)]
-    texts = [text or "" for text in [*awkward_texts(), *latin, *(f"x .{token}. {token}" for token in tokenizer.vocabulary())]]
+    tokens = [f"x .{token}. {token}" for token in tokenizer.vocabulary()]
+    texts = [text or "" for text in [*awkward_texts(), *latin, *tokens]]
     ids, counts = tokenizer.encode(pa.array(["skipped", *texts]).slice(1))
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == library_ids(BYTES, texts)
 
