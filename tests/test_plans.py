@@ -146,6 +146,15 @@ def test_corrected_receipts_replace_whole_orders_or_nothing(delivery):
         assert lines == [("NEW", "Хлеб"), ("NEW", "Хлеб"), ("OLD", "Молоко"), ("STORED", "Исправлено")]
 
 
+def test_a_deeply_nested_receipt_replaces_its_order_with_all_its_lines(spark, delivery):
+    warehouse = delivery.branch()
+    pages = [made.list_page("STORED"), *made.order("STORED", "1", "Хлеб", "Сыр")]
+    nested = [page | {"body": "<div>" * 5000 + page["body"]} for page in pages]
+    warehouse.table("shop_pages").replace(table(spark, "shop_pages", nested))
+    merges.replace_orders(warehouse, YEAR)
+    assert rows(warehouse.read("receipt_lines").where("order_id = 'STORED'"), "product_name") == [("Сыр",), ("Хлеб",)]
+
+
 def test_merging_candles_twice_changes_nothing(spark, refreshed):
     warehouse = refreshed.branch()
     stored = [{"candle_time": "2024-12-30 20:00", "c": 99}, {"candle_time": "2024-12-27", "c": 9}, {"c": 1}]

@@ -57,10 +57,10 @@ def test_no_cross_join_python_or_single_partition(plan, name):
     assert all("_history" in line or "_quote" in line for line in text.splitlines() if "BroadcastHashJoin" in line)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["position_valuation", "portfolio_weekly", "week_visibility", "week_last_values", "running_positions", "price_asof"],
-)
+WEEKLY = ["portfolio_weekly", "week_visibility", "week_last_values"]
+
+
+@pytest.mark.parametrize("name", ["position_valuation", "running_positions", "price_asof", *WEEKLY])
 def test_days_are_generated_after_the_last_shuffle(plan, name):
     text = plan(name)
     assert re.search(r"Generate explode\(sequence\(first_day", text).start() < text.index("Exchange")

@@ -290,16 +290,21 @@ def test_the_household_stream_agrees_with_the_batch_loads_on_the_samples(spark,
     register_views(loaded, date(2024, 12, 31))
     expected = spark.sql(
         """
-        SELECT 'bank_mapping', category, description, old.category IS NULL, old.custom_category, uses, coalesce(spent, 0)
-        FROM (SELECT category, description, count(*) uses FROM bank_operations WHERE description IS NOT NULL GROUP BY ALL)
-        LEFT JOIN {merchants} old USING (category, description)
-        LEFT JOIN (
+        WITH merchant_use AS (
+            SELECT category, description, count(*) n FROM bank_operations WHERE description IS NOT NULL GROUP BY ALL
+        ), spending AS (
             SELECT category, description, -sum(payment_amount) spent
             FROM bank_outcome WHERE payment_currency = 'RUB' GROUP BY ALL
-        ) USING (category, description)
+        ), product_use AS (
+            SELECT product_name, count(*) n, sum(total) spent FROM {added} WHERE product_name IS NOT NULL GROUP BY ALL
+        )
+        SELECT 'bank_mapping', category, description, old.category IS NULL, custom_category, n, coalesce(spent, 0)
+        FROM merchant_use
+        LEFT JOIN {merchants} old USING (category, description)
+        LEFT JOIN spending USING (category, description)
         UNION ALL
-        SELECT 'product_mapping', NULL, product_name, old.product_name IS NULL, custom_category, uses, coalesce(spent, 0)
-        FROM (SELECT product_name, count(*) uses, sum(total) spent FROM {added} WHERE product_name IS NOT NULL GROUP BY ALL)
+        SELECT 'product_mapping', NULL, product_name, old.product_name IS NULL, custom_category, n, coalesce(spent, 0)
+        FROM product_use
         LEFT JOIN {products} old USING (product_name)
         """,
         merchants=loaded.base.read("bank_mapping"),

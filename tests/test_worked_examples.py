@@ -263,7 +263,8 @@ def test_value_at_risk_counts_days_without_a_move(query):
 def test_the_ledger_converts_days_after_today(query):
     operations = [payment(-100, time="2024-03-05 06:00"), payment(200), payment(-1, time=None)]
     trades = [trade("2025-06-01", "BUY M", "MONEY", 3, 1, currency="USD")]
-    ledger = query("sql_daily_ledger", bank_operations=operations, trades=trades, prices=[dollar("2024-03-05 07:00", 50)])
+    prices = [dollar("2024-03-05 07:00", 50)]
+    ledger = query("sql_daily_ledger", bank_operations=operations, trades=trades, prices=prices)
     assert_same_rows(
         ledger.drop("account_id"),
         [
