@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import KEY, text_hash, with_verdicts
-from ledgerloom.llm.shards import REPLY, TextBlocks, by_shard, replies, unpack
+from ledgerloom.llm.shards import REPLY, Shards, TextBlocks, replies, unpack
 from ledgerloom.llm.words import offsets_of, ranges, run_starts, run_sums, scrambled, word_hashes
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.rows import join_on_keys, with_computed
@@ -125,13 +125,10 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _ordered_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's set size. If its `prefix` is not empty, also the `shared` shingles and the set's digest `member`."""
-    blocks = TextBlocks.of(texts)
-    shards = blocks.count
 
-    def questions(batch: pa.Array) -> pa.Table:
-        keys, holders = np.unique(_shingles(batch, similarity.words)[0], return_counts=True)
+    def question(keys: np.ndarray, holders: np.ndarray) -> dict[str, np.ndarray]:
         # Within a shard 32 bits stand for a shingle. A clash only raises a count, and any fixed order is correct.
-        return by_shard(keys, shards, marks=keys.astype(np.uint32), holders=holders.astype(np.uint32))
+        return {"marks": keys.astype(np.uint32), "holders": holders}
 
     def total_holders(asked: pa.Table) -> pa.Table:
         _, mark = np.unique(unpack(asked["marks"], np.uint32), return_inverse=True)
@@ -140,6 +137,9 @@ def _ordered_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         commonness = np.ceil(6 * np.log2(totals)).clip(max=255).astype(np.uint8)
         return replies(asked, commonness[mark], asked["entries"].to_numpy())
 
+    def serve(questions: DataFrame) -> DataFrame:
+        return questions.groupBy("shard").applyInArrow(total_holders, REPLY)
+
     def describe(batch: pa.Array, commonness: np.ndarray) -> dict[str, object]:
         shingles, sizes = _shingles(batch, similarity.words)
         commonness = commonness[np.unique(shingles, return_inverse=True)[1]]
@@ -154,8 +154,9 @@ def _ordered_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         lists = {name: pa.array(rows, pa.list_(pa.int64())) for name, rows in (("prefix", prefix), ("shared", shared))}
         return {"n_shingles": sizes, "member": pa.array(member, pa.binary())} | lists
 
-    answers = blocks.ask(questions, "marks binary, holders binary").groupBy("shard").applyInArrow(total_holders, REPLY)
-    return blocks.answered(answers, np.uint8, describe, _SET)
+    blocks = TextBlocks.of(texts)
+    shards = Shards(blocks.count, "marks binary, holders binary", question, serve, np.dtype(np.uint8))
+    return blocks.consult(shards, lambda batch: _shingles(batch, similarity.words)[0], describe, _SET)
 
 
 def _postings(members: DataFrame) -> DataFrame:

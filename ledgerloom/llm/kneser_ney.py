@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.shards import BLOCKS_PER_WAVE, REPLY, TextBlocks, by_shard, replies, unpack
+from ledgerloom.llm.shards import BLOCKS_PER_WAVE, REPLY, Shards, TextBlocks, by_shard, look_up, relay_ranges, unpack
 from ledgerloom.llm.words import (
     as_texts,
     offsets_of,
@@ -51,6 +51,8 @@ _PACKED = "shard int, entries long, ngrams binary"
 _NGRAMS_PER_SHARD = 1 << 18
 _BATCHES_PER_ROW = 25
 
+_Counts = tuple[np.ndarray, dict[str, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -94,24 +96,21 @@ def perplexities(docs: DataFrame, model: NgramModel, language: str = "lang", wav
     parts = TextBlocks.in_waves(docs.select("doc_id", F.col(language).alias("lang"), "text"), waves)
     shards = max(math.ceil(model.size / _NGRAMS_PER_SHARD), *(wave.count for wave in parts))
 
-    def questions(texts: pa.Array) -> pa.Table:
-        keys = np.sort(_ngram_keys(texts, order)[0], axis=None)
-        keys = keys[run_starts(keys)]
-        return by_shard(keys, shards, asked=keys)
-
     def into_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in chain.from_iterable(batch["ngrams"] for batch in batches):
             ngrams = np.frombuffer(row.as_buffer(), _NGRAM)
             yield from by_shard(ngrams["key"], shards, ngrams=ngrams).to_batches()
 
-    def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, known = unpack(asked["asked"], np.uint64), unpack(shard["ngrams"], _NGRAM)
-        ascending = np.argsort(known["key"], stable=True)
-        known_keys = known["key"][ascending]
-        at = np.searchsorted(known_keys, keys)
-        is_found = (at < len(known)) & (np.append(known_keys, _END)[at] == keys)
-        counts = run_sums(is_found.astype(np.int32), asked["entries"].to_numpy())
-        return replies(asked, known.take(ascending[at[is_found]]), counts)
+    def known_ngrams(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        known = unpack(shard["ngrams"], _NGRAM)
+        return look_up(asked, known["key"], known)
+
+    def serve(questions: DataFrame) -> DataFrame:
+        table = model.rows.mapInArrow(into_shards, _PACKED).groupBy("shard")
+        return questions.groupBy("shard").cogroup(table).applyInArrow(known_ngrams, REPLY)
+
+    def keys_of(texts: pa.Array) -> np.ndarray:
+        return _ngram_keys(texts, order)[0]
 
     def score(texts: pa.Array, known: np.ndarray) -> dict[str, object]:
         keys, counts = _ngram_keys(texts, order)
@@ -125,12 +124,8 @@ def perplexities(docs: DataFrame, model: NgramModel, language: str = "lang", wav
             np.divide(mass, seen, out=probability, where=seen > 0)
         return {"n_words": counts - 1, "perplexity": np.exp(-run_sums(np.log(probability), counts) / counts)}
 
-    table = model.rows.mapInArrow(into_shards, _PACKED).groupBy("shard")
-    scored = []
-    for wave in parts:
-        answers = wave.ask(questions, "asked binary").groupBy("shard").cogroup(table).applyInArrow(look_up, REPLY)
-        scored.append(stored(wave.answered(answers, _NGRAM, score, "n_words long, perplexity double")))
-    return union_all(scored)
+    sharded = Shards(shards, "keys binary", lambda keys, _: {"keys": keys}, serve, _NGRAM)
+    return union_all(stored(wave.consult(sharded, keys_of, score, "n_words long, perplexity double")) for wave in parts)
 
 
 def within_language_quantile(scores: DataFrame, quantile: float = 0.9) -> DataFrame:
@@ -179,7 +174,7 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, words + 1
 
 
-def _distinct(context: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def _distinct(context: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> _Counts:
     """The ascending keys of the distinct n-grams, and their parts and summed counts."""
     keys = _extended(context, suffix)
     order = np.argsort(keys)
@@ -189,8 +184,16 @@ def _distinct(context: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> tup
 
 
 def _counted(texts: DataFrame, order: int, blocks: int, part: int, parts: int) -> DataFrame:
-    """One part of the n-grams that escape pruning, with their raw `count`. Rows without a `key` count the pruned."""
+    """One part of the n-grams that escape pruning, with their raw `count`. Rows without a `key` count the pruned.
+
+    With very many shards, the counts of a group of tasks are first summed in relays, each for a range of keys.
+    """
     shards = math.ceil(blocks / parts)
+    relays = relay_ranges(texts.sparkSession, shards)
+
+    def addressed(ngrams: _Counts, length: int, receivers: int) -> pa.Table:
+        rows = by_shard(ngrams[0], receivers, **ngrams[1]).drop_columns("entries")
+        return rows.append_column("length", pa.repeat(length, len(rows)))
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -199,21 +202,30 @@ def _counted(texts: DataFrame, order: int, blocks: int, part: int, parts: int) -
             for length in range(order):
                 at = predicted[keys[length][predicted].astype(np.uint32) % parts == part]
                 context = keys[length - 1][at - 1] if length else np.zeros(len(at), np.uint64)
-                distinct, columns = _distinct(context, keys[max(length - 1, 0)][at], np.ones(len(at), np.uint32))
-                rows = by_shard(distinct, shards, **columns).drop_columns("entries")
-                yield from rows.append_column("length", pa.repeat(length + 1, len(rows))).to_batches()
+                ngrams = _distinct(context, keys[max(length - 1, 0)][at], np.ones(len(at), np.uint32))
+                yield from addressed(ngrams, length + 1, relays or shards).to_batches()
 
-    def count_shard(rows: pa.Table) -> pa.Table:
+    def summed(rows: pa.Table, count_type: type) -> _Counts:
         halves = unpack(rows["context"], np.uint64), unpack(rows["suffix"], np.uint64)
-        keys, columns = _distinct(*halves, unpack(rows["count"], np.uint32).astype(np.int64))
+        return _distinct(*halves, unpack(rows["count"], count_type).astype(np.int64))
+
+    def count_relay(rows: pa.Table) -> pa.Table:
+        return addressed(summed(rows, np.uint32), rows["length"][0].as_py(), shards)
+
+    def count_shard(rows: pa.Table) -> pa.Table:
+        keys, columns = summed(rows, np.int64 if relays else np.uint32)
         stays = (columns["count"] > 1) | (rows["length"][0].as_py() == 1)
         ngrams = pa.table({name: values[stays].view(np.int64) for name, values in {"key": keys, **columns}.items()})
         ngrams = pa.concat_tables([ngrams, pa.table({"count": [np.count_nonzero(~stays)]})], promote_options="default")
         return ngrams.append_column("length", pa.repeat(rows["length"][0], len(ngrams)))
 
     packed = "shard int, context binary, suffix binary, count binary, length long"
-    partial = spread(texts).mapInArrow(count_batches, packed).groupBy("length", "shard")
-    return partial.applyInArrow(count_shard, "key long, context long, suffix long, count long, length long")
+    partial = spread(texts).mapInArrow(count_batches, packed)
+    if relays:
+        grouped = partial.withColumn("tasks", F.spark_partition_id() % relays)
+        partial = grouped.groupBy("tasks", "length", "shard").applyInArrow(count_relay, packed)
+    counted = "key long, context long, suffix long, count long, length long"
+    return partial.groupBy("length", "shard").applyInArrow(count_shard, counted)
 
 
 def _discounted(counts: DataFrame, longer: DataFrame | None, scratch: Scratch) -> DataFrame:

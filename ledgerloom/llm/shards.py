@@ -1,27 +1,37 @@
 """Joining the n-grams of documents to corpus-wide statistics, without a shuffled row per n-gram.
 
 Documents are dealt into blocks of bounded size. A block asks about each of its distinct keys once, in one packed row
-per shard of the key space. The shards answer in the same order, and the answers go back to the block. However common a
-key is, its shard hears of it at most once per block.
+per shard of the key space. The shards answer in the same order, and the answers go back to the block.
+
+Blocks and shards both grow in number with the corpus. With very many, a row would hold a single key, and the shard of
+a common word would hear of it from every block. So blocks then ask through *relays*. A relay merges what a group of
+blocks asks about one range of shards, asks like a block itself, and hands the answers out. With n shards, each step
+sends about the square root of n rows, and a shard hears of a key as seldom. The answers are the same either way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.llm.words import SLICE_BYTES, as_texts, offsets_of, run_starts
+from ledgerloom.llm.words import SLICE_BYTES, as_texts, offsets_of, run_starts, run_sums
 
 BLOCK_SETTING = "spark.ledgerloom.textBytesPerBlock"
+DIRECT_SHARDS_SETTING = "spark.ledgerloom.maxDirectShards"
+
+# Up to this many shards, a block's rows hold so many keys each that relays would not repay their shuffle.
+DIRECT_SHARDS = 16_384
 
 # Work is done in waves, to save scratch space, only if each gets about this many blocks.
 BLOCKS_PER_WAVE = 4
@@ -48,7 +58,7 @@ def unpack(column: pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
     return np.frombuffer(pc.binary_join(whole, pa.scalar(b"", rows.type))[0].as_buffer(), dtype)
 
 
-def by_shard(keys: np.ndarray, shards: int, **columns: np.ndarray) -> pa.Table:
+def by_shard(keys: np.ndarray, shards: int, /, **columns: np.ndarray) -> pa.Table:
     """One row per `shard` of these ascending keys, with the number of its `entries` and its part of each column."""
     shard = shard_of(keys, shards)
     starts = np.flatnonzero(run_starts(shard))
@@ -62,6 +72,79 @@ def replies(questions: pa.Table, answers: np.ndarray, counts: np.ndarray) -> pa.
     return questions.select(["block", "shard"]).append_column("answers", pack(answers, counts))
 
 
+def look_up(questions: pa.Table, keys: np.ndarray, answers: np.ndarray) -> pa.Table:
+    """The `replies` to the packed `keys` of `questions`, from the `answers` for distinct `keys`. Others get none."""
+    asked, ascending = unpack(questions["keys"], np.uint64), np.argsort(keys, stable=True)
+    known = keys[ascending]
+    at = np.searchsorted(known, asked)
+    is_found = (at < len(known)) & (np.append(known, np.uint64(0))[at] == asked)
+    counts = run_sums(is_found.astype(np.int32), questions["entries"].to_numpy())
+    return replies(questions, answers.take(ascending[at[is_found]]), counts)
+
+
+def relay_ranges(spark: SparkSession, shards: int) -> int | None:
+    """The number of key ranges for the relays of this many shards; None if they are few enough to do without."""
+    is_direct = shards <= int(spark.conf.get(DIRECT_SHARDS_SETTING, str(DIRECT_SHARDS)))
+    return None if is_direct else math.ceil(math.sqrt(shards))
+
+
+@dataclass(frozen=True)
+class Shards:
+    """Statistics by key, in `count` shards.
+
+    `question` turns distinct keys and how often each occurs into the `columns` that a shard needs. `serve` turns the
+    rows of questions into `replies` of type `answer`: either one for each key, or records that name their `key`.
+    """
+
+    count: int
+    columns: str
+    question: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
+    serve: Callable[[DataFrame], DataFrame]
+    answer: np.dtype
+
+    def asked_by(self, askers: GroupedData, tally: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+        """The replies to each group, whose ascending keys and their counts `tally` gives."""
+        count, question = self.count, self.question
+
+        def ask(asker: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+            keys, counts = tally(rows)
+            asked = by_shard(keys, count, **question(keys, counts))
+            return asked.append_column("block", pa.repeat(asker[0], len(asked)))
+
+        return self.serve(askers.applyInArrow(ask, f"shard int, entries long, {self.columns}, block int"))
+
+
+def _relayed(questions: DataFrame, ranges: int, shards: Shards) -> DataFrame:
+    """The replies to `questions` about `ranges` of keys. A relay serves as many blocks as there are ranges."""
+    answer = shards.answer
+
+    def merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        keys, key = np.unique(unpack(asked["keys"], np.uint64), return_inverse=True)
+        return keys, np.bincount(key, unpack(asked["counts"], np.uint32)).clip(max=2**32 - 1).astype(np.uint32)
+
+    def hand_out(asked: pa.Table, received: pa.Table) -> pa.Table:
+        answers = _in_key_order(received, answer)
+        return look_up(asked, answers["key"] if answer.names else merged(asked)[0], answers)
+
+    relay = F.col("block") - F.col("block") % ranges + F.col("shard")
+    relays = questions.withColumn("relay", relay).groupBy("relay")
+    return relays.cogroup(shards.asked_by(relays, merged).groupBy("block")).applyInArrow(hand_out, REPLY)
+
+
+def _behind_relays(shards: Shards, ranges: int) -> Shards:
+    """`shards` as the blocks see them through relays: a few wide ones."""
+
+    def question(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        return {"keys": keys, "counts": counts}
+
+    serve = partial(_relayed, ranges=ranges, shards=shards)
+    return Shards(ranges, "keys binary, counts binary", question, serve, shards.answer)
+
+
+def _in_key_order(received: pa.Table, answer: np.dtype) -> np.ndarray:
+    return unpack(received.sort_by("shard")["answers"], answer)
+
+
 def _blocks_needed(texts: DataFrame) -> Column:
     """An aggregate: how many blocks these rows fill. Each row counts for some bytes even without a text."""
     size = F.sum(F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + 32)
@@ -93,23 +176,25 @@ class TextBlocks:
             return [cls.of(texts)]
         return [cls.of(texts.where(within[wave]), count) for wave, count in counts]
 
-    def ask(self, questions: Callable[[pa.Array], pa.Table], columns: str) -> DataFrame:
-        """The rows that `questions` makes with `by_shard` from each block's texts."""
+    def consult(
+        self, shards: Shards, keys_of: Callable[[pa.Array], np.ndarray], measure: Callable[..., dict], columns: str
+    ) -> DataFrame:
+        """Ask `shards` about the `keys_of` each block's texts.
 
-        def ask_block(rows: pa.Table) -> pa.Table:
-            asked = questions(as_texts(rows["text"]))
-            return asked.append_column("block", pa.repeat(rows["block"][0], len(asked)))
-
-        return self.rows.groupBy("block").applyInArrow(ask_block, f"shard int, entries long, {columns}, block int")
-
-    def answered(self, answers: DataFrame, dtype: DTypeLike, measure: Callable[..., dict], columns: str) -> DataFrame:
-        """Replace `text` by the `columns` that `measure` computes from a block's texts and the answers in key order."""
+        `text` is replaced by the `columns` that `measure` computes from the texts and the answers in key order.
+        """
         carried = self.rows.drop("text", "block").schema
-        names = carried.names
+        names, answer = carried.names, shards.answer
+
+        def tally(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            keys, counts = np.unique(keys_of(as_texts(rows["text"])), return_counts=True)
+            return keys, counts.astype(np.uint32)
 
         def measure_block(rows: pa.Table, received: pa.Table) -> pa.Table:
-            values = unpack(received.sort_by("shard")["answers"], dtype)
-            return pa.table({name: rows[name] for name in names} | measure(as_texts(rows["text"]), values))
+            measured = measure(as_texts(rows["text"]), _in_key_order(received, answer))
+            return pa.table({name: rows[name] for name in names} | measured)
 
-        blocks = self.rows.groupBy("block").cogroup(answers.groupBy("block"))
-        return blocks.applyInArrow(measure_block, StructType([*carried, *StructType.fromDDL(columns)]).toNullable())
+        blocks, ranges = self.rows.groupBy("block"), relay_ranges(self.rows.sparkSession, shards.count)
+        answers = (_behind_relays(shards, ranges) if ranges else shards).asked_by(blocks, tally)
+        schema = StructType([*carried, *StructType.fromDDL(columns)]).toNullable()
+        return blocks.cogroup(answers.groupBy("block")).applyInArrow(measure_block, schema)

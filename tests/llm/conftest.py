@@ -1,6 +1,6 @@
 import pytest
 
-from ledgerloom.llm.shards import BLOCK_SETTING
+from ledgerloom.llm.shards import BLOCK_SETTING, DIRECT_SHARDS_SETTING
 from tests.helpers import settings
 
 
@@ -9,3 +9,10 @@ def small_blocks(spark):
     """Cut even a tiny corpus into many blocks, shards and waves."""
     with settings(spark, {BLOCK_SETTING: "4000"}):
         yield
+
+
+@pytest.fixture
+def relays(spark, small_blocks):
+    """Route even a few shards through relays, as a very large corpus would."""
+    with settings(spark, {DIRECT_SHARDS_SETTING: "1"}):
+        yield

@@ -71,6 +71,14 @@ def test_perplexities_equal_the_plain_models(spark, small_blocks, order):
     assert [found[number]["perplexity"] for number in range(len(texts))] == expected
 
 
+def test_relays_change_no_perplexity(spark, relays):
+    trusted, texts = [*zipf_texts(1, 400), None], [*zipf_texts(2, 600), None, " "]
+    model, plain = train_model(documents(spark, trusted), waves=1), PlainModel(trusted, 3)
+    found = by_id(perplexities(documents(spark, texts), model, waves=1))
+    expected = pytest.approx(list(map(plain.perplexity, texts)), rel=1e-5)
+    assert [found[number]["perplexity"] for number in range(len(texts))] == expected
+
+
 def test_waves_cover_every_row_once(spark, small_blocks):
     ids = [None, None, -(2**63), *range(50), *[50] * 100, 2**63 - 1]
     docs = documents(spark, [{"doc_id": doc_id, "text": "x" * 500} for doc_id in ids]).select("doc_id", "text")
