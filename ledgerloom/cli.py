@@ -16,13 +16,13 @@ from ledgerloom.bank.rules import DEFAULT_RULES, BankRules
 from ledgerloom.catalog import named_queries
 from ledgerloom.curation import backup
 from ledgerloom.plans import dictionaries, loads, merges, quarantine, refresh, restatements, snapshot
-from ledgerloom.schemas import TABLES, ddl
+from ledgerloom.schemas import STORED_TABLES, TABLES, ddl
 from ledgerloom.session import build_session
 from ledgerloom.sources.statements import statement_files
 from ledgerloom.storage import Warehouse
 from ledgerloom.storage.warehouse import MissingTableError
 from ledgerloom.streaming import documents, household, market, operations
-from ledgerloom.streaming.runner import TableFeed, read_stream
+from ledgerloom.streaming.runner import Source, TableFeed, read_stream
 from ledgerloom.views import register_views
 
 logger = logging.getLogger("ledgerloom")
@@ -31,7 +31,7 @@ Command = Callable[[Warehouse, Namespace], DataFrame | None]
 
 REPORTS = {"daily": snapshot.daily_report, "current": snapshot.current_report, "weekly": snapshot.weekly_report}
 
-# Each streaming job, with the tables whose landing files it follows.
+# Each streaming job, with the tables that it follows.
 STREAMS = {
     "statements": (documents.follow_statements, ["bank_statements"]),
     "receipts": (documents.follow_shop_pages, ["shop_pages"]),
@@ -138,8 +138,8 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job until it has caught up or, with --interval, until it is stopped."""
     job, inputs = STREAMS[args.name]
 
-    def source(name: str) -> DataFrame | TableFeed:
-        if name == "bank_operations" and not args.landing:
+    def source(name: str) -> Source:
+        if name in STORED_TABLES and not args.landing:
             return TableFeed(warehouse, name)
         return read_stream(warehouse.spark, f"{args.landing or warehouse.root}/{name}.parquet", name)
 

@@ -14,23 +14,26 @@ from ledgerloom.operators.rows import join_on_keys, union_all
 from ledgerloom.portfolio.trades import is_security, quantity_change
 from ledgerloom.schemas import AMOUNT, POSITION, TOTAL
 from ledgerloom.storage import Table, Warehouse
-from ledgerloom.storage.table import by_bucket
-from ledgerloom.streaming.runner import Batch, rows_with_keys, start_stream
+from ledgerloom.storage.table import by_bucket, by_month
+from ledgerloom.streaming.runner import Batch, Source, rows_with_keys
+from ledgerloom.streaming.totals import RunningTotals
 
 _CLOSE = {"close_price": AMOUNT, "candle_time": "timestamp"}
+_CANDLE = f"struct<candle_time: timestamp, close_price: {AMOUNT}>"
+_WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
 
 
-def weekly_candles(prices: DataFrame) -> DataFrame:
-    """Daily candles rolled up per ticker and week. `prices` may be a stream.
-
-    The aggregate keeps the winning candle of each of the seven weekdays, so a late correction
-    replaces its day, and the state of a week has a fixed size.
-    """
+def _by_weekday(prices: DataFrame) -> DataFrame:
+    """Each candle under its ticker and week, in the column of its weekday."""
     candle = F.struct(*CANDLE_PRECEDENCE)
-    weekdays = F.array(*(F.max(F.when(F.weekday("candle_date") == day, candle)) for day in range(7)))
-    weeks = dated_candles(prices).groupBy("ticker", week_start("candle_date").alias("wdate"))
+    days = [F.when(F.weekday("candle_date") == number, candle).alias(day) for number, day in enumerate(_WEEKDAYS)]
+    return dated_candles(prices).select("ticker", week_start("candle_date").alias("wdate"), *days)
+
+
+def _rolled_up(weeks: DataFrame) -> DataFrame:
+    """One candle from the winning candles of a week's days."""
     volume = F.aggregate("days.v", F.lit(None).cast("bigint"), lambda total, day: F.coalesce(total + day, total, day))
-    return weeks.agg(F.array_compact(weekdays).alias("days")).select(
+    return weeks.withColumn("days", F.array_compact(F.array(*_WEEKDAYS))).select(
         "ticker",
         "wdate",
         F.element_at("days.o", 1).alias("o"),
@@ -48,14 +51,20 @@ def weekly_candles_table(warehouse: Warehouse) -> Table:
     return warehouse.table("weekly_candles", week | candle, list(week))
 
 
-def keep_weekly_candles(prices: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep `weekly_candles` current, writing only the weeks that change."""
+def keep_weekly_candles(prices: Source, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Keep the daily candles rolled up per ticker and week in `weekly_candles`, writing only the weeks that change.
+
+    The winning candle of each of the seven weekdays is kept, so a late correction replaces its day, and the state
+    of a week has a fixed size.
+    """
     table = weekly_candles_table(warehouse)
 
     def write(batch: Batch) -> None:
-        batch.upsert(table, batch.rows)
+        batch.upsert(table, _rolled_up(batch.rows))
 
-    return start_stream(weekly_candles(prices), warehouse, "weekly_candles", write, interval, has_state=True)
+    winners = [F.max(day).alias(day) for day in _WEEKDAYS]
+    weeks = RunningTotals([(prices, _by_weekday)], table.key, winners, by_month("wdate"))
+    return weeks.start(warehouse, "weekly_candles", write, [table], interval)
 
 
 def holdings_table(warehouse: Warehouse) -> Table:
@@ -64,7 +73,7 @@ def holdings_table(warehouse: Warehouse) -> Table:
 
 
 def keep_holdings(
-    trades: DataFrame, prices: DataFrame, warehouse: Warehouse, today: date, interval: str | None = None
+    trades: Source, prices: Source, warehouse: Warehouse, today: date, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each position's quantity and unconverted market value in `holdings` current.
 
@@ -72,17 +81,16 @@ def keep_holdings(
     ticker. So a ticker that everybody owns has no large state. Each batch revalues the positions that
     traded and those whose ticker got a candle, and reads only the buckets of those tickers.
     """
-    holdings = holdings_table(warehouse)
+    holdings, no_candle = holdings_table(warehouse), F.lit(None).cast(_CANDLE)
     closes = warehouse.table("latest_closes", {"ticker": "string", **_CLOSE}, ["ticker"], by_bucket("ticker"))
-    deals = trades.where(is_security() & (F.col("trade_date") <= F.lit(today)) & quantity_change().isNotNull())
-    candles = prices.where(F.col("candle_time").isNotNull())
-    events = union_all(
-        [
-            deals.select(*POSITION, quantity_change().alias("quantity")),
-            candles.select("ticker", F.struct("candle_time", F.col("c").alias("close_price")).alias("candle")),
-        ]
-    )
-    totals = events.groupBy(*POSITION).agg(F.sum("quantity").alias("quantity"), F.max("candle").alias("candle"))
+
+    def quantities(rows: DataFrame) -> DataFrame:
+        deals = rows.where(is_security() & (F.col("trade_date") <= F.lit(today)) & quantity_change().isNotNull())
+        return deals.select(*POSITION, quantity_change().alias("quantity"), no_candle.alias("candle"))
+
+    def candles(rows: DataFrame) -> DataFrame:
+        unowned = ["bigint(null) as account_id", "ticker", f"cast(null as {AMOUNT}) as quantity"]
+        return dated_candles(rows).selectExpr(*unowned, "struct(candle_time, c as close_price) as candle")
 
     def write(batch: Batch) -> None:
         quoted = batch.rows.where(F.col("account_id").isNull()).select("ticker", "candle.*")
@@ -96,4 +104,6 @@ def keep_holdings(
         market_value = F.col("quantity").cast("double") * F.col("close_price").cast("double")
         batch.upsert(holdings, valued.withColumn("market_value", market_value))
 
-    return start_stream(totals, warehouse, "holdings", write, interval, has_state=True)
+    totals = [F.sum("quantity").alias("quantity"), F.max("candle").alias("candle")]
+    positions = RunningTotals([(trades, quantities), (prices, candles)], POSITION, totals, by_bucket("ticker"))
+    return positions.start(warehouse, "holdings", write, [holdings, closes], interval)

@@ -18,9 +18,7 @@ from ledgerloom.schemas import AMOUNT, BANK_OPERATIONS, MERCHANT, TOTAL
 from ledgerloom.session import checkpointed
 from ledgerloom.storage import Table, Warehouse
 from ledgerloom.storage.table import PARTITION, by_bucket, by_month
-from ledgerloom.streaming.runner import Batch, TableFeed, rows_with_keys, start_stream
-
-Operations = DataFrame | TableFeed
+from ledgerloom.streaming.runner import Batch, Source, rows_with_keys, start_stream
 
 CARD = ["account_id", "card"]
 
@@ -74,7 +72,7 @@ def add_daily_spending(batch: Batch, table: Table, mapping: DataFrame, rules: Ba
 
 
 def keep_daily_spending(
-    operations: Operations, warehouse: Warehouse, rules: BankRules, interval: str | None = None
+    operations: Source, warehouse: Warehouse, rules: BankRules, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `daily_spending` current, writing only the days that change. Labels are those at the start.
 
@@ -94,7 +92,7 @@ def distinct_operations_table(warehouse: Warehouse) -> Table:
 
 
 def keep_distinct_operations(
-    operations: Operations, warehouse: Warehouse, interval: str | None = None
+    operations: Source, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Append each operation to `distinct_operations` once, however late a repeat of it arrives."""
     table = distinct_operations_table(warehouse)
@@ -110,7 +108,7 @@ def new_merchants_table(warehouse: Warehouse) -> Table:
     return warehouse.table("new_merchants", dict.fromkeys(MERCHANT, "string") | usage, MERCHANT, by_bucket(*MERCHANT))
 
 
-def keep_new_merchants(operations: Operations, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def keep_new_merchants(operations: Source, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Give each unseen merchant a blank dictionary entry, and go on counting its use in `new_merchants`.
 
     The usage is written first. That is how a restarted job tells its own additions from older entries.
@@ -172,7 +170,7 @@ def _joined_runs(stored_runs: DataFrame, attempts: DataFrame) -> DataFrame:
     return runs.where("is_changed")
 
 
-def keep_failure_runs(operations: Operations, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def keep_failure_runs(operations: Source, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the runs of each card's failed attempts current. A repeated attempt counts once.
 
     Attempts are recorded as seen only after the runs that count them are stored.

@@ -77,6 +77,9 @@ class TableFeed:
         return landed.unionByName(table.written_by(changes)), False
 
 
+Source = DataFrame | TableFeed
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be taken back right after."""
@@ -115,6 +118,13 @@ class Batch:
         if not table.has_tag(self.tag):
             table.upsert(table.clustered(rows), keys, self.tag)
 
+    def empty(self, *tables: Table) -> None:
+        """Empty tables that this batch is about to fill again."""
+        tag = self.tag.replace(":", " emptied:")
+        for table in tables:
+            if not table.has_tag(tag):
+                table.replace(table.read().limit(0), tag)
+
     def extend(self, dictionary: Table, facts: DataFrame) -> None:
         """Add a blank entry for each name in `facts` that the dictionary lacks; if it changes, look again."""
         names = checkpointed(facts.select(*dictionary.key).distinct())
@@ -125,7 +135,7 @@ class Batch:
 
 
 def start_stream(
-    source: DataFrame | TableFeed,
+    source: Source,
     warehouse: Warehouse,
     name: str,
     write: Callable[[Batch], None],
@@ -144,10 +154,10 @@ def start_stream(
         # A batch saves its state by being computed in full. That must happen once, even if no write is missing.
         rows = _in_session(warehouse.spark, checkpointed(rows)) if has_state else rows
         rows, starts_over = source.rows_of(rows) if isinstance(source, TableFeed) else (rows, False)
-        for table in derived if starts_over else ():
-            if not table.has_tag(emptied := f"{query_id} emptied:{batch_id}"):
-                table.replace(table.read().limit(0), emptied)
-        write(Batch(rows, f"{query_id}:{batch_id}"))
+        batch = Batch(rows, f"{query_id}:{batch_id}")
+        if starts_over:
+            batch.empty(*derived)
+        write(batch)
 
     stream = source.stream() if isinstance(source, TableFeed) else source
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)

@@ -14,7 +14,7 @@ from ledgerloom.plans import loads
 from ledgerloom.plans.quarantine import quarantine_table
 from ledgerloom.storage import Warehouse
 from ledgerloom.streaming import documents, household, market, operations, queries
-from ledgerloom.streaming.runner import STATE_SETTINGS, Batch, read_stream
+from ledgerloom.streaming.runner import STATE_SETTINGS, Batch, TableFeed, read_stream
 from ledgerloom.views import register_views
 from tests import documents as made
 from tests.helpers import arrow_table, assert_same_rows, damage, rows, run_sql, settings, stop_before_publishing, table
@@ -178,6 +178,52 @@ def test_orders_wait_for_their_pages_and_follow_newer_ones(spark, warehouse, lan
     assert rows(warehouse.read("product_mapping"), "product_name") == [("Батон",), ("Сыр",), ("Хлеб",), ("Чай",)]
 
 
+def test_weekly_candles_follow_appends_and_reloads(spark, warehouse, landing):
+    def candles(*closes):
+        return table(spark, "prices", [{"candle_time": f"2024-12-{day}", "c": c} for day, c in closes], ticker="AAA")
+
+    def start():
+        return market.keep_weekly_candles(TableFeed(warehouse, "prices"), warehouse)
+
+    prices = warehouse.table("prices")
+    steps = [
+        (prices.replace, candles((16, 1), (23, 2)), [("2024-12-16", 1, 1), ("2024-12-23", 2, 1)]),
+        (prices.append, candles((17, 3)), [("2024-12-16", 3, 2), ("2024-12-23", 2, 1)]),
+        (prices.replace, candles((16, 0)), [("2024-12-16", 0, 1)]),
+    ]
+    for change, delivered, weeks in steps:
+        change(delivered)
+        start().awaitTermination()
+        assert_same_rows(warehouse.read("weekly_candles").select("wdate", "c", "day_count"), weeks)
+
+
+def test_holdings_follow_the_loads_of_both_tables_despite_a_crash(spark, warehouse, landing):
+    def bought(*deals):
+        given = [{"ticker": ticker, "quantity": quantity} for ticker, quantity in deals]
+        return table(spark, "trades", given, operation="BUY", trade_type="S", trade_date="2024-12-02")
+
+    def quoted(ticker, close):
+        return table(spark, "prices", [{"ticker": ticker, "candle_time": "2024-12-30", "c": close}])
+
+    def start():
+        feeds = (TableFeed(warehouse, name) for name in ("trades", "prices"))
+        return market.keep_holdings(*feeds, warehouse, date(2024, 12, 31))
+
+    def held():
+        return warehouse.read("holdings").select("ticker", "quantity", "market_value")
+
+    warehouse.table("trades").replace(bought(("AAA", 2), ("BBB", 1)))
+    warehouse.table("prices").replace(quoted("AAA", 10))
+    start().awaitTermination()
+    warehouse.table("trades").append(bought(("AAA", 3)))
+    crash_and_resume(start, "holdings")
+    assert_same_rows(held(), [("AAA", 5, 50), ("BBB", 1, None)])
+
+    warehouse.table("prices").replace(quoted("BBB", 7))
+    start().awaitTermination()
+    assert_same_rows(held(), [("AAA", 5, None), ("BBB", 1, 7)])
+
+
 def damage_except(warehouse, name, *spared):
     """Damage all partitions of a table but those of the `spared` rows."""
     stored = warehouse.table(name)
