@@ -61,11 +61,16 @@ def load_trades(warehouse: Warehouse) -> None:
 
 def fetched_candles(warehouse: Warehouse, today: date) -> DataFrame:
     """The landed candles of every traded ticker and exchange rate, after reporting what could not be used."""
-    parsed = checkpointed(broker.parse_responses(warehouse.read("broker_responses")))
-    quarantine(warehouse, "broker_responses", parsed)
-    instruments = checkpointed(broker.instrument_lookup(ticker_start_dates(warehouse.read("trades")), parsed))
+
+    def parsed(kind: str) -> DataFrame:
+        return broker.parse_responses(warehouse.read("broker_responses").where(F.col("kind") == kind))
+
+    searches = parsed(broker.SEARCH)
+    instruments = checkpointed(broker.instrument_lookup(ticker_start_dates(warehouse.read("trades")), searches))
+    ranges = checkpointed(broker.with_wanted_candles(parsed(broker.CANDLES), instruments))
+    quarantine(warehouse, "broker_responses", searches.unionByName(ranges))
     report_gaps(warehouse, "tickers_without_instrument", instruments.where(F.col("figi").isNull()))
-    return broker.fetched_prices(instruments, parsed, today)
+    return broker.fetched_prices(instruments, ranges, today)
 
 
 def load_prices(warehouse: Warehouse, today: date) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.market.prices import merge_candles
+from ledgerloom.operators.rows import changed_keys, join_on_keys
 from ledgerloom.plans.loads import checked_exports, checked_statements, fetched_candles, landed_orders, store_operations
 from ledgerloom.portfolio.trades import trade_changes
 from ledgerloom.session import checkpointed
@@ -40,10 +41,16 @@ def merge_trades(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_prices(warehouse: Warehouse, today: date) -> DataFrame:
-    """Merge the landed candles into the stored history, one per ticker and day; return them with their origin."""
+    """Merge the landed candles into the stored history, one per ticker and day; return them with their origin.
+
+    Only new and corrected candles are written, so the next refresh knows which tickers and days changed.
+    """
     prices = warehouse.table("prices").pinned()
     merged = checkpointed(merge_candles(prices.read(), fetched_candles(warehouse, today)))
-    prices.replace(merged)
+    versions = (rows.withColumn("candle", F.struct(*prices.key)) for rows in (prices.read(), merged))
+    changed = checkpointed(changed_keys(*versions, "candle", list(prices.schema)).select("candle.*"))
+    prices.upsert(join_on_keys(merged, changed, prices.key, "left_semi"), keys=changed)
+    prices.compact_if_costly()
     return merged
 
 

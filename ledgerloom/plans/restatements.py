@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,12 @@ from ledgerloom.conventions import HOME_CURRENCY
 from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.numbers import sum_or_zero
 from ledgerloom.operators.rows import union_all
-from ledgerloom.plans.snapshot import SNAPSHOT, refresh_performance
+from ledgerloom.plans.snapshot import SNAPSHOT, Basis, refresh_performance
 from ledgerloom.schemas import SERIES
 from ledgerloom.storage import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Values that differ by no more than this are the same.
 TOLERANCE = 1e-6
 
@@ -56,8 +59,25 @@ def snapshot_changes(before: DataFrame, after: DataFrame, today: date) -> DataFr
 
 def refresh_and_log(warehouse: Warehouse, today: date, load_name: str) -> None:
     """Rebuild the snapshot in full after a load, and add what that changed to `restatement_log`."""
-    snapshot = warehouse.table(SNAPSHOT)
-    before = snapshot.read()
-    refresh_performance(warehouse, today)
-    cause = {"load_name": F.lit(load_name), "snapshot_version": F.lit(snapshot.log.version())}
-    restatement_log(warehouse).append(snapshot_changes(before, snapshot.read(), today).withColumns(cause))
+    refresh_performance(warehouse, today, cause=load_name)
+    log_refreshes(warehouse)
+
+
+def log_refreshes(warehouse: Warehouse) -> None:
+    """Log each refresh that names its load and is not logged yet, so that a stop between the two loses nothing.
+
+    One whose snapshots a retention job has removed can no longer be compared, and is skipped with a warning.
+    """
+    snapshot, log = warehouse.table(SNAPSHOT), restatement_log(warehouse)
+    logged = int(log.last_tag().partition(":")[2] or 0)
+    for version in range(logged + 1, snapshot.log.version() + 1):
+        manifest = snapshot.log.manifest(version)
+        basis = manifest.change and Basis.from_tag(manifest.tags[-1])
+        if not basis or not basis.cause:
+            continue
+        before, after = snapshot.read_version(version - 1), snapshot.read_version(version)
+        if before is None or after is None:
+            logger.warning("Version %d of the snapshot, after %s, cannot be logged any more", version, basis.cause)
+            continue
+        cause = {"load_name": F.lit(basis.cause), "snapshot_version": F.lit(version)}
+        log.append(snapshot_changes(before, after, basis.today).withColumns(cause), f"restatements:{version}")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -34,29 +34,36 @@ INPUTS = {
 class Basis:
     """What a snapshot was computed from. It is published with the snapshot, as the tag of its commit.
 
-    `origin` is a digest of the plain files that the inputs start from.
+    `origin` is a digest of the plain files that the inputs start from. `cause` names the load under which the
+    refresh belongs in the restatement log, if it does.
     """
 
     today: date
     origin: str
     versions: dict[str, int]
+    cause: str = field(default="", compare=False)
 
     @classmethod
-    def current(cls, warehouse: Warehouse, today: date) -> Basis:
+    def current(cls, warehouse: Warehouse, today: date, cause: str = "") -> Basis:
         origin = hashlib.sha256(";".join(map(warehouse.origin_of, INPUTS)).encode()).hexdigest()[:16]
-        return cls(today, origin, {name: warehouse.table(name).log.version() for name in INPUTS})
+        return cls(today, origin, {name: warehouse.table(name).log.version() for name in INPUTS}, cause)
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> Basis | None:
-        writer, *fields = warehouse.table(SNAPSHOT).last_tag().split(":")
+        return cls.from_tag(warehouse.table(SNAPSHOT).last_tag())
+
+    @classmethod
+    def from_tag(cls, tag: str) -> Basis | None:
+        writer, *fields = tag.split(":")
         if writer != "refresh":
             return None
-        today, origin, *versions = fields
-        return cls(date.fromisoformat(today), origin, dict(zip(INPUTS, map(int, versions))))
+        today, origin, *rest = fields
+        versions, cause = map(int, rest[: len(INPUTS)]), ":".join(rest[len(INPUTS) :])
+        return cls(date.fromisoformat(today), origin, dict(zip(INPUTS, versions)), cause)
 
     @property
     def tag(self) -> str:
-        return ":".join(map(str, ["refresh", self.today, self.origin, *self.versions.values()]))
+        return ":".join(map(str, ["refresh", self.today, self.origin, *self.versions.values(), self.cause]))
 
 
 def snapshot_date(warehouse: Warehouse) -> date | None:
@@ -89,12 +96,25 @@ def _inputs(warehouse: Warehouse) -> list[DataFrame]:
     return [warehouse.read("trades"), warehouse.table("prices").read(), warehouse.table("bond_payments").read()]
 
 
-def refresh_performance(warehouse: Warehouse, today: date) -> None:
+def refresh_performance(warehouse: Warehouse, today: date, cause: str = "") -> None:
     """Recompute the whole snapshot. The previous one stays readable until the new one is complete."""
-    basis = Basis.current(warehouse, today)
+    basis = Basis.current(warehouse, today, cause)
     warehouse.table(SNAPSHOT).replace(portfolio_performance(*_inputs(warehouse), today), basis.tag)
 
 
+def _repriced_tickers(warehouse: Warehouse, before: DataFrame, old: Basis, new: Basis) -> DataFrame:
+    """The tickers with a changed candle on a day that the old snapshot covers."""
+
+    def past(candles: DataFrame) -> DataFrame:
+        return dated_candles(candles).where(F.col("candle_date") <= old.today)
+
+    prices = warehouse.table("prices")
+    touched = prices.keys_changed(old.versions["prices"], new.versions["prices"])
+    if touched is None:
+        return changed_keys(past(before), past(prices.read()), "ticker", INPUTS["prices"])
+    return past(touched).select("ticker").distinct()
+
+
 def _outdated_accounts(warehouse: Warehouse, old: Basis, new: Basis) -> DataFrame | None:
     """The accounts whose stored days are no longer right; None if that may be true of any account."""
     changed = [name for name in INPUTS if old.versions[name] != new.versions[name]]
@@ -112,8 +132,7 @@ def _outdated_accounts(warehouse: Warehouse, old: Basis, new: Basis) -> DataFram
     if "bond_payments" in changed:
         tickers.append(changed_keys(before["bond_payments"], payments, "bond", INPUTS["bond_payments"]).toDF("ticker"))
     if "prices" in changed:
-        past = (dated_candles(rows).where(F.col("candle_date") <= old.today) for rows in (before["prices"], prices))
-        tickers.append(checkpointed(changed_keys(*past, "ticker", INPUTS["prices"])))
+        tickers.append(checkpointed(_repriced_tickers(warehouse, before["prices"], old, new)))
         if not tickers[-1].where(F.col("ticker").isin(*FX_PAIRS)).isEmpty():
             return None
     if tickers:
@@ -129,8 +148,8 @@ def refresh_incrementally(warehouse: Warehouse, today: date) -> None:
     recomputes everything.
 
     Changes count from the versions that the snapshot was built from, so it does not matter which job made them,
-    or whether an earlier refresh stopped halfway. Merged trades name their accounts; a reloaded table is compared
-    with its earlier version. A file that lands in a plain `<table>.parquet` recomputes everything.
+    or whether an earlier refresh stopped halfway. Merged trades and candles name what they changed; a reloaded table
+    is compared with its earlier version. A file that lands in a plain `<table>.parquet` recomputes everything.
     """
     table = warehouse.table(SNAPSHOT).pinned()
     old, new = Basis.stored(warehouse), Basis.current(warehouse, today)
@@ -150,5 +169,4 @@ def refresh_incrementally(warehouse: Warehouse, today: date) -> None:
         new_days = portfolio_performance(other_trades, prices, payments, today, since=old.today + timedelta(days=1))
         rows = rows.unionByName(new_days)
     table.upsert(rows, keys=outdated, tag=new.tag)
-    if not warehouse.table(SNAPSHOT).is_cheap_to_read():
-        table.compact()
+    table.compact_if_costly()

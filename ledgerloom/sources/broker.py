@@ -43,6 +43,13 @@ def instrument_lookup(tickers: DataFrame, parsed: DataFrame) -> DataFrame:
     return tickers.join(found, "ticker", "left")
 
 
+def with_wanted_candles(parsed: DataFrame, instruments: DataFrame) -> DataFrame:
+    """All `parsed` responses with their verdicts, but with `candles` only for the found `instruments`."""
+    wanted = instruments.select(F.col("figi").alias("request_key"), F.lit(True).alias("is_wanted")).distinct()
+    marked = parsed.join(broadcast_if_small(wanted), "request_key", "left")
+    return marked.withColumn("candles", F.when(F.col("is_wanted"), F.col("candles"))).drop("is_wanted")
+
+
 def response_candles(parsed: DataFrame) -> DataFrame:
     """One typed row per candle, with its instrument's `figi`. An absent or unreadable member is null."""
     candles = parsed.select(F.col("request_key").alias("figi"), F.inline("candles"))

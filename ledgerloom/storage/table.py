@@ -137,8 +137,13 @@ class Table:
             self.log.restate(live, REPLACE, lambda folder: self._write_rows(self._rows_of(live), folder))
 
     def is_cheap_to_read(self) -> bool:
-        """Whether the superseded keys are few enough for a broadcast."""
-        return _are_few(self._manifest().live)
+        """Whether the superseded keys are few enough for a broadcast, changes since pinning included."""
+        return _are_few(self.log.live_commits())
+
+    def compact_if_costly(self) -> None:
+        """Compact the table if reading it would shuffle its rows."""
+        if not self.is_cheap_to_read():
+            self.compact()
 
     def has_tag(self, tag: str) -> bool:
         """Whether this is the tag of its writer's last change."""

@@ -17,6 +17,7 @@ CHANGE_KEYS = {
     "bank_mapping": MERCHANT,
     "product_mapping": ["product_name"],
     "trades": ["account_id", "id"],
+    "prices": ["ticker", "candle_time"],
     "receipt_lines": ORDER,
     "portfolio_performance": ["account_id"],
 }

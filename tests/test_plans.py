@@ -9,6 +9,7 @@ import pytest
 from ledgerloom.plans import dictionaries, loads, merges, quarantine, queries, refresh, restatements, snapshot
 from ledgerloom.portfolio.performance import portfolio_performance
 from ledgerloom.schemas import STORED_TABLES
+from ledgerloom.sources import broker
 from ledgerloom.storage import Warehouse
 from tests import documents as made
 from tests.helpers import arrow_table, assert_same_rows, damage, rows, stop_before_publishing, table
@@ -164,6 +165,39 @@ def test_merging_candles_twice_changes_nothing(spark, refreshed):
     assert_same_rows(warehouse.read("prices").select("c"), [(12,), (9,)])
 
 
+def test_a_merge_writes_only_changed_candles_and_the_refresh_compares_no_history(spark, refreshed, monkeypatch):
+    warehouse = refreshed.branch()
+    prices = warehouse.table("prices")
+    stored = [{"candle_time": f"2024-12-{day}", "c": 9} for day in (27, 30)]
+    prices.replace(table(spark, "prices", stored, ticker="AAA"))
+    snapshot.refresh_performance(warehouse, TODAY)
+    monkeypatch.delattr(snapshot, "changed_keys")
+    for candles, accounts in [([(12,)], [(1, 4 * 5)]), ([], [])]:
+        merges.merge_prices(warehouse, TODAY)
+        assert rows(prices.written_by([prices.log.latest().change]), "c") == candles
+        snapshot.refresh_incrementally(warehouse, TODAY)
+        assert last_written(warehouse) == accounts
+    assert_snapshot_is_current(warehouse, TODAY)
+
+
+def test_reloaded_prices_are_compared_with_their_earlier_version(spark, refreshed):
+    warehouse = refreshed.branch()
+    snapshot.refresh_performance(warehouse, TODAY)
+    warehouse.table("prices").replace(table(spark, "prices", [{"ticker": "AAA", "candle_time": "2024-12-28", "c": 5}]))
+    snapshot.refresh_incrementally(warehouse, TODAY)
+    assert last_written(warehouse) == [(1, 4 * 5)]
+    assert_snapshot_is_current(warehouse, TODAY)
+
+
+def test_unwanted_candles_are_checked_but_not_kept(spark):
+    candle = {"time": "2024-12-30T07:00:00Z", "c": 12}
+    responses = [made.candles("F1", candle), made.candles("F2", candle), made.candles("F3", body="{")]
+    parsed = broker.parse_responses(table(spark, "broker_responses", responses))
+    kept = broker.with_wanted_candles(parsed, spark.createDataFrame([("F1",), ("F1",), (None,)], "figi string"))
+    found = rows(kept.selectExpr("request_key", "candles is not null", "reason is not null"))
+    assert found == [("F1", True, False), ("F2", False, False), ("F3", False, True)]
+
+
 def last_written(warehouse):
     """The accounts and numbers of rows in the snapshot's latest change."""
     stored = warehouse.table(snapshot.SNAPSHOT)
@@ -271,6 +305,17 @@ def test_each_load_is_logged_with_what_it_restated(spark, delivery):
     )
 
 
+def test_a_stop_between_a_refresh_and_its_log_entry_loses_nothing(delivery):
+    warehouse = delivery.branch()
+    with stop_before_publishing("restatement_log"), pytest.raises(InterruptedError):
+        restatements.refresh_and_log(warehouse, TODAY, "first: stopped")
+    snapshot.refresh_performance(warehouse, date(2025, 1, 1))
+    restatements.refresh_and_log(warehouse, date(2025, 1, 3), "second")
+    restatements.log_refreshes(warehouse)
+    logged = rows(restatements.restatement_log(warehouse).read(), "load_name", "added_count")
+    assert logged == [("first: stopped", 2), ("second", 4)]
+
+
 def test_the_incremental_refresh_of_the_samples_equals_a_full_one(spark, medium_data):
     merged = Warehouse(spark, medium_data).branch()
     merges.merge_trades(merged)
