@@ -1,8 +1,9 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
-Each word enters twice: as the embedding of the word, and as the pooled embeddings of its character n-grams, which also
-cover spellings that training never saw. The network reads every overlapping window of a text, and the text scores as
-its worst window, so an insult on the last page counts as much as one on the first.
+Each word enters twice: as the embedding of the word, and as the pooled embeddings of its character n-grams. Short ones
+from all over the word cover spellings that training never saw; longer ones from its beginning cover a known stem with
+a new ending. The network reads every overlapping window of a text, and the text scores as its worst window, so an
+insult on the last page counts as much as one on the first.
 
 Labels belong to whole documents. Training therefore follows the same rule, and learns from each example's worst window.
 It runs in one process on a bounded sample; scoring runs in tasks and shuffles nothing.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import measure_texts
 from ledgerloom.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
-from ledgerloom.llm.words import Words, as_texts, offsets_of, ranges, run_sums, string_hashes
+from ledgerloom.llm.words import Words, as_texts, offsets_of, ranges, run_sums, span_hashes, string_hashes, text_bytes
 from ledgerloom.operators.rows import union_all
 from ledgerloom.scratch import Scratch
 
@@ -29,6 +30,7 @@ STRIDE = 48
 
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»¡¿“”„‘’…"
 _GRAM_BYTES = 4
+_STEM_BYTES = 10
 _STANDARD_ERRORS = 4
 _WINDOWS_AT_ONCE = 512
 
@@ -63,6 +65,17 @@ class Embedding:
         return pc.index_in(keys, pa.array(self.keys)).fill_null(len(self.keys)).to_numpy()
 
 
+def _character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the n-grams of each word between spaces, and how many it has: its beginnings, then its short ones."""
+    content, bounds = text_bytes(pc.binary_join_element_wise(" ", words, " ", ""))
+    lengths = np.diff(bounds)
+    beginnings = np.clip(lengths - 1, _GRAM_BYTES, _STEM_BYTES) - _GRAM_BYTES
+    counts = beginnings + np.maximum(lengths - _GRAM_BYTES + 1, 0)
+    places = ranges(-beginnings, counts)
+    starts = np.repeat(bounds[:-1], counts) + np.maximum(places, 0)
+    return span_hashes(content, starts, _GRAM_BYTES - np.minimum(places, 0)), counts
+
+
 class _Reading:
     """A batch of texts as the network sees it: windows of words, and the keys of each distinct word and its n-grams."""
 
@@ -71,14 +84,8 @@ class _Reading:
         plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION).dictionary_encode()
         self.codes, self.bounds = plain.indices.to_numpy()[words.codes], offsets_of(words.counts)
         self.word_keys = string_hashes(plain.dictionary)
-
-        spaced = pc.binary_join_element_wise(" ", plain.dictionary, " ", "")
-        lengths = pc.binary_length(spaced).to_numpy()
-        content = spaced.buffers()[2].to_pybytes() + bytes(_GRAM_BYTES)
-        self.gram_counts = np.maximum(lengths - _GRAM_BYTES + 1, 0)
+        self.gram_keys, self.gram_counts = _character_grams(plain.dictionary)
         self.gram_starts = offsets_of(self.gram_counts)[:-1]
-        grams = np.ndarray(len(content) - _GRAM_BYTES, "<u4", content, strides=(1,))
-        self.gram_keys = grams[ranges(offsets_of(lengths)[:-1], self.gram_counts)]
 
         self.window_counts = np.where(words.counts > 0, 1 - np.minimum(WINDOW - words.counts, 0) // STRIDE, 0)
         text = np.repeat(np.arange(len(texts)), self.window_counts)
@@ -166,8 +173,8 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, training: Training) -> Toxi
     vocabularies = [np.unique(reading.codes[start:end]) for start, end in zip(reading.bounds, reading.bounds[1:])]
     spellings = [np.unique(reading.gram_keys[reading.grams_of(words)]) for words in vocabularies]
     model = ToxicityModel(
-        _first_embedding([reading.word_keys[words] for words in vocabularies], toxic, np.uint64, training),
-        _first_embedding(spellings, toxic, np.uint32, training),
+        _first_embedding([reading.word_keys[words] for words in vocabularies], toxic, training),
+        _first_embedding(spellings, toxic, training),
         initial_weights(2 * training.embedding_size, training.hidden_size, random),
     )
     word_rows, gram_rows = model.words.rows(reading.word_keys), model.grams.rows(reading.gram_keys)
@@ -202,14 +209,14 @@ def _gram_share(gram_counts: np.ndarray) -> np.ndarray:
     return np.maximum(gram_counts, 1).astype(np.float32)[:, None] ** -0.5
 
 
-def _first_embedding(held: list[np.ndarray], toxic: np.ndarray, dtype: type, training: Training) -> Embedding:
+def _first_embedding(held: list[np.ndarray], toxic: np.ndarray, training: Training) -> Embedding:
     """An embedding for the keys `held` by each example, whose first component starts as the evidence of the counts.
 
     That is how surely a key's holders are toxic more often than chance has it (the lower end of a Wilson interval).
     One word in a thousand may decide a label, and gradients alone would need very many examples to find it.
     """
     is_toxic = np.repeat(toxic, list(map(len, held)))
-    every = np.concatenate([np.empty(0, dtype), *held])
+    every = np.concatenate([np.empty(0, np.uint64), *held])
     keys, holders = np.unique(every, return_counts=True)
     share = np.bincount(np.searchsorted(keys, every[is_toxic]), minlength=len(keys)) / holders
     chance, doubt = max(is_toxic.mean(), toxic.mean()) if len(every) else 0, _STANDARD_ERRORS**2 / holders

@@ -74,7 +74,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every task."""
     content, bounds = text_bytes(strings)
-    return _span_hashes(content, bounds[:-1], np.diff(bounds).astype(np.int64))
+    return span_hashes(content, bounds[:-1], np.diff(bounds).astype(np.int64))
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,10 +83,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = np.flatnonzero((content == 0x20) | (content - np.uint8(0x09) <= 0x0D - 0x09))
     lengths = np.diff(ends, prepend=-1) - 1
     ends, lengths = ends[lengths > 0], lengths[lengths > 0]
-    return _span_hashes(content, ends - lengths, lengths), np.diff(np.searchsorted(ends, bounds))
+    return span_hashes(content, ends - lengths, lengths), np.diff(np.searchsorted(ends, bounds))
 
 
-def _span_hashes(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def span_hashes(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash spans of bytes: each eight are mixed with the number of bytes left, and the results added."""
     eights = np.ndarray(len(content) + 1, "<u8", np.append(content, np.zeros(8, np.uint8)), strides=(1,))
 
