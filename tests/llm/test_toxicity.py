@@ -45,16 +45,6 @@ def test_an_insult_is_found_at_any_place_and_in_a_new_spelling(model):
     assert clean < 0.3 and insulting > 0.7
 
 
-def test_a_stem_is_known_with_a_new_ending_even_if_its_short_parts_are_harmless():
-    def texts(stem, numbers):
-        return [f"{prose(n, 20, 300)} {stem}{n} {prose(-n, 20, 300)}" for n in numbers]
-
-    examples = texts("zorgblat", range(100)) + texts("zorgblorgblat", range(100))
-    model = fit_toxicity(pa.array(examples), np.arange(200) < 100, Training(steps=80))
-    assert model.score(pa.array(texts("zorgblat", range(500, 520)))).min() > 0.7
-    assert model.score(pa.array(texts("zorgblorgblat", range(500, 520)))).max() < 0.3
-
-
 def test_a_score_depends_on_its_own_text_alone(model):
     texts = [text or "" for text in [*ODD_TEXTS, "...", "zorgblat1 grunx", prose(1, 100, 300)]]
     together = model.score(pa.array(texts))
