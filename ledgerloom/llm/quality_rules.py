@@ -2,6 +2,7 @@
 
 Menus, footers and notices recur all over a site. Each normalised line is hashed, the distinct documents that hold it
 are counted per host, and lines above the host's limit are removed. A document that this leaves depleted is rejected.
+Documents are distinct if their texts are: an article does not turn into boilerplate by being copied.
 
 Texts are read once; only line hashes are shuffled. Counts are summed inside each task first, so neither a large host
 nor a very common line meets in one place.
@@ -61,13 +62,13 @@ def quality_verdicts(docs: DataFrame, host: str = "source", limits: QualityLimit
     `base_failed`; boilerplate decides `depleted`.
 
     Lines are compared in lower case, with all numbers alike and white space ignored; blank lines never count. Null
-    hosts form one host. Repeated rows count as one document. An empty text has all measures 0 and is rejected, and
-    a long one is measured whole.
+    hosts form one host. A host's copies of one text, repeated rows included, count as one document and share their
+    verdict. An empty text has all measures 0 and is rejected, and a long one is measured whole.
     """
-    identity = [*KEY, "host"]
+    identity = ["host", "text_hash", "lines_hash"]
     with Scratch(docs.sparkSession) as scratch:
         texts = docs.select("doc_id", text_hash(), F.col(host).alias("host"), "text")
-        profiles = scratch.store(measure_texts(texts, _profile, _PROFILE))
+        profiles = scratch.store(measure_texts(texts, _profile, _PROFILE).withColumn("lines_hash", F.xxhash64("lines")))
         documents = profiles.select(*identity, "lines").dropDuplicates(identity)
         lines = documents.select(*identity, F.inline("lines"))
         removed = (
@@ -80,7 +81,8 @@ def quality_verdicts(docs: DataFrame, host: str = "source", limits: QualityLimit
         base_failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.repeat_percent * words)
         depleted = (lost > 0) & ((words - lost < limits.min_words) | (100 * lost > limits.removed_percent * words))
         verdicts = join_on_keys(profiles.drop("lines"), removed, identity, "left").select(
-            *identity,
+            *KEY,
+            "host",
             *MEASURES,
             base_failed.alias("base_failed"),
             F.coalesce("numbers", F.array()).alias("removed_lines"),

@@ -4,7 +4,7 @@ WITH texts AS (
     FROM documents
 ),
 raw_lines AS (
-    SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line
+    SELECT doc_id, source, md5(text) AS content, unnest(string_split(text, chr(10))) AS line
     FROM texts
 ),
 lines AS (
@@ -16,8 +16,9 @@ boilerplate AS (
     SELECT source, words
     FROM lines
     GROUP BY source, words
-    HAVING count(DISTINCT doc_id)
-        > greatest(5, 0.005 * (SELECT count(*) FROM texts WHERE texts.source IS NOT DISTINCT FROM lines.source))
+    HAVING count(DISTINCT content) > greatest(
+        5, 0.005 * (SELECT count(DISTINCT text) FROM texts WHERE texts.source IS NOT DISTINCT FROM lines.source)
+    )
 ),
 removed AS (
     SELECT doc_id, count(*) AS n_lines, sum(len(lines.words)) AS n_words
