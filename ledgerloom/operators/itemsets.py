@@ -12,13 +12,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.rows import join_on_keys, union_all
+from ledgerloom.operators.rows import broadcast_if_small, join_on_keys, union_all
 from ledgerloom.session import checkpointed, task_count
 
 _MASK_BITS = 62
 
-# A long tail is shared among tasks, each starting its extensions from this many of the tail's items.
-_STARTS_PER_TASK = 64
+# A long basket's items are dealt into parts of about this many, so that no row or task holds them all.
+_ITEMS_PER_PART = 256
 
 # Once the tails have no more than this many subsets per item, all larger sets are counted in one pass.
 _SUBSETS_PER_ITEM = 16
@@ -58,7 +58,7 @@ def frequent_itemsets(
 
 
 def _first_projections(members: DataFrame, min_count: int) -> DataFrame:
-    """The frequent items of each distinct basket, under an empty prefix.
+    """The frequent items of each distinct basket under an empty prefix, in one row for each `part` of its `parts`.
 
     The `min_count - 1` longest baskets are never gathered or expanded, since every frequent set is
     also in some other basket. Each item carries a bit mask of the long baskets that hold it, and a
@@ -73,16 +73,25 @@ def _first_projections(members: DataFrame, min_count: int) -> DataFrame:
     mask = F.coalesce(F.bit_or(F.expr("shiftleft(1L, bit)")), F.lit(0))
     items = marked.groupBy("item").agg(F.count("*").alias("count"), mask.alias("mask"))
     kept = join_on_keys(marked.where(F.col("bit").isNull()), items.where(F.col("count") >= min_count), ["item"])
-    tails = kept.groupBy("basket").agg(F.sort_array(F.collect_list(F.struct("count", "item", "mask"))).alias("tail"))
+    divided = sizes.select("basket", F.ceil(F.col("count") / _ITEMS_PER_PART).alias("parts")).where("parts > 1")
+    dealt = join_on_keys(kept, broadcast_if_small(divided), ["basket"], "left").fillna({"parts": 1})
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("item"), "parts"))
     distinct = (
-        tails.where(F.size("tail") > 1)
-        .groupBy("tail")
+        _tails(dealt, F.struct("count", "item", "mask"))
+        .groupBy("tail", "parts", "part", F.when(F.col("parts") > 1, F.col("basket")).alias("divided"))
         .agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
+        .drop("divided")
     )
     empty_prefix = _prefix(F.slice(F.col("tail.item"), 1, 0), F.lit(-1).cast("bigint"), F.lit(1.0))
     return distinct.withColumn("prefix", empty_prefix)
 
 
+def _tails(dealt: DataFrame, member: Column, *keys: str) -> DataFrame:
+    """Gather each part's members in order. A whole tail of one item extends nothing, and is left out."""
+    tails = dealt.groupBy("basket", *keys, "parts", "part").agg(F.sort_array(F.collect_list(member)).alias("tail"))
+    return tails.where("size(tail) > 1 or parts > 1")
+
+
 def _prefix(items: Column, mask: Column, count_product: Column) -> Column:
     return F.struct(items.alias("items"), mask.alias("mask"), count_product.alias("count_product"))
 
@@ -98,20 +107,26 @@ def _extended(prefix: Column, member: Column) -> Column:
 def _has_few_subsets(projections: DataFrame) -> bool:
     length = F.size("tail")
     few = (F.sum(F.pow(2, length)) <= _SUBSETS_PER_ITEM * F.sum(length)) & (F.max(length) <= _LONGEST_FINAL_TAIL)
-    return projections.agg(F.coalesce(few, F.lit(True))).first()[0]
+    return projections.agg(F.coalesce(few & (F.max("parts") == 1), F.lit(True))).first()[0]
+
+
+def _tiles(projections: DataFrame) -> DataFrame:
+    """Each part of a `tail`, once beside each part of the same tail as `firsts`, and spread over tasks."""
+    tasks, tile = task_count(projections.sparkSession), ["basket", "items", "first_part", "part"]
+    whole = projections.where("parts = 1").repartition(tasks, "basket", "prefix").withColumn("firsts", F.col("tail"))
+    divided = projections.where("parts > 1").withColumn("items", F.col("prefix.items"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    firsts = divided.select("basket", "items", "part", every, "tail").toDF(*tile, "firsts").repartition(tasks, *tile)
+    lasts = divided.withColumn("first_part", every).repartition(tasks, *tile)
+    return whole.unionByName(lasts.join(firsts.hint("merge"), tile).select(whole.columns))
 
 
 def _pair_extensions(projections: DataFrame) -> DataFrame:
     """Move one tail item into the prefix, and offer each later one as the `last` item of a `candidate`."""
-    offsets = F.explode(F.sequence(F.lit(0), F.size("tail") - 1, F.lit(_STARTS_PER_TASK)))
-    shares = projections.withColumn("offset", offsets).repartition(
-        task_count(projections.sparkSession), "basket", "offset"
-    )
-    starts = F.slice("tail", F.col("offset") + 1, _STARTS_PER_TASK)
-    firsts = shares.select("*", F.posexplode(starts).alias("position", "first"))
-    later = F.slice("tail", F.col("offset") + F.col("position") + 2, F.size("tail"))
+    firsts = _tiles(projections).withColumn("first", F.explode("firsts"))
     longer = firsts.withColumn("prefix", _extended(F.col("prefix"), F.col("first")))
-    extensions = longer.select("basket", "weight", "prefix", F.explode(later).alias("last"))
+    pairs = longer.withColumn("last", F.explode("tail")).where(F.col("first") < F.col("last"))
+    extensions = pairs.select("basket", "weight", "prefix", "parts", "part", "last")
     return extensions.withColumn("candidate", _extended(F.col("prefix"), F.col("last")))
 
 
@@ -134,5 +149,4 @@ def _frequent(extensions: DataFrame, min_count: int) -> DataFrame:
 
 def _next_projections(extensions: DataFrame, frequent: DataFrame) -> DataFrame:
     kept = extensions.withColumn("items", F.col("candidate.items")).join(frequent, "items", "left_semi")
-    tails = kept.groupBy("basket", "weight", "prefix").agg(F.sort_array(F.collect_list("last")).alias("tail"))
-    return tails.where(F.size("tail") > 1)
+    return _tails(kept, F.col("last"), "weight", "prefix")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import spans
+from ledgerloom.operators import itemsets
 from ledgerloom.operators.asof import asof_join
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.itemsets import frequent_itemsets
@@ -130,9 +131,10 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert connected_components(edges.where("a = b")).isEmpty()
 
 
+@pytest.mark.parametrize("part_size", [3, 256])
 @pytest.mark.parametrize(("min_count", "max_size"), [(4, None), (2, 2), (1, 2)])
-def test_frequent_itemsets_equal_counting_all_subsets(spark, monkeypatch, min_count, max_size):
-    monkeypatch.setattr("ledgerloom.operators.itemsets._STARTS_PER_TASK", 3)
+def test_frequent_itemsets_equal_counting_all_subsets(spark, monkeypatch, min_count, max_size, part_size):
+    monkeypatch.setattr(itemsets, "_ITEMS_PER_PART", part_size)
     random = Random(3)
     baskets = [random.sample(range(14), random.randint(1, 10)) for _ in range(30)] + [list(range(14))] + [[1, 2, 3]] * 3
     counts = Counter(
@@ -165,6 +167,13 @@ def test_one_huge_basket_is_counted_without_pairing_its_items(spark):
     assert_same_rows(found.groupBy("basket_count").count(), [(2, 50_000)])
 
 
+def test_no_row_holds_the_whole_of_a_long_basket(spark):
+    members = spark.range(60_000).selectExpr("struct(id % 3 as id) as basket", "id div 3 as item")
+    lengths = itemsets._first_projections(members, min_count=2).select(F.size("tail").alias("length"))
+    longest, total = lengths.agg(F.max("length"), F.sum("length")).first()
+    assert longest < 2 * itemsets._ITEMS_PER_PART and total == 40_000
+
+
 def test_similar_texts_equal_comparing_all_pairs(spark):
     random = Random(4)
     names = ["".join(random.choices("абвгдеж ", k=40)) for _ in range(40)]
