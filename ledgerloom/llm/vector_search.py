@@ -5,8 +5,9 @@ l × ((difference of means)² + (difference of deviations)²), and the bound tig
 2 q·x = |q|² + |x|² − |q − x|², it is also an upper bound on the score. Pairs are tested from coarse to fine
 against the query's k-th best score so far, and only the survivors are scored exactly.
 
-Queries and candidates are both dealt into blocks of bounded size, and each task meets one block of each. Nothing is
-broadcast or collected, and equal vectors spread like any others.
+Queries and candidates are both dealt into blocks, and each task meets one block of each. A vector travels once for
+every block of the other side, so blocks are as large as a task's memory allows. Nothing is broadcast or collected, and
+equal vectors spread like any others.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from ledgerloom.operators.rows import top_per_key
 
 SEGMENT_LENGTHS = (16, 4, 2)
 
+# A block with its statistics takes about 20 bytes per component.
+BLOCK_COMPONENTS = 1 << 21
+
+_QUERIES_AT_ONCE = 1024
 _TILE = 256
 _LONG = np.iinfo(np.int64)
 
@@ -43,16 +48,25 @@ def quantized(vectors: DataFrame, scale: int, id_column: str = "vec_id", column:
 
 
 def top_matches(
-    queries: DataFrame, candidates: DataFrame, k: int, query_block: int = 1024, candidate_block: int = 8192
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    query_block: int | None = None,
+    candidate_block: int | None = None,
 ) -> DataFrame:
     """Each query's `k` candidates of highest inner product: `query_id`, `rank` (from 1), `vec_id` and `score`.
 
     Both sides come from `quantized`. A query never matches its own id, and gets all candidates if there are fewer than
     `k`. Ties go to the smaller id. A shorter vector counts as padded with zeros, and a score stops at the limits of a
     long.
+
+    The block sizes change no result. By default a block has as many vectors as make `BLOCK_COMPONENTS`.
     """
-    query_blocks = math.ceil(queries.count() / query_block)
-    candidate_blocks = math.ceil(candidates.count() / candidate_block)
+    shape = [F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))]
+    (query_count, candidate_count), lengths = zip(queries.agg(*shape).first(), candidates.agg(*shape).first())
+    fitting = max(1, BLOCK_COMPONENTS // _padded(max(lengths)))
+    query_blocks = math.ceil(query_count / (query_block or fitting))
+    candidate_blocks = math.ceil(candidate_count / (candidate_block or fitting))
 
     def dealt(blocks: int) -> Column:
         return F.pmod(F.xxhash64("id"), max(blocks, 1)).cast("int")
@@ -78,6 +92,11 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     return math.sqrt(length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)])
 
 
+def _padded(length: int) -> int:
+    """The least width that holds `length` components in whole segments."""
+    return SEGMENT_LENGTHS[0] * max(1, math.ceil(length / SEGMENT_LENGTHS[0]))
+
+
 class _Block:
     """Vectors in order of id, with their statistics at every resolution."""
 
@@ -91,38 +110,45 @@ class _Block:
         self.levels = [segment_statistics(self.vectors, length) for length in SEGMENT_LENGTHS]
 
 
-def _search_block(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    query, candidate, score = (np.empty(0, np.int64),) * 3
+def _search_block(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> np.ndarray:
+    """The best `k` of these candidates for each query, in three rows: query ids, candidate ids and scores."""
     if not len(query_rows) or not len(candidate_rows):
-        return query, candidate, score
-    longest = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (query_rows, candidate_rows))
-    width = SEGMENT_LENGTHS[0] * max(1, math.ceil(longest / SEGMENT_LENGTHS[0]))
-    queries, candidates = _Block(query_rows, width), _Block(candidate_rows, width)
+        return np.empty((3, 0), np.int64)
+    width = _padded(max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (query_rows, candidate_rows)))
+    candidates = _Block(candidate_rows, width)
+    parts = (query_rows.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(query_rows), _QUERIES_AT_ONCE))
+    return np.hstack([_best(_Block(part, width), candidates, k) for part in parts])
 
+
+def _best(queries: _Block, candidates: _Block, k: int) -> np.ndarray:
+    query, candidate, score = np.empty((3, 0), np.int64)
     # Candidates come in order of id, so a later one has to beat the k-th score; equalling it is not enough.
     needed = np.full(len(queries.ids), -np.inf)
     start, size = 0, k + 1
     while start < len(candidates.ids):
         pairs = _survivors(queries, candidates, slice(start, start + size), needed)
-        found = (*pairs, _scores(queries, candidates, *pairs))
-        query, candidate, score = map(np.concatenate, zip((query, candidate, score), found))
+        scores = _scores(queries, candidates, *pairs)
+        contenders = np.stack([*pairs, scores])[:, scores + 1.0 >= needed[pairs[0]]]
+        query, candidate, score = np.hstack([(query, candidate, score), contenders])
         order = np.lexsort((candidate, ~score, query))
         rank = ranges(0, np.diff(np.flatnonzero(run_starts(query[order])), append=len(order)))
         needed[query[order[rank == k - 1]]] = score[order[rank == k - 1]] + 1.0
         query, candidate, score = (values[order[rank < k]] for values in (query, candidate, score))
         start, size = start + size, min(2 * size, _TILE)
-    return queries.ids[query], candidates.ids[candidate], score
+    return np.stack([queries.ids[query], candidates.ids[candidate], score])
 
 
 def _survivors(queries: _Block, candidates: _Block, tile: slice, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose least possible distance, at every resolution, still allows the `needed` score."""
+    """The pairs whose least possible distance, at every resolution, still allows the `needed` score.
+
+    That score allows a squared distance of |q|² + |x|² − 2 × needed. The statistics s keep a vector's norm, so the
+    least one is |q|² + |x|² − 2 × s(q)·s(x), and the norms cancel in the comparison.
+    """
+    rounding = 1e-12 * np.sqrt(queries.squares * candidates.squares[tile].max())
     alive = queries.ids[:, None] != candidates.ids[tile]
     for query_level, candidate_level in zip(queries.levels, candidates.levels):
         open_rows = np.flatnonzero(alive.any(axis=1))
-        squares = queries.squares[open_rows, None] + candidates.squares[tile]
-        least_distance = squares - 2 * query_level[open_rows] @ candidate_level[tile].T
-        rounding = 1e-12 * squares
-        alive[open_rows] &= least_distance - rounding <= squares - 2 * needed[open_rows, None]
+        alive[open_rows] &= query_level[open_rows] @ candidate_level[tile].T >= (needed - rounding)[open_rows, None]
     query, candidate = np.nonzero(alive)
     return query, candidate + tile.start
 

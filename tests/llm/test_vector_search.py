@@ -30,6 +30,25 @@ def test_matches_equal_a_full_ranking_with_ties_and_many_blocks(spark, width, re
     assert_same_rows(top_matches(vectors.where("id % 10 = 0"), vectors, 5, 30, 300), expected)
 
 
+def test_default_blocks_shrink_with_the_width_and_change_no_result(spark, monkeypatch):
+    matrix = np.random.default_rng(2).integers(-9, 9, (300, 40))
+    vectors = quantized(embeddings(spark, enumerate((matrix + 0.5).tolist())), scale=1)
+    in_one_block = rows(top_matches(vectors, vectors, 5))
+    monkeypatch.setattr(vector_search, "BLOCK_COMPONENTS", 48 * 100)
+    in_nine_cells = top_matches(vectors, vectors, 5)
+    assert in_nine_cells._jdf.queryExecution().analyzed().toString().count("sequence(0, 2") == 2
+    assert rows(in_nine_cells) == in_one_block
+
+
+def test_a_block_of_many_queries_is_searched_in_parts():
+    matrix = np.random.default_rng(3).integers(-3, 3, (2500, 8))
+    block = pa.table({"id": range(2500), "vector": list(matrix)})
+    scores = matrix @ matrix[:400].T
+    np.fill_diagonal(scores, -999)
+    _, found, _ = vector_search._search_block(block, block.slice(0, 400), 5)
+    assert (found.reshape(-1, 5) == np.argsort(-scores, axis=1, stable=True)[:, :5]).all()
+
+
 def test_odd_vectors(spark):
     usable = [(0, [1.0, -0.5]), (1, [2.0]), (1, [2.0]), (2, []), (3, [1e30, 1e30, 7.0]), (4, [-1e30, 1e30])]
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [-math.inf, 1.0]), (None, [9.0, 9.0])]
