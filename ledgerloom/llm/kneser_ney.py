@@ -7,8 +7,9 @@ The model is counted from all trusted text and stays a Spark table. For a word w
 where `kept` is an n-gram's count less its discount, `total` sums the counts after a context, and `reserved` is what
 they do not keep. Below the highest order, an n-gram's count is the number of different words seen before it.
 
-N-grams of two or more words that were seen only once are pruned, and their whole count is reserved. They still count
-in every statistic, which can all be worked out from the repeated n-grams alone.
+The model holds every n-gram. Most are *singles*: two or more words that were seen only once. A single has one word
+before it and one after it, so all singles of a length have the same statistics, and only their keys are stored. What
+they add to a context follows from the context's count and its repeated n-grams, so training never joins them.
 
 Words are taken in lower case. Each text ends with an end mark, and as many of them as the order needs precede it.
 """
@@ -18,7 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.shards import BLOCKS_PER_WAVE, REPLY, Shards, TextBlocks, by_shard, look_up, relay_ranges, unpack
+from ledgerloom.llm.shards import (
+    BLOCKS_PER_WAVE,
+    REPLY,
+    Shards,
+    TextBlocks,
+    by_shard,
+    look_up,
+    pack,
+    relay_ranges,
+    unpack,
+)
 from ledgerloom.llm.words import (
     as_texts,
     offsets_of,
@@ -47,7 +58,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _END = np.uint64(0x9E3779B97F4A7C15)
 _STATISTICS = ["kept", "reserved", "total"]
 _NGRAM = np.dtype([("key", np.uint64), *((name, np.float32) for name in _STATISTICS)])
-_PACKED = "shard int, entries long, ngrams binary"
+_SINGLE = np.dtype([("key", np.uint64)])
+_PACKED = "shard int, entries long, ngrams binary, single_length long"
 _NGRAMS_PER_SHARD = 1 << 18
 _BATCHES_PER_ROW = 25
 
@@ -56,13 +68,26 @@ _Counts = tuple[np.ndarray, dict[str, np.ndarray]]
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The `size` n-grams lie in packed `rows`, each key with its statistics. `unknown` is a new word's probability."""
+    """The `size` n-grams lie in packed `rows`. `unknown` is a new word's probability.
+
+    A row whose `single_length` is 0 has each key with its statistics. The others have only the keys of singles, whose
+    statistics `singles` gives by length.
+    """
 
     rows: DataFrame
     size: int
     order: int
     total: float
     unknown: float
+    singles: dict[int, tuple[float, float, float]]
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The `ngrams` of one length that are not singles, and the discount of those that are."""
+
+    ngrams: DataFrame
+    single_discount: float
 
 
 def train_model(trusted: DataFrame, order: int = 3, waves: int = 4) -> NgramModel:
@@ -76,14 +101,17 @@ def train_model(trusted: DataFrame, order: int = 3, waves: int = 4) -> NgramMode
             documents, blocks = texts.count(), TextBlocks.of(texts).count
             parts = min(waves, math.ceil(blocks / BLOCKS_PER_WAVE))
             counts = union_all(scratch.store(_counted(texts, order, blocks, part, parts)) for part in range(parts))
-        levels, longer = [], None
+        levels, singles, longer = [], {}, None
         for length in range(order, 0, -1):
             level = _discounted(counts.where(F.col("length") == length), longer, scratch)
             levels.append(stored(_statistics(level, longer, _start_key(length), documents).mapInArrow(_pack, _PACKED)))
+            singles[length] = (1 - level.single_discount, *((longer.single_discount, 1) if longer else (0, 0)))
             longer = level
-        words, total, kept = longer.agg(F.count("*"), F.sum("adjusted"), F.sum("kept")).first()
+        words, total, kept = longer.ngrams.agg(F.count("*"), F.sum("adjusted"), F.sum("kept")).first()
+        packed = ["0 as shard", "count as entries", "singles as ngrams", "length as single_length"]
+        levels.append(stored(counts.where("key is null and count > 0").selectExpr(*packed)))
     rows, unknown = union_all(levels), (1 - kept / total) / (words + 1) if words else 1.0
-    return NgramModel(rows, rows.agg(F.sum("entries")).first()[0] or 0, order, total or 1, unknown)
+    return NgramModel(rows, rows.agg(F.sum("entries")).first()[0] or 0, order, total or 1, unknown, singles)
 
 
 def perplexities(docs: DataFrame, model: NgramModel, language: str = "lang", waves: int = 8) -> DataFrame:
@@ -92,17 +120,17 @@ def perplexities(docs: DataFrame, model: NgramModel, language: str = "lang", wav
     Texts are scored whole; an empty one is scored on its end mark alone. The corpus meets the model's shards in up to
     `waves` parts, which divides the scratch space and changes no result.
     """
-    order, total, unknown = model.order, model.total, model.unknown
+    order, total, unknown, singles = model.order, model.total, model.unknown, model.singles
     parts = TextBlocks.in_waves(docs.select("doc_id", F.col(language).alias("lang"), "text"), waves)
     shards = max(math.ceil(model.size / _NGRAMS_PER_SHARD), *(wave.count for wave in parts))
 
     def into_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in chain.from_iterable(batch["ngrams"] for batch in batches):
-            ngrams = np.frombuffer(row.as_buffer(), _NGRAM)
-            yield from by_shard(ngrams["key"], shards, ngrams=ngrams).to_batches()
+        for batch in batches:
+            for row, length in zip(batch["ngrams"], batch["single_length"].to_pylist()):
+                yield from _packed_rows(np.frombuffer(row.as_buffer(), _SINGLE if length else _NGRAM), shards, length)
 
     def known_ngrams(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        known = unpack(shard["ngrams"], _NGRAM)
+        known = _unpacked(shard, singles)
         return look_up(asked, known["key"], known)
 
     def serve(questions: DataFrame) -> DataFrame:
@@ -184,7 +212,7 @@ def _distinct(context: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> _Co
 
 
 def _counted(texts: DataFrame, order: int, blocks: int, part: int, parts: int) -> DataFrame:
-    """One part of the n-grams that escape pruning, with their raw `count`. Rows without a `key` count the pruned.
+    """One part of the n-grams, with their raw `count`. A row without a `key` packs the keys of `count` `singles`.
 
     With very many shards, the counts of a group of tasks are first summed in relays, each for a range of keys.
     """
@@ -214,9 +242,13 @@ def _counted(texts: DataFrame, order: int, blocks: int, part: int, parts: int) -
 
     def count_shard(rows: pa.Table) -> pa.Table:
         keys, columns = summed(rows, np.int64 if relays else np.uint32)
-        stays = (columns["count"] > 1) | (rows["length"][0].as_py() == 1)
-        ngrams = pa.table({name: values[stays].view(np.int64) for name, values in {"key": keys, **columns}.items()})
-        ngrams = pa.concat_tables([ngrams, pa.table({"count": [np.count_nonzero(~stays)]})], promote_options="default")
+        length = rows["length"][0].as_py()
+        # A run of end marks is the context of every text's first word, however seldom it was itself predicted.
+        single = (columns["count"] == 1) & (length > 1) & (keys.view(np.int64) != _start_key(length))
+        ngrams = pa.table({name: values[~single].view(np.int64) for name, values in {"key": keys, **columns}.items()})
+        entries = np.array([np.count_nonzero(single)])
+        singles = pa.table({"count": entries, "singles": pack(keys[single], entries)})
+        ngrams = pa.concat_tables([ngrams, singles], promote_options="default")
         return ngrams.append_column("length", pa.repeat(rows["length"][0], len(ngrams)))
 
     packed = "shard int, context binary, suffix binary, count binary, length long"
@@ -224,21 +256,22 @@ def _counted(texts: DataFrame, order: int, blocks: int, part: int, parts: int) -
     if relays:
         grouped = partial.withColumn("tasks", F.spark_partition_id() % relays)
         partial = grouped.groupBy("tasks", "length", "shard").applyInArrow(count_relay, packed)
-    counted = "key long, context long, suffix long, count long, length long"
+    counted = "key long, context long, suffix long, count long, singles binary, length long"
     return partial.groupBy("length", "shard").applyInArrow(count_shard, counted)
 
 
-def _discounted(counts: DataFrame, longer: DataFrame | None, scratch: Scratch) -> DataFrame:
+def _discounted(counts: DataFrame, longer: _Level | None, scratch: Scratch) -> _Level:
     """The n-grams of one length, with their `adjusted` count and what is `kept` of it."""
     ngrams = counts.where("key is not null").selectExpr("key", "context", "suffix", "count", "count as adjusted")
     if longer is not None:
-        repeats = longer.groupBy(F.col("suffix").alias("key")).agg(F.sum(F.col("count") - 1).alias("repeats"))
+        repeats = longer.ngrams.groupBy(F.col("suffix").alias("key")).agg(F.sum(F.col("count") - 1).alias("repeats"))
         adjusted = ngrams.join(repeats, "key", "left").withColumn("adjusted", F.expr("count - coalesce(repeats, 0)"))
         ngrams = scratch.store(adjusted.drop("repeats"))
-    pruned = counts.where("key is null").agg(F.sum("count")).first()[0] or 0
+    singles = counts.where("key is null").agg(F.sum("count")).first()[0] or 0
     once, *more_often = ngrams.agg(*(F.count_if(F.col("adjusted") == times) for times in (1, 2, 3, 4))).first()
-    discounts = F.lit(list(estimate_discounts(once + pruned, *more_often)))
-    return ngrams.withColumn("kept", F.col("adjusted") - discounts[F.least("adjusted", F.lit(3)) - 1])
+    discounts = estimate_discounts(once + singles, *more_often)
+    discount = F.lit(list(discounts))[F.least("adjusted", F.lit(3)) - 1]
+    return _Level(ngrams.withColumn("kept", F.col("adjusted") - discount), discounts[0])
 
 
 def estimate_discounts(*seen: int) -> tuple[float, ...]:
@@ -250,16 +283,22 @@ def estimate_discounts(*seen: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _statistics(level: DataFrame, longer: DataFrame | None, start_key: int, documents: int) -> DataFrame:
-    """What each n-gram keeps, and its statistics as the context of the `longer` ones."""
-    terms = level.selectExpr("key", "kept", "0D as reserved", "0L as total")
+def _statistics(level: _Level, longer: _Level | None, start_key: int, documents: int) -> DataFrame:
+    """What each n-gram keeps, and its statistics as the context of the `longer` ones.
+
+    Every use of a context is first taken for a single. Each other n-gram then puts its own terms in place of its uses.
+    """
+    ngrams = level.ngrams
+    terms = ngrams.selectExpr("key", "kept", "0D as reserved", "0L as total")
     if longer is not None:
         uses = F.when(F.col("key") != start_key, F.col("count"))
-        start = level.sparkSession.range(1).select(F.lit(start_key).alias("key"), F.lit(documents).alias("total"))
+        start = ngrams.sparkSession.range(1).select(F.lit(start_key).alias("key"), F.lit(documents).alias("total"))
+        discount = longer.single_discount
+        reserved = (F.col("adjusted") - F.col("kept") - discount * F.col("count")).alias("reserved")
         parts = [
-            level.select("key", "kept", uses.alias("reserved"), uses.alias("total")),
-            start.selectExpr("key", "0 as kept", "total as reserved", "total"),
-            longer.selectExpr("context as key", "adjusted - count - kept as reserved", "adjusted - count as total"),
+            ngrams.select("key", "kept", (discount * uses).alias("reserved"), uses.alias("total")),
+            start.select("key", F.lit(0).alias("kept"), (discount * F.col("total")).alias("reserved"), "total"),
+            longer.ngrams.select(F.col("context").alias("key"), reserved, F.expr("adjusted - count as total")),
         ]
         terms = union_all(parts).groupBy("key").agg(*(F.sum(name).alias(name) for name in _STATISTICS))
     return terms.select("key", *(F.col(name).cast("float") for name in _STATISTICS))
@@ -270,5 +309,25 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(batches, _BATCHES_PER_ROW)):
         rows = pa.Table.from_batches(some)
         records = np.rec.fromarrays([rows[name].to_numpy() for name in _NGRAM.names], _NGRAM)
-        records = records.take(np.argsort(records["key"]))
-        yield from by_shard(records["key"], 1, ngrams=records).to_batches()
+        yield from _packed_rows(records.take(np.argsort(records["key"])), 1)
+
+
+def _packed_rows(ngrams: np.ndarray, shards: int, single_length: int = 0) -> list[pa.RecordBatch]:
+    """One row for each shard of these n-grams, which are in order of key."""
+    rows = by_shard(ngrams["key"], shards, ngrams=ngrams)
+    return rows.append_column("single_length", pa.repeat(single_length, len(rows))).to_batches()
+
+
+def _unpacked(rows: pa.Table, singles: dict[int, tuple[float, float, float]]) -> np.ndarray:
+    """All n-grams of packed `rows`, each with its statistics."""
+
+    def of_length(length: int) -> pa.ChunkedArray:
+        return rows["ngrams"].filter(pc.equal(rows["single_length"], length))
+
+    parts = [unpack(of_length(0), np.uint8)]
+    for length, statistics in singles.items():
+        keys = unpack(of_length(length), np.uint64)
+        records = np.array([(0, *statistics)], _NGRAM).repeat(len(keys))
+        records["key"] = keys
+        parts.append(records.view(np.uint8))
+    return np.concatenate(parts).view(_NGRAM)

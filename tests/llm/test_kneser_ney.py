@@ -14,7 +14,7 @@ END = None
 
 
 class PlainModel:
-    """Interpolated modified Kneser-Ney from dictionaries of all n-grams, in which those seen once keep nothing."""
+    """Interpolated modified Kneser-Ney from dictionaries of all n-grams."""
 
     def __init__(self, texts, order):
         self.order = order
@@ -26,8 +26,7 @@ class PlainModel:
         for ngram, count in adjusted.items():
             discounts = estimate_discounts(*(seen[len(ngram), times] for times in (1, 2, 3, 4)))
             self.total[ngram[:-1]] += count
-            if len(ngram) == 1 or raw[ngram] > 1:
-                self.kept[ngram[:-1]][ngram[-1]] = count - discounts[min(count, 3) - 1]
+            self.kept[ngram[:-1]][ngram[-1]] = count - discounts[min(count, 3) - 1]
         self.reserved = {context: total - sum(self.kept[context].values()) for context, total in self.total.items()}
 
     def ngrams(self, text):
@@ -71,6 +70,16 @@ def test_perplexities_equal_the_plain_models(spark, small_blocks, order):
     assert [found[number]["perplexity"] for number in range(len(texts))] == expected
 
 
+@pytest.mark.parametrize(("order", "empty_texts"), [(2, 0), (3, 1)])
+def test_ngrams_seen_once_keep_their_discounted_count(spark, order, empty_texts):
+    trusted, texts = ["a b c d e", *[""] * empty_texts], ["a b c d e", "e d c b a", "a b e", ""]
+    model, plain = train_model(documents(spark, trusted), order), PlainModel(trusted, order)
+    scores = by_id(perplexities(documents(spark, texts), model))
+    found = [scores[number]["perplexity"] for number in range(len(texts))]
+    assert 2 * found[0] < found[1]
+    assert found == pytest.approx(list(map(plain.perplexity, texts)), rel=1e-5)
+
+
 def test_relays_change_no_perplexity(spark, relays):
     trusted, texts = [*zipf_texts(1, 400), None], [*zipf_texts(2, 600), None, " "]
     model, plain = train_model(documents(spark, trusted), waves=1), PlainModel(trusted, 3)
