@@ -43,6 +43,8 @@ _PROFILE = ", ".join(f"{name} long" for name in MEASURES) + ", lines array<struc
 class QualityLimits:
     """A line is boilerplate once its host's documents that hold it pass both `line_documents` and `line_share`.
 
+    Once they pass `any_share_documents`, it is boilerplate however large the host is.
+
     A document needs `min_words` words, before and after cleaning. At most `repeat_percent` of them may lie in
     repeated passages, and at most `removed_percent` in boilerplate.
     """
@@ -52,6 +54,7 @@ class QualityLimits:
     min_words: int = 20
     repeat_percent: int = 30
     removed_percent: int = 50
+    any_share_documents: int = 100
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -104,9 +107,10 @@ def _boilerplate(documents: DataFrame, limits: QualityLimits) -> DataFrame:
     """The `host` and `hash` of every line above the limits."""
     host_sizes = documents.groupBy("host").agg(F.count("lines").alias("host_documents"))
     holders = documents.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    common = holders.groupBy("host", "hash").count().where(F.col("count") > limits.line_documents)
+    widespread = F.col("count") > limits.any_share_documents
+    common = holders.groupBy("host", "hash").count().where((F.col("count") > limits.line_documents) | widespread)
     above_share = F.col("count") > limits.line_share * F.col("host_documents")
-    return join_on_keys(common, host_sizes, ["host"]).where(above_share).select("host", "hash")
+    return join_on_keys(common, host_sizes, ["host"]).where(above_share | widespread).select("host", "hash")
 
 
 def _profile(texts: pa.Array) -> dict[str, object]:

@@ -16,7 +16,7 @@ boilerplate AS (
     SELECT source, words
     FROM lines
     GROUP BY source, words
-    HAVING count(DISTINCT content) > greatest(
+    HAVING count(DISTINCT content) > 100 OR count(DISTINCT content) > greatest(
         5, 0.005 * (SELECT count(DISTINCT text) FROM texts WHERE texts.source IS NOT DISTINCT FROM lines.source)
     )
 ),
