@@ -7,7 +7,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,8 @@ SESSION_DEFAULTS = {
 }
 
 _folder_lock = threading.Lock()
+_setting_lock = threading.Lock()
+_earlier_values: dict[tuple[SparkSession, str], list[str]] = defaultdict(list)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,6 +42,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def using_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a while. Threads may share a session, so the last of them to finish restores it."""
+    with _setting_lock:
+        _earlier_values[spark, name].append(spark.conf.get(name))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _setting_lock:
+            spark.conf.set(name, _earlier_values[spark, name].pop())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 

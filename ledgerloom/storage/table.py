@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from copy import copy
 from functools import cache
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.rows import join_on_keys, union_all
 from ledgerloom.schemas import Schema, ddl
+from ledgerloom.session import using_setting
 from ledgerloom.storage.commits import APPEND, REPLACE, UPSERT, Commit, CommitLog, Manifest, literal_path, path_exists
 
 PARTITION = "part"
@@ -21,6 +23,13 @@ MAX_BROADCAST_KEYS = 500_000
 # A write that leaves more folders than this to be read folds the newest together.
 MAX_LIVE_COMMITS = 12
 
+# A task writes a dense table to this many partitions at once. Only if it meets more does it sort its remaining rows.
+MAX_OPEN_FILES = 48
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Each open file buffers one row group, so these are small. Dictionaries would hide runs of numbers from the compressor.
+DENSE_FORMAT = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(8 << 20)}
+
 
 def by_month(column: str) -> str:
     """A partitioning by the month of a date or time."""
@@ -39,7 +48,8 @@ class Table:
 
     `key` names the columns by which rows are superseded; many rows may share a key. `partitioning` is an SQL
     expression that numbers each row's subfolder. `initial` gives the rows that the table had before its first commit,
-    or None if it had none.
+    or None if it had none. A `dense` table holds daily series, far larger than what they are computed from. Its rows
+    are compressed harder, and written as they come rather than sorted by partition, which would spill them to disk.
     """
 
     def __init__(
@@ -50,12 +60,14 @@ class Table:
         key: Sequence[str] = (),
         partitioning: str | None = None,
         initial: Callable[[], DataFrame | None] = lambda: None,
+        dense: bool = False,
     ) -> None:
         self.spark = spark
         self.log = CommitLog(spark, path)
         self.schema = schema
         self.key = list(key)
         self.partitioning = partitioning
+        self.dense = dense
         self._initial = cache(initial)
         self._pin: Manifest | None = None
 
@@ -214,7 +226,9 @@ class Table:
         columns = _conformed(self.schema)
         if self.partitioning:
             columns.append(PARTITION if PARTITION in rows.columns else f"{self.partitioning} as {PARTITION}")
-        rows.selectExpr(*columns).write.parquet(f"{folder}/rows", partitionBy=PARTITION if self.partitioning else None)
+        writer = rows.selectExpr(*columns).write.options(**(DENSE_FORMAT if self.dense else {}))
+        with using_setting(rows.sparkSession, OPEN_FILES_SETTING, str(MAX_OPEN_FILES)) if self.dense else nullcontext():
+            writer.parquet(f"{folder}/rows", partitionBy=PARTITION if self.partitioning else None)
 
     def _write_keys(self, keys: DataFrame, folder: str) -> int:
         keys.selectExpr(*_conformed(self._key_schema())).distinct().write.parquet(f"{folder}/keys")

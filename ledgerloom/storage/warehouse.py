@@ -22,6 +22,7 @@ CHANGE_KEYS = {
     "portfolio_performance": ["account_id"],
 }
 PARTITIONINGS = {"portfolio_performance": by_month("value_date")}
+DENSE_TABLES = {"portfolio_performance"}
 
 
 class MissingTableError(LookupError):
@@ -60,7 +61,8 @@ class Warehouse:
         schema = schema or TABLES[name]
         key = CHANGE_KEYS.get(name, ()) if key is None else key
         path, partitioning = f"{self.root}/{name}", partitioning or PARTITIONINGS.get(name)
-        return Table(self.spark, path, schema, key, partitioning, lambda: self._initial(name, schema, key))
+        dense = name in DENSE_TABLES
+        return Table(self.spark, path, schema, key, partitioning, lambda: self._initial(name, schema, key), dense)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table that must exist, so that a mistyped folder is not taken for empty data."""

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerloom.plans import dictionaries, loads, merges, quarantine, queries, refresh, restatements, snapshot
 from ledgerloom.portfolio.performance import portfolio_performance
@@ -265,6 +266,25 @@ def test_a_candle_that_lands_as_a_plain_file_reaches_the_snapshot(spark, tmp_pat
         assert set(rows(warehouse.read(snapshot.SNAPSHOT), "current_price")) == {(close,), (None,)}
 
 
+@pytest.mark.parametrize("opened_on", ["2024-01-01", "2020-01-01"])
+def test_the_snapshot_is_written_compactly_to_many_months_at_once(spark, warehouse, monkeypatch, opened_on):
+    trade = {"ticker": "AAA", "currency": "RUB", "operation": "BUY", "trade_type": "S", "quantity": 2, "price": 3}
+    warehouse.table("trades").replace(table(spark, "trades", [trade], trade_date=opened_on))
+    setting, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def noting_the_setting(*arguments, **options):
+        open_files.append(int(spark.conf.get(setting)))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_setting)
+    snapshot.refresh_performance(warehouse, TODAY)
+    assert min(open_files) > 12 and spark.conf.get(setting) == "0"
+    files = Path(warehouse.root).glob(f"{snapshot.SNAPSHOT}/*/rows/part=*/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+    market = (warehouse.table(name).read() for name in ("prices", "bond_payments"))
+    assert_same_rows(warehouse.read(snapshot.SNAPSHOT), portfolio_performance(warehouse.read("trades"), *market, TODAY))
+
+
 def test_the_current_report_opens_two_months(spark, small_data, tmp_path):
     warehouse = Warehouse(spark, small_data).branch(str(tmp_path))
     snapshot.refresh_performance(warehouse, TODAY)
