@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.conventions import HOME_CURRENCY
@@ -14,6 +14,7 @@ from ledgerloom.functions.numbers import sum_or_zero
 from ledgerloom.operators.rows import union_all
 from ledgerloom.plans.snapshot import SNAPSHOT, Basis, refresh_performance
 from ledgerloom.schemas import SERIES
+from ledgerloom.session import checkpointed
 from ledgerloom.storage import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -21,6 +22,11 @@ logger = logging.getLogger(__name__)
 # Values that differ by no more than this are the same.
 TOLERANCE = 1e-6
 
+# Up to this many changed series are broadcast, as one number each. With more, the values of all series are compared.
+MAX_BROADCAST_SERIES = 2_000_000
+
+_DAYS_OF_A_MONTH = range(1, 32)
+
 
 def restatement_log(warehouse: Warehouse) -> Table:
     counts = dict.fromkeys(["account_id", "added_count", "removed_count", "revalued_count"], "bigint")
@@ -28,24 +34,60 @@ def restatement_log(warehouse: Warehouse) -> Table:
     return warehouse.table("restatement_log", {"load_name": "string"} | counts | values)
 
 
+def _series_hash() -> Column:
+    """A hash skips nulls, so it is told where they are."""
+    return F.xxhash64(*SERIES, *map(F.isnull, SERIES))
+
+
+def _changed_series(before: DataFrame, after: DataFrame) -> DataFrame:
+    """As `changed`, the hash of each series that both snapshots have, but not with the same days and values.
+
+    The hashes of equal days cancel out, so only one number per series is shuffled.
+    """
+    days = union_all(rows.withColumn("side", F.lit(side)) for side, rows in enumerate([before, after]))
+    series = days.groupBy(_series_hash().alias("changed")).agg(
+        (F.min("side") < F.max("side")).alias("in_both"),
+        F.bit_xor(F.xxhash64("value_date", "current_value")).alias("difference"),
+    )
+    return series.where("in_both and difference != 0").select("changed")
+
+
+def _with_needed_values(days: DataFrame, changed: DataFrame, today: date) -> DataFrame:
+    """All `days`, but with a `current_value` only today and in the `changed` series. No other can be revalued."""
+    marked = days.join(F.broadcast(changed), _series_hash() == F.col("changed"), "left")
+    is_needed = F.col("changed").isNotNull() | (F.col("value_date") == today)
+    return marked.withColumn("current_value", F.when(is_needed, F.col("current_value")))
+
+
+def _months(days: DataFrame, side: str) -> DataFrame:
+    """One row per series and `month`, with a bit for each day that it has and a place for each day's value.
+
+    A row of fixed width is filled in place. Collecting the days into a list would make Spark sort them all first.
+    """
+    month = F.struct(*SERIES, month_start("value_date").alias("start")).alias("month")
+    numbered = days.select(month, F.dayofmonth("value_date").alias("day"), "current_value")
+    values = F.array(*(F.max(F.when(F.col("day") == day, F.col("current_value"))) for day in _DAYS_OF_A_MONTH))
+    present = F.expr("bit_or(shiftleft(1L, day))")
+    return numbered.groupBy("month").agg(present.alias(f"{side}_days"), values.alias(f"{side}_values"))
+
+
 def snapshot_changes(before: DataFrame, after: DataFrame, today: date) -> DataFrame:
     """Per account of either snapshot: the rows added, removed and revalued, and today's rouble value in both.
 
     Each task first packs its days by series and month, so the series' names are shuffled once a month, not once a day.
+    Past values are shuffled only for series that differ between the snapshots.
     """
-    sides = {"before": before, "after": after}
-    day = F.struct("value_date", F.struct("current_value"))
-    days = union_all(
-        rows.select(*SERIES, month_start("value_date").alias("month"), day.alias(side)) for side, rows in sides.items()
-    )
-    by_day = [F.map_from_entries(F.collect_list(side)).alias(side) for side in sides]
-    months = days.groupBy(*SERIES, "month").agg(*by_day)
-    paired = F.map_zip_with(*sides, lambda on, old, new: F.struct(on.alias("on"), old.alias("old"), new.alias("new")))
-    compared = months.select("account_id", "currency", F.inline(F.map_values(paired)))
-
-    old, new = F.col("old.current_value"), F.col("new.current_value")
-    added, removed = F.col("old").isNull(), F.col("new").isNull()
-    revalued = ~added & ~removed & F.coalesce(F.abs(new - old) > TOLERANCE, old.isNull() != new.isNull())
+    changed = checkpointed(_changed_series(before, after))
+    if changed.count() <= MAX_BROADCAST_SERIES:
+        before, after = (_with_needed_values(days, changed, today) for days in (before, after))
+    months = _months(before, "old").join(_months(after, "new"), "month", "full")
+    days = months.withColumn("day", F.explode(F.lit(list(_DAYS_OF_A_MONTH))))
+    compared = days.select("*", "month.*").withColumn("on", F.date_add("start", F.col("day") - 1))
+
+    old, new = (F.element_at(f"{side}_values", F.col("day")) for side in ("old", "new"))
+    in_old, in_new = (F.bit_get(f"{side}_days", "day").eqNullSafe(1) for side in ("old", "new"))
+    added, removed = in_new & ~in_old, in_old & ~in_new
+    revalued = in_old & in_new & F.coalesce(F.abs(new - old) > TOLERANCE, old.isNull() != new.isNull())
     is_todays = (F.col("on") == today) & (F.col("currency") == HOME_CURRENCY)
     return compared.groupBy("account_id").agg(
         F.count_if(added).alias("added_count"),

@@ -310,6 +310,26 @@ def test_snapshot_changes_count_added_removed_and_revalued_rows(spark):
     )
 
 
+@pytest.mark.parametrize(("broadcast_series", "packed_values"), [(1, 2 * 61 + 4), (0, 6 * 61)])
+def test_only_changed_series_have_their_history_shuffled(spark, monkeypatch, broadcast_series, packed_values):
+    def days(*series):
+        given = spark.createDataFrame(series, "account_id long, original_currency string, currency string, peak long")
+        value = "double(if(id = peak, 9, 1)) as current_value"
+        dated = given.crossJoin(spark.range(61)).selectExpr("*", "date_sub('2024-12-31', int(id)) as value_date")
+        return dated.selectExpr("* except (id, peak)", "'A' as ticker", value)
+
+    months, packed = restatements._months, []
+    monkeypatch.setattr(restatements, "_months", lambda days, side: packed.append(days) or months(days, side))
+    monkeypatch.setattr(restatements, "MAX_BROADCAST_SERIES", broadcast_series)
+    before = days((None, "RUB", "RUB", 3), (2, "RUB", "RUB", 0), (3, None, "RUB", 5))
+    after = days((None, "RUB", "RUB", 60), (2, "RUB", "RUB", 0), (3, "RUB", None, 5))
+    assert_same_rows(
+        restatements.snapshot_changes(before, after, TODAY),
+        [(None, 0, 0, 2, "2024-11-01", 1, 1), (2, 0, 0, 0, None, 9, 9), (3, 61, 61, 0, "2024-11-01", 1, 0)],
+    )
+    assert sum(side.where("current_value is not null").count() for side in packed) == packed_values
+
+
 def test_each_load_is_logged_with_what_it_restated(spark, delivery):
     assert_same_rows(
         queries.performance_restatement(spark, delivery.root),
