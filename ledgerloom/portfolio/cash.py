@@ -12,6 +12,7 @@ from ledgerloom.functions.numbers import millionths, sum_or_zero
 from ledgerloom.operators.spans import each_day, until_next
 from ledgerloom.portfolio.trades import is_buy, is_sell
 from ledgerloom.schemas import WIDE_TOTAL
+from ledgerloom.session import task_count
 
 
 def _bond_cost() -> Column:
@@ -47,7 +48,9 @@ def daily_cash_balances(trades: DataFrame, today: date) -> DataFrame:
     wallet = ["account_id", "currency"]
     so_far = Window.partitionBy(*wallet).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days = trades.where(F.col("trade_date") <= F.lit(today)).groupBy(*wallet, "trade_date")
-    balances = days.agg(F.sum(cash_effect()).alias("change")).withColumn("balance", F.sum("change").over(so_far))
+    # These few rows grow into many days, so Spark must not merge their partitions by size.
+    changes = days.agg(F.sum(cash_effect()).alias("change")).repartition(task_count(trades.sparkSession), *wallet)
+    balances = changes.withColumn("balance", F.sum("change").over(so_far))
     return each_day(until_next(balances, wallet, "trade_date", today)).select(*wallet, "value_date", "balance")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.conventions import HOME_CURRENCY, REPORTING_CURRENCIES
+from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.interest import balancing_rate, cash_flow
 from ledgerloom.functions.numbers import sum_or_zero
 from ledgerloom.market.fx import Converter
@@ -47,12 +48,15 @@ def net_worth_daily(trades: DataFrame, prices: DataFrame, payments: DataFrame, t
             cash.select("account_id", "value_date", "cash", unconverted.alias("unconverted")),
         ]
     )
-    return parts.groupBy("account_id", "value_date").agg(
+    # Securities are valued by ticker, so summing before the shuffle would keep most accounts' days in every task.
+    months = parts.withColumn("month", month_start("value_date")).repartition("account_id", "month")
+    days = months.groupBy("account_id", "month", "value_date").agg(
         sum_or_zero("current_value").alias("securities_rub"),
         sum_or_zero("cash").alias("cash_rub"),
         (sum_or_zero("current_value") + sum_or_zero("cash")).alias("net_worth_rub"),
         F.count_if("unconverted").cast("int").alias("unconverted_count"),
     )
+    return days.drop("month")
 
 
 def portfolio_returns(days: DataFrame, currencies: Sequence[str] = REPORTING_CURRENCIES) -> DataFrame:

@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from ledgerloom.bank.rules import BankRules
 from ledgerloom.catalog import named_queries
 from ledgerloom.operators import similarity
 from ledgerloom.operators.rows import broadcast_if_small, join_on_keys
+from ledgerloom.portfolio.cash import daily_cash_balances
 from ledgerloom.schemas import TRADES
 from tests.helpers import rows, settings, table
 
@@ -66,6 +68,19 @@ def test_days_are_generated_after_the_last_shuffle(plan, name):
     assert re.search(r"Generate explode\(sequence\(first_day", text).start() < text.index("Exchange")
 
 
+def test_a_task_sums_the_net_worth_of_its_own_accounts_only(plan):
+    text = plan("net_worth_daily")
+    assert text.index("partial_sum(current_value") < text.index("Exchange")
+
+
+def test_days_of_cash_are_generated_on_many_tasks(spark):
+    trades = table(spark, "trades", [{"account_id": account} for account in range(200)], trade_date="2024-01-01")
+    days = daily_cash_balances(trades, date(2024, 12, 31)).withColumn("task", F.spark_partition_id())
+    per_task = [count for _, count in rows(days.groupBy("task").count())]
+    assert sum(per_task) == 200 * 366
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_filters_and_column_lists_reach_the_files(plan):
     assert re.search(r"PushedFilters: .*LessThan\(payment_amount,0", plan("bank_outcome"))
     assert re.search(
