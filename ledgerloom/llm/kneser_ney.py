@@ -11,6 +11,8 @@ The model holds every n-gram. Most are *singles*: two or more words that were se
 before it and one after it, so all singles of a length have the same statistics, and only their keys are stored. What
 they add to a context follows from the context's count and its repeated n-grams, so training never joins them.
 
+The model is stored once, in buckets of shards. Scoring sends its questions to them, so the model is not shuffled.
+
 Words are taken in lower case. Each text ends with an end mark, and as many of them as the order needs precede it.
 """
 
@@ -18,8 +20,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +35,13 @@ from ledgerloom.llm.shards import (
     REPLY,
     Shards,
     TextBlocks,
+    as_gaps,
     by_shard,
-    look_up,
-    pack,
+    compressed,
+    decompressed,
+    from_gaps,
     relay_ranges,
+    shard_of,
     unpack,
 )
 from ledgerloom.llm.words import (
@@ -49,7 +55,7 @@ from ledgerloom.llm.words import (
     word_hashes,
 )
 from ledgerloom.operators.rows import join_on_keys, union_all
-from ledgerloom.scratch import Scratch, stored
+from ledgerloom.scratch import Scratch, stored, stored_in_buckets
 from ledgerloom.session import spread
 
 # The discounts for counts of 1, 2 and more when the text is too small or too regular to estimate them.
@@ -58,23 +64,30 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _END = np.uint64(0x9E3779B97F4A7C15)
 _STATISTICS = ["kept", "reserved", "total"]
 _NGRAM = np.dtype([("key", np.uint64), *((name, np.float32) for name in _STATISTICS)])
-_SINGLE = np.dtype([("key", np.uint64)])
+_ANSWER = np.dtype((np.void, 4 * len(_STATISTICS)))
 _PACKED = "shard int, entries long, ngrams binary, single_length long"
-_NGRAMS_PER_SHARD = 1 << 18
+_SHARDS_PER_BUCKET = 4
 _BATCHES_PER_ROW = 25
 
+# What a shard says of a key that is not a single. Of a single, it says the length.
+_UNSEEN, _REPEATED = 0, 1
+
+# Each wave of counting is this share of the one before, since the counts stored so far take up scratch space too.
+_WAVE_RATIO = 0.72
+
 _Counts = tuple[np.ndarray, dict[str, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The `size` n-grams lie in packed `rows`. `unknown` is a new word's probability.
+    """The `size` n-grams lie in packed `rows`, each of one of the `shards`. `unknown` is a new word's probability.
 
-    A row whose `single_length` is 0 has each key with its statistics. The others have only the keys of singles, whose
-    statistics `singles` gives by length.
+    A row whose `single_length` is 0 has each key with its statistics. The others have only the keys of singles, as
+    gaps; `singles` gives their statistics by length.
     """
 
     rows: DataFrame
+    shards: int
     size: int
     order: int
     total: float
@@ -95,23 +108,26 @@ def train_model(trusted: DataFrame, order: int = 3, waves: int = 4) -> NgramMode
 
     The n-grams are counted in up to `waves` parts, which divides the scratch space and changes no result.
     """
-    with Scratch(trusted.sparkSession) as scratch:
-        with Scratch(trusted.sparkSession) as reading:
+    spark = trusted.sparkSession
+    with ExitStack() as folders:
+        with Scratch(spark) as reading:
             texts = reading.store(trusted.select("text"))
-            documents, blocks = texts.count(), TextBlocks.of(texts).count
-            parts = min(waves, math.ceil(blocks / BLOCKS_PER_WAVE))
-            counts = union_all(scratch.store(_counted(texts, order, blocks, part, parts)) for part in range(parts))
+            documents, shards = texts.count(), TextBlocks.of(texts).count
+            parts = {folders.enter_context(Scratch(spark)): wave for wave in _shrinking_waves(shards, waves)}
+            counted = {folder: folder.store(_counted(texts, order, shards, wave)) for folder, wave in parts.items()}
+        counts, scratch = union_all(counted.values()), folders.enter_context(Scratch(spark))
+        buckets = math.ceil(shards / _SHARDS_PER_BUCKET)
         levels, singles, longer = [], {}, None
         for length in range(order, 0, -1):
             level = _discounted(counts.where(F.col("length") == length), longer, scratch)
-            levels.append(stored(_statistics(level, longer, _start_key(length), documents).mapInArrow(_pack, _PACKED)))
+            packed = _packed(_statistics(level, longer, _start_key(length), documents), shards)
+            levels.append(scratch.store(packed.repartition(buckets, "shard")))
             singles[length] = (1 - level.single_discount, *((longer.single_discount, 1) if longer else (0, 0)))
             longer = level
         words, total, kept = longer.ngrams.agg(F.count("*"), F.sum("adjusted"), F.sum("kept")).first()
-        packed = ["0 as shard", "count as entries", "singles as ngrams", "length as single_length"]
-        levels.append(stored(counts.where("key is null and count > 0").selectExpr(*packed)))
-    rows, unknown = union_all(levels), (1 - kept / total) / (words + 1) if words else 1.0
-    return NgramModel(rows, rows.agg(F.sum("entries")).first()[0] or 0, order, total or 1, unknown, singles)
+        rows = stored_in_buckets(spark, chain(_handed_over(counted), [union_all(levels)]), "shard", buckets)
+    unknown = (1 - kept / total) / (words + 1) if words else 1.0
+    return NgramModel(rows, shards, rows.agg(F.sum("entries")).first()[0] or 0, order, total or 1, unknown, singles)
 
 
 def perplexities(docs: DataFrame, model: NgramModel, language: str = "lang", waves: int = 8) -> DataFrame:
@@ -122,29 +138,30 @@ def perplexities(docs: DataFrame, model: NgramModel, language: str = "lang", wav
     """
     order, total, unknown, singles = model.order, model.total, model.unknown, model.singles
     parts = TextBlocks.in_waves(docs.select("doc_id", F.col(language).alias("lang"), "text"), waves)
-    shards = max(math.ceil(model.size / _NGRAMS_PER_SHARD), *(wave.count for wave in parts))
+    shards = max(model.shards, *(wave.count for wave in parts))
 
     def into_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, length in zip(batch["ngrams"], batch["single_length"].to_pylist()):
-                yield from _packed_rows(np.frombuffer(row.as_buffer(), _SINGLE if length else _NGRAM), shards, length)
-
-    def known_ngrams(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        known = _unpacked(shard, singles)
-        return look_up(asked, known["key"], known)
+            for row, length in zip(batch["ngrams"].to_pylist(), batch["single_length"].to_pylist()):
+                ngrams = from_gaps([row]) if length else np.frombuffer(row, _NGRAM)
+                yield from _packed_rows(ngrams, shards, length).to_batches()
 
     def serve(questions: DataFrame) -> DataFrame:
-        table = model.rows.mapInArrow(into_shards, _PACKED).groupBy("shard")
-        return questions.groupBy("shard").cogroup(table).applyInArrow(known_ngrams, REPLY)
+        # A model of less text than one wave is cut finer, or its shards would each get too many questions.
+        table = model.rows if shards == model.shards else model.rows.mapInArrow(into_shards, _PACKED)
+        return questions.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(_short_replies, REPLY)
+
+    def read(replies: pa.ChunkedArray, answer: np.dtype) -> np.ndarray:
+        return _replied_statistics(replies, singles).ravel().view(answer)
 
     def keys_of(texts: pa.Array) -> np.ndarray:
         return _ngram_keys(texts, order)[0]
 
     def score(texts: pa.Array, known: np.ndarray) -> dict[str, object]:
         keys, counts = _ngram_keys(texts, order)
-        kept, reserved, totals = (np.append(known[name], 0).astype(np.float64) for name in _STATISTICS)
-        places = pc.index_in(keys.ravel(), pa.array(known["key"].copy())).fill_null(len(known))
-        entries, predicted = places.to_numpy().reshape(keys.shape), _predicted(counts, order)
+        kept, reserved, totals = known.view(np.float32).reshape(-1, len(_STATISTICS)).T.astype(np.float64)
+        places = np.unique(keys.ravel(), return_inverse=True)[1]
+        entries, predicted = places.reshape(keys.shape), _predicted(counts, order)
         probability = kept[entries[0][predicted]] / total + unknown
         for length in range(1, order):
             context, ngram = entries[length - 1][predicted - 1], entries[length][predicted]
@@ -152,7 +169,7 @@ def perplexities(docs: DataFrame, model: NgramModel, language: str = "lang", wav
             np.divide(mass, seen, out=probability, where=seen > 0)
         return {"n_words": counts - 1, "perplexity": np.exp(-run_sums(np.log(probability), counts) / counts)}
 
-    sharded = Shards(shards, "keys binary", lambda keys, _: {"keys": keys}, serve, _NGRAM)
+    sharded = Shards(shards, "keys binary", lambda keys, _: {"keys": as_gaps(keys, shards)}, serve, _ANSWER, read)
     return union_all(stored(wave.consult(sharded, keys_of, score, "n_words long, perplexity double")) for wave in parts)
 
 
@@ -202,72 +219,88 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, words + 1
 
 
-def _distinct(context: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> _Counts:
-    """The ascending keys of the distinct n-grams, and their parts and summed counts."""
-    keys = _extended(context, suffix)
+def _distinct(keys: np.ndarray, context: np.ndarray, count: np.ndarray) -> _Counts:
+    """The ascending keys of the distinct n-grams, and their contexts and summed counts."""
     order = np.argsort(keys)
     starts = np.flatnonzero(run_starts(keys[order]))
     first, sums = order[starts], run_sums(count[order], np.diff(starts, append=len(keys)))
-    return keys[first], {"context": context[first], "suffix": suffix[first], "count": sums}
+    return keys[first], {"context": context[first], "count": sums}
+
 
+def _shrinking_waves(shards: int, waves: int) -> list[range]:
+    """All shards in up to `waves` ranges."""
+    ends = np.cumsum(_WAVE_RATIO ** np.arange(min(waves, math.ceil(shards / BLOCKS_PER_WAVE))))
+    return [range(*bounds) for bounds in pairwise(sorted({0, *(round(shards * end / ends[-1]) for end in ends)}))]
 
-def _counted(texts: DataFrame, order: int, blocks: int, part: int, parts: int) -> DataFrame:
-    """One part of the n-grams, with their raw `count`. A row without a `key` packs the keys of `count` `singles`.
 
+def _counted(texts: DataFrame, order: int, shards: int, wave: range) -> DataFrame:
+    """The n-grams of a `wave` of shards, with their raw `count`. Rows without one are packed singles.
+
+    Nothing is joined to the longest n-grams, so their `key` is left to follow from their `context` and `suffix`.
     With very many shards, the counts of a group of tasks are first summed in relays, each for a range of keys.
     """
-    shards = math.ceil(blocks / parts)
     relays = relay_ranges(texts.sparkSession, shards)
 
     def addressed(ngrams: _Counts, length: int, receivers: int) -> pa.Table:
-        rows = by_shard(ngrams[0], receivers, **ngrams[1]).drop_columns("entries")
-        return rows.append_column("length", pa.repeat(length, len(rows)))
+        keys, columns = ngrams
+        rows = by_shard(keys, receivers, keys=as_gaps(keys, receivers), **columns)
+        packed = {name: compressed(rows[name].to_pylist()) for name in ("keys", *columns)}
+        return pa.table({"shard": rows["shard"], **packed, "length": pa.repeat(length, len(rows))})
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             keys, counts = _ngram_keys(as_texts(batch["text"]), order)
             predicted = _predicted(counts, order)
             for length in range(order):
-                at = predicted[keys[length][predicted].astype(np.uint32) % parts == part]
+                shard = shard_of(keys[length][predicted], shards)
+                at = predicted[(shard >= wave.start) & (shard < wave.stop)]
                 context = keys[length - 1][at - 1] if length else np.zeros(len(at), np.uint64)
-                ngrams = _distinct(context, keys[max(length - 1, 0)][at], np.ones(len(at), np.uint32))
+                ngrams = _distinct(keys[length][at], context, np.ones(len(at), np.uint32))
                 yield from addressed(ngrams, length + 1, relays or shards).to_batches()
 
     def summed(rows: pa.Table, count_type: type) -> _Counts:
-        halves = unpack(rows["context"], np.uint64), unpack(rows["suffix"], np.uint64)
-        return _distinct(*halves, unpack(rows["count"], count_type).astype(np.int64))
+        context = np.frombuffer(b"".join(decompressed(rows["context"])), np.uint64)
+        count = np.frombuffer(b"".join(decompressed(rows["count"])), count_type).astype(np.int64)
+        return _distinct(from_gaps(decompressed(rows["keys"])), context, count)
 
     def count_relay(rows: pa.Table) -> pa.Table:
         return addressed(summed(rows, np.uint32), rows["length"][0].as_py(), shards)
 
     def count_shard(rows: pa.Table) -> pa.Table:
         keys, columns = summed(rows, np.int64 if relays else np.uint32)
+        columns = {"suffix": keys - scrambled(columns["context"]), **columns}
         length = rows["length"][0].as_py()
         # A run of end marks is the context of every text's first word, however seldom it was itself predicted.
         single = (columns["count"] == 1) & (length > 1) & (keys.view(np.int64) != _start_key(length))
-        ngrams = pa.table({name: values[~single].view(np.int64) for name, values in {"key": keys, **columns}.items()})
-        entries = np.array([np.count_nonzero(single)])
-        singles = pa.table({"count": entries, "singles": pack(keys[single], entries)})
-        ngrams = pa.concat_tables([ngrams, singles], promote_options="default")
+        key = keys[~single].view(np.int64) if length < order else pa.nulls(np.count_nonzero(~single), pa.int64())
+        ngrams = pa.table({"key": key} | {name: values[~single].view(np.int64) for name, values in columns.items()})
+        ngrams = pa.concat_tables([ngrams, _packed_rows(keys[single], shards, length)], promote_options="default")
         return ngrams.append_column("length", pa.repeat(rows["length"][0], len(ngrams)))
 
-    packed = "shard int, context binary, suffix binary, count binary, length long"
+    packed = "shard int, keys binary, context binary, count binary, length long"
     partial = spread(texts).mapInArrow(count_batches, packed)
     if relays:
         grouped = partial.withColumn("tasks", F.spark_partition_id() % relays)
         partial = grouped.groupBy("tasks", "length", "shard").applyInArrow(count_relay, packed)
-    counted = "key long, context long, suffix long, count long, singles binary, length long"
+    counted = f"key long, suffix long, context long, count long, {_PACKED}, length long"
     return partial.groupBy("length", "shard").applyInArrow(count_shard, counted)
 
 
+def _handed_over(counted: dict[Scratch, DataFrame]) -> Iterator[DataFrame]:
+    """The packed singles of each wave. Its folder goes once they are taken, so the model is never on disk twice."""
+    for folder, counts in counted.items():
+        with folder:
+            yield counts.where("count is null").select("shard", "entries", "ngrams", "single_length")
+
+
 def _discounted(counts: DataFrame, longer: _Level | None, scratch: Scratch) -> _Level:
     """The n-grams of one length, with their `adjusted` count and what is `kept` of it."""
-    ngrams = counts.where("key is not null").selectExpr("key", "context", "suffix", "count", "count as adjusted")
+    ngrams = counts.where("count is not null").selectExpr("key", "context", "suffix", "count", "count as adjusted")
     if longer is not None:
         repeats = longer.ngrams.groupBy(F.col("suffix").alias("key")).agg(F.sum(F.col("count") - 1).alias("repeats"))
         adjusted = ngrams.join(repeats, "key", "left").withColumn("adjusted", F.expr("count - coalesce(repeats, 0)"))
         ngrams = scratch.store(adjusted.drop("repeats"))
-    singles = counts.where("key is null").agg(F.sum("count")).first()[0] or 0
+    singles = counts.agg(F.sum("entries")).first()[0] or 0
     once, *more_often = ngrams.agg(*(F.count_if(F.col("adjusted") == times) for times in (1, 2, 3, 4))).first()
     discounts = estimate_discounts(once + singles, *more_often)
     discount = F.lit(list(discounts))[F.least("adjusted", F.lit(3)) - 1]
@@ -289,7 +322,7 @@ def _statistics(level: _Level, longer: _Level | None, start_key: int, documents:
     Every use of a context is first taken for a single. Each other n-gram then puts its own terms in place of its uses.
     """
     ngrams = level.ngrams
-    terms = ngrams.selectExpr("key", "kept", "0D as reserved", "0L as total")
+    terms = ngrams.selectExpr("context", "suffix", "kept", "0D as reserved", "0L as total")
     if longer is not None:
         uses = F.when(F.col("key") != start_key, F.col("count"))
         start = ngrams.sparkSession.range(1).select(F.lit(start_key).alias("key"), F.lit(documents).alias("total"))
@@ -301,33 +334,61 @@ def _statistics(level: _Level, longer: _Level | None, start_key: int, documents:
             longer.ngrams.select(F.col("context").alias("key"), reserved, F.expr("adjusted - count as total")),
         ]
         terms = union_all(parts).groupBy("key").agg(*(F.sum(name).alias(name) for name in _STATISTICS))
-    return terms.select("key", *(F.col(name).cast("float") for name in _STATISTICS))
+    return terms.withColumns({name: F.col(name).cast("float") for name in _STATISTICS})
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(statistics: DataFrame, shards: int) -> DataFrame:
     """The n-grams in rows of bounded size, each in order of key."""
-    while some := list(islice(batches, _BATCHES_PER_ROW)):
-        rows = pa.Table.from_batches(some)
-        records = np.rec.fromarrays([rows[name].to_numpy() for name in _NGRAM.names], _NGRAM)
-        yield from _packed_rows(records.take(np.argsort(records["key"])), 1)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_PER_ROW)):
+            rows = pa.Table.from_batches(some)
+            parts = [column.to_numpy().view(np.uint64) for column in rows.drop_columns(_STATISTICS).columns]
+            keys = parts[0] if "key" in rows.column_names else _extended(*parts)
+            records = np.rec.fromarrays([keys, *(rows[name].to_numpy() for name in _STATISTICS)], _NGRAM)
+            yield from _packed_rows(records.take(np.argsort(records["key"])), shards).to_batches()
+
+    return statistics.mapInArrow(pack, _PACKED)
 
 
-def _packed_rows(ngrams: np.ndarray, shards: int, single_length: int = 0) -> list[pa.RecordBatch]:
-    """One row for each shard of these n-grams, which are in order of key."""
-    rows = by_shard(ngrams["key"], shards, ngrams=ngrams)
-    return rows.append_column("single_length", pa.repeat(single_length, len(rows))).to_batches()
+def _packed_rows(ngrams: np.ndarray, shards: int, single_length: int = 0) -> pa.Table:
+    """One row for each shard of these n-grams, which are in order of key. Singles are given as bare keys."""
+    keys, packed = (ngrams, as_gaps(ngrams, shards)) if single_length else (ngrams["key"], ngrams)
+    rows = by_shard(keys, shards, ngrams=packed)
+    return rows.append_column("single_length", pa.repeat(single_length, len(rows)))
 
 
-def _unpacked(rows: pa.Table, singles: dict[int, tuple[float, float, float]]) -> np.ndarray:
-    """All n-grams of packed `rows`, each with its statistics."""
+def _short_replies(questions: pa.Table, shard: pa.Table) -> pa.Table:
+    """Per row of `questions`: its number of keys, a byte for the kind of each, and the repeated ones' statistics."""
 
     def of_length(length: int) -> pa.ChunkedArray:
-        return rows["ngrams"].filter(pc.equal(rows["single_length"], length))
-
-    parts = [unpack(of_length(0), np.uint8)]
-    for length, statistics in singles.items():
-        keys = unpack(of_length(length), np.uint64)
-        records = np.array([(0, *statistics)], _NGRAM).repeat(len(keys))
-        records["key"] = keys
-        parts.append(records.view(np.uint8))
-    return np.concatenate(parts).view(_NGRAM)
+        return shard["ngrams"].filter(pc.equal(shard["single_length"], length))
+
+    repeated = unpack(of_length(0), _NGRAM)
+    statistics = np.column_stack([repeated[name] for name in _STATISTICS])
+    lengths = set(shard["single_length"].to_pylist()) - {0}
+    singles = {length: from_gaps(of_length(length).to_pylist()) for length in lengths}
+    # The greatest key comes last and counts as unseen, so that every search ends on an entry.
+    by_kind = {_REPEATED: repeated["key"], **singles, _UNSEEN: np.array([2**64 - 1], np.uint64)}
+    keys, asked = np.concatenate(list(by_kind.values())), from_gaps(questions["keys"].to_pylist())
+    kinds = np.array(list(by_kind), np.uint8).repeat([len(some) for some in by_kind.values()])
+    ascending = np.argsort(keys, stable=True)
+    at = ascending[np.searchsorted(keys[ascending], asked)]
+    found = np.where(keys[at] == asked, kinds[at], np.uint8(_UNSEEN))
+
+    def reply(start: np.int64, end: np.int64) -> bytes:
+        kind = found[start:end]
+        return (end - start).tobytes() + kind.tobytes() + statistics[at[start:end][kind == _REPEATED]].tobytes()
+
+    answers = [reply(*bounds) for bounds in pairwise(offsets_of(questions["entries"].to_numpy()))]
+    return questions.select(["block", "shard"]).append_column("answers", compressed(answers))
+
+
+def _replied_statistics(replies: pa.ChunkedArray, singles: dict[int, tuple[float, float, float]]) -> np.ndarray:
+    """From a block's `_short_replies`, one row of statistics for each key that it asked about; zeros if unseen."""
+    rows = [np.frombuffer(row, np.uint8) for row in decompressed(replies)]
+    kinds, repeated = map(np.concatenate, zip(*(np.split(row[8:], row[:8].view(np.int64)) for row in rows)))
+    by_kind = np.array([singles.get(kind, (0, 0, 0)) for kind in range(max(singles) + 1)], np.float32)
+    statistics = by_kind.take(kinds, axis=0)
+    statistics[kinds == _REPEATED] = repeated.view(np.float32).reshape(-1, len(_STATISTICS))
+    return statistics

@@ -12,7 +12,7 @@ sends about the square root of n rows, and a shard hears of a key as seldom. The
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -58,6 +58,32 @@ def unpack(column: pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
     return np.frombuffer(pc.binary_join(whole, pa.scalar(b"", rows.type))[0].as_buffer(), dtype)
 
 
+def as_gaps(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Ascending keys in a form that compresses, to be packed `by_shard` and read back with `from_gaps`.
+
+    The gaps between a shard's keys are laid out one byte position after another, so their leading zeros lie together.
+    """
+    runs = np.split(keys, np.flatnonzero(run_starts(shard_of(keys, shards)))[1:])
+    gaps = (np.diff(run, prepend=np.uint64(0)) for run in runs)
+    return np.concatenate([run.view(np.uint8).reshape(-1, 8).T.ravel() for run in gaps]).view(np.uint64)
+
+
+def from_gaps(rows: Iterable[bytes]) -> np.ndarray:
+    """The keys of all rows that were packed `as_gaps`, end to end."""
+    gaps = (np.frombuffer(row, np.uint8).reshape(8, -1).T.ravel().view(np.uint64) for row in rows)
+    return np.concatenate([np.empty(0, np.uint64), *map(np.cumsum, gaps)])
+
+
+def compressed(rows: Iterable[bytes]) -> pa.Array:
+    """Each row as its size and its zstd frame. The shuffle's own codec is quicker, but leaves packed numbers larger."""
+    return pa.array([len(row).to_bytes(4) + pa.compress(row, "zstd", asbytes=True) for row in rows], pa.binary())
+
+
+def decompressed(column: pa.ChunkedArray) -> list[bytes]:
+    """The rows that were `compressed`."""
+    return [pa.decompress(row[4:], int.from_bytes(row[:4]), "zstd", asbytes=True) for row in column.to_pylist()]
+
+
 def by_shard(keys: np.ndarray, shards: int, /, **columns: np.ndarray) -> pa.Table:
     """One row per `shard` of these ascending keys, with the number of its `entries` and its part of each column."""
     shard = shard_of(keys, shards)
@@ -94,6 +120,7 @@ class Shards:
 
     `question` turns distinct keys and how often each occurs into the `columns` that a shard needs. `serve` turns the
     rows of questions into `replies` of type `answer`: either one for each key, or records that name their `key`.
+    `read` unpacks the answers, for shards that send them in a shorter form.
     """
 
     count: int
@@ -101,6 +128,7 @@ class Shards:
     question: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
     serve: Callable[[DataFrame], DataFrame]
     answer: np.dtype
+    read: Callable[[pa.ChunkedArray, np.dtype], np.ndarray] = unpack
 
     def asked_by(self, askers: GroupedData, tally: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """The replies to each group, whose ascending keys and their counts `tally` gives."""
@@ -116,14 +144,14 @@ class Shards:
 
 def _relayed(questions: DataFrame, ranges: int, shards: Shards) -> DataFrame:
     """The replies to `questions` about `ranges` of keys. A relay serves as many blocks as there are ranges."""
-    answer = shards.answer
+    answer, read = shards.answer, shards.read
 
     def merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         keys, key = np.unique(unpack(asked["keys"], np.uint64), return_inverse=True)
         return keys, np.bincount(key, unpack(asked["counts"], np.uint32)).clip(max=2**32 - 1).astype(np.uint32)
 
     def hand_out(asked: pa.Table, received: pa.Table) -> pa.Table:
-        answers = _in_key_order(received, answer)
+        answers = read(_in_key_order(received), answer)
         return look_up(asked, answers["key"] if answer.names else merged(asked)[0], answers)
 
     relay = F.col("block") - F.col("block") % ranges + F.col("shard")
@@ -141,8 +169,8 @@ def _behind_relays(shards: Shards, ranges: int) -> Shards:
     return Shards(ranges, "keys binary, counts binary", question, serve, shards.answer)
 
 
-def _in_key_order(received: pa.Table, answer: np.dtype) -> np.ndarray:
-    return unpack(received.sort_by("shard")["answers"], answer)
+def _in_key_order(received: pa.Table) -> pa.ChunkedArray:
+    return received.sort_by("shard")["answers"]
 
 
 def _blocks_needed(texts: DataFrame) -> Column:
@@ -184,17 +212,19 @@ class TextBlocks:
         `text` is replaced by the `columns` that `measure` computes from the texts and the answers in key order.
         """
         carried = self.rows.drop("text", "block").schema
-        names, answer = carried.names, shards.answer
+        ranges = relay_ranges(self.rows.sparkSession, shards.count)
+        asked = _behind_relays(shards, ranges) if ranges else shards
+        names, answer, read = carried.names, asked.answer, asked.read
 
         def tally(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             keys, counts = np.unique(keys_of(as_texts(rows["text"])), return_counts=True)
             return keys, counts.astype(np.uint32)
 
         def measure_block(rows: pa.Table, received: pa.Table) -> pa.Table:
-            measured = measure(as_texts(rows["text"]), _in_key_order(received, answer))
+            measured = measure(as_texts(rows["text"]), read(_in_key_order(received), answer))
             return pa.table({name: rows[name] for name in names} | measured)
 
-        blocks, ranges = self.rows.groupBy("block"), relay_ranges(self.rows.sparkSession, shards.count)
-        answers = (_behind_relays(shards, ranges) if ranges else shards).asked_by(blocks, tally)
+        blocks = self.rows.groupBy("block")
+        answers = asked.asked_by(blocks, tally)
         schema = StructType([*carried, *StructType.fromDDL(columns)]).toNullable()
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(measure_block, schema)

@@ -8,7 +8,7 @@ from __future__ import annotations
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,21 @@ def stored(df: DataFrame) -> DataFrame:
     return Scratch(df.sparkSession).store(df)
 
 
+def stored_in_buckets(spark: SparkSession, parts: Iterable[DataFrame], key: str, buckets: int) -> DataFrame:
+    """All `parts` as one table that stays, and that Spark groups by `key` without a shuffle.
+
+    Each part is written before the next is asked for. The table has a name in the catalog only meanwhile.
+    """
+    name, path = f"buckets_{uuid.uuid4().hex}", scratch_folder(spark, "corpus")
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    try:
+        for part in parts:
+            part.write.bucketBy(buckets, key).saveAsTable(name, "parquet", "append", path=path, compression="zstd")
+        return spark.table(name)
+    finally:
+        spark.sql(f"drop table if exists {name}")
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete a write's shuffle files when it ends, rather than at some later garbage collection.

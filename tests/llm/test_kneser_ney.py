@@ -1,12 +1,15 @@
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import kneser_ney, queries
 from ledgerloom.llm.kneser_ney import estimate_discounts, perplexities, train_model, within_language_quantile
 from ledgerloom.llm.shards import TextBlocks
+from ledgerloom.scratch import stored
 from tests.helpers import records, rows
 from tests.llm.corpus import by_id, documents, prose, words_of
 
@@ -88,6 +91,26 @@ def test_relays_change_no_perplexity(spark, relays):
     assert [found[number]["perplexity"] for number in range(len(texts))] == expected
 
 
+def test_the_whole_model_takes_less_room_than_its_bare_keys(spark):
+    words = np.random.default_rng(1).integers(2000, size=(100, 2000))
+    trusted = [" ".join(map(str, text)) for text in words]
+    model, plain = train_model(documents(spark, trusted)), PlainModel(trusted[:1], 3)
+    ngrams = {ngram[start:] for text in trusted for ngram in plain.ngrams(text) for start in range(3)}
+    assert model.size == len(ngrams | {(END, END)})
+    assert sum(Path(urlparse(file).path).stat().st_size for file in model.rows.inputFiles()) < 7 * model.size
+
+
+def test_scoring_reads_the_model_where_it_lies(spark, small_blocks, monkeypatch, capsys):
+    trusted = zipf_texts(1, 400)
+    texts = [*trusted[:50], *zipf_texts(2, 100)]
+    model, plain = train_model(documents(spark, trusted), waves=2), PlainModel(trusted, 3)
+    monkeypatch.setattr(kneser_ney, "stored", lambda wave: wave.explain() or stored(wave))
+    found = by_id(perplexities(documents(spark, texts), model, waves=1))
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(shard") == 1
+    expected = pytest.approx(list(map(plain.perplexity, texts)), rel=1e-5)
+    assert [found[number]["perplexity"] for number in range(len(texts))] == expected
+
+
 def test_waves_cover_every_row_once(spark, small_blocks):
     ids = [None, None, -(2**63), *range(50), *[50] * 100, 2**63 - 1]
     docs = documents(spark, [{"doc_id": doc_id, "text": "x" * 500} for doc_id in ids]).select("doc_id", "text")
