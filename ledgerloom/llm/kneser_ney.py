@@ -159,13 +159,13 @@ def perplexities(docs: DataFrame, model: NgramModel, language: str = "lang", wav
 
     def score(texts: pa.Array, known: np.ndarray) -> dict[str, object]:
         keys, counts = _ngram_keys(texts, order)
-        kept, reserved, totals = known.view(np.float32).reshape(-1, len(_STATISTICS)).T.astype(np.float64)
-        places = np.unique(keys.ravel(), return_inverse=True)[1]
-        entries, predicted = places.reshape(keys.shape), _predicted(counts, order)
-        probability = kept[entries[0][predicted]] / total + unknown
+        statistics = known.view(np.float32).reshape(-1, len(_STATISTICS)).take(_places(keys), axis=0)
+        kept, reserved, totals = np.moveaxis(statistics, -1, 0)
+        predicted = _predicted(counts, order)
+        context, probability = predicted - 1, kept[0][predicted].astype(np.float64) / total + unknown
         for length in range(1, order):
-            context, ngram = entries[length - 1][predicted - 1], entries[length][predicted]
-            mass, seen = kept[ngram] + reserved[context] * probability, totals[context]
+            mass = kept[length][predicted] + reserved[length - 1][context] * probability
+            seen = totals[length - 1][context]
             np.divide(mass, seen, out=probability, where=seen > 0)
         return {"n_words": counts - 1, "perplexity": np.exp(-run_sums(np.log(probability), counts) / counts)}
 
@@ -209,22 +209,51 @@ def _start_key(length: int) -> int:
 
 
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """In row n - 1, the key of the n-gram that ends at each padded token; and how many tokens each text predicts."""
+    """In row n - 1, the key of the n-gram that ends at each padded token; and how many tokens each text predicts.
+
+    No key reaches back into the text before, so a block has the same keys in whatever order its rows arrive.
+    """
     hashes, words = word_hashes(pc.utf8_lower(texts))
     starts = offsets_of(words + order)
     keys = np.full((order, starts[-1]), _END)
     keys[0][ranges(starts[:-1] + order - 1, words)] = hashes
     for length in range(1, order):
         keys[length, 1:] = _extended(keys[length - 1, :-1], keys[length - 1, 1:])
+        keys[length, starts[:-1]] = _END
     return keys, words + 1
 
 
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in ascending order, and the position that each came from.
+
+    Sorting bare numbers is several times quicker than `argsort`, so each key carries its position in its low bits.
+    A second sort, which finds nearly all in order, settles the keys that differ only in those bits.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~low
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    positions = tagged.view(np.int64)
+    nearly = keys.take(positions)
+    exact = np.argsort(nearly, stable=True)
+    return nearly.take(exact), positions.take(exact)
+
+
+def _places(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the distinct keys in ascending order."""
+    ascending, positions = _sorted(keys.ravel())
+    places = np.empty(keys.size, np.int32)
+    places[positions] = np.cumsum(run_starts(ascending), dtype=np.int32) - 1
+    return places.reshape(keys.shape)
+
+
 def _distinct(keys: np.ndarray, context: np.ndarray, count: np.ndarray) -> _Counts:
     """The ascending keys of the distinct n-grams, and their contexts and summed counts."""
-    order = np.argsort(keys)
-    starts = np.flatnonzero(run_starts(keys[order]))
+    ascending, order = _sorted(keys)
+    starts = np.flatnonzero(run_starts(ascending))
     first, sums = order[starts], run_sums(count[order], np.diff(starts, append=len(keys)))
-    return keys[first], {"context": context[first], "count": sums}
+    return ascending[starts], {"context": context[first], "count": sums}
 
 
 def _shrinking_waves(shards: int, waves: int) -> list[range]:

@@ -210,6 +210,7 @@ class TextBlocks:
         """Ask `shards` about the `keys_of` each block's texts.
 
         `text` is replaced by the `columns` that `measure` computes from the texts and the answers in key order.
+        The two may get a block's rows in different orders, so a text's keys must not depend on its neighbours.
         """
         carried = self.rows.drop("text", "block").schema
         ranges = relay_ranges(self.rows.sparkSession, shards.count)

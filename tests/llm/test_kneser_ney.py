@@ -91,6 +91,32 @@ def test_relays_change_no_perplexity(spark, relays):
     assert [found[number]["perplexity"] for number in range(len(texts))] == expected
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_a_block_may_ask_and_score_in_different_row_orders(spark, monkeypatch, order):
+    consult, trusted = TextBlocks.consult, ["a b c d", "a b e d", "c d", ""]
+
+    def asking_in_reverse(blocks, shards, keys_of, measure, columns):
+        return consult(blocks, shards, lambda texts: keys_of(texts[::-1]), measure, columns)
+
+    monkeypatch.setattr(TextBlocks, "consult", asking_in_reverse)
+    model, plain = train_model(documents(spark, trusted), order), PlainModel(trusted, order)
+    for texts in (["a b", "c d", "e d"], ["a b", None, "e", "c d"]):
+        found = by_id(perplexities(documents(spark, texts), model))
+        expected = pytest.approx(list(map(plain.perplexity, texts)), rel=1e-5)
+        assert [found[number]["perplexity"] for number in range(len(texts))] == expected
+
+
+@pytest.mark.parametrize("count", [0, 1, 1024, 5000])
+def test_keys_that_differ_only_in_their_low_bits_are_told_apart(count):
+    generator = np.random.default_rng(count)
+    keys = generator.choice(np.array([0, 2**63, 2**64 - 64], np.uint64), count)
+    keys += generator.integers(64, size=count, dtype=np.uint64)
+    ascending, positions = kneser_ney._sorted(keys)
+    assert ascending.tolist() == sorted(keys.tolist())
+    assert positions.tolist() == np.argsort(keys, stable=True).tolist()
+    assert kneser_ney._places(keys).tolist() == np.unique(keys, return_inverse=True)[1].tolist()
+
+
 def test_the_whole_model_takes_less_room_than_its_bare_keys(spark):
     words = np.random.default_rng(1).integers(2000, size=(100, 2000))
     trusted = [" ".join(map(str, text)) for text in words]
