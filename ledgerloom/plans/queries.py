@@ -93,11 +93,11 @@ def performance_restatement(spark: SparkSession, data_dir: str, today: date = DE
     warehouse = Warehouse(spark, data_dir).branch()
     snapshot.refresh_performance(warehouse, today)
     loads.load_trades(warehouse)
-    restatements.refresh_and_log(warehouse, today, "trade_export_sync")
+    digests = restatements.refresh_and_log(warehouse, today, "trade_export_sync")
     loads.load_prices(warehouse, today)
-    restatements.refresh_and_log(warehouse, today, "price_history_sync")
+    digests = restatements.refresh_and_log(warehouse, today, "price_history_sync", digests)
     loads.load_bond_schedules(warehouse)
-    restatements.refresh_and_log(warehouse, today, "bond_schedule_sync")
+    restatements.refresh_and_log(warehouse, today, "bond_schedule_sync", digests)
     return restatements.restatement_log(warehouse).read().drop("snapshot_version")
 
 

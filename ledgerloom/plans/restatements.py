@@ -27,6 +27,9 @@ MAX_BROADCAST_SERIES = 2_000_000
 
 _DAYS_OF_A_MONTH = range(1, 32)
 
+# What `_changed_series` found, by the version of the snapshot whose digests it holds.
+Digests = dict[int, DataFrame]
+
 
 def restatement_log(warehouse: Warehouse) -> Table:
     counts = dict.fromkeys(["account_id", "added_count", "removed_count", "revalued_count"], "bigint")
@@ -39,17 +42,25 @@ def _series_hash() -> Column:
     return F.xxhash64(*SERIES, *map(F.isnull, SERIES))
 
 
-def _changed_series(before: DataFrame, after: DataFrame) -> DataFrame:
-    """As `changed`, the hash of each series that both snapshots have, but not with the same days and values.
+def _day_digests(days: DataFrame) -> DataFrame:
+    return days.select(*SERIES, F.xxhash64("value_date", "current_value").alias("digest"), F.lit(1).alias("row_count"))
+
+
+def _changed_series(before: DataFrame, after: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """A stored row per series: whether it is `in_both` snapshots and `differs`, and its new `digest` and `row_count`.
 
-    The hashes of equal days cancel out, so only one number per series is shuffled.
+    The hashes of equal days cancel out, so a task shuffles only one row per series. `previous` is the result for the
+    refresh that made `before`. It holds the digests of that snapshot, which then need not be read.
     """
-    days = union_all(rows.withColumn("side", F.lit(side)) for side, rows in enumerate([before, after]))
-    series = days.groupBy(_series_hash().alias("changed")).agg(
-        (F.min("side") < F.max("side")).alias("in_both"),
-        F.bit_xor(F.xxhash64("value_date", "current_value")).alias("difference"),
+    old = _day_digests(before) if previous is None else previous.where("row_count > 0")
+    sides = union_all(rows.withColumn("side", F.lit(side)) for side, rows in [(-1, old), (1, _day_digests(after))])
+    series = sides.groupBy(*SERIES).agg(
+        F.expr("min(side) < max(side) as in_both"),
+        F.expr("bit_xor(digest) != 0 or sum(side * row_count) != 0 as differs"),
+        F.expr("bit_xor(digest) filter (where side = 1) as digest"),
+        F.expr("sum(row_count) filter (where side = 1) as row_count"),
     )
-    return series.where("in_both and difference != 0").select("changed")
+    return checkpointed(series)
 
 
 def _with_needed_values(days: DataFrame, changed: DataFrame, today: date) -> DataFrame:
@@ -71,18 +82,27 @@ def _months(days: DataFrame, side: str) -> DataFrame:
     return numbered.groupBy("month").agg(present.alias(f"{side}_days"), values.alias(f"{side}_values"))
 
 
-def snapshot_changes(before: DataFrame, after: DataFrame, today: date) -> DataFrame:
+def snapshot_changes(before: DataFrame, after: DataFrame, today: date, series: DataFrame | None = None) -> DataFrame:
     """Per account of either snapshot: the rows added, removed and revalued, and today's rouble value in both.
 
     Each task first packs its days by series and month, so the series' names are shuffled once a month, not once a day.
-    Past values are shuffled only for series that differ between the snapshots.
+    Past values are shuffled only for series that differ between the snapshots. `series` is the result of
+    `_changed_series`, if the caller has it.
     """
-    changed = checkpointed(_changed_series(before, after))
-    if changed.count() <= MAX_BROADCAST_SERIES:
-        before, after = (_with_needed_values(days, changed, today) for days in (before, after))
-    months = _months(before, "old").join(_months(after, "new"), "month", "full")
+    series = _changed_series(before, after) if series is None else series
+    changed = series.where("differs")
+    count, first_ticker, last_ticker = changed.agg(F.count_if("in_both"), F.min("ticker"), F.max("ticker")).first()
+    # A snapshot's files are in ticker order, so a change to one security, or only to bonds, leaves many pages unread.
+    may_differ = F.col("ticker").between(first_ticker, last_ticker) | F.col("ticker").isNull()
+    before, after = (days.where(may_differ | (F.col("value_date") == today)) for days in (before, after))
+    if count <= MAX_BROADCAST_SERIES:
+        hashes = changed.where("in_both").select(_series_hash().alias("changed"))
+        before, after = (_with_needed_values(days, hashes, today) for days in (before, after))
+    paired = _months(before, "old").join(_months(after, "new"), "month", "full").select("*", "month.*")
+    # An account is listed even if none of its days has to be compared.
+    months = union_all([paired, series.where("not differs").select("account_id")])
     days = months.withColumn("day", F.explode(F.lit(list(_DAYS_OF_A_MONTH))))
-    compared = days.select("*", "month.*").withColumn("on", F.date_add("start", F.col("day") - 1))
+    compared = days.withColumn("on", F.date_add("start", F.col("day") - 1))
 
     old, new = (F.element_at(f"{side}_values", F.col("day")) for side in ("old", "new"))
     in_old, in_new = (F.bit_get(f"{side}_days", "day").eqNullSafe(1) for side in ("old", "new"))
@@ -99,17 +119,22 @@ def snapshot_changes(before: DataFrame, after: DataFrame, today: date) -> DataFr
     )
 
 
-def refresh_and_log(warehouse: Warehouse, today: date, load_name: str) -> None:
-    """Rebuild the snapshot in full after a load, and add what that changed to `restatement_log`."""
+def refresh_and_log(warehouse: Warehouse, today: date, load_name: str, known: Digests | None = None) -> Digests:
+    """Rebuild the snapshot in full after a load, and add what that changed to `restatement_log`.
+
+    A job with several loads passes each result on as `known`, so that it digests every snapshot only once.
+    """
     refresh_performance(warehouse, today, cause=load_name)
-    log_refreshes(warehouse)
+    return log_refreshes(warehouse, known)
 
 
-def log_refreshes(warehouse: Warehouse) -> None:
+def log_refreshes(warehouse: Warehouse, known: Digests | None = None) -> Digests:
     """Log each refresh that names its load and is not logged yet, so that a stop between the two loses nothing.
 
     One whose snapshots a retention job has removed can no longer be compared, and is skipped with a warning.
+    Returns the digests of the last snapshot logged, which a later call on this warehouse takes as `known`.
     """
+    digests = known or {}
     snapshot, log = warehouse.table(SNAPSHOT), restatement_log(warehouse)
     logged = int(log.last_tag().partition(":")[2] or 0)
     for version in range(logged + 1, snapshot.log.version() + 1):
@@ -121,5 +146,8 @@ def log_refreshes(warehouse: Warehouse) -> None:
         if before is None or after is None:
             logger.warning("Version %d of the snapshot, after %s, cannot be logged any more", version, basis.cause)
             continue
+        digests = {version: _changed_series(before, after, digests.get(version - 1))}
+        changes = snapshot_changes(before, after, basis.today, digests[version])
         cause = {"load_name": F.lit(basis.cause), "snapshot_version": F.lit(version)}
-        log.append(snapshot_changes(before, after, basis.today).withColumns(cause), f"restatements:{version}")
+        log.append(changes.withColumns(cause), f"restatements:{version}")
+    return digests

@@ -330,6 +330,58 @@ def test_only_changed_series_have_their_history_shuffled(spark, monkeypatch, bro
     assert sum(side.where("current_value is not null").count() for side in packed) == packed_values
 
 
+def stored_days(spark, folder, *days):
+    given = spark.createDataFrame(days, "account_id long, ticker string, day int, current_value double")
+    columns = ["make_date(2024, 12, day) as value_date", "'RUB' as original_currency", "'RUB' as currency"]
+    dated = given.selectExpr("* except (day)", *columns)
+    dated.write.parquet(str(folder), partitionBy=["ticker", "value_date"])
+    return spark.read.schema(dated.schema).parquet(str(folder))
+
+
+def test_the_past_of_tickers_beyond_the_changed_ones_is_not_read_again(spark, tmp_path):
+    same = [(1, "A", 30, 1.0), (1, "A", 31, 2.0), (2, "Z", 30, 3.0)]
+    before = stored_days(spark, tmp_path / "before", *same, (1, "M", 30, 4.0), (1, "M", 31, 4.0))
+    after = stored_days(spark, tmp_path / "after", *same, (1, "M", 30, 5.0), (1, "M", 31, 4.0))
+    series = restatements._changed_series(before, after)
+    assert damage(tmp_path.glob("*/ticker=[AZ]/value_date=2024-12-30")) == 4
+    assert_same_rows(
+        restatements.snapshot_changes(before, after, TODAY, series),
+        [(1, 0, 0, 1, "2024-12-30", 6, 6), (2, 0, 0, 0, None, 0, 0)],
+    )
+
+
+def test_snapshot_changes_take_null_keys_repeated_rows_and_empty_snapshots(spark, tmp_path):
+    same, twice = [(1, "A", 31, 2.0)], [(1, "A", 29, 1.0)] * 2
+    before = stored_days(spark, tmp_path / "before", *same, *twice, (None, None, 30, 1.0))
+    after = stored_days(spark, tmp_path / "after", *same, (None, None, 30, None))
+    for old, new, expected in [
+        (before, after, [(1, 0, 1, 0, "2024-12-29", 2, 2), (None, 0, 0, 1, "2024-12-30", 0, 0)]),
+        (after, after, [(1, 0, 0, 0, None, 2, 2), (None, 0, 0, 0, None, 0, 0)]),
+        (before.limit(0), before, [(1, 2, 0, 0, "2024-12-29", 0, 2), (None, 1, 0, 0, "2024-12-30", 0, 0)]),
+    ]:
+        assert_same_rows(restatements.snapshot_changes(old, new, TODAY), expected)
+
+
+def test_digests_carried_over_stand_for_the_snapshot_they_were_made_of(spark, tmp_path):
+    kept, dropped = [(None, None, 30, None), *[(1, "A", 30, 1.0)] * 2], [(2, "B", 30, 1.0), (2, "C", 30, 1.0)]
+    first = stored_days(spark, tmp_path / "first", *kept, *dropped)
+    second = stored_days(spark, tmp_path / "second", *kept, (3, "D", 30, 1.0))
+    third = stored_days(spark, tmp_path / "third", *kept, dropped[0], (3, "D", 30, 2.0))
+    previous = restatements._changed_series(first, second)
+    assert damage(tmp_path.glob("second/*/*")) >= 3
+    assert_same_rows(
+        restatements._changed_series(second, third, previous).select("ticker", "in_both", "differs"),
+        [(None, True, False), ("A", True, False), ("B", False, True), ("D", True, True)],
+    )
+
+
+def test_a_snapshot_is_digested_once_for_both_of_its_comparisons(spark, delivery, monkeypatch):
+    digests, digested = restatements._day_digests, []
+    monkeypatch.setattr(restatements, "_day_digests", lambda days: digested.append(days) or digests(days))
+    queries.performance_restatement(spark, delivery.root)
+    assert len(digested) == len({frozenset(days.inputFiles()) for days in digested}) == 4
+
+
 def test_each_load_is_logged_with_what_it_restated(spark, delivery):
     assert_same_rows(
         queries.performance_restatement(spark, delivery.root),
