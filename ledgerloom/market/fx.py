portfolio_returns: let each task sum only its own accounts' days

Symptom: Days were generated by ticker, so every task kept partial sums for the days of most accounts, and that table spills as the data grows.
Evidence: At ten times sf0.1, the tasks held and shuffled 6.9 million partial sums for 1.8 million result rows, with up to 136 MB in one task.
Fix: Spans are dealt by account and month before their days are generated, each with only the exchange rates of its own days. The days are then summed in place. The results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 651 -> 518 s, shuffle 3.19 -> 2.51 GB, spill 0.13 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 1026 -> 254 MB; at 6 GB of input CPU 2399 -> 1761 s, shuffle 20.90 -> 14.83 GB, spill 4.14 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 1579 -> 336 MB; with hot keys, at 1 GB of input CPU 664 -> 553 s, shuffle 3.20 -> 2.70 GB, spill 0.14 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 1026 -> 254 MB.

@@ -50,6 +50,15 @@ def factor_on(source: Column, target: Column, day: Column) -> Column:
     return _unless_same(source, target, _rate_on(day))
 
 
+def only_rates_between(df: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Keep what `factor_on` needs of each row's daily rates for these days, so that the rows are cheap to shuffle."""
+    rates, start = F.col("_history.rates"), F.col("_history.first_day")
+    # The last rate always stays, since it also holds on all later days.
+    skipped = F.greatest(F.least(F.datediff(first_day, start), F.size(rates) - 1), F.lit(0))
+    kept = F.slice(rates, skipped + 1, F.datediff(last_day, first_day) + 1)
+    return df.withColumn("_history", F.struct(F.date_add(start, skipped).alias("first_day"), kept.alias("rates")))
+
+
 def _with_history(df: DataFrame, history: DataFrame, source: Column, target: Column) -> DataFrame:
     return df.join(F.broadcast(history), _pair_name(source, target) == F.col("_history.pair"), "left")
 

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start, week_start
 from ledgerloom.market.bonds import accrued_interest
-from ledgerloom.market.fx import Converter, factor_on
+from ledgerloom.market.fx import Converter, factor_on, only_rates_between
 from ledgerloom.market.prices import price_asof
 from ledgerloom.operators.rows import join_on_keys, union_all
 from ledgerloom.operators.spans import only_on, split_by_month, starting_from
 from ledgerloom.portfolio.positions import EFFECTS, position_days, position_spans, reporting_series, ticker_full
 from ledgerloom.schemas import PORTFOLIO_PERFORMANCE, SERIES
+from ledgerloom.session import task_count
 
 MEASURES = [*EFFECTS, "current_price", "current_value", "outcome", "income", "total"]
 WEEKLY_COLUMNS = ["account_id", "value_date", "wdate", *SERIES[1:], "ticker_full", *MEASURES]
@@ -138,9 +139,13 @@ def weekly_performance(spans: DataFrame, today: date) -> DataFrame:
 def day_over_day(spans: DataFrame) -> DataFrame:
     """Each day of `quoted_spans` with its measures as `closing`, and those of the day before as `opening`.
 
-    Both are valued within the row, which saves sorting all series × days rows for a `lag`.
+    Both are valued within the row, which saves sorting all series × days rows for a `lag`. All days of an
+    account and `month_start` are made in one task, so they can be summed there.
     """
-    days = position_valuation(priced_positions(spans)).withColumn("closing", F.struct(*MEASURES))
+    slim = only_rates_between(spans, F.date_sub("first_day", 1), F.col("last_day"))
+    # Spans arrive by ticker, which would leave every task with sums for the days of most accounts.
+    by_account = slim.repartition(task_count(spans.sparkSession), "account_id", "month_start")
+    days = position_valuation(priced_positions(by_account)).withColumn("closing", F.struct(*MEASURES))
     before_trades = {name: F.expr(f"if(operations_count > 0, earlier.{name}, {name})") for name in EFFECTS}
     eves = position_valuation(_priced_on(days.withColumns(before_trades), F.date_sub("value_date", 1)))
-    return eves.select(*SERIES, "value_date", F.struct(*MEASURES).alias("opening"), "closing")
+    return eves.select(*SERIES, "month_start", "value_date", F.struct(*MEASURES).alias("opening"), "closing")

@@ -80,7 +80,9 @@ def portfolio_returns(days: DataFrame, currencies: Sequence[str] = REPORTING_CUR
 
     portfolio = ["account_id", "currency"]
     daily_return = F.when(F.sum("base") > MIN_RETURN_BASE, F.sum("gain") / F.sum("base")).otherwise(0.0)
-    returns = steps.groupBy(*portfolio, "value_date").agg(daily_return.alias("daily_return"))
+    # The days are partitioned by account and month, so naming the month saves a shuffle.
+    by_day = steps.groupBy(*portfolio, "month_start", "value_date")
+    returns = by_day.agg(daily_return.alias("daily_return")).drop("month_start")
     so_far = Window.partitionBy(*portfolio).orderBy("value_date").rowsBetween(Window.unboundedPreceding, 0)
     grown = returns.withColumn("growth", F.product(1 + F.col("daily_return")).over(so_far))
     return grown.withColumn("drawdown", F.col("growth") / F.max("growth").over(so_far) - 1)

@@ -186,6 +186,47 @@ def test_a_purchase_is_not_a_return(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def odd_inputs(spark):
+    """Null keys, repeated rows, a missing close, and dollar rates that start late and stop early."""
+    trades = trades_of(
+        spark,
+        ("2019-12-20", "A", "BUY", "S", 10, 5, 1, "USD"),
+        ("2020-01-31", "A", "BUY", "S", 11, 5, 1, "USD"),
+        ("2020-02-01", "A", "SELL", "S", 12, 2, 1, "USD"),
+        ("2020-02-04", "MONEY", "BUY", "D", 3, 1, 0, "USD", "A"),
+        ("2020-01-14", "GONE", "BUY", "S", 10, 1, 0, "RUB"),
+        ("2020-01-30", "GONE", "SELL", "S", 10, 1, 0, "RUB"),
+        ("2020-02-12", "GONE", "SELL", "S", 10, 1, 0, "RUB"),
+        ("2020-03-09", "GONE", None, None, None, None, None, None),
+        ("2020-02-16", "BLANK", "BUY", "S", 10, None, 0, None),
+        (None, "UNDATED", "BUY", "S", 10, 1, 0, "RUB"),
+        ("2020-02-20", None, "BUY", "S", 10, 1, 0, "RUB"),
+    )
+    ownerless = trades_of(spark, ("2020-02-27", "A", "BUY", "S", 10, 1, 0, "USD"), account_id=None)
+    prices = closes_of(
+        spark,
+        USD000UTSTOM={"2020-01-15": 50, "2020-01-31": 60, "2020-02-01": 70, "2020-02-04": 75, "2020-02-06": 80},
+        A={"2019-12-01": 9, "2020-01-28": 10, "2020-01-31": 11, "2020-02-11": 12, "2020-02-13": None}
+        | {"2020-02-23": 13, "2020-02-24": 14, "2020-03-09": 15, "2020-03-11": 99},
+        GONE={"2020-01-14": 10, "2020-01-20": 12},
+    )
+    schedule = [{"payment_date": day} for day in ("2020-01-10", "2020-02-09", "2020-04-01")]
+    payments = table(spark, "bond_payments", schedule, bond="A", nominal=100, period_percent=3)
+    return trades.union(trades).union(ownerless), prices.union(prices), payments
+
+
+def test_each_day_opens_as_the_day_before_closed(odd_inputs):
+    totals = rows(portfolio_performance(*odd_inputs, TODAY), *SERIES, "value_date", "total")
+    daily = {row[:-1]: row[-1] for row in totals}
+    expected = [(*key, day, daily.get((*key, day - timedelta(days=1))), total) for (*key, day), total in daily.items()]
+    days = day_over_day(quoted_spans(*odd_inputs, TODAY))
+    assert_same_rows(days.selectExpr(*SERIES, "value_date", "opening.total as eve", "closing.total"), expected)
+    portfolio_days = {(account, currency, day) for account, _, _, currency, day in daily if currency}
+    assert_same_rows(rows(returns.portfolio_returns(days), "account_id", "currency", "value_date"), [*portfolio_days])
+    assert rows(returns.portfolio_returns(day_over_day(quoted_spans(*odd_inputs, date(2019, 1, 1))))) == []
+
+
 def test_sample_money_weighted_returns_equal_a_plain_bisection(spark, medium_data):
     today = date(2024, 12, 31)
     closing = run_sql(medium_data, plain_sql("value_lookbacks")).to_pylist()

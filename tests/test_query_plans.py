@@ -73,6 +73,14 @@ def test_a_task_sums_the_net_worth_of_its_own_accounts_only(plan):
     assert text.index("partial_sum(current_value") < text.index("Exchange")
 
 
+def test_a_task_sums_the_returns_of_its_own_accounts_only(plan):
+    text = plan("portfolio_returns")
+    _, summing, dealing, *_ = text.split("Exchange")
+    assert "partial_sum(base" in summing and "Generate explode(sequence(first_day" in summing
+    assert re.match(r" hashpartitioning\(account_id#\w+, month_start#", dealing)
+    assert "slice(_history" in dealing
+
+
 def test_days_of_cash_are_generated_on_many_tasks(spark):
     trades = table(spark, "trades", [{"account_id": account} for account in range(200)], trade_date="2024-01-01")
     days = daily_cash_balances(trades, date(2024, 12, 31)).withColumn("task", F.spark_partition_id())
