portfolio_weekly: shuffle only the rows that a week's last day needs

Symptom: The report shows one day a week, but shuffled every daily close three times, and every position span.
Evidence: At ten times sf0.1, it shuffled 97 MB: 46 MB of closes and quotes, and 31 MB of spans.
Fix: Each task keeps a ticker's last candle of the week before the first shuffle, and quotes are made for those days only. Spans that end no week, or show in none, are dropped before they meet the quotes. Nothing more is broadcast, and the results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 502 -> 447 s, shuffle 1.07 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 220 -> 187 MB; at 6 GB of input CPU 1399 -> 1340 s, shuffle 6.26 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 338 -> 306 MB; with hot keys, at 1 GB of input CPU 476 -> 474 s, shuffle 1.12 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 237 -> 187 MB.

@@ -37,6 +37,11 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def week_end(day: Column | str, today: date) -> Column:
+    """The Sunday on or after a date, or `today` if that comes first."""
+    return F.least(F.date_add(week_start(day), 6), F.lit(today))
+
+
 def weekday_count(first: Column, last: Column) -> Column:
     """How many of the days from `first` through `last` fall on Monday to Friday."""
 

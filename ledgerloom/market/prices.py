@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import utc_day, weekday_count
+from ledgerloom.functions.dates import utc_day, week_end, weekday_count
 from ledgerloom.functions.numbers import ratio
 from ledgerloom.operators.rows import greatest_per_key, union_all
 from ledgerloom.operators.spans import each_day, until_next
@@ -34,12 +34,19 @@ def _daily_closes(candles: DataFrame) -> DataFrame:
     return greatest_per_key(closes, ["ticker", "candle_date"], ["candle_time", "close_price"])
 
 
-def price_asof(prices: DataFrame, today: date, since: date | None = None) -> DataFrame:
-    """The last known close of every ticker on every day from its first candle, or from `since`, through today."""
+def price_asof(prices: DataFrame, today: date, since: date | None = None, weekly: bool = False) -> DataFrame:
+    """The last known close of every ticker on every day from its first candle, or from `since`, through today.
+
+    `weekly` keeps only the last day of each week. A task then shuffles one candle per ticker and week.
+    """
     candles = dated_candles(prices)
     if since:
         candles = candles.withColumn("candle_date", F.greatest("candle_date", F.lit(since)))
+    if weekly:
+        candles = candles.where(F.col("candle_date") <= today).withColumn("candle_date", week_end("candle_date", today))
     days = each_day(until_next(_daily_closes(candles), ["ticker"], "candle_date", today))
+    if weekly:
+        days = days.where(F.col("value_date") == week_end("value_date", today))
     return days.select("ticker", "value_date", "close_price", "candle_time")
 
 

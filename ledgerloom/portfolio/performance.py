@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import month_start, week_start
+from ledgerloom.functions.dates import month_start, week_end, week_start
 from ledgerloom.market.bonds import accrued_interest
 from ledgerloom.market.fx import Converter, factor_on, only_rates_between
 from ledgerloom.market.prices import price_asof
@@ -29,11 +29,14 @@ _SUNDAYS_IN_A_MONTH = 5
 _VISIBLE = "quantity > 0 or operations_count > 0"
 
 
-def _monthly_quotes(prices: DataFrame, payments: DataFrame, today: date, since: date | None) -> DataFrame:
+def _monthly_quotes(prices: DataFrame, payments: DataFrame, today: date, since: date | None, weekly: bool) -> DataFrame:
     """Per ticker and month, maps from the day to its close and its accrued interest, from the month's eve on."""
     eve = since and since - timedelta(days=1)
-    closes = price_asof(prices, today, eve).select("ticker", "value_date", F.col("close_price").cast("double"))
-    days = union_all([closes, accrued_interest(payments, today, eve).withColumnRenamed("bond", "ticker")])
+    closes = price_asof(prices, today, eve, weekly).select("ticker", "value_date", F.col("close_price").cast("double"))
+    accrued = accrued_interest(payments, today, eve).withColumnRenamed("bond", "ticker")
+    if weekly:
+        accrued = accrued.where(F.col("value_date") == week_end("value_date", today))
+    days = union_all([closes, accrued])
     own_month, next_days_month = month_start("value_date"), month_start(F.date_add("value_date", 1))
     months = F.when(own_month == next_days_month, F.array(own_month)).otherwise(F.array(own_month, next_days_month))
 
@@ -52,17 +55,19 @@ def quoted_spans(
     since: date | None = None,
     series: DataFrame | None = None,
     converter: Converter | None = None,
+    weekly: bool = False,
 ) -> DataFrame:
     """Position spans of at most a month, each with the quotes and rates needed to value its days.
 
     `since` leaves out earlier days, though their trades still count. `series` and `converter` replace
     the default `reporting_series` and exchange rates, to report fewer series or other currencies.
+    `weekly` gives quotes only for the last day of each week, which is all that `week_last_values` looks up.
     """
     converter = converter or Converter.from_prices(prices)
     spans = position_spans(trades, reporting_series(trades) if series is None else series, converter, today)
     months = split_by_month((starting_from(spans, since) if since else spans).select("*", ticker_full()))
     # A merge join puts out one month after another, which is the order in which the snapshot's folders are written.
-    quotes = _monthly_quotes(prices, payments, today, since).hint("merge")
+    quotes = _monthly_quotes(prices, payments, today, since, weekly).hint("merge")
     quoted = join_on_keys(months, quotes, ["month_start", "ticker"], "left")
     return converter.with_daily_rates(quoted, F.col("original_currency"), F.col("currency"))
 
@@ -126,14 +131,18 @@ def week_last_values(spans: DataFrame, today: date) -> DataFrame:
     """
     first_sunday = F.date_add(week_start("first_day"), 6)
     week_ends = F.array(*(F.date_add(first_sunday, 7 * week) for week in range(_SUNDAYS_IN_A_MONTH)), F.lit(today))
-    weeks = priced_positions(only_on(spans, week_ends)).withColumn("wdate", week_start("value_date"))
+    # Unlike `only_on`, a filter is applied before the spans are shuffled to meet their quotes.
+    ending_a_week = spans.where(week_end("first_day", today) <= F.col("last_day"))
+    weeks = priced_positions(only_on(ending_a_week, week_ends)).withColumn("wdate", week_start("value_date"))
     visible_in_week = F.expr("visible or trade_date >= wdate").alias("visible_in_week")
     return position_valuation(weeks).select(*SERIES, "wdate", "value_date", *MEASURES, visible_in_week)
 
 
 def weekly_performance(spans: DataFrame, today: date) -> DataFrame:
-    """The weekly report straight from `quoted_spans`."""
-    return week_last_values(spans, today).where("visible_in_week").select("*", ticker_full()).select(*WEEKLY_COLUMNS)
+    """The weekly report straight from `quoted_spans`. Spans without a visible week are dropped before their shuffle."""
+    held_or_traded = (F.col("quantity") > 0) | (F.col("trade_date") >= week_start("first_day"))
+    shown = spans.where(held_or_traded & (F.col("trade_date") <= F.col("last_day")))
+    return week_last_values(shown, today).where("visible_in_week").select("*", ticker_full()).select(*WEEKLY_COLUMNS)
 
 
 def day_over_day(spans: DataFrame) -> DataFrame:

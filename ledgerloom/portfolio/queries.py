@@ -26,8 +26,10 @@ def _valuation_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "trades", "prices", "bond_payments")
 
 
-def _quoted_spans(spark: SparkSession, data_dir: str, today: date, since: date | None = None) -> DataFrame:
-    return performance.quoted_spans(*_valuation_inputs(spark, data_dir), today, since)
+def _quoted_spans(
+    spark: SparkSession, data_dir: str, today: date, since: date | None = None, weekly: bool = False
+) -> DataFrame:
+    return performance.quoted_spans(*_valuation_inputs(spark, data_dir), today, since, weekly=weekly)
 
 
 def _last_month(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
@@ -150,7 +152,7 @@ def week_last_values(spark: SparkSession, data_dir: str, today: date = DEFAULT_T
 
 def portfolio_weekly(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """The end-of-week state of every series that was held or traded during the week."""
-    return performance.weekly_performance(_quoted_spans(spark, data_dir, today), today)
+    return performance.weekly_performance(_quoted_spans(spark, data_dir, today, weekly=True), today)
 
 
 def net_worth_daily(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from ledgerloom.catalog import plain_sql
 from ledgerloom.portfolio import cash, coupons, lots, positions, queries, reports, returns
-from ledgerloom.portfolio.performance import day_over_day, portfolio_performance, quoted_spans
+from ledgerloom.portfolio.performance import day_over_day, portfolio_performance, quoted_spans, weekly_performance
 from ledgerloom.portfolio.trades import trade_market_check
 from ledgerloom.schemas import SERIES
 from tests.helpers import assert_same_rows, rows, run_sql, table
@@ -227,6 +227,12 @@ def test_each_day_opens_as_the_day_before_closed(odd_inputs):
     assert rows(returns.portfolio_returns(day_over_day(quoted_spans(*odd_inputs, date(2019, 1, 1))))) == []
 
 
+@pytest.mark.parametrize("today", [TODAY, date(2020, 2, 23), date(2019, 1, 1)], ids=["Tuesday", "Sunday", "no rows"])
+def test_weekly_quotes_give_the_weekly_report_of_the_daily_rows(odd_inputs, today):
+    weekly = weekly_performance(quoted_spans(*odd_inputs, today, weekly=True), today)
+    assert_same_rows(weekly, reports.portfolio_weekly(portfolio_performance(*odd_inputs, today)))
+
+
 def test_sample_money_weighted_returns_equal_a_plain_bisection(spark, medium_data):
     today = date(2024, 12, 31)
     closing = run_sql(medium_data, plain_sql("value_lookbacks")).to_pylist()

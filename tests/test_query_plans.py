@@ -3,7 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +81,25 @@ def test_a_task_sums_the_returns_of_its_own_accounts_only(plan):
     assert "slice(_history" in dealing
 
 
+def test_the_weekly_report_shuffles_neither_daily_closes_nor_hidden_spans(spark, warehouse):
+    deals = [("2024-07-02", "BUY", 1), ("2024-07-03", "BUY", 1), ("2024-07-04", "SELL", 2)]
+    trades = [
+        {"account_id": account, "trade_date": day, "operation": operation, "quantity": quantity}
+        for account in range(10)
+        for day, operation, quantity in deals
+    ]
+    deposits = [{"account_id": account, "trade_date": "2024-01-01", "ticker": "MONEY"} for account in range(10)]
+    candles = [{"candle_time": str(date(2024, 1, 1) + timedelta(days=day))} for day in range(366)]
+    stock = {"ticker": "A", "currency": "RUB", "trade_type": "S"}
+    warehouse.table("trades").replace(table(spark, "trades", trades + deposits, **stock))
+    warehouse.table("prices").replace(table(spark, "prices", candles, ticker="A", c=1).coalesce(1))
+    warehouse.table("bond_payments").replace(table(spark, "bond_payments"))
+    weekly = named_queries()["portfolio_weekly"](spark, warehouse.root)
+    assert len(weekly.collect()) == 20
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan_of(weekly, "formatted"))
+    assert max(map(float, shuffled)) == 53
+
+
 def test_days_of_cash_are_generated_on_many_tasks(spark):
     trades = table(spark, "trades", [{"account_id": account} for account in range(200)], trade_date="2024-01-01")
     days = daily_cash_balances(trades, date(2024, 12, 31)).withColumn("task", F.spark_partition_id())
